@@ -1,0 +1,56 @@
+"""From a feature table to the vectors that MLlib's trees read, without a join or a shuffle."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandcast.functions.geohash import cell_code
+from demandcast.functions.sql import aggregate, array, fan_out, quoted, select, text
+from demandcast.operators.panel import PLACES
+from demandcast.sources.schemas import CATEGORIES
+
+# A tree needs a bin for each level of a category, and has 32 bins at the least.
+MAX_LEVELS = 32
+
+
+@dataclass(frozen=True)
+class Vectorizer:
+    """Lays named features out as a vector, in the same way for training and for scoring.
+
+    A place has far more values than a tree has bins, so it enters as its geohash number, on which nearby places
+    are close. A category is nominal: its commonest values, held as hashes in ``levels``, get a level each, and
+    rare or unseen ones share level 0.
+    """
+
+    features: list[str]
+    levels: dict[str, list[int]]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, features: list[str]) -> Vectorizer:
+        levels: dict[str, list[int]] = {name: [] for name in features if name in CATEGORIES}
+        if levels:
+            values = fan_out(rows, [], [{"feature": text(name), "value": f"xxhash64({name})"} for name in levels])
+            counts = aggregate(values, ["feature", "value"], n="count(*)")
+            ranked = select(counts, place="row_number() OVER (PARTITION BY feature ORDER BY n DESC, value)", name="feature", value="value")
+            for _, name, value in sorted(ranked.where(f"place < {MAX_LEVELS}").collect()):
+                levels[name].append(value)
+        return cls(features, levels)
+
+    def apply(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns and the vector, named ``features``."""
+        attributes: dict[str, list[dict]] = {}
+        for index, name in enumerate(self.features):
+            kind, size = ("nominal", {"num_vals": len(self.levels[name]) + 1}) if name in self.levels else ("numeric", {})
+            attributes.setdefault(kind, []).append({"idx": index, "name": name, **size})
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features)}}
+        vector = array_to_vector(F.expr(array(f"double({self._number(name)})" for name in self.features)))
+        return rows.select(*kept, vector.alias("features", metadata=metadata))
+
+    def _number(self, name: str) -> str:
+        if name in self.levels:
+            return f"array_position({array(f'{value}L' for value in self.levels[name])}, xxhash64({name}))"
+        return cell_code(name) if name in PLACES else quoted(name)
