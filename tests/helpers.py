@@ -92,3 +92,21 @@ def assert_same_table(actual, expected, tolerance=1e-9):
             np.testing.assert_allclose(found, wanted, rtol=tolerance, atol=tolerance / 1000, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name
+
+
+def as_pandas(rows):
+    """A result indexed and ordered by its row ids."""
+    return rows.toArrow().to_pandas().set_index("row_id").sort_index()
+
+
+def assert_beats_cell_means(predictions, folder):
+    """A forecast covers the score rows, and is closer to the late labels than each cell's mean demand is."""
+    baseline = """
+        SELECT row_id, coalesce(mean, (SELECT avg(demand) FROM train_panel)) AS cell_mean, demand
+        FROM score_panel
+        LEFT JOIN (SELECT geohash, avg(demand) AS mean FROM train_panel GROUP BY ALL) USING (geohash)
+        LEFT JOIN late_labels USING (row_id) ORDER BY row_id"""
+    rows = run_sql(baseline, folder).to_pandas().set_index("row_id")
+    assert predictions.index.equals(rows.index)
+    assert predictions.between(0, 1).all()
+    assert ((predictions - rows.demand) ** 2).mean() < ((rows.cell_mean - rows.demand) ** 2).mean()
