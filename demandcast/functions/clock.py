@@ -42,6 +42,13 @@ def cycle(unit: str) -> dict[str, str]:
     return {f"{unit}_sin": f"sin({angle})", f"{unit}_cos": f"cos({angle})"}
 
 
+def by_time(unit: str, value: str) -> str:
+    """The aggregate that packs one value per ``slot`` or ``hour`` into an array indexed by it, with NULL in the gaps."""
+    positions = f"sequence(0, {PERIODS[unit] - 1})"
+    found = f"map_from_entries(collect_list(struct({unit}, {value})))"
+    return f"map_values(map_zip_with(map_from_arrays({positions}, {positions}), {found}, (at, place, held) -> held))"
+
+
 def moment_of(day: str, hour: str, minute: str, calendar: Calendar = CALENDAR) -> str:
     """The timestamp, without time zone, that a day number and time of day stand for."""
     midnight = f"TIMESTAMP_NTZ '{calendar.reference_date.isoformat()} 00:00:00'"

@@ -8,7 +8,7 @@ from demandcast.functions.clock import is_time
 from demandcast.functions.csv_text import field_text, finite_or_null, integer_or_null, split_fields
 from demandcast.functions.geohash import is_geohash
 from demandcast.functions.sql import aggregate, select, text
-from demandcast.scale.skew import hot_keys
+from demandcast.scale.lookup import Lookup, attach
 from demandcast.sources.schemas import CSV_HEADERS, PANEL_LINES, TRAIN_PANEL
 
 ACCEPTED = {"file_name": "string", "split": "string", **TRAIN_PANEL}
@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     spread over many tasks. Given ``headers``, a subset of the header lines, only those files are parsed.
     """
     layouts = _layouts(lines.where(IS_HEADER) if headers is None else headers)
-    placed = hot_keys(lines, "file_name").join(lines, layouts, how="inner", spread_by="line_no")
+    placed = attach(lines, Lookup("file_name", layouts), spread_by="line_no").where("wanted")
     quoted = select(
         select(placed, "*", fields=split_fields("line_text")),
         *PANEL_LINES,
@@ -75,7 +75,7 @@ def _layouts(headers: DataFrame) -> DataFrame:
     """Per file, its number of fields and the position of each panel column, -1 if it has none."""
     named = select(headers, "file_name", names=f"transform({split_fields('line_text')}, name -> {field_text('name')})")
     positions = {f"at_{name}": f"int(array_position(names, {text(CSV_HEADERS[name])})) - 1" for name in TRAIN_PANEL}
-    return select(named, "file_name", n_fields="array_size(names)", **positions)
+    return select(named, "file_name", wanted="true", n_fields="array_size(names)", **positions)
 
 
 def _typed(value: str, kind: str) -> str:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from demandcast.functions.clock import by_time
 from demandcast.functions.sql import aggregate, array, double, select
 from demandcast.operators.folds import FOLDS
 from demandcast.operators.panel import PLACES, mean_demand
@@ -22,9 +23,9 @@ from demandcast.sources.schemas import CATEGORIES
 
 @dataclass(frozen=True)
 class Encoding:
-    """The column ``name`` encodes ``key``, or its interaction with ``by``, a column of few values like the slot.
+    """The column ``name`` encodes ``key``, or its interaction with ``by``, which is ``slot`` or ``hour``.
 
-    A row whose key is unseen or has a NULL part gets the prior.
+    A row whose key is unseen or NULL gets the prior.
     """
 
     name: str
@@ -110,12 +111,12 @@ def encode_ordinal(panel: DataFrame, categories: Sequence[str] = CATEGORIES) ->
 def _per_key(panel: DataFrame, encoding: Encoding, statistic: str) -> tuple[DataFrame, str]:
     """A table of one aggregate of the labels per key, and the expression with which a row finds its own.
 
-    An interaction is packed into a map under its key, so that it shares that key's join with other features.
+    An interaction is packed into an array under its key, so that it shares that key's join with other features.
     """
     column = f"_{encoding.name}"
     labelled = panel.where("demand IS NOT NULL")
     if encoding.by is None:
         return aggregate(labelled, [encoding.key], **{column: statistic}), column
-    pairs = aggregate(labelled.where(f"{encoding.by} IS NOT NULL"), [encoding.key, encoding.by], statistic=statistic)
-    packed = f"map_from_entries(collect_list(struct({encoding.by}, statistic)))"
-    return aggregate(pairs, [encoding.key], **{column: packed}), f"{column}[{encoding.by}]"
+    pairs = aggregate(labelled, [encoding.key, encoding.by], statistic=statistic)
+    packed = aggregate(pairs, [encoding.key], **{column: by_time(encoding.by, "statistic")})
+    return packed, f"get({column}, {encoding.by})"

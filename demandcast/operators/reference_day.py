@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from demandcast.config import CALENDAR, Calendar
+from demandcast.functions.clock import by_time
 from demandcast.functions.sql import aggregate, with_columns
 from demandcast.operators.panel import reference_rows
 from demandcast.scale.lookup import Lookup
@@ -34,13 +35,13 @@ def statistics_columns(calendar: Calendar = CALENDAR) -> list[str]:
 def slot_lookup(panel: DataFrame, calendar: Calendar = CALENDAR, offsets: Sequence[int] = SLOT_OFFSETS) -> Lookup:
     """The cell's mean reference-day demand at the row's slot and at each offset, NULL where it has none.
 
-    A cell's day is packed into one map of at most 96 slots, so a single join serves every offset.
+    A cell's day is packed into one array of 96 slots, so a single join serves every offset.
     Repeated readings of a slot are averaged first and cannot multiply rows.
     """
     slots = aggregate(reference_rows(panel, calendar), ["geohash", "slot"], level="avg(demand)")
-    curves = aggregate(slots, ["geohash"], _curve="map_from_entries(collect_list(struct(slot, level)))")
+    curves = aggregate(slots, ["geohash"], _curve=by_time("slot", "level"))
     wanted = {same_slot_column(calendar): 0, **offset_columns(calendar, offsets)}
-    return Lookup("geohash", curves, {name: f"_curve[slot + ({offset})]" for name, offset in wanted.items()})
+    return Lookup("geohash", curves, {name: f"get(_curve, slot + ({offset}))" for name, offset in wanted.items()})
 
 
 def statistics_lookups(panel: DataFrame, calendar: Calendar = CALENDAR) -> list[Lookup]:

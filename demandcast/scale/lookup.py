@@ -5,15 +5,18 @@ Describing a feature apart from its join lets a feature table attach all lookups
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.sql import with_columns
 from demandcast.scale.codegen import end_fused_code
-from demandcast.scale.skew import HotKeys, hot_columns
+from demandcast.scale.parallel import in_parallel
+from demandcast.scale.scratch import materialize
+from demandcast.scale.skew import SHARD, HotKeys, hot_columns
 
 
 @dataclass(frozen=True)
@@ -30,27 +33,42 @@ class Lookup:
     bounded: bool = False
 
 
-def attach(rows: DataFrame, *lookups: Lookup, hot: Mapping[str, HotKeys] | None = None) -> DataFrame:
-    """Add the lookups' columns to ``rows``. No row is added or lost.
+def attach(
+    rows: DataFrame, *lookups: Lookup, hot: Mapping[str, HotKeys] | None = None, spread_by: str = "row_id"
+) -> DataFrame:
+    """Add the lookups' columns to ``rows``, which are shuffled once per key at most. No row is added or lost.
 
     ``hot`` is a census taken earlier, for rows that are costly to scan; keys missing from it are counted here.
     """
-    by_key: dict[str, list[Lookup]] = {}
-    for lookup in lookups:
-        by_key.setdefault(lookup.key, []).append(lookup)
-    unbounded = [key for key, group in by_key.items() if not all(lookup.bounded for lookup in group)]
+    by_key: dict[str, list[Lookup]] = {lookup.key: [] for lookup in lookups}
+    bounded = set(by_key) - {lookup.key for lookup in lookups if not lookup.bounded}
     hot = dict(hot or {})
-    hot |= hot_columns(rows, *(key for key in unbounded if key not in hot))
+    hot |= hot_columns(rows, *(key for key in by_key if key not in bounded and key not in hot))
+    for lookup in _measured(lookups, [key for key in hot if hot[key].few_keys]):
+        by_key[lookup.key].append(lookup)
 
     for key, group in by_key.items():
-        tables = [lookup.table for lookup in group]
-        if key in unbounded:
-            rows = hot[key].join(rows, *tables)
-        else:
-            for table in tables:
-                rows = rows.join(F.broadcast(table), key, "left")
-        computed = {name: formula for lookup in group for name, formula in lookup.columns.items()}
-        private = [name for table in tables for name in table.columns if name.startswith("_")]
-        rows = with_columns(rows, **computed).drop(*private) if computed else rows
-        rows = end_fused_code(rows) if len(by_key) > 1 else rows
+        rows = rows if key in bounded else hot[key].deal(rows, spread_by)
+        for lookup in group:
+            if key in bounded:
+                rows = rows.join(F.broadcast(lookup.table), key, "left")
+            else:
+                rows = rows.join(hot[key].repeat(lookup.table), hot[key].join_keys, "left")
+            if lookup.columns:
+                private = [name for name in lookup.table.columns if name.startswith("_")]
+                rows = with_columns(rows, **lookup.columns).drop(*private)
+        rows = end_fused_code(rows.drop(SHARD)) if len(by_key) > 1 else rows.drop(SHARD)
     return rows
+
+
+def _measured(lookups: Sequence[Lookup], keys: Collection[str]) -> list[Lookup]:
+    """The lookups, with the tables of ``keys`` stored so that Spark knows their size and broadcasts those that fit.
+
+    Otherwise Spark learns that a table is small only after it has begun to shuffle all the rows.
+    """
+    chosen = [place for place, lookup in enumerate(lookups) if lookup.key in keys]
+    if not chosen:
+        return list(lookups)
+    spark = lookups[0].table.sparkSession
+    tables = dict(zip(chosen, in_parallel(spark, *(partial(materialize, lookups[p].table, "lookup") for p in chosen))))
+    return [replace(lookup, table=tables.get(place, lookup.table)) for place, lookup in enumerate(lookups)]

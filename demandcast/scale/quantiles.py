@@ -34,7 +34,8 @@ SKETCH_ACCURACY = 20_000
 class Quantiles:
     """The exact quantiles of one column's known values, overall or per group.
 
-    The rows are scanned several times, so costly ones should be materialized first. Group keys are not NULL.
+    The rows are scanned several times, so costly ones should be materialized first. Group keys are not NULL,
+    and grouped rows have a ``row_id`` by which a large group can be spread over tasks.
     """
 
     def __init__(self, rows: DataFrame, column: str) -> None:
@@ -91,7 +92,7 @@ class Quantiles:
 
     def _with_brackets(self, brackets: DataFrame, hot: HotKeys | None) -> DataFrame:
         if hot is not None:
-            return hot.join(self.rows, materialize(brackets, "brackets"), how="inner")
+            return hot.join(self.rows, materialize(brackets, "brackets"))
         found = brackets.first().asDict()
         return with_columns(self.rows, **{name: array(map(double, ends)) for name, ends in found.items()})
 

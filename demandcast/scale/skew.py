@@ -21,6 +21,10 @@ _MIN_SHARD_ROWS = 50_000
 _SHARDS_PER_TASK = 4
 _BUCKETS_PER_SHARD = 16
 _MAX_SHARDS = 2**14
+# Below this many shards' worth of rows, a shuffle costs less than the job that could avoid it.
+_CHEAP_SHUFFLE_SHARDS = 20
+
+SHARD = "_shard"
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -34,11 +38,15 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> str:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For one join key, the overfull buckets and how many shards each needs."""
+    """For one join key, the overfull buckets and how many shards each needs.
+
+    ``few_keys`` says that the rows are many, yet have so few keys that some buckets stayed empty.
+    """
 
     keys: tuple[str, ...]
     buckets: int
     shards: Mapping[int, int]
+    few_keys: bool = False
 
     @property
     def shard_count(self) -> str:
@@ -46,21 +54,23 @@ class HotKeys:
         cases = " ".join(f"WHEN {bucket} THEN {count}" for bucket, count in sorted(self.shards.items()))
         return f"CASE {hash_bucket(self.keys, self.buckets)} {cases} ELSE 1 END" if cases else "1"
 
-    def join(
-        self, rows: DataFrame, *tables: DataFrame, also_on: Sequence[str] = (), how: str = "left", spread_by: str = "row_id"
-    ) -> DataFrame:
-        """Join ``rows`` to tables that have one row per key and ``also_on`` value, shuffling the rows once at most.
+    @property
+    def join_keys(self) -> list[str]:
+        return [*self.keys, SHARD] if self.shards else list(self.keys)
+
+    def deal(self, rows: DataFrame, spread_by: str = "row_id") -> DataFrame:
+        """Give each row one shard of its key. It is a hash of ``spread_by``, so a retried task deals the same way."""
+        shard = f"int(pmod(xxhash64({spread_by}), {self.shard_count}))"
+        return with_columns(rows, **{SHARD: shard}) if self.shards else rows
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of a table once per shard of its key."""
+        every_shard = f"explode(sequence(0, {self.shard_count} - 1))"
+        return with_columns(table, **{SHARD: every_shard}) if self.shards else table
 
-        A row's shard is a hash of its ``spread_by`` column, so a retried task deals its rows the same way.
-        """
-        on = [*self.keys, *also_on]
-        if self.shards:
-            on.append("_shard")
-            rows = with_columns(rows, _shard=f"int(pmod(xxhash64({spread_by}), {self.shard_count}))")
-            tables = [with_columns(table, _shard=f"explode(sequence(0, {self.shard_count} - 1))") for table in tables]
-        for table in tables:
-            rows = rows.join(table, on, how)
-        return rows.drop("_shard")
+    def join(self, rows: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+        """Left-join ``rows`` to a table that has one row per key and ``also_on`` value."""
+        return self.deal(rows).join(self.repeat(table), [*self.join_keys, *also_on], "left").drop(SHARD)
 
 
 def census(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
@@ -70,14 +80,17 @@ def census(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
     buckets = _BUCKETS_PER_SHARD * most_shards
     placed = rows.selectExpr(f"posexplode({array(hash_bucket(key, buckets) for key in keys)}) AS (key_no, bucket)")
     counts = placed.groupBy("key_no", "bucket").count().collect()
+    min_shard_rows = int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(_MIN_SHARD_ROWS)))
+
+    def summarise(key_no: int) -> HotKeys:
+        filled = {bucket: count for number, bucket, count in counts if number == key_no}
+        total = sum(filled.values())
+        shard_rows = max(min_shard_rows, total / most_shards)
+        shards = {bucket: math.ceil(count / shard_rows) for bucket, count in filled.items() if count > shard_rows}
+        few_keys = len(filled) < buckets and total > _CHEAP_SHUFFLE_SHARDS * min_shard_rows
+        return HotKeys(tuple(keys[key_no]), buckets, shards, few_keys)
 
-    total = sum(count for key_no, _, count in counts if key_no == 0)
-    shard_rows = max(int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(_MIN_SHARD_ROWS))), total / most_shards)
-    shards: list[dict[int, int]] = [{} for _ in keys]
-    for key_no, bucket, count in counts:
-        if count > shard_rows:
-            shards[key_no][bucket] = math.ceil(count / shard_rows)
-    return [HotKeys(tuple(key), buckets, found) for key, found in zip(keys, shards)]
+    return [summarise(key_no) for key_no in range(len(keys))]
 
 
 def hot_keys(rows: DataFrame, *key: str) -> HotKeys:
