@@ -1,18 +1,18 @@
 """Features as lookups: aggregate per key, then join back to the rows.
 
-Describing a feature apart from its join lets a feature table attach all lookups of one key in one shuffle.
+Describing a feature apart from its join lets a feature table attach all lookups of one key in one join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import partial
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.sql import with_columns
+from demandcast.functions.sql import aggregate, with_columns
 from demandcast.scale.codegen import end_fused_code
 from demandcast.scale.parallel import in_parallel
 from demandcast.scale.scratch import materialize
@@ -36,39 +36,39 @@ class Lookup:
 def attach(
     rows: DataFrame, *lookups: Lookup, hot: Mapping[str, HotKeys] | None = None, spread_by: str = "row_id"
 ) -> DataFrame:
-    """Add the lookups' columns to ``rows``, which are shuffled once per key at most. No row is added or lost.
+    """Add the lookups' columns to ``rows``, with one join per key. No row is added or lost.
 
     ``hot`` is a census taken earlier, for rows that are costly to scan; keys missing from it are counted here.
     """
-    by_key: dict[str, list[Lookup]] = {lookup.key: [] for lookup in lookups}
-    bounded = set(by_key) - {lookup.key for lookup in lookups if not lookup.bounded}
+    by_key: dict[str, list[Lookup]] = {}
+    for lookup in lookups:
+        by_key.setdefault(lookup.key, []).append(lookup)
+    unbounded = [key for key, group in by_key.items() if not all(lookup.bounded for lookup in group)]
     hot = dict(hot or {})
-    hot |= hot_columns(rows, *(key for key in by_key if key not in bounded and key not in hot))
-    for lookup in _measured(lookups, [key for key in hot if hot[key].few_keys]):
-        by_key[lookup.key].append(lookup)
-
-    for key, group in by_key.items():
-        rows = rows if key in bounded else hot[key].deal(rows, spread_by)
-        for lookup in group:
-            if key in bounded:
-                rows = rows.join(F.broadcast(lookup.table), key, "left")
-            else:
-                rows = rows.join(hot[key].repeat(lookup.table), hot[key].join_keys, "left")
-            if lookup.columns:
-                private = [name for name in lookup.table.columns if name.startswith("_")]
-                rows = with_columns(rows, **lookup.columns).drop(*private)
-        rows = end_fused_code(rows.drop(SHARD)) if len(by_key) > 1 else rows.drop(SHARD)
+    hot |= hot_columns(rows, *(key for key in unbounded if key not in hot))
+
+    def table_of(key: str) -> DataFrame:
+        tables = [lookup.table for lookup in by_key[key]]
+        if key not in unbounded:
+            return F.broadcast(_side_by_side(tables, [key]))
+        table = _side_by_side([hot[key].repeat(table) for table in tables], hot[key].join_keys)
+        # Once stored, a table has a known size and is broadcast if it fits. Otherwise Spark would
+        # learn that it is small only after it had begun to shuffle all the rows.
+        return materialize(table, "lookup") if hot[key].few_keys else table
+
+    tables = in_parallel(rows.sparkSession, *(partial(table_of, key) for key in by_key))
+    for (key, group), table in zip(by_key.items(), tables):
+        dealt, on = (hot[key].deal(rows, spread_by), hot[key].join_keys) if key in unbounded else (rows, [key])
+        computed = {name: formula for lookup in group for name, formula in lookup.columns.items()}
+        private = [name for name in table.columns if name.startswith("_")]
+        rows = with_columns(dealt.join(table, on, "left"), **computed).drop(*private)
+        rows = end_fused_code(rows) if len(by_key) > 1 else rows
     return rows
 
 
-def _measured(lookups: Sequence[Lookup], keys: Collection[str]) -> list[Lookup]:
-    """The lookups, with the tables of ``keys`` stored so that Spark knows their size and broadcasts those that fit.
-
-    Otherwise Spark learns that a table is small only after it has begun to shuffle all the rows.
-    """
-    chosen = [place for place, lookup in enumerate(lookups) if lookup.key in keys]
-    if not chosen:
-        return list(lookups)
-    spark = lookups[0].table.sparkSession
-    tables = dict(zip(chosen, in_parallel(spark, *(partial(materialize, lookups[p].table, "lookup") for p in chosen))))
-    return [replace(lookup, table=tables.get(place, lookup.table)) for place, lookup in enumerate(lookups)]
+def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join, in one shuffle, of tables that have one row per key."""
+    if len(tables) == 1:
+        return tables[0]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return aggregate(stacked, keys, **{name: f"any_value({name}, true)" for name in stacked.columns if name not in keys})
