@@ -68,6 +68,6 @@ FULL = ModelSet(
 
 # Every level of every tree is a pass over the data, so these take a fraction of the time at a higher rate.
 MEDIUM = FULL.resized(trees=100, depth=6, rate=0.15, patience=10, bins=64)
-QUICK = FULL.resized(trees=8, depth=5, rate=0.4, patience=1, bins=32)
+QUICK = FULL.resized(trees=5, depth=5, rate=0.5, patience=1, bins=32)
 
 MODEL_SETS = {"quick": QUICK, "medium": MEDIUM, "full": FULL}

@@ -22,7 +22,7 @@ from demandcast.scale.parallel import in_parallel
 from demandcast.scale.scratch import materialize
 
 # Every level of every tree is a job. Small data is kept in few tasks, and large data in tasks that fit in memory.
-_MIN_TASK_ROWS = 50_000
+_MIN_TASK_ROWS = 150_000
 _MAX_TASK_ROWS = 1_000_000
 
 
@@ -53,7 +53,7 @@ def training_data(rows: DataFrame, features: list[str], kept: Sequence[str] = ()
         raise ValueError("there are no labelled rows to learn from")
     tasks = max(min(math.ceil(count / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism), count // _MAX_TASK_ROWS)
     carried = ["row_id", "demand", *(name for name in ("fold", *kept) if name in rows.columns)]
-    labelled = vectorizer.apply(train.repartition(tasks, "row_id").sortWithinPartitions("row_id"), *carried).persist()
+    labelled = vectorizer.apply(train, *carried).repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
     try:
         labelled.count()
         yield TrainingData(labelled, vectorizer.apply(stored.where(IS_SCORE), "row_id"), vectorizer)

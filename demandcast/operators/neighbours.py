@@ -20,6 +20,8 @@ TIE_RADIANS = 1e-12
 
 # The leading geohash bits that make a tile, from the top of the pyramid down.
 _TILE_BITS = (6, 12, 18, 23, 27)
+# The search starts at the lowest level with no more tiles than this, which all count as children of one root.
+_MAX_TOP_TILES = 256
 # Added to every radius, so that neither rounding nor a tie at the last place can lose a neighbour.
 _SLACK = 1e-10
 # The estimated search takes a tile to lie this far along the way from its least to its greatest distance.
@@ -36,13 +38,19 @@ def nearest_cells(cells: DataFrame, k: int = NEIGHBOURS, *, exact: bool = True)
     located = select(cells, "geohash", "lat", "lon", code=cell_code("geohash"), **unit_vector("lat", "lon"))
     points = materialize(located, "cells")
     pairs, parent_bits = None, 0
-    for bits in _TILE_BITS:
+    for bits in _levels(points):
         candidates = _pair_children(pairs, _tiles(points, bits, parent_bits))
         pairs, parent_bits = _within_radius(candidates, k, 1.0 if exact else _ESTIMATED_REACH), bits
     leaves = select(points, "*", parent=f"shiftright(code, {CELL_BITS - parent_bits})")
     return _closest(_pair_children(pairs, leaves), k)
 
 
+def _levels(points: DataFrame) -> tuple[int, ...]:
+    counts = [f"approx_count_distinct(shiftright(code, {CELL_BITS - bits}), 0.1D)" for bits in _TILE_BITS]
+    small = [level for level, tiles in enumerate(points.selectExpr(*counts).first()) if tiles <= _MAX_TOP_TILES]
+    return _TILE_BITS[max(small) :]
+
+
 def _tiles(points: DataFrame, bits: int, parent_bits: int) -> DataFrame:
     box = {f"{axis}_{end}": f"{end}({axis})" for axis in "xyz" for end in ("min", "max")}
     tiles = aggregate(select(points, "*", tile=f"shiftright(code, {CELL_BITS - bits})"), ["tile"], n="count(*)", **box)

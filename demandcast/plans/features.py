@@ -74,7 +74,8 @@ def baseline_features(
         lambda: impute.area_median_lookup(panel),
     )
     encodings = [encoding.leave_one_out_lookup(panel, one, prior) for one in encoding.LEAVE_ONE_OUT]
-    rows = _with_shared_features(panel, panel, [temperature, *encodings], hot, calendar, hide_label)
+    rows = hot["geohash"].spread(panel)
+    rows = _with_shared_features(rows, panel, [temperature, *encodings], hot, calendar, hide_label)
     return FeatureTable.of(rows, [*_shared_columns(train, calendar), *(one.name for one in encoding.LEAVE_ONE_OUT)])
 
 
@@ -149,7 +150,7 @@ class EarlyWindowContext:
 
     def features(self, panel_rows: DataFrame) -> FeatureTable:
         """The features of any panel rows, at rest or streaming. A ``fold`` that they have is kept."""
-        rows = self.hot.join(fill_categories(panel_rows), self.profiles, also_on=["split"])
+        rows = self.hot.join(fill_categories(self.hot.spread(panel_rows)), self.profiles, also_on=["split"])
         rows = with_cycles(impute.fill_with(rows, "temperature", self.temperature), ["slot"])
         shape = [name for name in self.profiles.columns if name not in ("geohash", "split")]
         own = ["slot", "hour", "slot_sin", "slot_cos", "temperature", "lanes", "geohash", "gh_p4", *CATEGORIES]

@@ -96,7 +96,9 @@ means AS (
     FROM (UNPIVOT attributes ON COLUMNS(* EXCLUDE demand) INTO NAME attribute VALUE content)
     GROUP BY attribute, content
 )
-SELECT attribute, count(*) AS n_groups,
+SELECT attribute, count(n) AS n_groups,
     sum(n * pow(mean - (SELECT avg(demand) FROM labelled), 2))
         / (SELECT var_pop(demand) * count(*) FROM labelled HAVING count(DISTINCT demand) > 1) AS explained
-FROM means GROUP BY attribute"""
+FROM unnest(['geohash', 'gh_p4', 'slot', 'hour', 'road_type', 'lanes', 'large_vehicles', 'landmarks', 'weather'])
+    AS names(attribute)
+LEFT JOIN means USING (attribute) GROUP BY attribute"""

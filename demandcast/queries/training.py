@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.models.settings import QUICK, ModelSet
-from demandcast.plans import diagnostics, early_window, training_jobs
+from demandcast.plans import diagnostics, training_jobs
 from demandcast.plans.cross_validated import train_advanced_models, train_baseline_models
+from demandcast.plans.early_window import early_window_training
 from demandcast.plans.end_to_end import run_end_to_end
 from demandcast.queries.inputs import PANEL_FILES, as_csv_inputs, both_panels, scratch_output
 from demandcast.reporting import Report
@@ -47,7 +48,8 @@ def feature_importance(spark: SparkSession, folder: str, models: ModelSet = QUIC
 
 def validate_early_window(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
     """The early-window model's predictions for cells that it has never seen, beside the naive forecast."""
-    return early_window.validate_early_window(read_table(spark, folder, "train_panel"), models.early_check, Report())
+    with early_window_training(read_table(spark, folder, "train_panel")) as training:
+        return training.validate(models.early_check, Report())
 
 
 def validate_next_day(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:

@@ -54,7 +54,7 @@ def attach(
         table = _side_by_side([hot[key].repeat(table) for table in tables], hot[key].join_keys)
         # Once stored, a table has a known size and is broadcast if it fits. Otherwise Spark would
         # learn that it is small only after it had begun to shuffle all the rows.
-        return materialize(table, "lookup") if hot[key].few_keys else table
+        return materialize(table, "lookup") if hot[key].few_keys and not hot[key].cheap_to_shuffle else table
 
     tables = in_parallel(rows.sparkSession, *(partial(table_of, key) for key in by_key))
     for (key, group), table in zip(by_key.items(), tables):

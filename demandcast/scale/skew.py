@@ -21,8 +21,8 @@ _MIN_SHARD_ROWS = 50_000
 _SHARDS_PER_TASK = 4
 _BUCKETS_PER_SHARD = 16
 _MAX_SHARDS = 2**14
-# Below this many shards' worth of rows, a shuffle costs less than the job that could avoid it.
-_CHEAP_SHUFFLE_SHARDS = 20
+_CHEAP_SHUFFLE_ROWS = 1_000_000
+_MIN_TASK_ROWS = 20_000
 
 SHARD = "_shard"
 
@@ -40,14 +40,25 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> str:
 class HotKeys:
     """For one join key, the overfull buckets and how many shards each needs.
 
-    ``few_keys`` says that the rows are many, yet have so few keys that some buckets stayed empty.
+    ``n_rows`` is the number of rows counted, and ``few_keys`` says that they left some buckets empty.
     """
 
     keys: tuple[str, ...]
     buckets: int
     shards: Mapping[int, int]
+    n_rows: int = 0
     few_keys: bool = False
 
+    @property
+    def cheap_to_shuffle(self) -> bool:
+        """Whether the rows are so few that shuffling them costs less than starting one more job."""
+        return self.n_rows <= _CHEAP_SHUFFLE_ROWS
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal modest inputs, which are read by a task or two, to more tasks ahead of heavy work on each row."""
+        tasks = min(self.n_rows // _MIN_TASK_ROWS, shuffle_tasks(rows.sparkSession))
+        return rows.repartition(tasks, "row_id") if self.cheap_to_shuffle and tasks > 1 else rows
+
     @property
     def shard_count(self) -> str:
         """The number of shards of a row's key."""
@@ -87,8 +98,7 @@ def census(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
         total = sum(filled.values())
         shard_rows = max(min_shard_rows, total / most_shards)
         shards = {bucket: math.ceil(count / shard_rows) for bucket, count in filled.items() if count > shard_rows}
-        few_keys = len(filled) < buckets and total > _CHEAP_SHUFFLE_SHARDS * min_shard_rows
-        return HotKeys(tuple(keys[key_no]), buckets, shards, few_keys)
+        return HotKeys(tuple(keys[key_no]), buckets, shards, total, few_keys=len(filled) < buckets)
 
     return [summarise(key_no) for key_no in range(len(keys))]
 

@@ -10,7 +10,7 @@ from demandcast.functions.sql import aggregate, select
 from demandcast.models.settings import Boosting
 from demandcast.operators.panel import with_time
 from demandcast.operators.peaks import GAP_RULE, PeakRule
-from demandcast.plans.early_window import EarlyWindowModel, fit_early_window
+from demandcast.plans.early_window import EarlyWindowModel, early_window_training
 from demandcast.plans.final import final_forecast
 from demandcast.scale.scratch import materialize
 from demandcast.sources.schemas import PREDICTIONS
@@ -30,7 +30,8 @@ class ForecastScoring(AppendedTable):
     def train_once(self, train: DataFrame, settings: Boosting, calendar: Calendar = CALENDAR) -> None:
         """Fit and save the model, unless an earlier run has."""
         if VersionedFolder(self.spark, self.model_folder).latest() is None:
-            fit_early_window(train, settings, calendar).save(self.model_folder)
+            with early_window_training(train, calendar) as training:
+                training.fit(settings).save(self.model_folder)
 
     def transform(self, score: DataFrame) -> DataFrame:
         return EarlyWindowModel.load(self.spark, self.model_folder).forecast(score)

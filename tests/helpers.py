@@ -15,11 +15,14 @@ NAN = float("nan")
 CELL, NEXT_CELL, FAR_CELL = "qp02z1", "qp02z3", "u4pruy"
 
 
-def frame(spark, schema, rows):
-    """A DataFrame of tuples or dicts. Columns that a dict leaves out are NULL."""
+def arrow_table(schema, rows):
+    """A table of tuples or dicts. Columns that a dict leaves out are NULL."""
     arrow = to_arrow_schema(StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema)))
-    named = [row if isinstance(row, dict) else dict(zip(arrow.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, arrow))
+    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(arrow.names, row)) for row in rows], arrow)
+
+
+def frame(spark, schema, rows):
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def reading(demand=None, cell=CELL, day=48, slot=0, **others):
