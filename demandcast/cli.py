@@ -18,10 +18,16 @@ from demandcast.operators.peaks import PEAK_RULE, PeakRule
 from demandcast.plans import final, training_jobs
 from demandcast.plans.end_to_end import run_end_to_end
 from demandcast.plans.results import JobResult
+from demandcast.queries.catalog import all_queries
 from demandcast.session import build_session
 from demandcast.sources.data_folder import DataFolder
 from demandcast.sources.delivery_files import raw_lines
+from demandcast.sources.schemas import DEMAND_FEED, TRAIN_PANEL
+from demandcast.sources.tables import publish_table
+from demandcast.streaming.features import CellHistory, CellHourEncodings, EarlyProfiles
+from demandcast.streaming.feed import AreaDemand, LatestReadings
 from demandcast.streaming.ingest import DeliveryIngest
+from demandcast.streaming.replay import MAX_FILES_PER_BATCH, watch_folder
 
 TRAINING_JOBS = {
     "baseline": training_jobs.run_baseline,
@@ -30,6 +36,14 @@ TRAINING_JOBS = {
     "early-window-rich": training_jobs.run_early_window_rich,
     "end-to-end": run_end_to_end,
 }
+STREAMED_TABLES = {
+    "latest-readings": (LatestReadings, DEMAND_FEED),
+    "area-demand": (AreaDemand, DEMAND_FEED),
+    "early-profiles": (EarlyProfiles, TRAIN_PANEL),
+    "cell-history": (CellHistory, TRAIN_PANEL),
+    "encodings": (CellHourEncodings, TRAIN_PANEL),
+}
+_EVERY_HELP = 'keep watching the folder, at an interval such as "1 minute"'
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -81,8 +95,21 @@ def _parser() -> ArgumentParser:
     job = jobs.add_parser("ingest", help="load the new CSV deliveries of a folder into a store")
     job.add_argument("landing")
     job.add_argument("store")
-    job.add_argument("--every", help='keep watching the folder, at an interval such as "1 minute"')
+    job.add_argument("--every", help=_EVERY_HELP)
     job.set_defaults(run=_ingest)
+
+    job = jobs.add_parser("stream", help="bring a table up to date from the Parquet files that land in a folder")
+    job.add_argument("table", choices=STREAMED_TABLES)
+    job.add_argument("landing")
+    job.add_argument("store")
+    job.add_argument("--every", help=_EVERY_HELP)
+    job.set_defaults(run=_stream)
+
+    job = jobs.add_parser("query", help="run a ready-made query over Parquet tables and publish its rows")
+    job.add_argument("name", choices=all_queries(), metavar="name")
+    job.add_argument("tables")
+    job.add_argument("output")
+    job.set_defaults(run=_query)
     return parser
 
 
@@ -152,3 +179,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> dict[str, Any]:
     job.start(raw_lines(spark.readStream, args.landing), every=args.every).awaitTermination()
     totals = ("count(*) AS n_files", "sum(n_accepted) AS n_accepted", "sum(n_rejected) AS n_rejected")
     return job.read().selectExpr(*totals).first().asDict()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    table, columns = STREAMED_TABLES[args.table]
+    arrivals = watch_folder(spark, args.landing, columns, MAX_FILES_PER_BATCH)
+    query = table(spark, args.store).start(arrivals, every=args.every)
+    query.awaitTermination()
+    return {"recent_batch_rows": [progress.numInputRows for progress in query.recentProgress]}
+
+
+def _query(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    return {"published": publish_table(all_queries()[args.name](spark, args.tables), args.output)}

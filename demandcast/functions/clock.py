@@ -43,7 +43,7 @@ def cycle(unit: str) -> dict[str, str]:
 
 
 def by_time(unit: str, value: str) -> str:
-    """The aggregate that packs one value per ``slot`` or ``hour`` into an array indexed by it, with NULL in the gaps."""
+    """The aggregate that packs one value per ``slot`` or ``hour`` into an array indexed by it; gaps are NULL."""
     positions = f"sequence(0, {PERIODS[unit] - 1})"
     found = f"map_from_entries(collect_list(struct({unit}, {value})))"
     return f"map_values(map_zip_with(map_from_arrays({positions}, {positions}), {found}, (at, place, held) -> held))"

@@ -74,7 +74,9 @@ def _regressor(settings: Boosting, **options) -> GBTRegressor:
     )
 
 
-def _fit_tree_by_tree(rows: DataFrame, settings: Boosting, patience: int | None, per_checkpoint: int) -> GBTRegressionModel:
+def _fit_tree_by_tree(
+    rows: DataFrame, settings: Boosting, patience: int | None, per_checkpoint: int
+) -> GBTRegressionModel:
     """Newton boosting: each tree fits ``-gradient / hessian``, weighted by the hessian at the current predictions."""
     spark, loss = rows.sparkSession, settings.loss or _SQUARED_ERROR
     rates = [1.0] + [settings.rate] * (settings.trees - 1)
@@ -102,7 +104,9 @@ def _fit_tree_by_tree(rows: DataFrame, settings: Boosting, patience: int | None,
     return _ensemble(spark, trees[:length], rates[:length])
 
 
-def _ensemble(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], rates: Sequence[float]) -> GBTRegressionModel:
+def _ensemble(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], rates: Sequence[float]
+) -> GBTRegressionModel:
     """Fitted trees as one MLlib model, through the public JVM constructor that PySpark does not wrap."""
     jvm, new_array = spark._jvm, GBTRegressionModel._new_java_array
     tree_class = getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")

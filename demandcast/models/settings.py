@@ -59,7 +59,9 @@ FULL = ModelSet(
     stopped=Boosting(2200, 8, 0.035, patience=100),
     sampled=Boosting(2000, 7, 0.03, seed=4051, min_leaf_rows=15, row_share=0.85, feature_share=0.8),
     weighted=Boosting(2200, 8, 0.035, patience=100, weights=TAIL_WEIGHTS),
-    specialist=Boosting(2500, 7, 0.025, seed=4051, patience=100, min_leaf_rows=10, feature_share=0.8, loss=ASYMMETRIC_LOSS),
+    specialist=Boosting(
+        2500, 7, 0.025, seed=4051, patience=100, min_leaf_rows=10, feature_share=0.8, loss=ASYMMETRIC_LOSS
+    ),
     early_check=Boosting(1500, 8, 0.04),
     early=Boosting(1800, 8, 0.04),
     rich_check=Boosting(2000, 9, 0.035),

@@ -94,17 +94,22 @@ def loss_curves(data: TrainingData, settings: Boosting) -> DataFrame:
     All trees are grown, and ``is_stopping_point`` marks the length that early stopping would have kept.
     """
     spark = data.labelled.sparkSession
+    unweighted = select(data.labelled, "*", row_weight="1D")
 
-    def trace(fold: int, model: GBTRegressionModel) -> list[dict]:
-        seen, unseen = (model.evaluateEachIteration(rows, "squared") for rows in split_fold(weighted, fold))
+    def trace(fold: int, model: GBTRegressionModel) -> pa.Table:
+        seen, unseen = (model.evaluateEachIteration(rows, "squared") for rows in split_fold(unweighted, fold))
+        lengths = range(1, len(seen) + 1)
         stop = boosting.best_length(unseen, settings.patience or settings.trees)
-        return [
-            {"fold": fold, "n_trees": n, "training_loss": own, "held_out_loss": held_out, "is_stopping_point": n == stop}
-            for n, (own, held_out) in enumerate(zip(seen, unseen), start=1)
-        ]
+        return pa.table(
+            {
+                "fold": pa.array([fold] * len(seen), pa.int32()),
+                "n_trees": pa.array(lengths, pa.int32()),
+                "training_loss": list(seen),
+                "held_out_loss": list(unseen),
+                "is_stopping_point": [length == stop for length in lengths],
+            }
+        )
 
-    weighted = select(data.labelled, "*", row_weight="1D")
     models = fit_folds(data, replace(settings, patience=None))
     traces = in_parallel(spark, *(partial(trace, fold, model) for fold, model in models.items()))
-    schema = "fold int, n_trees int, training_loss double, held_out_loss double, is_stopping_point boolean"
-    return spark.createDataFrame(pa.Table.from_pylist([point for points in traces for point in points]), schema)
+    return spark.createDataFrame(pa.concat_tables(traces))

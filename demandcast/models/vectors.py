@@ -35,8 +35,9 @@ class Vectorizer:
         if levels:
             values = fan_out(rows, [], [{"feature": text(name), "value": f"xxhash64({name})"} for name in levels])
             counts = aggregate(values, ["feature", "value"], n="count(*)")
-            ranked = select(counts, place="row_number() OVER (PARTITION BY feature ORDER BY n DESC, value)", name="feature", value="value")
-            for _, name, value in sorted(ranked.where(f"place < {MAX_LEVELS}").collect()):
+            ranked = select(counts, "*", place="row_number() OVER (PARTITION BY feature ORDER BY n DESC, value)")
+            commonest = ranked.where(f"place < {MAX_LEVELS}").select("place", "feature", "value")
+            for _, name, value in sorted(commonest.collect()):
                 levels[name].append(value)
         return cls(features, levels)
 
@@ -44,11 +45,17 @@ class Vectorizer:
         """The ``kept`` columns and the vector, named ``features``."""
         attributes: dict[str, list[dict]] = {}
         for index, name in enumerate(self.features):
-            kind, size = ("nominal", {"num_vals": len(self.levels[name]) + 1}) if name in self.levels else ("numeric", {})
-            attributes.setdefault(kind, []).append({"idx": index, "name": name, **size})
+            attribute = {"idx": index, "name": name}
+            if name in self.levels:
+                attributes.setdefault("nominal", []).append({**attribute, "num_vals": len(self.levels[name]) + 1})
+            else:
+                attributes.setdefault("numeric", []).append(attribute)
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features)}}
-        vector = array_to_vector(F.expr(array(f"double({self._number(name)})" for name in self.features)))
-        return rows.select(*kept, vector.alias("features", metadata=metadata))
+        # Exploding a one-item array keeps filters on a prediction from being pushed beneath the vector, where they
+        # would run the model a second time and make the optimizer derive a constraint for every subset of features.
+        numbers = array(f"double({self._number(name)})" for name in self.features)
+        listed = select(rows, *kept, numbers=f"explode(array({numbers}))")
+        return listed.select(*kept, array_to_vector(F.col("numbers")).alias("features", metadata=metadata))
 
     def _number(self, name: str) -> str:
         if name in self.levels:

@@ -47,9 +47,15 @@ def coverage(panel: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
         gaps=f"count_if({known('temperature')} IS NULL)",
         total="sum(demand)",
     ).repartition("gh_p4")
-    seen = select(cells, "*", seen=f"max({IS_TRAIN} AND {calendar.on_reference_day}) OVER (PARTITION BY gh_p4, geohash)")
+    has_history = f"max({IS_TRAIN} AND {calendar.on_reference_day}) OVER (PARTITION BY gh_p4, geohash)"
     areas = aggregate(
-        seen, [*moment, "gh_p4"], n="sum(n)", cells="count(*)", new="count_if(NOT seen)", gaps="sum(gaps)", total="sum(total)"
+        select(cells, "*", has_history=has_history),
+        [*moment, "gh_p4"],
+        n="sum(n)",
+        cells="count(*)",
+        new="count_if(NOT has_history)",
+        gaps="sum(gaps)",
+        total="sum(total)",
     )
     return aggregate(
         areas,

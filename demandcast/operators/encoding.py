@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from demandcast.functions.clock import by_time
 from demandcast.functions.sql import aggregate, array, double, select
-from demandcast.operators.folds import FOLDS
+from demandcast.operators.folds import FOLDS, with_shuffled_folds
 from demandcast.operators.panel import PLACES, mean_demand
 from demandcast.scale.lookup import Lookup, attach
 from demandcast.scale.running import with_running_totals
@@ -81,7 +81,8 @@ def encode_leave_one_out(panel: DataFrame, encodings: Sequence[Encoding] = LEAVE
 
 
 def encode_out_of_fold(panel: DataFrame, encodings: Sequence[Encoding] = SINGLE_KEYS, folds: int = FOLDS) -> DataFrame:
-    """Encode a panel whose train rows have a ``fold`` from 0 to ``folds - 1`` and whose score rows have none."""
+    """Encode by the panel's ``fold``, which is below ``folds`` and NULL on score rows, or else by shuffled folds."""
+    panel = panel if "fold" in panel.columns else with_shuffled_folds(panel, folds)
     prior = mean_demand(panel)
     return attach(panel, *(out_of_fold_lookup(panel, encoding, prior, folds) for encoding in encodings))
 

@@ -26,7 +26,8 @@ def latest_messages(messages: DataFrame) -> DataFrame:
 
 def start_tracking(train: DataFrame) -> DataFrame:
     """A train table as a panel that no message has touched."""
-    return select(train, *TRAIN_PANEL, message_id="bigint(NULL)", received_at="CAST(NULL AS TIMESTAMP_NTZ)", change="'kept'")
+    no_message = {name: f"CAST(NULL AS {TRACKED_PANEL[name]})" for name in ("message_id", "received_at")}
+    return select(train, *TRAIN_PANEL, **no_message, change="'kept'")
 
 
 def merge_feed(tracked: DataFrame, feed: DataFrame) -> DataFrame:

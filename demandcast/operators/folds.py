@@ -13,15 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.losses import DEMAND_EDGES, demand_bin
-from demandcast.functions.sql import select, with_columns
+from demandcast.functions.losses import DEMAND_EDGES, demand_bin, is_extreme
+from demandcast.functions.sql import aggregate, select, with_columns
 from demandcast.scale.skew import hash_bucket
 
 FOLDS = 5
 FOLD_SEED = 2026
 
 # How many low bits of a draw each histogram pass still ignores.
-_SHIFTS = (54, 40, 26, 12, 0)
+_SHIFTS = (54, 42, 30, 18, 6, 0)
 
 # The largest groups are placed one by one. Every other group then holds under 0.1% of the rows,
 # and those are placed in hash bundles, which stay far below 1%.
@@ -65,6 +65,18 @@ def split_fold(rows: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return rows.where(f"fold != {fold}"), rows.where(f"fold = {fold}")
 
 
+def fold_balance(rows: DataFrame) -> DataFrame:
+    """Per fold, how many rows, cells and saturated labels it validates on, and their mean demand."""
+    return aggregate(
+        rows.where("fold IS NOT NULL"),
+        ["fold"],
+        n_rows="count(*)",
+        n_cells="count(DISTINCT geohash)",
+        n_extreme=f"count_if({is_extreme('demand')})",
+        mean_demand="avg(demand)",
+    )
+
+
 def _deal(rows: DataFrame, stratum: str, folds: int, seed: int) -> DataFrame:
     """Order each stratum by a hash of the row id, which distinct ids never share, and cut it into equal parts."""
     draw = f"xxhash64({seed}L, bigint(row_id))"
@@ -80,7 +92,7 @@ def _equal_cuts(draws: DataFrame, parts: int) -> dict[int, list[int]]:
     """Per stratum, the draws at which its second and later parts begin.
 
     A histogram of the leading bits shows which bin each cut falls in. Only those bins are counted again at
-    finer resolution, until every cut lies on a bin's edge: two passes for millions of rows, four for trillions.
+    finer resolution, until every cut lies on a bin's edge: three passes for millions of rows, five for trillions.
     """
     bins = _histogram(draws, "0L", _SHIFTS[0])
     sizes = {stratum: sum(count for _, count in found) for (stratum, _), found in bins.items()}

@@ -41,7 +41,10 @@ class PeakRule:
 
     def raised(self, threshold: float | None) -> str:
         """The unclipped correction of the ``base`` and ``specialist`` columns."""
-        covered = f"specialist >= {double(threshold)}" if self.gap is None else f"specialist - base >= {double(self.gap)}"
+        if self.gap is None:
+            covered = f"specialist >= {double(threshold)}"
+        else:
+            covered = f"specialist - base >= {double(self.gap)}"
         return f"if({covered}, greatest(base, {double(self.coefficient)} * specialist), base)"
 
 

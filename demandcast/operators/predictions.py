@@ -71,13 +71,12 @@ def alignment_problems(candidates: DataFrame, score: DataFrame, names_per_page:
 
 def require_score_ids(score: DataFrame, **forecasts: DataFrame) -> None:
     """Raise ``MisalignedForecast`` unless each forecast has every score id exactly once, with a value, and no other."""
-    usable = f"{known('demand')} IS NOT NULL"
-    tagged = [select(score, "row_id", source="CAST(NULL AS STRING)", usable="true")]
-    tagged += [select(table, "row_id", source=text(name), usable=usable) for name, table in forecasts.items()]
-    faults = {
-        name: f"count_if(source = {text(name)}) != count_if(source IS NULL) OR any(source <=> {text(name)} AND NOT usable)"
-        for name in forecasts
-    }
+    tagged = [select(score, "row_id", source="string(NULL)", value="0D")]
+    tagged += [select(table, "row_id", source=text(name), value=known("demand")) for name, table in forecasts.items()]
+    faults = {}
+    for name in forecasts:
+        own = f"source <=> {text(name)}"
+        faults[name] = f"count_if({own}) != count_if(source IS NULL) OR any({own} AND value IS NULL)"
     per_id = aggregate(reduce(DataFrame.union, tagged), ["row_id"], **faults)
     totals = aggregate(per_id, **{name: f"count_if({name})" for name in forecasts}).first().asDict()
     complaints = [f"{name} differs from the score rows on {count} ids" for name, count in totals.items() if count]

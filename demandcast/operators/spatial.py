@@ -50,7 +50,8 @@ def with_cell_centroid(located: DataFrame) -> DataFrame:
 
 def cell_levels(panel: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every cell of either split with its geometry and its ``level``: mean reference-day demand, or NULL."""
-    return with_geometry(aggregate(panel, ["geohash"], level=group_mean(f"if({calendar.on_reference_day}, demand, NULL)")))
+    level = group_mean(f"if({calendar.on_reference_day}, demand, NULL)")
+    return with_geometry(aggregate(panel, ["geohash"], level=level))
 
 
 def neighbour_columns(calendar: Calendar = CALENDAR) -> list[str]:

@@ -108,10 +108,13 @@ def advanced_features(
     rows = end_fused_code(with_history(folded, hot=hot["geohash"]))
     rows = _with_shared_features(rows, panel, [temperature, *encodings], hot, calendar, hide_label)
     rows = fill_history(rows, reference_day.same_slot_column(calendar), prior)
-    return FeatureTable.of(rows, [*_shared_columns(train, calendar), *HISTORY.columns, "fold", *(one.name for one in encoded)])
+    own = [*HISTORY.columns, "fold", *(one.name for one in encoded)]
+    return FeatureTable.of(rows, _shared_columns(train, calendar) + own)
 
 
-def spatial_features(train: DataFrame, score: DataFrame, calendar: Calendar = CALENDAR, k: int = NEIGHBOURS) -> DataFrame:
+def spatial_features(
+    train: DataFrame, score: DataFrame, calendar: Calendar = CALENDAR, k: int = NEIGHBOURS
+) -> DataFrame:
     """Twelve features per row: its cell's geometry, offset from the centroid of all cells, and neighbours' demand.
 
     All are computed once per cell. A missing neighbour feature becomes its median over the rows of the split.
@@ -119,7 +122,7 @@ def spatial_features(train: DataFrame, score: DataFrame, calendar: Calendar = CA
     panel = build_panel(train, score)
     cells = spatial.with_cell_centroid(materialize(spatial.cell_levels(panel, calendar), "levels"))
     neighbour_columns = spatial.neighbour_columns(calendar)
-    geometry = {"gh_lat": "lat", "gh_lon": "lon", "gh_lat_err": "lat_err", "gh_lon_err": "lon_err", "gh_norm": "lat_lon_norm"}
+    geometry = {f"gh_{name}": name for name in ("lat", "lon", "lat_err", "lon_err")} | {"gh_norm": "lat_lon_norm"}
     others = {name: name for name in (*spatial.OFFSET_COLUMNS, *neighbour_columns)}
     per_cell = select(spatial.with_neighbour_stats(cells, k, calendar), "geohash", **geometry, **others)
     rows = attach(panel.select("split", "row_id", "geohash"), Lookup("geohash", materialize(per_cell, "spatial")))

@@ -21,11 +21,14 @@ class JobResult:
     path: str
 
 
-def publish_forecast(forecast: DataFrame, output: str, report: Report, *, single_file: bool = False, **measures: str) -> JobResult:
+def publish_forecast(
+    forecast: DataFrame, output: str, report: Report, *, single_file: bool = False, **measures: str
+) -> JobResult:
     """Replace an output by one forecast, and report its size, its mean and any further measures."""
     with VersionedFolder(forecast.sparkSession, output).publish(report=report.sections) as version:
         measures = {"mean_demand": "avg(demand)", **measures}
-        report.add("forecast", forecast_files.write_forecast(forecast, version.path, single_file=single_file, **measures))
+        figures = forecast_files.write_forecast(forecast, version.path, single_file=single_file, **measures)
+        report.add("forecast", figures)
     return JobResult(forecast, report, version.path)
 
 

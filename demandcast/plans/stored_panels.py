@@ -2,27 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from demandcast.functions.sql import select
 from demandcast.operators import feed
 from demandcast.operators.panel import fill_categories, fill_numbers, tag_splits
-from demandcast.sources.schemas import CATEGORIES, ddl
-from demandcast.sources.versions import VersionedFolder
-
-
-def publish_table(rows: DataFrame, output: str, *partition_by: str) -> None:
-    """Replace a stored table. Until the write has finished, readers see the earlier one."""
-    with VersionedFolder(rows.sparkSession, output).publish(columns=dict(rows.dtypes)) as version:
-        rows.write.partitionBy(*partition_by).parquet(version.path, mode="append")
-
-
-def read_published_table(spark: SparkSession, output: str) -> DataFrame:
-    version = VersionedFolder(spark, output).current()
-    columns: Mapping[str, str] = version.notes["columns"]
-    return select(spark.read.schema(ddl(columns)).parquet(version.path), *columns)
+from demandcast.sources.schemas import CATEGORIES
+from demandcast.sources.tables import publish_table, read_published_table
 
 
 def prepare_panel(train: DataFrame, score: DataFrame, output: str) -> DataFrame:

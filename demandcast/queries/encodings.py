@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,8 @@ from demandcast.sources.tables import read_table
 
 def demand_bins_and_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Each train row's demand stratum and its peak-favouring weight."""
-    return select(read_table(spark, folder, "train_panel"), "row_id", demand_bin=demand_bin(), weight=TAIL_WEIGHTS.weight())
+    train = read_table(spark, folder, "train_panel")
+    return select(train, "row_id", demand_bin=demand_bin(), weight=TAIL_WEIGHTS.weight())
 
 
 def folds_shuffled(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +37,18 @@ def folds_grouped(spark: SparkSession, folder: str) -> DataFrame:
     return select(folds.with_grouped_folds(read_table(spark, folder, "train_panel")), "row_id", "geohash", "fold")
 
 
+def fold_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly each of the three splitters shares out rows, cells and peaks, for choosing between them."""
+    train = read_table(spark, folder, "train_panel")
+    splitters = {
+        "shuffled": folds.with_shuffled_folds,
+        "stratified": folds.with_stratified_folds,
+        "grouped": folds.with_grouped_folds,
+    }
+    parts = [folds.fold_balance(deal(train)).selectExpr(f"'{name}' AS scheme", "*") for name, deal in splitters.items()]
+    return reduce(DataFrame.union, parts)
+
+
 def encode_smoothed(spark: SparkSession, folder: str) -> DataFrame:
     """The table of smoothed mean demand per cell, area, road type and weather with which new rows are scored."""
     return encoding.encoding_table(fill_categories(whole_panel(spark, folder)))

@@ -33,7 +33,8 @@ def impute_hierarchical_approx(spark: SparkSession, folder: str) -> DataFrame:
 def impute_train_median(spark: SparkSession, folder: str) -> DataFrame:
     """Temperatures of both splits filled from the median of the train rows."""
     panel = whole_panel(spark, folder)
-    return select(impute.fill_with(panel, "temperature", impute.train_median(panel)), *ROW_KEY, "temperature", "was_missing")
+    filled = impute.fill_with(panel, "temperature", impute.train_median(panel))
+    return select(filled, *ROW_KEY, "temperature", "was_missing")
 
 
 def same_slot_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,8 @@ def offset_slot_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def reference_day_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The reference day's demand statistics for each row's cell, area and slot."""
     panel = whole_panel(spark, folder)
-    return select(attach(panel, *reference_day.statistics_lookups(panel)), *ROW_KEY, *reference_day.statistics_columns())
+    rows = attach(panel, *reference_day.statistics_lookups(panel))
+    return select(rows, *ROW_KEY, *reference_day.statistics_columns())
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,7 +120,7 @@ JOIN ({REFERENCE_DAY_STATS}) USING (split, row_id)
 JOIN ({OFFSET_SLOT_LOOKUP}) USING (split, row_id)
 JOIN ({ENCODE_LEAVE_ONE_OUT}) USING (split, row_id)"""
 
-# Which row falls in which fold is pseudo-random, so this one reads the folds from a view ``folds(split, row_id, fold)``.
+# Fold membership is pseudo-random, so this one reads it from a view ``folds(split, row_id, fold)``.
 FEATURES_ADVANCED_GIVEN_FOLDS = f"""
 WITH {PANEL}
 SELECT * EXCLUDE (gh_slot_te, gh_hour_te)

@@ -18,7 +18,8 @@ _MODELS = {"stack": "stack_preds", "specialist": "specialist_preds"}
 
 def forecast_final(spark: SparkSession, folder: str) -> DataFrame:
     """The final forecast: the stack blended with the specialist, and raised towards it on its top 0.4% of rows."""
-    return select(final.run_final(as_csv_inputs(spark, folder, **_MODELS), scratch_output(spark)).rows, "row_id", "demand")
+    saved = as_csv_inputs(spark, folder, **_MODELS)
+    return select(final.run_final(saved, scratch_output(spark)).rows, "row_id", "demand")
 
 
 def forecast_final_saved_base(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,8 @@ def forecast_final_saved_base(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_final_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The final forecast with its peak threshold estimated in a single scan."""
-    result = final.run_final(as_csv_inputs(spark, folder, **_MODELS), scratch_output(spark), peaks.PeakRule(exact=False))
+    saved = as_csv_inputs(spark, folder, **_MODELS)
+    result = final.run_final(saved, scratch_output(spark), peaks.PeakRule(exact=False))
     return select(result.rows, "row_id", "base", "threshold", "demand")
 
 
@@ -110,4 +112,5 @@ def _candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def _corrected(spark: SparkSession, folder: str, base: str, rule: peaks.PeakRule) -> DataFrame:
     saved = as_csv_inputs(spark, folder, base=base, specialist="specialist_preds")
-    return final.run_peak_correction(spark, saved.file("base"), saved.file("specialist"), scratch_output(spark), rule).rows
+    paths = saved.file("base"), saved.file("specialist"), scratch_output(spark)
+    return final.run_peak_correction(spark, *paths, rule).rows

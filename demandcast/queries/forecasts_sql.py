@@ -47,14 +47,18 @@ WITH {CANDIDATE_VALUES}
 SELECT *, quantile_cont(demand, 0.996::DOUBLE) OVER (PARTITION BY candidate) AS threshold
 FROM candidate_values QUALIFY demand >= threshold"""
 
-TAIL_BOOST = f"""
-WITH {CANDIDATE_VALUES},
-once AS (
+
+def boosted(candidates: str) -> str:
+    return f"""
+SELECT candidate, row_id, {clip("CASE WHEN v > second_threshold THEN v * 1.035 ELSE v END")} AS demand
+FROM (
     SELECT candidate, row_id, quantile_cont(demand, 0.98::DOUBLE) OVER own AS second_threshold,
         CASE WHEN demand > quantile_cont(demand, 0.965::DOUBLE) OVER own THEN demand * 1.075 ELSE demand END AS v
-    FROM candidate_values WINDOW own AS (PARTITION BY candidate)
-)
-SELECT candidate, row_id, {clip("CASE WHEN v > second_threshold THEN v * 1.035 ELSE v END")} AS demand FROM once"""
+    FROM {candidates} WINDOW own AS (PARTITION BY candidate)
+)"""
+
+
+TAIL_BOOST = f"WITH {CANDIDATE_VALUES} {boosted('candidate_values')}"
 
 TAIL_STRETCH = f"""
 WITH {with_specialist("stack_preds")},

@@ -5,13 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators import audit
-from demandcast.operators.panel import fill_categories
+from demandcast.operators.panel import fill_categories, tag_splits
 from demandcast.plans import stored_panels
 from demandcast.plans.ingest import DeliveryStore
-from demandcast.queries.inputs import both_panels, labelled_panel, scratch_output, whole_panel
+from demandcast.queries.inputs import (
+    PANEL_FILES,
+    as_csv_inputs,
+    both_panels,
+    labelled_panel,
+    scratch_output,
+    whole_panel,
+)
 from demandcast.sources.tables import read_table
 
 
+def scan_panel_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Both panels as the training jobs read them from CSV, in which an empty category is a missing one."""
+    return tag_splits(*as_csv_inputs(spark, folder, **PANEL_FILES).panels())
+
+
 def prepare_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Train and score rows as one stored panel, with missing categories and numbers filled."""
     return stored_panels.prepare_panel(*both_panels(spark, folder), scratch_output(spark))

@@ -2,6 +2,14 @@
 
 from demandcast.queries.inputs_sql import PANEL
 
+SCAN_PANEL_CSV = f"""
+WITH {PANEL}
+SELECT * EXCLUDE (split) REPLACE (
+    nullif(road_type, '') AS road_type, nullif(large_vehicles, '') AS large_vehicles,
+    nullif(landmarks, '') AS landmarks, nullif(weather, '') AS weather
+), split
+FROM tagged"""
+
 PREPARE_PANEL = f"""
 WITH {PANEL}
 SELECT split, row_id, geohash, day_no, time_text, demand, road_type, large_vehicles, landmarks, weather,

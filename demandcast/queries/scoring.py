@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.functions.sql import select
 from demandcast.operators import candidates, levels, metrics, predictions, tuning
-from demandcast.queries.inputs import labelled_panel
+from demandcast.plans import adjustments
+from demandcast.queries.inputs import labelled_panel, whole_panel
 from demandcast.sources.tables import read_table, read_tables
 
 
@@ -32,7 +33,8 @@ def asymmetric_mse(spark: SparkSession, folder: str) -> DataFrame:
 
 def asymmetric_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """What a further tree would be fitted to: each held-out row's residual, weight, gradient and curvature."""
-    return select(metrics.asymmetric_residuals(_held_out(spark, folder)), "row_id", "residual", "weight", "gradient", "hessian")
+    rows = metrics.asymmetric_residuals(_held_out(spark, folder))
+    return select(rows, "row_id", "residual", "weight", "gradient", "hessian")
 
 
 def error_by_demand_bin(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +59,8 @@ def check_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The level, spread and peaks of every candidate, even one without a usable value."""
-    return candidates.summarise(predictions.candidate_values(read_table(spark, folder, "candidate_preds"), keep_unusable=True))
+    trials = read_table(spark, folder, "candidate_preds")
+    return candidates.summarise(predictions.candidate_values(trials, keep_unusable=True))
 
 
 def anchor_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +76,12 @@ def candidate_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return candidates.leaderboard(predictions.candidate_values(trials), labels)
 
 
+def compare_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether calibration, the same-slot mix, scaling or the tail boost would improve the anchor."""
+    anchor, labels = read_tables(spark, folder, "anchor_preds", "late_labels")
+    return adjustments.compare_adjustments(anchor, whole_panel(spark, folder), labels)
+
+
 def tune_blend_weight(spark: SparkSession, folder: str) -> DataFrame:
     """The score of each share of the early-window forecast in the anchor, with the best one marked."""
     return tuning.tune_blend_weight(*read_tables(spark, folder, "anchor_preds", "early_preds", "late_labels"))
@@ -85,7 +94,8 @@ def tune_tail_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_stack_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of the four saved forecasts that best fits the labels that have arrived."""
-    forecasts = {name: read_table(spark, folder, f"{name}_preds") for name in ("anchor", "early", "stack", "specialist")}
+    names = ("anchor", "early", "stack", "specialist")
+    forecasts = {name: read_table(spark, folder, f"{name}_preds") for name in names}
     return tuning.fit_stack_weights(forecasts, read_table(spark, folder, "late_labels"))
 
 

@@ -1,6 +1,7 @@
 """The scoring and tuning queries in DuckDB SQL."""
 
 from demandcast.queries.features_sql import EARLY_PROFILE
+from demandcast.queries.forecasts_sql import BLEND_SAME_SLOT, CALIBRATE_CELLS, boosted
 from demandcast.queries.inputs_sql import CANDIDATE_VALUES, DEMAND_BIN, PANEL, clip, r2, with_specialist
 
 _HELD_OUT = "fold_preds JOIN train_panel USING (row_id)"
@@ -84,8 +85,10 @@ SELECT candidate, count(*) AS n_rows,
     100 * avg((abs(v.demand - a.demand) > 0.005)::INT) AS pct_moved
 FROM candidate_values v JOIN anchor_preds a USING (row_id) GROUP BY candidate"""
 
-CANDIDATE_LEADERBOARD = f"""
-WITH {CANDIDATE_VALUES},
+
+def _leaderboard(candidate_values: str) -> str:
+    return f"""
+WITH {candidate_values},
 scores AS (
     SELECT candidate, count(*) AS n_scored, count(*) / (SELECT count(*) FROM late_labels) AS coverage,
         100 * {r2(clip("v.demand"), "l.demand")} AS score
@@ -96,6 +99,18 @@ SELECT *, CASE WHEN score IS NOT NULL THEN
 END::INT AS place
 FROM scores"""
 
+
+CANDIDATE_LEADERBOARD = _leaderboard(CANDIDATE_VALUES)
+
+COMPARE_ADJUSTMENTS = _leaderboard(f"""
+candidate_values AS (
+    {boosted("(SELECT 'boosted' AS candidate, * FROM anchor_preds)")}
+    UNION ALL SELECT 'unchanged', row_id, demand FROM anchor_preds
+    UNION ALL SELECT 'calibrated', row_id, demand FROM ({CALIBRATE_CELLS})
+    UNION ALL SELECT 'same_slot', row_id, demand FROM ({BLEND_SAME_SLOT})
+    UNION ALL SELECT 'scaled', row_id, demand * 1.003 FROM anchor_preds
+)""")
+
 TUNE_BLEND_WEIGHT = f"""
 WITH matched AS (
     SELECT a.demand AS anchor, e.demand AS early, l.demand AS label

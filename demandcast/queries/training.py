@@ -16,12 +16,14 @@ from demandcast.sources.tables import read_table
 
 def boost_early_stopping(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
     """Out-of-fold and fold-averaged predictions of trees that stop when their held-out fold stops improving."""
-    return train_baseline_models(*both_panels(spark, folder), {"stopped": models.stopped}, Report())["stopped"].predictions
+    runs = train_baseline_models(*both_panels(spark, folder), {"stopped": models.stopped}, Report())
+    return runs["stopped"].predictions
 
 
 def boost_subsampled(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
     """Out-of-fold and fold-averaged predictions of trees grown on samples of the rows and features."""
-    return train_baseline_models(*both_panels(spark, folder), {"sampled": models.sampled}, Report())["sampled"].predictions
+    runs = train_baseline_models(*both_panels(spark, folder), {"sampled": models.sampled}, Report())
+    return runs["sampled"].predictions
 
 
 def boost_tail_weighted(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:

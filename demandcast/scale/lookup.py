@@ -16,7 +16,7 @@ from demandcast.functions.sql import aggregate, with_columns
 from demandcast.scale.codegen import end_fused_code
 from demandcast.scale.parallel import in_parallel
 from demandcast.scale.scratch import materialize
-from demandcast.scale.skew import SHARD, HotKeys, hot_columns
+from demandcast.scale.skew import HotKeys, hot_columns
 
 
 @dataclass(frozen=True)
@@ -71,4 +71,5 @@ def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
     if len(tables) == 1:
         return tables[0]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-    return aggregate(stacked, keys, **{name: f"any_value({name}, true)" for name in stacked.columns if name not in keys})
+    values = {name: f"any_value({name}, true)" for name in stacked.columns if name not in keys}
+    return aggregate(stacked, keys, **values)

@@ -56,10 +56,13 @@ class Quantiles:
         everything = f"array({double(-math.inf)}, {double(math.inf)})"
         rows = with_columns(self.rows, **{f"_{name}": everything for name in levels})
         for _ in range(self._passes):
-            brackets = aggregate(rows, keys, **{f"_{name}": self._narrowed(f"_{name}", q) for name, q in levels.items()})
-            rows = self._with_brackets(brackets, hot)
-        clamped = {name: f"least(greatest({self.column}, _{name}[0]), _{name}[1])" for name in levels}
-        return aggregate(rows, keys, **{name: f"percentile({clamped[name]}, {double(q)})" for name, q in levels.items()})
+            narrowed = {f"_{name}": self._narrowed(f"_{name}", level) for name, level in levels.items()}
+            rows = self._with_brackets(aggregate(rows, keys, **narrowed), hot)
+        of_clamped_values = {
+            name: f"percentile(least(greatest({self.column}, _{name}[0]), _{name}[1]), {double(level)})"
+            for name, level in levels.items()
+        }
+        return aggregate(rows, keys, **of_clamped_values)
 
     @cached_property
     def _passes(self) -> int:

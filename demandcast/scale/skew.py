@@ -23,8 +23,7 @@ _BUCKETS_PER_SHARD = 16
 _MAX_SHARDS = 2**14
 _CHEAP_SHUFFLE_ROWS = 1_000_000
 _MIN_TASK_ROWS = 20_000
-
-SHARD = "_shard"
+_SHARD = "_shard"
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -67,21 +66,21 @@ class HotKeys:
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.keys, SHARD] if self.shards else list(self.keys)
+        return [*self.keys, _SHARD] if self.shards else list(self.keys)
 
     def deal(self, rows: DataFrame, spread_by: str = "row_id") -> DataFrame:
         """Give each row one shard of its key. It is a hash of ``spread_by``, so a retried task deals the same way."""
         shard = f"int(pmod(xxhash64({spread_by}), {self.shard_count}))"
-        return with_columns(rows, **{SHARD: shard}) if self.shards else rows
+        return with_columns(rows, **{_SHARD: shard}) if self.shards else rows
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Repeat each row of a table once per shard of its key."""
         every_shard = f"explode(sequence(0, {self.shard_count} - 1))"
-        return with_columns(table, **{SHARD: every_shard}) if self.shards else table
+        return with_columns(table, **{_SHARD: every_shard}) if self.shards else table
 
     def join(self, rows: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
         """Left-join ``rows`` to a table that has one row per key and ``also_on`` value."""
-        return self.deal(rows).join(self.repeat(table), [*self.join_keys, *also_on], "left").drop(SHARD)
+        return self.deal(rows).join(self.repeat(table), [*self.join_keys, *also_on], "left").drop(_SHARD)
 
 
 def census(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:

@@ -42,7 +42,8 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], *, mult
     schema = ddl({name: types.get(name, "string") for name in header})
     raw = spark.read.options(**options, enforceSchema=False, mode="FAILFAST").csv(found, schema)
     values = {name: quoted(CSV_HEADERS[name]) for name in columns}
-    values |= {name: f"try_cast(try_cast({values[name]} AS DOUBLE) AS {columns[name]})" for name in _LENIENT if name in columns}
+    for name in columns.keys() & _LENIENT:
+        values[name] = f"try_cast(try_cast({values[name]} AS DOUBLE) AS {columns[name]})"
     return select(raw, **values, **{name: quoted(name) for name in header if name not in types})
 
 

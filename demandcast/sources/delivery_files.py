@@ -22,8 +22,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """
     stored = materialize(select(raw, "*", line_id="monotonically_increasing_id()"), "lines")
     blocks = aggregate(stored, ["file_name", "block"], first_id="min(line_id)", n="count(*)")
-    shifts = select(blocks, "file_name", "block", shift="sum(n) OVER (PARTITION BY file_name ORDER BY block) - n + 1 - first_id")
-    return select(stored.join(shifts, ["file_name", "block"]), "line_id", "file_name", line_no="line_id + shift", line_text="line_text")
+    earlier_lines = "sum(n) OVER (PARTITION BY file_name ORDER BY block) - n"
+    shifts = select(blocks, "file_name", "block", shift=f"{earlier_lines} + 1 - first_id")
+    shifted = stored.join(shifts, ["file_name", "block"])
+    return select(shifted, "line_id", "file_name", line_no="line_id + shift", line_text="line_text")
 
 
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""A folder of Parquet tables, each stored as ``<name>.parquet``."""
+"""Parquet tables: inputs stored in one folder as ``<name>.parquet``, and outputs published in versions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.functions.sql import quoted
 from demandcast.sources.schemas import TABLES, ddl
+from demandcast.sources.versions import VersionedFolder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,3 +20,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
+
+
+def publish_table(rows: DataFrame, output: str, *partition_by: str) -> str:
+    """Replace a stored table and return its new folder. Until the write has finished, readers see the earlier one."""
+    with VersionedFolder(rows.sparkSession, output).publish(columns=dict(rows.dtypes)) as version:
+        rows.write.partitionBy(*partition_by).parquet(version.path, mode="append")
+    return version.path
+
+
+def read_published_table(spark: SparkSession, output: str) -> DataFrame:
+    version = VersionedFolder(spark, output).current()
+    columns = version.notes["columns"]
+    return spark.read.schema(ddl(columns)).parquet(version.path).selectExpr(*map(quoted, columns))

@@ -9,7 +9,7 @@ from demandcast.functions.clock import moment_of
 from demandcast.functions.sql import aggregate, select
 from demandcast.operators.feed import latest_messages, readings
 from demandcast.operators.panel import with_prefixes, with_time
-from demandcast.streaming.tables import AggregatedTable, MergedTable
+from demandcast.streaming.tables import MergedTable
 
 LATE_AFTER_MINUTES = 60
 
@@ -29,9 +29,10 @@ class LatestReadings(MergedTable):
         return select(merged, *self.columns)
 
 
-class AreaDemand(AggregatedTable):
+class AreaDemand(MergedTable):
     """Demand per area and quarter hour. Copies of a message count once, and late ones count in their own slot."""
 
+    output_mode = "update"
     keys = ("gh_p4", "day_no", "slot")
 
     def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = CALENDAR) -> None:
@@ -41,12 +42,23 @@ class AreaDemand(AggregatedTable):
     def transform(self, feed: DataFrame) -> DataFrame:
         due = f"{moment_of('day_no', 'hour', 'minute', self.calendar)} + INTERVAL {LATE_AFTER_MINUTES} MINUTES"
         placed = with_prefixes(with_time(readings(feed)))
-        messages = select(placed, "message_id", *self.keys, "demand", late=f"received_at > {due}")
-        return aggregate(
-            messages.dropDuplicates(["message_id"]),
-            self.keys,
-            n_messages="count(*)",
-            n_late="count_if(late)",
-            mean_demand="avg(demand)",
-            max_demand="max(demand)",
-        )
+        messages = first_sightings(select(placed, "message_id", *self.keys, "demand", late=f"received_at > {due}"))
+        return select(messages, *self.keys, n_messages="1L", n_late="bigint(late)", total="demand", peak="demand")
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        sums = {name: f"sum({name})" for name in ("n_messages", "n_late", "total")}
+        return aggregate(rows, self.keys, **sums, peak="max(peak)")
+
+    def present(self, merged: DataFrame) -> DataFrame:
+        return select(merged, *self.keys, "n_messages", "n_late", mean_demand="total / n_messages", max_demand="peak")
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that brings its first copy. Needs the update output mode.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregate absorbs the copies
+    first. A batch has one timestamp, which a replay repeats, so a row is new while all its copies share one.
+    """
+    stamped = select(stream, "*", _batch_time="current_timestamp()")
+    sighted = aggregate(stamped, stream.columns, _is_new="min(_batch_time) = max(_batch_time)")
+    return sighted.where("_is_new").drop("_is_new")

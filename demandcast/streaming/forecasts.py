@@ -63,7 +63,8 @@ class ForecastAccuracy(AggregatedTable):
 
     def __init__(self, spark: SparkSession, folder: str, forecast: DataFrame, score: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.published = select(with_time(score), "row_id", "hour").join(select(forecast, "row_id", prediction="demand"), "row_id")
+        hours = select(with_time(score), "row_id", "hour")
+        self.published = hours.join(select(forecast, "row_id", prediction="demand"), "row_id")
 
     def transform(self, labels: DataFrame) -> DataFrame:
         return aggregate(

@@ -22,8 +22,10 @@ class DeliveryIngest(StreamedTable):
         self.store = DeliveryStore(spark, folder)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        numbered = "line_no" in lines.columns
-        return lines.writeStream.foreachBatch(lambda batch, _: self.store.load(batch if numbered else number_lines(batch)))
+        def load(batch: DataFrame, _: int) -> None:
+            self.store.load(batch if "line_no" in batch.columns else number_lines(batch))
+
+        return lines.writeStream.foreachBatch(load)
 
     def read(self) -> DataFrame:
         return self.store.files()

@@ -18,9 +18,12 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 
-def watch_folder(spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that are in a folder or land there later, as a stream."""
-    return spark.readStream.schema(ddl(columns)).options(**_batch_limit(files_per_batch)).parquet(folder)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(ddl(columns)).options(**limit).parquet(folder)
 
 
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = MIN_BATCHES) -> DataFrame:
@@ -45,7 +48,3 @@ def replay_deliveries(lines: DataFrame, waves: int = MIN_BATCHES) -> Iterator[Da
     for wave in sorted(name for name in files.children(f"{yard}/due") if name.startswith("wave=")):
         files.move_within_own_folder(yard, f"due/{wave}", f"landed/{wave.replace('=', '-')}")
         yield watch_folder(spark, f"{yard}/landed/*", PANEL_LINES)
-
-
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}

@@ -6,6 +6,8 @@ A job owns one folder, with its table and its stream checkpoint side by side.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,8 +16,31 @@ from demandcast.functions.sql import aggregate, select
 from demandcast.sources.log_table import LogTable
 from demandcast.sources.schemas import ddl
 
+# No input is ever too late, so state grows with the number of keys and belongs on disk rather than in the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open, for as long as a starting stream needs to copy them."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 class StreamedTable(ABC):
+    """A streaming job and the table that it maintains in ``folder``."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -23,7 +48,9 @@ class StreamedTable(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"`` or, without one, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        with _state_on_disk(self.spark):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off what has arrived and return the table."""

@@ -7,10 +7,18 @@ from demandcast.scale.skew import MIN_SHARD_ROWS_SETTING
 from demandcast.session import build_session
 from tests.helpers import settings
 
+# The jobs here are too short to repay the JVM's optimising compiler.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

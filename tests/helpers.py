@@ -1,6 +1,8 @@
 """Builders of small inputs, and comparisons of results."""
 
-from contextlib import contextmanager
+import io
+import re
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import numpy as np
@@ -84,7 +86,8 @@ def run_sql(sql, folder, **views):
 
 def assert_same_table(actual, expected, tolerance=1e-9):
     """Two Arrow tables have the same columns, types and rows, in any order. NULL and NaN are told apart."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -113,3 +116,16 @@ def assert_beats_cell_means(predictions, folder):
     assert predictions.index.equals(rows.index)
     assert predictions.between(0, 1).all()
     assert ((predictions - rows.demand) ** 2).mean() < ((rows.cell_mean - rows.demand) ** 2).mean()
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def assert_scalable(rows):
+    """A plan has no join without keys, no Python in its tasks, and no window over all rows."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert not re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plan)

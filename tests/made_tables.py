@@ -58,6 +58,7 @@ def awkward_tables(folder, seed=11):
     header = ",".join(CSV_HEADERS.values())
     lines = [("", 1, header), ("a/b=c", 1, header), ("a/b=c", 2, None), ("a/b=c", 3, '-1,s00000,-5,0:0,1e0,,,"",",",,')]
     trials = [(row_id, name, demand) for name in ("", "a", "A", "1") for row_id, demand in saved(SAVED) + saved(SAVED)]
+    trials += [(0, "blank", NAN), (0, "single", 0.5), *[(row_id, "flat", 0.1) for row_id in ids(9)] * 3]
     return write_tables(
         folder,
         train_panel=[row(row_id) for row_id in ids(400)],
@@ -68,7 +69,7 @@ def awkward_tables(folder, seed=11):
         early_preds=[(row_id, value(LEVELS)) for row_id in ids(60)],
         stack_preds=with_copies(saved(SAVED)),
         specialist_preds=with_copies(saved(SAVED)),
-        candidate_preds=[*trials, (0, "blank", NAN), (0, "single", 0.5), *[(row_id, "flat", 0.1) for row_id in ids(9)] * 3],
+        candidate_preds=trials,
         fold_preds=[(row_id, draw.choice([0, 1, 3]), value(LEVELS)) for row_id in draw.sample(ids(450), 300)],
         late_labels=saved(LEVELS),
     )

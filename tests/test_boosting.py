@@ -11,7 +11,7 @@ from demandcast.models.settings import FULL, QUICK, Boosting
 from demandcast.models.training import fit_folds, fold_average, out_of_fold, training_data
 from demandcast.models.vectors import MAX_LEVELS, Vectorizer
 from demandcast.operators.folds import split_fold
-from tests.helpers import column, frame
+from tests.helpers import column, frame, plan_of
 
 SCHEMA = "split string, row_id long, fold int, x double, demand double"
 SMALL = Boosting(trees=5, depth=2, rate=0.5, bins=32)
@@ -89,6 +89,13 @@ def test_score_rows_get_the_mean_of_the_fold_models(data):
     assert column(fold_average(data, models), "demand") == pytest.approx(expected)
 
 
+def test_a_filter_on_predictions_stays_above_the_vectors(data):
+    model = boosting.fit(data.labelled, replace(SMALL, trees=1))
+    above, beneath = plan_of(boosting.predict(model, data.unlabelled).where("prediction > 0.5")).split("Generate")
+    assert "Filter" in above
+    assert "UDF" not in beneath
+
+
 def test_rare_and_unseen_categories_share_a_level(spark):
     seen = frame(spark, "weather string", [("rain",)] * 3 + [(f"kind {place}",) for place in range(100)])
     vectorizer = Vectorizer.learn(seen, ["weather"])

@@ -31,6 +31,10 @@ def labelled(spark, *rows):
     return as_split(train_rows(spark, *rows), "train")
 
 
+def place_in_time(row, split):
+    return row["day_no"], *map(int, row["time_text"].split(":")), split == "score", row["row_id"]
+
+
 def test_temperature_falls_back_from_area_and_day_to_area_to_everything(spark):
     rows = [
         (CELL, 48, 10.0),
@@ -99,11 +103,14 @@ def test_a_hot_timeline_cut_into_stretches_equals_the_whole_one(spark, as_if_lar
     def rows(count):
         cells = [CELL] * 8 + [NEXT_CELL, FAR_CELL]
         ids = [draw.choice([-1, 1, 2**50]) * place for place in range(1, count + 1)]
-        return [reading(draw.random(), draw.choice(cells), draw.choice([48, 49]), draw.randrange(slots), row_id=i) for i in ids]
+        return [
+            reading(draw.random(), draw.choice(cells), draw.choice([48, 49]), draw.randrange(slots), row_id=row_id)
+            for row_id in ids
+        ]
 
     train, score = rows(400), rows(100)
     timeline = [(row, "train", row["demand"]) for row in train] + [(row, "score", None) for row in score]
-    timeline.sort(key=lambda e: (e[0]["day_no"], *map(int, e[0]["time_text"].split(":")), e[1] == "score", e[0]["row_id"]))
+    timeline.sort(key=lambda entry: place_in_time(*entry[:2]))
     earlier, expected = {}, {}
     for row, split, label in timeline:
         back = earlier.setdefault(row["geohash"], [None] * 6)
@@ -122,7 +129,8 @@ def test_a_hot_timeline_cut_into_stretches_equals_the_whole_one(spark, as_if_lar
 
 
 def test_a_profile_with_gaps(spark):
-    rows = labelled(spark, *(reading(value, slot=slot) for value, slot in [(0.1, 0), (0.2, 4), (0.4, 4), (0.5, 8), (1.0, 9)]))
+    seen = [(0.1, 0), (0.2, 4), (0.4, 4), (0.5, 8), (1.0, 9)]
+    rows = labelled(spark, *(reading(value, slot=slot) for value, slot in seen))
     found = profile.with_momentum(profile.early_profiles(rows)).first().asDict()
     expected = {"m_mean": 0.3, "m_std": 0.2, "m_range": 0.4, "m_trend": 1.6 / 60, "m_momentum": 0.4, "m_accel": None}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
@@ -139,7 +147,7 @@ def encodable(spark):
     train = [("a", 0, 0.2), ("a", 1, 0.4), ("a", 1, 0.6), ("b", 0, 0.8)]
     panel = build_panel(
         train_rows(spark, *(reading(label, weather=key, lanes=fold) for key, fold, label in train)),
-        score_rows(spark, *(reading(weather=key, row_id=10 + place) for place, key in enumerate(["a", "b", "c", None]))),
+        score_rows(spark, *(reading(weather=key, row_id=n) for n, key in enumerate(["a", "b", "c", None], start=10))),
     )
     return panel.withColumnRenamed("lanes", "fold")
 
@@ -148,8 +156,12 @@ def encodable(spark):
 def test_encodings_leave_out_the_row_or_its_fold(encodable, by):
     weather = [encoding.Encoding("te", "weather", smoothing=2, by=by)]
     unlabelled = [0.44, 0.6, 0.5, 0.5]
-    assert column(encoding.encode_leave_one_out(encodable, weather), "te") == pytest.approx([0.5, 0.45, 0.4, 0.5, *unlabelled])
-    assert column(encoding.encode_out_of_fold(encodable, weather), "te") == pytest.approx([0.5, 0.4, 0.4, 0.5, *unlabelled])
+    without_row = encoding.encode_leave_one_out(encodable, weather)
+    assert column(without_row, "te") == pytest.approx([0.5, 0.45, 0.4, 0.5, *unlabelled])
+    without_fold = encoding.encode_out_of_fold(encodable, weather)
+    assert column(without_fold, "te") == pytest.approx([0.5, 0.4, 0.4, 0.5, *unlabelled])
+    one_row_per_fold = encoding.encode_out_of_fold(encodable.drop("fold"), weather, folds=4)
+    assert column(one_row_per_fold, "te") == pytest.approx(column(without_row, "te"))
 
 
 def test_ordinal_codes_follow_code_points(spark):
@@ -188,4 +200,5 @@ def test_labels_on_score_rows_reach_no_feature(spark):
 def test_other_days_and_further_columns(spark):
     train = train_rows(spark, reading(0.3, day=7, slot=9)).selectExpr("*", "'50' AS `speed limit (km.h)`")
     table = baseline_features(train, score_rows(spark, reading(day=8, slot=9)), Calendar(reference_day=7))
-    assert as_tuples(table.rows.select("split", "d7_same_slot", "`speed limit (km.h)`")) == [("score", 0.3, -1.0), ("train", 0.3, 50.0)]
+    rows = table.rows.select("split", "d7_same_slot", "`speed limit (km.h)`")
+    assert as_tuples(rows) == [("score", 0.3, -1.0), ("train", 0.3, 50.0)]

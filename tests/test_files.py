@@ -20,7 +20,8 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def ids_in_file_order(folder):
-    return [int(line.split(",")[0]) for part in sorted(Path(folder).glob("*.csv")) for line in part.read_text().split()[1:]]
+    parts = sorted(Path(folder).glob("*.csv"))
+    return [int(line.split(",")[0]) for part in parts for line in part.read_text().split()[1:]]
 
 
 def test_panel_columns_are_matched_by_name(spark, tmp_path):
@@ -30,13 +31,16 @@ def test_panel_columns_are_matched_by_name(spark, tmp_path):
     )
     rows = csv_files.read_csv(spark, str(tmp_path / "train.csv"), TRAIN_PANEL)
     assert rows.dtypes == [*TRAIN_PANEL.items(), ("Toll", "string")]
-    assert as_tuples(rows) == [(9 * 10**9, "qp02z1", 48, "2:0", 0.5, " local", 2, None, 'the "Old" Mill', None, "rain, light", "3")]
+    assert as_tuples(rows) == [
+        (9 * 10**9, "qp02z1", 48, "2:0", 0.5, " local", 2, None, 'the "Old" Mill', None, "rain, light", "3")
+    ]
 
 
 def test_exported_panels_are_read_back_digit_for_digit(spark, data_root, tmp_path):
     train, score = read_tables(spark, f"{data_root}/sf0.001", "train_panel", "score_panel")
     train = train.union(train_rows(spark, reading(0.1 + 0.2, row_id=-1, landmarks='two\nlines, a \\ and a "')))
-    for original, read in zip((train, score), DataFolder.export(spark, str(tmp_path), train=train, test=score).panels()):
+    exported = DataFolder.export(spark, str(tmp_path), train=train, test=score)
+    for original, read in zip((train, score), exported.panels()):
         assert_same_table(read.toArrow(), original.replace("", None, list(CATEGORIES)).toArrow(), tolerance=0)
 
 
@@ -64,7 +68,8 @@ def test_part_files_continue_each_other(spark, tmp_path):
     rows = forecast(spark, [0.5] * 1000).repartition(3)
     with settings(spark, MANY_TASKS):
         assert forecast_files.write_forecast(rows, str(tmp_path / "one")) == {"n_rows": 1000}
-        forecast_files.write_candidates(rows.selectExpr("*", "explode(array('a', 'b')) AS candidate"), str(tmp_path / "two"))
+        both = rows.selectExpr("*", "explode(array('a', 'b')) AS candidate")
+        forecast_files.write_candidates(both, str(tmp_path / "two"))
     for folder in ("one", "two/candidate=a", "two/candidate=b"):
         assert len(list((tmp_path / folder).glob("*.csv"))) > 1
         assert ids_in_file_order(tmp_path / folder) == list(range(1000))
@@ -78,7 +83,8 @@ def test_an_empty_forecast_can_be_written_and_read(spark, tmp_path):
 
 
 def test_any_candidate_name_survives_and_has_its_own_folder(spark, tmp_path):
-    names = ["a", "A", "!A", "", " ", "w=0.2/x", "..", "007", "1e3", "%41", "~41", "a+b", "a*", "[x]", "é🌧", "__HIVE_DEFAULT_PARTITION__"]
+    names = ["a", "A", "!A", "", " ", "w=0.2/x", "..", "007", "1e3", "%41", "~41", "a+b", "a*", "[x]", "é🌧"]
+    names.append("__HIVE_DEFAULT_PARTITION__")
     rows = frame(spark, CANDIDATES, [(name, place, 0.5) for place, name in enumerate(names)])
     forecast_files.publish_candidates(rows, str(tmp_path))
     assert as_tuples(forecast_files.read_candidates(spark, str(tmp_path))) == as_tuples(rows)
@@ -86,7 +92,8 @@ def test_any_candidate_name_survives_and_has_its_own_folder(spark, tmp_path):
 
 
 def test_rewriting_one_candidate_leaves_the_others(spark, tmp_path):
-    forecast_files.publish_candidates(frame(spark, CANDIDATES, [("a", 1, 0.1), ("a", 2, 0.1), ("b", 1, 0.2)]), str(tmp_path))
+    earlier = frame(spark, CANDIDATES, [("a", 1, 0.1), ("a", 2, 0.1), ("b", 1, 0.2)])
+    forecast_files.publish_candidates(earlier, str(tmp_path))
     forecast_files.publish_candidates(frame(spark, CANDIDATES, [("a", 3, 0.3)]), str(tmp_path))
     assert as_tuples(forecast_files.read_candidates(spark, str(tmp_path))) == [("a", 3, 0.3), ("b", 1, 0.2)]
 

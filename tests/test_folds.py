@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from demandcast.operators.folds import split_fold, with_grouped_folds, with_shuffled_folds, with_stratified_folds
-from demandcast.queries.encodings import folds_grouped, folds_shuffled, folds_stratified
-from tests.helpers import as_tuples, column, forecast, frame
+from demandcast.queries.encodings import fold_balance, folds_grouped, folds_shuffled, folds_stratified
+from tests.helpers import as_tuples, column, forecast, frame, run_sql
 
 
 def spread(folds):
@@ -51,7 +51,8 @@ def test_rare_strata_are_shared_out_and_unlabelled_rows_get_no_fold(spark):
 
 def test_no_rows_need_no_folds(spark):
     rows = frame(spark, "row_id long, geohash string, demand double", [])
-    assert [assign(rows).count() for assign in (with_shuffled_folds, with_stratified_folds, with_grouped_folds)] == [0] * 3
+    for assign in (with_shuffled_folds, with_stratified_folds, with_grouped_folds):
+        assert assign(rows).count() == 0
 
 
 def test_each_row_validates_once_and_trains_four_times(spark):
@@ -63,14 +64,21 @@ def test_each_row_validates_once_and_trains_four_times(spark):
 
 @pytest.mark.parametrize(
     "sizes",
-    [[3, 1], [1] * 5, [900, 1, 1, 1, 1], [50, 40, 30, 30, 20, 20, 9, 1], [20_000, *random.Random(6).choices(range(1, 30), k=3000)]],
+    [
+        [3, 1],
+        [1] * 5,
+        [900, 1, 1, 1, 1, 1],
+        [50, 40, 30, 30, 20, 20, 9, 1],
+        [20_000, *random.Random(6).choices(range(1, 30), k=3000)],
+    ],
     ids=len,
 )
 def test_grouped_folds_keep_cells_whole_and_rows_balanced(spark, sizes):
     cells = frame(spark, "geohash string, n int", [(f"c{place}", size) for place, size in enumerate(sizes)])
     rows = cells.selectExpr("geohash", "explode(sequence(1, n)) AS copy")
     assert_whole_and_balanced(with_grouped_folds(rows))
-    assert as_tuples(with_grouped_folds(rows.repartition(5)).where("copy = 1")) == as_tuples(with_grouped_folds(rows).where("copy = 1"))
+    one_way, another = (with_grouped_folds(layout).where("copy = 1") for layout in (rows, rows.repartition(5)))
+    assert as_tuples(one_way) == as_tuples(another)
 
 
 def test_the_fold_queries_on_a_whole_panel(spark, data_root):
@@ -79,3 +87,12 @@ def test_the_fold_queries_on_a_whole_panel(spark, data_root):
     stratified = folds_stratified(spark, folder).collect()
     assert all(spread(row.fold for row in stratified if row.demand_bin == stratum) <= 1 for stratum in range(6))
     assert_whole_and_balanced(folds_grouped(spark, folder))
+
+
+def test_the_balance_report_shows_what_each_splitter_keeps_together(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    facts = "SELECT count(*), count(DISTINCT geohash), count(*) FILTER (demand >= 0.99) FROM train_panel"
+    n_rows, n_cells, n_extreme = run_sql(facts, folder).to_pylist()[0].values()
+    totals = fold_balance(spark, folder).toArrow().to_pandas().groupby("scheme").sum()
+    assert (totals.n_rows.tolist(), totals.n_extreme.tolist()) == ([n_rows] * 3, [n_extreme] * 3)
+    assert totals.n_cells["grouped"] == n_cells < totals.n_cells["shuffled"]

@@ -13,8 +13,9 @@ from demandcast.operators.predictions import MisalignedForecast
 from demandcast.plans import end_to_end, training_jobs
 from demandcast.queries import training
 from demandcast.queries.inputs import PANEL_FILES, as_csv_inputs
-from demandcast.sources.csv_files import read_forecast
+from demandcast.sources.csv_files import export_csv, read_forecast
 from demandcast.sources.forecast_files import publish_candidates, read_candidates
+from demandcast.sources.tables import read_published_table, read_table
 from demandcast.sources.versions import MARKER
 from tests.helpers import as_pandas, assert_beats_cell_means, column, frame, run_sql
 
@@ -109,7 +110,8 @@ def test_rewritten_panels_have_another_signature(spark, data_root):
 
 
 def test_without_a_stack_its_mixes_are_left_out_and_earlier_ones_replaced(spark, data_root, tmp_path):
-    publish_candidates(frame(spark, "candidate string, row_id long, demand double", [("stack85", 1, 0.5)]), str(tmp_path))
+    stale = frame(spark, "candidate string, row_id long, demand double", [("stack85", 1, 0.5)])
+    publish_candidates(stale, str(tmp_path))
     data = as_csv_inputs(spark, f"{data_root}/sf0.001", **PANEL_FILES, anchor="anchor_preds")
     result = training_jobs.run_advanced(data, str(tmp_path), TINY)
     names = ["blend", "safe40", "safe45", "safe50", "specialist", "weighted"]
@@ -167,3 +169,16 @@ def test_a_sweep_takes_inputs_from_elsewhere(run_cli, saved_files):
     options = ("--input", f"anchor={saved_files / 'stack.csv'}", "--new", "specialist", "--percents", 50)
     (mix,) = run_cli("sweep", saved_files, saved_files / "sweep", *options)["candidates"]
     assert (mix["candidate"], mix["mean_demand"], mix["pct_moved"]) == ("mix50", pytest.approx(0.475), 50)
+
+
+def test_deliveries_streams_and_queries_from_the_command_line(spark, run_cli, data_root, tmp_path):
+    folder, landing = f"{data_root}/sf0.001", tmp_path / "landing"
+    train = read_table(spark, folder, "train_panel")
+    export_csv(train, str(landing / "csv"))
+    train.write.parquet(str(landing / "parquet"))
+
+    assert run_cli("ingest", landing / "csv", tmp_path / "store")["n_accepted"] == train.count()
+    streamed = run_cli("stream", "cell-history", landing / "parquet", tmp_path / "history")
+    assert len(streamed["recent_batch_rows"]) == 1
+    run_cli("query", "demand_bins_and_weights", folder, tmp_path / "bins")
+    assert read_published_table(spark, str(tmp_path / "bins")).count() == train.count()

@@ -74,12 +74,14 @@ def test_the_final_forecast_is_exact_for_its_estimated_threshold(spark, data_roo
     assert_rank_is_close(pairs.s, 0.996, threshold)
     base = 0.983 * pairs.b + 0.017 * pairs.s
     assert found.row_id.equals(pairs.row_id)
-    np.testing.assert_allclose(found.demand, np.where(pairs.s >= threshold, np.maximum(base, 0.97 * pairs.s), base).clip(0, 1))
+    expected = np.where(pairs.s >= threshold, np.maximum(base, 0.97 * pairs.s), base)
+    np.testing.assert_allclose(found.demand, expected.clip(0, 1))
 
 
 def test_estimated_thresholds_keep_their_rank_error(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    values = run_sql(f"WITH {CANDIDATE_VALUES} SELECT * FROM candidate_values", folder).to_pandas().groupby("candidate").demand
+    rows = run_sql(f"WITH {CANDIDATE_VALUES} SELECT * FROM candidate_values", folder).to_pandas()
+    values = rows.groupby("candidate").demand
     found = forecasts.tail_thresholds_approx(spark, folder).collect()
     assert len(found) == 4 * len(values)
     for row in found:

@@ -14,7 +14,7 @@ from demandcast.scale.quantiles import MAX_DISTINCT_SETTING, EstimatedQuantiles,
 from demandcast.scale.running import with_running_totals
 from demandcast.scale.scratch import RollingTable, materialize, shared_folder
 from demandcast.scale.skew import hot_keys
-from tests.helpers import NAN, as_tuples, column, frame, settings
+from tests.helpers import NAN, as_tuples, column, frame, plan_of, settings
 
 LEVELS = (0.0, 0.003, 0.5, 0.965, 0.996, 1.0)
 
@@ -41,7 +41,9 @@ def samples(spark):
 
 def test_quantiles_per_group_equal_numpy(samples, either_size):
     found = Quantiles(samples, "x").by(["name"], **{f"q{place}": level for place, level in enumerate(LEVELS)})
-    expected = {name: pytest.approx(np.quantile(sample, LEVELS), rel=1e-15, abs=0) for name, sample in awkward_samples().items()}
+    expected = {
+        name: pytest.approx(np.quantile(sample, LEVELS), rel=1e-15, abs=0) for name, sample in awkward_samples().items()
+    }
     assert {name: quantiles for name, *quantiles in found.collect()} == expected
 
 
@@ -68,7 +70,8 @@ def test_estimated_quantiles_keep_their_rank_error(samples):
 
 
 def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, as_if_large):
-    rows = spark.range(30_000).selectExpr("id AS row_id", "CASE WHEN id < 15000 THEN 7 WHEN id < 29990 THEN id END AS key")
+    key = "CASE WHEN id < 15000 THEN 7 WHEN id < 29990 THEN id END"
+    rows = spark.range(30_000).selectExpr("id AS row_id", f"{key} AS key")
     table = spark.range(0, 30_000, 7).selectExpr("int(id) AS key", "id * 2 AS found")
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         joined = attach(rows, Lookup("key", table))
@@ -77,6 +80,13 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, as_if_l
     assert as_tuples(joined) == as_tuples(rows.join(table, "key", "left"))
 
 
+def test_many_rows_are_not_shuffled_for_a_lookup_of_few_keys(spark):
+    rows = spark.range(3_000_000).selectExpr("id AS row_id", "id % 3 AS key")
+    joined = attach(rows, Lookup("key", rows.groupBy("key").count()))
+    assert "hashpartitioning" not in plan_of(joined)
+    assert joined.where("count = 1000000").count() == 3_000_000
+
+
 def test_small_inputs_are_not_salted(spark):
     assert hot_keys(spark.range(1000).selectExpr("1 AS key"), "key").shards == {}
 
@@ -87,7 +97,8 @@ def test_running_totals_cross_blocks(spark):
     groups = sorted({group for _, group, _ in rows})
     expected = [total for name in groups for total in accumulate(x for _, group, x in rows if group == name)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        totals = with_running_totals(frame(spark, "row_id int, name string, x int", rows), ["name"], ["row_id"], total="x")
+        table = frame(spark, "row_id int, name string, x int", rows)
+        totals = with_running_totals(table, ["name"], ["row_id"], total="x")
     assert column(totals, "total") == expected
 
 

@@ -49,8 +49,9 @@ def test_only_under_predicted_peaks_count_threefold(spark):
 
 def test_best_levels_equal_a_bisection_of_the_slope(spark):
     draw = np.random.default_rng(7)
-    cells = {"low": [0.1, 0.7], "flat": [0.9] * 3, "one": [1.0], "mixed": [0.0, 0.8, 1.0], "hot": draw.uniform(0.7, 1, 3000)}
-    rows = frame(spark, "geohash string, demand double", [(cell, float(y)) for cell, labels in cells.items() for y in labels])
+    cells = {"low": [0.1, 0.7], "flat": [0.9] * 3, "one": [1.0], "mixed": [0.0, 0.8, 1.0]}
+    cells["hot"] = draw.uniform(0.7, 1, 3000).tolist()
+    rows = frame(spark, "geohash string, demand double", [(cell, y) for cell, labels in cells.items() for y in labels])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         found = fit_asymmetric_levels(rows).collect()
     assert len(found) == len(cells)
@@ -66,8 +67,10 @@ def test_best_levels_equal_a_bisection_of_the_slope(spark):
 
 @pytest.mark.parametrize("names_per_page", [1, 256])
 def test_alignment_problems_are_the_same_for_any_page_size(spark, names_per_page):
-    rows = [(0, "ok", 0.1), (1, "ok", None), (0, "OK", 0.1), (0, "OK", 0.1), (9, "OK", 0.1), (9, "OK", 0.2), (9, "", NAN)]
-    problems = alignment_problems(frame(spark, TABLES["candidate_preds"], rows), forecast(spark, [0.0, 0.0]), names_per_page)
+    rows = [(0, "ok", 0.1), (1, "ok", None), (9, "", NAN)]
+    rows += [(0, "OK", 0.1), (0, "OK", 0.1), (9, "OK", 0.1), (9, "OK", 0.2)]
+    trials = frame(spark, TABLES["candidate_preds"], rows)
+    problems = alignment_problems(trials, forecast(spark, [0.0, 0.0]), names_per_page)
     assert as_tuples(problems) == [
         ("", 0, "missing", 0),
         ("", 1, "missing", 0),
@@ -94,7 +97,12 @@ def test_tied_candidates_share_a_place(spark):
     trials = {"a": [0.0, 1.0], "b": [-1.0, 1.00001], "c": [0.5, 0.5], "d": [0.5]}
     rows = [(place, name, value) for name, values in trials.items() for place, value in enumerate(values)]
     board = candidates.leaderboard(frame(spark, TABLES["candidate_preds"], rows), forecast(spark, [0.0, 1.0]))
-    assert as_tuples(board) == [("a", 2, 1.0, 100.0, 1), ("b", 2, 1.0, 100.0, 1), ("c", 2, 1.0, 0.0, 3), ("d", 1, 0.5, None, None)]
+    assert as_tuples(board) == [
+        ("a", 2, 1.0, 100.0, 1),
+        ("b", 2, 1.0, 100.0, 1),
+        ("c", 2, 1.0, 0.0, 3),
+        ("d", 1, 0.5, None, None),
+    ]
 
 
 @pytest.mark.parametrize("labels", [[0.2, 0.7], []], ids=["tied", "unscored"])
@@ -117,7 +125,8 @@ def assert_optimal(errors, weights, mse):
 def test_stack_weights_are_optimal(spark, case):
     draw = np.random.default_rng(8)
     labels, errors = draw.random(200), draw.normal(0, [0.1, 0.2, 0.3], (200, 3))
-    errors[:, 2] = {"identical": errors[:, 0], "one useless": 3 * errors[:, 0], "one perfect": 0}.get(case, errors[:, 2])
+    third = {"independent": errors[:, 2], "identical": errors[:, 0], "one useless": 3 * errors[:, 0], "one perfect": 0}
+    errors[:, 2] = third[case]
     forecasts = {name: forecast(spark, (labels + error).tolist()) for name, error in zip("abc", errors.T)}
     fitted = tuning.fit_stack_weights(forecasts, forecast(spark, labels.tolist()))
     assert_optimal(errors, column(fitted, "weight", by="model"), fitted.first().mse)

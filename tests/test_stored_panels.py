@@ -11,6 +11,7 @@ from demandcast.plans.ingest import DeliveryStore
 from demandcast.sources.delivery_files import read_delivery_lines
 from demandcast.sources.log_table import LogTable
 from demandcast.sources.schemas import PANEL_LINES
+from demandcast.sources.tables import read_published_table
 from tests.helpers import as_tuples, column, feed_rows, frame, reading, score_rows, settings, train_rows
 
 HEADER = "Index,geohash,day,timestamp,demand,RoadType,NumberofLanes,LargeVehicles,Landmarks,Temperature,Weather"
@@ -52,7 +53,8 @@ def test_a_bad_line_is_rejected_for_its_first_fault(spark, either_size):
 def test_each_file_is_read_by_its_own_header(spark):
     header = '"Weather",Temperature,Landmarks,LargeVehicles,NumberofLanes,RoadType,timestamp,day,geohash,Index'
     line = '"rain, light",21.5°C,"the ""Old"" Mill","",two, local,02:15,49,qp02z1,"-3"'
-    parsed = deliveries.parse_lines(lines_of(spark, a=[HEADER, GOOD.replace(",0.5,", ",5E-1,")], b=[header, line], c=[header]))
+    lines = lines_of(spark, a=[HEADER, GOOD.replace(",0.5,", ",5E-1,")], b=[header, line], c=[header])
+    parsed = deliveries.parse_lines(lines)
     assert as_tuples(deliveries.accepted_rows(parsed)) == [
         ("a", "train", 1, "qp02z1", 48, "2:0", 0.5, "local", 2, "banned", "school", 10.5, "rain"),
         ("b", "score", -3, "qp02z1", 49, "02:15", None, " local", None, None, 'the "Old" Mill', None, "rain, light"),
@@ -80,7 +82,8 @@ def test_each_delivery_is_loaded_once_even_after_a_stop(spark, tmp_path, monkeyp
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {"big 1+1%.csv": [f"line {number}" if number % 7 else "" for number in range(1, 500)], "small.csv": ["only"]}
+    numbered = [f"line {number}" if number % 7 else "" for number in range(1, 500)]
+    files = {"big 1+1%.csv": numbered, "small.csv": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
@@ -92,7 +95,8 @@ def test_one_day_of_a_prepared_panel_is_stored_apart_and_a_rerun_replaces_it(spa
     score = score_rows(spark, reading(day=49))
     stored_panels.prepare_panel(train_rows(spark, reading(0.9, day=47)), score, str(tmp_path))
     stored = stored_panels.prepare_panel(train_rows(spark, reading(0.1, weather="")), score, str(tmp_path))
-    assert as_tuples(stored.select("split", "day_no", "weather", "lanes")) == [("score", 49, "Missing", -1), ("train", 48, "", -1)]
+    found = stored.select("split", "day_no", "weather", "lanes")
+    assert as_tuples(found) == [("score", 49, "Missing", -1), ("train", 48, "", -1)]
     assert sum("split=train/day_no=48" in file for file in stored.inputFiles()) == 1
 
 
@@ -107,7 +111,11 @@ def test_a_feed_gives_the_same_panel_in_any_order_and_twice(spark):
         for batch in (*order, order[0]):
             merged = feed.merge_feed(merged, feed_rows(spark, *batch))
         found = merged.select("row_id", "demand", "lanes", "message_id", "change")
-        assert as_tuples(found) == [(0, 0.4, None, 2, "updated"), (1, 0.2, 2, None, "kept"), (7, 0.7, None, 5, "inserted")]
+        assert as_tuples(found) == [
+            (0, 0.4, None, 2, "updated"),
+            (1, 0.2, 2, None, "kept"),
+            (7, 0.7, None, 5, "inserted"),
+        ]
 
 
 def test_a_stopped_merge_leaves_the_panel_readable(spark, tmp_path):
@@ -115,5 +123,5 @@ def test_a_stopped_merge_leaves_the_panel_readable(spark, tmp_path):
     messages = feed_rows(spark, message(1, 0, 0.9, minute=1))
     with pytest.raises(Exception, match="stopped"):
         stored_panels.upsert_training_panel(messages.where("raise_error('stopped') IS NULL"), str(tmp_path))
-    assert column(stored_panels.read_published_table(spark, str(tmp_path)), "demand") == [0.1]
+    assert column(read_published_table(spark, str(tmp_path)), "demand") == [0.1]
     assert column(stored_panels.upsert_training_panel(messages, str(tmp_path)), "demand") == [0.9]

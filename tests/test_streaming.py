@@ -46,7 +46,9 @@ def crash_after_storing(monkeypatch):
 
 
 @pytest.mark.parametrize(("job", "at_rest", "streamed", "sql"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_a_stream_survives_restarts_and_any_arrival_order(spark, data_root, tmp_path, monkeypatch, job, at_rest, streamed, sql):
+def test_a_stream_survives_restarts_and_any_arrival_order(
+    spark, data_root, tmp_path, monkeypatch, job, at_rest, streamed, sql
+):
     folder, draw = f"{data_root}/sf0.001", np.random.default_rng(9)
     tables = {name: pq.read_table(table_path(folder, name)) for name in streamed}
     waves = {name: np.array_split(draw.permutation(len(table)), 3) for name, table in tables.items()}
