@@ -8,6 +8,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -49,7 +51,7 @@ class StreamedTable(ABC):
         """Run a batch at an interval such as ``"1 minute"`` or, without one, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _STARTING, _state_on_disk(self.spark):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

@@ -2,16 +2,14 @@ import os
 
 import pytest
 
-from demandcast.scale.quantiles import MAX_DISTINCT_SETTING
-from demandcast.scale.skew import MIN_SHARD_ROWS_SETTING
 from demandcast.session import build_session
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 # The jobs here are too short to repay the JVM's optimising compiler.
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.driver.memory": "2g",
+    "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
@@ -31,9 +29,7 @@ def data_root():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small inputs down the paths of large ones: no automatic broadcast, sharded keys, narrowed quantiles."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_SHARD_ROWS_SETTING: 1, MAX_DISTINCT_SETTING: 3}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,8 +1,8 @@
 """Builders of small inputs, and comparisons of results."""
 
-import io
 import re
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -10,12 +10,18 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from demandcast.queries.catalog import all_queries
+from demandcast.scale.quantiles import MAX_DISTINCT_SETTING
+from demandcast.scale.skew import MIN_SHARD_ROWS_SETTING
 from demandcast.sources.schemas import DEMAND_FEED, PREDICTIONS, SCORE_PANEL, TABLES, TRAIN_PANEL, ddl
 from demandcast.sources.tables import table_path
 
 NAN = float("nan")
 CELL, NEXT_CELL, FAR_CELL = "qp02z1", "qp02z3", "u4pruy"
 
+# These send small inputs down the paths of large ones: no automatic broadcast, sharded keys, narrowed quantiles.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_SHARD_ROWS_SETTING: 1, MAX_DISTINCT_SETTING: 3}
+
 
 def arrow_table(schema, rows):
     """A table of tuples or dicts. Columns that a dict leaves out are NULL."""
@@ -100,9 +106,9 @@ def assert_same_table(actual, expected, tolerance=1e-9):
             assert actual[name].equals(expected[name]), name
 
 
-def as_pandas(rows):
-    """A result indexed and ordered by its row ids."""
-    return rows.toArrow().to_pandas().set_index("row_id").sort_index()
+def as_pandas(table):
+    """An Arrow table indexed and ordered by its row ids."""
+    return table.to_pandas().set_index("row_id").sort_index()
 
 
 def assert_beats_cell_means(predictions, folder):
@@ -119,9 +125,7 @@ def assert_beats_cell_means(predictions, folder):
 
 
 def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_scalable(rows):
@@ -129,3 +133,15 @@ def assert_scalable(rows):
     plan = plan_of(rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
     assert not re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def run_queries(spark, folder, names):
+    """Run queries side by side, since each leaves most cores idle. Returns their finished futures of Arrow tables."""
+
+    def run(name):
+        rows = all_queries()[name](spark, folder)
+        assert_scalable(rows)
+        return rows.toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}

@@ -11,13 +11,12 @@ from demandcast import cli
 from demandcast.models.settings import QUICK
 from demandcast.operators.predictions import MisalignedForecast
 from demandcast.plans import end_to_end, training_jobs
-from demandcast.queries import training
 from demandcast.queries.inputs import PANEL_FILES, as_csv_inputs
 from demandcast.sources.csv_files import export_csv, read_forecast
 from demandcast.sources.forecast_files import publish_candidates, read_candidates
 from demandcast.sources.tables import read_published_table, read_table
 from demandcast.sources.versions import MARKER
-from tests.helpers import as_pandas, assert_beats_cell_means, column, frame, run_sql
+from tests.helpers import as_pandas, assert_beats_cell_means, column, frame, run_queries, run_sql
 
 TINY = QUICK.resized(trees=1, depth=2, rate=0.5, patience=1, bins=32)
 
@@ -27,6 +26,12 @@ def folder(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="module")
+def published(spark, folder):
+    jobs = ("end_to_end", "advanced", "baseline", "early_window", "early_window_rich")
+    return run_queries(spark, folder, [f"forecast_{job}" for job in jobs])
+
+
 def saved(folder, name):
     rows = run_sql(f"SELECT DISTINCT * FROM {name}_preds", folder).to_pandas()
     return rows.set_index("row_id").demand
@@ -46,8 +51,8 @@ def boosted(values):
     return once.where(once <= values.quantile(0.98), once * 1.035)
 
 
-def test_the_baseline_job(spark, folder):
-    found, anchor = by_candidate(training.forecast_baseline(spark, folder)), saved(folder, "anchor")
+def test_the_baseline_job(published, folder):
+    found, anchor = by_candidate(published["forecast_baseline"].result()), saved(folder, "anchor")
     blend = (found.stopped + found.sampled) / 2
     mixes = {"blend": blend} | {f"safe{p}": p / 100 * anchor + (1 - p / 100) * blend for p in (45, 50, 55, 60, 65)}
     boosts = {f"{name}_boost": boosted(found[name]) for name in mixes}
@@ -56,8 +61,8 @@ def test_the_baseline_job(spark, folder):
     assert_beats_cell_means(found.sampled, folder)
 
 
-def test_the_advanced_job(spark, folder):
-    found = by_candidate(training.forecast_advanced(spark, folder))
+def test_the_advanced_job(published, folder):
+    found = by_candidate(published["forecast_advanced"].result())
     mean = (found.weighted + found.specialist) / 2
     top = mean >= mean.quantile(0.995)
     saturated = run_sql("SELECT avg((demand >= 0.99)::INT) FROM train_panel", folder)[0][0].as_py()
@@ -69,15 +74,15 @@ def test_the_advanced_job(spark, folder):
     assert_beats_cell_means(found.specialist, folder)
 
 
-def test_the_early_window_job(spark, folder):
-    found, anchor = by_candidate(training.forecast_early_window(spark, folder)), saved(folder, "anchor")
+def test_the_early_window_job(published, folder):
+    found, anchor = by_candidate(published["forecast_early_window"].result()), saved(folder, "anchor")
     mixes = {f"mix{p}": p / 100 * found.pure + (1 - p / 100) * anchor for p in (10, 15, 20, 25, 30)}
     assert_candidates(found, {"pure": found.pure} | mixes)
     assert_beats_cell_means(found.pure, folder)
 
 
-def test_the_rich_early_window_job(spark, folder):
-    found, anchor = by_candidate(training.forecast_early_window_rich(spark, folder)), saved(folder, "anchor")
+def test_the_rich_early_window_job(published, folder):
+    found, anchor = by_candidate(published["forecast_early_window_rich"].result()), saved(folder, "anchor")
     both = (found.pure + saved(folder, "early")) / 2
     mixes = {f"mix{p}": p / 100 * found.pure + (1 - p / 100) * anchor for p in (6, 8, 10, 12)}
     mixes |= {f"both{p}": p / 100 * both + (1 - p / 100) * anchor for p in (8, 10, 12)}
@@ -85,8 +90,8 @@ def test_the_rich_early_window_job(spark, folder):
     assert_beats_cell_means(found.pure, folder)
 
 
-def test_the_end_to_end_job(spark, folder):
-    found = as_pandas(training.forecast_end_to_end(spark, folder))
+def test_the_end_to_end_job(published, folder):
+    found = as_pandas(published["forecast_end_to_end"].result())
     base = 0.983 * (0.86 * found.baseline + 0.14 * found.early) + 0.017 * found.specialist
     top = found.specialist >= found.specialist.quantile(0.996)
     np.testing.assert_allclose(found.demand, base.mask(top, np.maximum(base, 0.97 * found.specialist)), atol=1e-12)
@@ -95,11 +100,11 @@ def test_the_end_to_end_job(spark, folder):
 
 def test_a_restart_redoes_only_the_unfinished_stage(spark, data_root, tmp_path):
     data = as_csv_inputs(spark, f"{data_root}/sf0.001", **PANEL_FILES)
-    first = as_pandas(end_to_end.run_end_to_end(data, str(tmp_path), TINY).rows)
+    first = as_pandas(end_to_end.run_end_to_end(data, str(tmp_path), TINY).rows.toArrow())
     next((tmp_path / "stages" / "early").glob(f"*/{MARKER}")).unlink()
     resumed = end_to_end.run_end_to_end(data, str(tmp_path), TINY)
     assert [stage["reused"] for stage in resumed.report.sections["stages"]] == [True, False, True]
-    pd.testing.assert_frame_equal(as_pandas(resumed.rows), first)
+    pd.testing.assert_frame_equal(as_pandas(resumed.rows.toArrow()), first)
 
 
 def test_rewritten_panels_have_another_signature(spark, data_root):
@@ -115,7 +120,7 @@ def test_without_a_stack_its_mixes_are_left_out_and_earlier_ones_replaced(spark,
     data = as_csv_inputs(spark, f"{data_root}/sf0.001", **PANEL_FILES, anchor="anchor_preds")
     result = training_jobs.run_advanced(data, str(tmp_path), TINY)
     names = ["blend", "safe40", "safe45", "safe50", "specialist", "weighted"]
-    assert list(by_candidate(read_candidates(spark, str(tmp_path)))) == names
+    assert list(by_candidate(read_candidates(spark, str(tmp_path)).toArrow())) == names
 
     report = json.loads((Path(result.path) / MARKER).read_text())["report"]
     assert [row["candidate"] for row in report["candidates"]] == names

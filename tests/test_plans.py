@@ -8,8 +8,9 @@ import pytest
 
 from demandcast.operators.predictions import align
 from demandcast.queries import encodings, features
+from demandcast.scale.skew import MIN_SHARD_ROWS_SETTING
 from demandcast.sources.tables import read_table
-from tests.helpers import plan_of
+from tests.helpers import plan_of, settings
 
 LARGEST_COMPILED_METHOD = 8000
 
@@ -35,9 +36,10 @@ def test_any_number_of_forecasts_is_aligned_in_one_shuffle(spark, folder):
     assert plan_of(align(forecasts)).count("Exchange") == 1
 
 
-def test_baseline_features_join_the_rows_once_by_area_and_once_by_cell(spark, folder, as_if_large):
-    salted_joins = re.findall(r"SortMergeJoin \[(\w+)#\d+, _shard", plan_of(features.features_baseline(spark, folder)))
-    assert salted_joins == ["geohash", "gh_p4"]
+def test_baseline_features_join_the_rows_once_by_area_and_once_by_cell(spark, folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_SHARD_ROWS_SETTING: 1}):
+        plan = plan_of(features.features_baseline(spark, folder))
+    assert re.findall(r"SortMergeJoin \[(\w+)#\d+, _shard", plan) == ["geohash", "gh_p4"]
 
 
 @pytest.mark.parametrize("query", [features.features_advanced, features.features_early_window_rich])
