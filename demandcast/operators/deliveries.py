@@ -8,6 +8,7 @@ from demandcast.functions.clock import is_time
 from demandcast.functions.csv_text import field_text, finite_or_null, integer_or_null, split_fields
 from demandcast.functions.geohash import is_geohash
 from demandcast.functions.sql import aggregate, select, text
+from demandcast.scale.codegen import end_fused_code
 from demandcast.scale.lookup import Lookup, attach
 from demandcast.sources.schemas import CSV_HEADERS, PANEL_LINES, TRAIN_PANEL
 
@@ -46,7 +47,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         **{name: f"get(fields, at_{name})" for name in TRAIN_PANEL},
     )
     kept = (*PANEL_LINES, "split", "complete")
-    texts = select(quoted, *kept, **{name: field_text(name) for name in TRAIN_PANEL})
+    texts = end_fused_code(select(quoted, *kept, **{name: field_text(name) for name in TRAIN_PANEL}))
     typed = select(texts, *kept, **{name: _typed(name, kind) for name, kind in TRAIN_PANEL.items()})
     failures = " ".join(f"WHEN ({check}) IS NOT TRUE THEN '{reason}'" for reason, check in _CHECKS.items())
     return select(typed, "*", reason=f"CASE {failures} END").drop("complete")

@@ -154,7 +154,7 @@ class EarlyWindowContext:
     def features(self, panel_rows: DataFrame) -> FeatureTable:
         """The features of any panel rows, at rest or streaming. A ``fold`` that they have is kept."""
         rows = self.hot.join(fill_categories(self.hot.spread(panel_rows)), self.profiles, also_on=["split"])
-        rows = with_cycles(impute.fill_with(rows, "temperature", self.temperature), ["slot"])
+        rows = with_cycles(impute.fill_with(end_fused_code(rows), "temperature", self.temperature), ["slot"])
         shape = [name for name in self.profiles.columns if name not in ("geohash", "split")]
         own = ["slot", "hour", "slot_sin", "slot_cos", "temperature", "lanes", "geohash", "gh_p4", *CATEGORIES]
         return FeatureTable.of(rows, [*shape, *own, *(name for name in rows.columns if name == "fold")])

@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from demandcast.operators.deliveries import parse_lines
 from demandcast.operators.predictions import align
 from demandcast.queries import encodings, features
 from demandcast.scale.skew import MIN_SHARD_ROWS_SETTING
@@ -42,7 +43,11 @@ def test_baseline_features_join_the_rows_once_by_area_and_once_by_cell(spark, fo
     assert re.findall(r"SortMergeJoin \[(\w+)#\d+, _shard", plan) == ["geohash", "gh_p4"]
 
 
-@pytest.mark.parametrize("query", [features.features_advanced, features.features_early_window_rich])
+def parsed_deliveries(spark, folder):
+    return parse_lines(read_table(spark, folder, "panel_lines"))
+
+
+@pytest.mark.parametrize("query", [features.features_advanced, features.features_early_window_rich, parsed_deliveries])
 def test_wide_plans_stay_within_what_the_jvm_compiles(spark, folder, query):
     rows = query(spark, folder)
     rows.toArrow()
