@@ -31,6 +31,11 @@ def array(items: Iterable[object]) -> str:
     return f"array({', '.join(map(str, items))})"
 
 
+def number_array(numbers: Iterable[float], sql_type: str) -> str:
+    """An array literal of hundreds of numbers or more, which is much quicker to parse as one string."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<{sql_type}>)"
+
+
 def struct(fields: Mapping[str, object]) -> str:
     return f"named_struct({', '.join(f'{text(name)}, {value}' for name, value in fields.items())})"
 

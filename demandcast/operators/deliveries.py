@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from demandcast.functions.clock import is_time
 from demandcast.functions.csv_text import field_text, finite_or_null, integer_or_null, split_fields
 from demandcast.functions.geohash import is_geohash
-from demandcast.functions.sql import aggregate, select, text
+from demandcast.functions.sql import aggregate, select, text, with_columns
 from demandcast.scale.codegen import end_fused_code
 from demandcast.scale.lookup import Lookup, attach
 from demandcast.sources.schemas import CSV_HEADERS, PANEL_LINES, TRAIN_PANEL
@@ -32,7 +32,7 @@ _CHECKS = {
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Add ``split``, the typed panel columns and, for a line that fails a check, the ``reason``.
+    """Add ``split`` and the typed panel columns. Only a line that fails a check keeps its text and has a ``reason``.
 
     Each file's header is resolved once into field positions, which are joined to its lines; a large file is
     spread over many tasks. Given ``headers``, a subset of the header lines, only those files are parsed.
@@ -50,7 +50,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     texts = end_fused_code(select(quoted, *kept, **{name: field_text(name) for name in TRAIN_PANEL}))
     typed = select(texts, *kept, **{name: _typed(name, kind) for name, kind in TRAIN_PANEL.items()})
     failures = " ".join(f"WHEN ({check}) IS NOT TRUE THEN '{reason}'" for reason, check in _CHECKS.items())
-    return select(typed, "*", reason=f"CASE {failures} END").drop("complete")
+    judged = select(typed, "*", reason=f"CASE {failures} END")
+    return with_columns(judged, line_text="if(reason IS NULL, NULL, line_text)").drop("complete")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

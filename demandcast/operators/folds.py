@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.losses import DEMAND_EDGES, demand_bin, is_extreme
-from demandcast.functions.sql import aggregate, select, with_columns
+from demandcast.functions.sql import aggregate, number_array, select, with_columns
 from demandcast.scale.skew import hash_bucket
 
 FOLDS = 5
@@ -55,7 +55,7 @@ def with_grouped_folds(rows: DataFrame, folds: int = FOLDS, group: str = "geohas
     placed = _fill_lightest([count for *_, count in large] + bundles, folds)
     schema = pa.schema({"_group": pa.string(), "_fold": pa.int32()})
     large_folds = rows.sparkSession.createDataFrame(pa.table([[row[0] for row in large], placed[: len(large)]], schema))
-    bundle_folds = f"CAST(split('{','.join(map(str, placed[len(large) :]))}', ',') AS ARRAY<INT>)"
+    bundle_folds = number_array(placed[len(large) :], "INT")
     matched = keyed.join(F.broadcast(large_folds), "_group", "left")
     return with_columns(matched, fold=f"coalesce(_fold, {bundle_folds}[_bundle])").drop("_group", "_bundle", "_fold")
 

@@ -9,12 +9,12 @@ distinct values. Every step is a scan with partial aggregation; the values are n
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from demandcast.functions.sql import aggregate, array, double, select, with_columns
+from demandcast.functions.sql import aggregate, array, double, number_array, select, with_columns
 from demandcast.scale.scratch import materialize
 from demandcast.scale.skew import HotKeys, hot_keys
 
@@ -48,21 +48,17 @@ class Quantiles:
 
     def by(self, keys: Sequence[str], /, **levels: float) -> DataFrame:
         """One row per group with values, and one column per named quantile level."""
-        if not all(0 <= level <= 1 for level in levels.values()):
-            raise ValueError(f"quantile levels lie in [0, 1], got {list(levels.values())}")
-        if not self._passes:
-            return self._at_once(keys, levels)
-        hot = hot_keys(self.rows, *keys) if keys else None
-        everything = f"array({double(-math.inf)}, {double(math.inf)})"
+        everything = array(map(double, (-math.inf, math.inf)))
         rows = with_columns(self.rows, **{f"_{name}": everything for name in levels})
+        hot = hot_keys(self.rows, *keys) if keys and self._passes else None
         for _ in range(self._passes):
             narrowed = {f"_{name}": self._narrowed(f"_{name}", level) for name, level in levels.items()}
             rows = self._with_brackets(aggregate(rows, keys, **narrowed), hot)
-        of_clamped_values = {
-            name: f"percentile(least(greatest({self.column}, _{name}[0]), _{name}[1]), {double(level)})"
-            for name, level in levels.items()
-        }
-        return aggregate(rows, keys, **of_clamped_values)
+
+        clamped = {name: f"least(greatest({self.column}, _{name}[0]), _{name}[1])" for name in levels}
+        tally = aggregate(select(rows, *keys, **clamped), [*keys, *levels], _copies="count(*)")
+        found = {name: f"percentile({name}, {double(level)}, _copies)" for name, level in levels.items()}
+        return aggregate(tally, keys, **found)
 
     @cached_property
     def _passes(self) -> int:
@@ -71,27 +67,25 @@ class Quantiles:
         count, distinct = self.rows.selectExpr("count(*)", f"approx_count_distinct({self.column}, 0.1D)").first()
         return 0 if min(count, distinct) <= limit else math.ceil(math.log(count / limit, _NARROWING))
 
-    def _aggregate(self, levels: str) -> str:
-        return f"percentile({self.column}, {levels})"
-
-    def _at_once(self, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-        together = aggregate(self.rows, keys, _found=self._aggregate(array(map(double, levels.values()))))
-        return select(together, *keys, **{name: f"_found[{place}]" for place, name in enumerate(levels)})
-
     def _narrowed(self, bracket: str, level: float) -> str:
-        """The aggregate that tightens a ``[low, high]`` bracket around both order statistics of a quantile."""
+        """The aggregate that tightens a ``[low, high]`` bracket around both order statistics of a quantile.
+
+        An end stays where it is if the quantile may rest on it, which is how long runs of ties drop out.
+        """
         value, low, high = self.column, f"{bracket}[0]", f"{bracket}[1]"
         inside = f"if({value} > {low} AND {value} < {high}, double({value}), NULL)"
-        grid = f"CAST(split('{','.join(str(cut / _CUTS) for cut in range(_CUTS + 1))}', ',') AS ARRAY<DOUBLE>)"
-        cuts = f"percentile_approx({inside}, {grid}, {_CUT_ACCURACY})"
+        grid = number_array((cut / _CUTS for cut in range(_CUTS + 1)), "DOUBLE")
         position = f"({double(level)} * (count(*) - 1) - count_if({value} <= {low}))"
-        scale = f"try_divide({_CUTS}D, count({inside}))"
-        first = f"greatest(floor(({position} - 1) * {scale}) - 1, 0)"
-        last = f"least(ceil(({position} + 2) * {scale}) + 1, {_CUTS})"
-        return (
-            f"array(coalesce(if({position} >= 1, {cuts}[int(least({first}, {_CUTS}))], NULL), min({low})),"
-            f" coalesce(if({position} + 2 <= count({inside}), {cuts}[int(greatest({last}, 0))], NULL), max({high})))"
-        )
+        cuts_per_value = f"try_divide({_CUTS}D, count({inside}))"
+
+        def cut(number: str) -> str:
+            return f"percentile_approx({inside}, {grid}, {_CUT_ACCURACY})[int(least(greatest({number}, 0), {_CUTS}))]"
+
+        below = cut(f"floor(({position} - 1) * {cuts_per_value}) - 1")
+        above = cut(f"ceil(({position} + 2) * {cuts_per_value}) + 1")
+        new_low = f"coalesce(if({position} >= 1, {below}, NULL), min({low}))"
+        new_high = f"coalesce(if({position} + 2 <= count({inside}), {above}, NULL), max({high}))"
+        return array([new_low, new_high])
 
     def _with_brackets(self, brackets: DataFrame, hot: HotKeys | None) -> DataFrame:
         if hot is not None:
@@ -103,10 +97,10 @@ class Quantiles:
 class EstimatedQuantiles(Quantiles):
     """Quantiles from a sketch, in one scan. Each is one of the values, within 1/10,000 of the wanted rank."""
 
-    _passes = 0
-
-    def _aggregate(self, levels: str) -> str:
-        return f"percentile_approx({self.column}, {levels}, {SKETCH_ACCURACY})"
+    def by(self, keys: Sequence[str], /, **levels: float) -> DataFrame:
+        sketch = f"percentile_approx({self.column}, {array(map(double, levels.values()))}, {SKETCH_ACCURACY})"
+        together = aggregate(self.rows, keys, _found=sketch)
+        return select(together, *keys, **{name: f"_found[{place}]" for place, name in enumerate(levels)})
 
 
 def quantiles_of(rows: DataFrame, column: str, *, exact: bool = True) -> Quantiles:

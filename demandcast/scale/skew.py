@@ -61,8 +61,8 @@ class HotKeys:
     @property
     def shard_count(self) -> str:
         """The number of shards of a row's key."""
-        cases = " ".join(f"WHEN {bucket} THEN {count}" for bucket, count in sorted(self.shards.items()))
-        return f"CASE {hash_bucket(self.keys, self.buckets)} {cases} ELSE 1 END" if cases else "1"
+        entries = ", ".join(f"{bucket}, {count}" for bucket, count in sorted(self.shards.items()))
+        return f"coalesce(map({entries})[{hash_bucket(self.keys, self.buckets)}], 1)" if entries else "1"
 
     @property
     def join_keys(self) -> list[str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -17,11 +19,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def children(self, folder: str) -> list[str]:
-        """The names in a folder, or none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+    def children(self, folder: str, prefix: str) -> list[str]:
+        """The names in a folder that start with ``prefix``. The others, which may be millions, stay in the JVM."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{prefix}")
+        return [status.getPath().getName() for status in self._fs.globStatus(self._path(f"{literal}*")) or ()]
 
     def signature(self, path: str) -> str:
         """Text that changes when a file or folder is rewritten: its modification time, file count and size."""

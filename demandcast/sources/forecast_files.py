@@ -54,9 +54,8 @@ def candidate_folders(spark: SparkSession, output: str) -> list[str]:
     versions = VersionedFolder(spark, output)
     newest: dict[str, str] = {}
     for version in versions.live():
-        for name in versions.files.children(version.path):
-            if name.startswith("candidate="):
-                newest.setdefault(name, f"{version.path}/{name}")
+        for name in versions.files.children(version.path, "candidate="):
+            newest.setdefault(name, f"{version.path}/{name}")
     return sorted(newest.values())
 
 

@@ -9,7 +9,6 @@ One process writes to an output at a time.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,7 +19,7 @@ from pyspark.sql import SparkSession
 from demandcast.sources.filesystem import FileSystem
 
 MARKER = "_PUBLISHED.json"
-_NAME = re.compile(r"version=([0-9]+)")
+_PREFIX = "version="
 
 
 @dataclass(frozen=True)
@@ -84,7 +83,8 @@ class VersionedFolder:
             self.files.remove_own_folder(self._written.pop(0).path)
 
     def _numbers(self) -> list[int]:
-        return [int(found[1]) for name in self.files.children(self.path) if (found := _NAME.fullmatch(name))]
+        suffixes = (name.removeprefix(_PREFIX) for name in self.files.children(self.path, _PREFIX))
+        return [int(suffix) for suffix in suffixes if suffix.isdecimal()]
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/version={number:06d}"
+        return f"{self.path}/{_PREFIX}{number:06d}"

@@ -29,12 +29,12 @@ def watch_folder(
 def replay_table(spark: SparkSession, folder: str, name: str, batches: int = MIN_BATCHES) -> DataFrame:
     """All rows of a table, in ``batches`` batches or more. A table of too few files is first copied in pieces."""
     rows, path = read_table(spark, folder, name), table_path(folder, name)
-    if len(rows.inputFiles()) < batches:
+    n_rows, n_files = rows.selectExpr("count(*)", "count(DISTINCT _metadata.file_path)").first()
+    if n_files < batches:
         path = scratch_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path, mode="append")
-        rows = spark.read.schema(rows.schema).parquet(path)
-    files_per_batch = min(max(len(rows.inputFiles()) // batches, 1), MAX_FILES_PER_BATCH)
-    return watch_folder(spark, path, TABLES[name], files_per_batch)
+        rows.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(path, mode="append")
+        n_files = len(FileSystem(spark, path).children(path, "part-"))
+    return watch_folder(spark, path, TABLES[name], min(max(n_files // batches, 1), MAX_FILES_PER_BATCH))
 
 
 def replay_deliveries(lines: DataFrame, waves: int = MIN_BATCHES) -> Iterator[DataFrame]:
@@ -45,6 +45,6 @@ def replay_deliveries(lines: DataFrame, waves: int = MIN_BATCHES) -> Iterator[Da
     files.make_folder(yard)
     files.make_folder(f"{yard}/landed")
     select(lines, *PANEL_LINES, wave=hash_bucket(["file_name"], waves)).write.partitionBy("wave").parquet(f"{yard}/due")
-    for wave in sorted(name for name in files.children(f"{yard}/due") if name.startswith("wave=")):
+    for wave in files.children(f"{yard}/due", "wave="):
         files.move_within_own_folder(yard, f"due/{wave}", f"landed/{wave.replace('=', '-')}")
         yield watch_folder(spark, f"{yard}/landed/*", PANEL_LINES)
