@@ -24,7 +24,8 @@ _TILE_BITS = (6, 12, 18, 23, 27)
 _MAX_TOP_TILES = 256
 # Added to every radius, so that neither rounding nor a tie at the last place can lose a neighbour.
 _SLACK = 1e-10
-# The estimated search takes a tile to lie this far along the way from its least to its greatest distance.
+# On the two lowest levels, where most of the work is, the estimated search takes a tile to lie
+# this far along the way from its least to its greatest distance.
 _ESTIMATED_REACH = 0.6
 
 
@@ -40,7 +41,8 @@ def nearest_cells(cells: DataFrame, k: int = NEIGHBOURS, *, exact: bool = True)
     pairs, parent_bits = None, 0
     for bits in _levels(points):
         candidates = _pair_children(pairs, _tiles(points, bits, parent_bits))
-        pairs, parent_bits = _within_radius(candidates, k, 1.0 if exact else _ESTIMATED_REACH), bits
+        reach = _ESTIMATED_REACH if not exact and bits in _TILE_BITS[-2:] else 1.0
+        pairs, parent_bits = _within_radius(candidates, k, reach), bits
     leaves = select(points, "*", parent=f"shiftright(code, {CELL_BITS - parent_bits})")
     return _closest(_pair_children(pairs, leaves), k)
 

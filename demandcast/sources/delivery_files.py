@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from demandcast.functions.sql import aggregate, select
-from demandcast.scale.scratch import materialize
+from demandcast.scale.scratch import RollingTable
 
 
 def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -15,12 +15,13 @@ def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     return select(reader.text(folder), file_name=name, block="_metadata.file_block_start", line_text="value")
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, staging: RollingTable) -> DataFrame:
     """Give raw lines a unique ``line_id`` and their ``line_no`` in the file, however many tasks read that file.
 
     Ids run consecutively within a split, so a line's number is its offset in the split plus the earlier splits' sizes.
+    They depend on how the files were read, so the lines are first stored in ``staging``.
     """
-    stored = materialize(select(raw, "*", line_id="monotonically_increasing_id()"), "lines")
+    stored = staging.replace(select(raw, "*", line_id="monotonically_increasing_id()"))
     blocks = aggregate(stored, ["file_name", "block"], first_id="min(line_id)", n="count(*)")
     earlier_lines = "sum(n) OVER (PARTITION BY file_name ORDER BY block) - n"
     shifts = select(blocks, "file_name", "block", shift=f"{earlier_lines} + 1 - first_id")
@@ -29,4 +30,4 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
 
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return number_lines(raw_lines(spark.read, folder))
+    return number_lines(raw_lines(spark.read, folder), RollingTable("lines"))

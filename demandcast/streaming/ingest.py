@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from demandcast.plans.ingest import DeliveryStore
+from demandcast.scale.scratch import RollingTable
 from demandcast.sources.delivery_files import number_lines
 from demandcast.streaming.tables import StreamedTable
 
@@ -22,8 +23,10 @@ class DeliveryIngest(StreamedTable):
         self.store = DeliveryStore(spark, folder)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
+        staging = RollingTable("lines")
+
         def load(batch: DataFrame, _: int) -> None:
-            self.store.load(batch if "line_no" in batch.columns else number_lines(batch))
+            self.store.load(batch if "line_no" in batch.columns else number_lines(batch, staging))
 
         return lines.writeStream.foreachBatch(load)
 

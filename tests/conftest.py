@@ -8,7 +8,6 @@ from tests.helpers import AS_IF_LARGE, settings
 # The jobs here are too short to repay the JVM's optimising compiler.
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
