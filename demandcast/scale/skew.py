@@ -18,9 +18,12 @@ from demandcast.functions.sql import array, with_columns
 
 MIN_SHARD_ROWS_SETTING = "spark.demandcast.minShardRows"
 _MIN_SHARD_ROWS = 50_000
+
+# Several shards per task even out where the shards land. Many buckets per shard keep ordinary keys out of hot buckets.
 _SHARDS_PER_TASK = 4
 _BUCKETS_PER_SHARD = 16
 _MAX_SHARDS = 2**14
+
 _CHEAP_SHUFFLE_ROWS = 1_000_000
 _MIN_TASK_ROWS = 20_000
 _SHARD = "_shard"
