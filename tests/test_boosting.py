@@ -83,6 +83,14 @@ def test_a_folds_own_labels_do_not_affect_its_predictions(spark, data):
         assert column(after.where("fold = 1"), "prediction") != column(before.where("fold = 1"), "prediction")
 
 
+def test_a_lost_cache_is_rebuilt_to_give_the_same_model(spark):
+    sampled = replace(SMALL, row_share=0.5)
+    with training_data(frame(spark, SCHEMA, noisy_rows()).repartition(3), ["x"]) as rows:
+        before = predictions(boosting.fit(rows.labelled, sampled), rows.labelled)
+        rows.labelled.unpersist(blocking=True)
+        assert predictions(boosting.fit(rows.labelled, sampled), rows.labelled) == before
+
+
 def test_score_rows_get_the_mean_of_the_fold_models(data):
     models = fit_folds(data, SMALL)
     expected = np.mean([predictions(model, data.unlabelled) for model in models.values()], axis=0)
