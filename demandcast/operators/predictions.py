@@ -23,16 +23,25 @@ class MisalignedForecast(ValueError):
     """A saved forecast does not have exactly one value for each score row."""
 
 
+def usable_values(forecasts: Mapping[str, DataFrame]) -> DataFrame:
+    """The known predictions of all the forecasts as ``(row_id, source, value)``."""
+    tagged = [select(table, "row_id", source=text(name), value=known("demand")) for name, table in forecasts.items()]
+    return reduce(DataFrame.union, tagged).where("value IS NOT NULL")
+
+
+def of_source(name: str, column: str) -> str:
+    """A column of ``usable_values`` on the rows of one forecast, and NULL on the others."""
+    return f"if(source = {text(name)}, {column}, NULL)"
+
+
 def align(forecasts: Mapping[str, DataFrame], optional: Collection[str] = ()) -> DataFrame:
     """One row per id with one column per named forecast, for the ids that all but the ``optional`` ones predict.
 
     NULL and NaN predictions count as absent, and copies of a row count once. One partial aggregation does
     both the matching and the removal of copies, so any number of forecasts takes a single shuffle.
-    It also runs on streams, where an id appears as soon as its last value has arrived.
     """
-    tagged = [select(table, "row_id", source=text(name), value=known("demand")) for name, table in forecasts.items()]
-    values = {name: f"max(if(source = {text(name)}, value, NULL))" for name in forecasts}
-    matched = aggregate(reduce(DataFrame.union, tagged).where("value IS NOT NULL"), ["row_id"], **values)
+    values = {name: f"max({of_source(name, 'value')})" for name in forecasts}
+    matched = aggregate(usable_values(forecasts), ["row_id"], **values)
     return matched.where(" AND ".join(f"{name} IS NOT NULL" for name in forecasts if name not in optional))
 
 

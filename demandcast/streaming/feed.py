@@ -9,6 +9,7 @@ from demandcast.functions.clock import moment_of
 from demandcast.functions.sql import aggregate, select
 from demandcast.operators.feed import latest_messages, readings
 from demandcast.operators.panel import with_prefixes, with_time
+from demandcast.streaming.once import first_sightings
 from demandcast.streaming.tables import MergedTable
 
 LATE_AFTER_MINUTES = 60
@@ -51,14 +52,3 @@ class AreaDemand(MergedTable):
 
     def present(self, merged: DataFrame) -> DataFrame:
         return select(merged, *self.keys, "n_messages", "n_late", mean_demand="total / n_messages", max_demand="peak")
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that brings its first copy. Needs the update output mode.
-
-    A stream's ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregate absorbs the copies
-    first. A batch has one timestamp, which a replay repeats, so a row is new while all its copies share one.
-    """
-    stamped = select(stream, "*", _batch_time="current_timestamp()")
-    sighted = aggregate(stamped, stream.columns, _is_new="min(_batch_time) = max(_batch_time)")
-    return sighted.where("_is_new").drop("_is_new")

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.config import CALENDAR, Calendar
 from demandcast.functions.losses import r2, squared_error
+from demandcast.functions.numeric import mix
 from demandcast.functions.sql import aggregate, select
 from demandcast.models.settings import Boosting
+from demandcast.operators.blending import STACK_WEIGHT
 from demandcast.operators.panel import with_time
-from demandcast.operators.peaks import GAP_RULE, PeakRule
+from demandcast.operators.peaks import GAP_RULE, PeakRule, correct_peaks
 from demandcast.plans.early_window import EarlyWindowModel, early_window_training
-from demandcast.plans.final import final_forecast
 from demandcast.scale.scratch import materialize
 from demandcast.sources.schemas import PREDICTIONS
 from demandcast.sources.versions import VersionedFolder
-from demandcast.streaming.tables import AggregatedTable, AppendedTable
+from demandcast.streaming.once import first_matches
+from demandcast.streaming.tables import AggregatedTable, AppendedTable, MergedTable
 
 
 class ForecastScoring(AppendedTable):
@@ -37,14 +39,13 @@ class ForecastScoring(AppendedTable):
         return EarlyWindowModel.load(self.spark, self.model_folder).forecast(score)
 
 
-class BlendedPredictions(AggregatedTable):
-    """The blended, peak-corrected forecast of each id, added once both the stack and the specialist have sent it.
+class BlendedPredictions(MergedTable):
+    """The blended, peak-corrected forecast of each id, appended once both the stack and the specialist have sent it.
 
-    The two streams meet in one aggregate rather than in a join. It holds two numbers per id however long the
-    wait, and absorbs copies before the shuffle. A stream has no final quantile, so the rule must have a gap.
+    A stream has no final quantile, so the rule must have a gap.
     """
 
-    keys = ("row_id",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, rule: PeakRule = GAP_RULE) -> None:
         if rule.gap is None:
@@ -53,7 +54,12 @@ class BlendedPredictions(AggregatedTable):
         self.rule = rule
 
     def transform(self, stack: DataFrame, specialist: DataFrame) -> DataFrame:
-        return select(final_forecast(stack, specialist, rule=self.rule), *PREDICTIONS)
+        pairs = first_matches({"stack": stack, "specialist": specialist})
+        blended = select(pairs, "*", base=mix("stack", "specialist", STACK_WEIGHT))
+        return select(correct_peaks(blended, self.rule), *PREDICTIONS)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 class ForecastAccuracy(AggregatedTable):

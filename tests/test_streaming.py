@@ -11,14 +11,14 @@ from demandcast.operators.peaks import PEAK_RULE
 from demandcast.queries import streams_sql
 from demandcast.sources.delivery_files import raw_lines
 from demandcast.sources.log_table import LogTable
-from demandcast.sources.schemas import TABLES
+from demandcast.sources.schemas import PREDICTIONS, TABLES
 from demandcast.sources.tables import read_tables, table_path
 from demandcast.streaming.features import CellHistory, CellHourEncodings, EarlyProfiles
 from demandcast.streaming.feed import AreaDemand, LatestReadings
 from demandcast.streaming.forecasts import BlendedPredictions, ForecastAccuracy
 from demandcast.streaming.ingest import DeliveryIngest
 from demandcast.streaming.replay import replay_table, watch_folder
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import NAN, assert_same_table, forecast, run_sql
 
 JOBS = [
     (LatestReadings, [], ["demand_feed"], streams_sql.STREAM_LATEST_READINGS),
@@ -95,6 +95,15 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, data_root, tmp_pa
     assert sum(sizes) == pq.read_metadata(table_path(folder, "train_panel")).num_rows
 
 
+def test_an_id_is_appended_when_its_second_side_arrives_and_never_again(spark, tmp_path):
+    job, counts = BlendedPredictions(spark, str(tmp_path / "job")), []
+    for arrivals in [([0.2], []), ([0.2], [NAN]), ([0.2], [0.2, 0.2]), ([0.2], [0.2])]:
+        for side, values in zip("ab", arrivals):
+            forecast(spark, values).write.parquet(str(tmp_path / side), mode="append")
+        counts.append(job.catch_up(*(watch_folder(spark, str(tmp_path / side), PREDICTIONS) for side in "ab")).count())
+    assert counts == [0, 0, 1, 1]
+
+
 def test_a_stream_cannot_wait_for_a_quantile(spark, tmp_path):
     with pytest.raises(ValueError, match="gap"):
         BlendedPredictions(spark, str(tmp_path), PEAK_RULE)
