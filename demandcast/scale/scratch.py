@@ -7,8 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.session import temporary_settings
 from demandcast.sources.filesystem import FileSystem
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may go without one."""
@@ -35,6 +38,38 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
 
+class Workspace:
+    """The tables of one piece of work, which are removed when its ``with`` block ends.
+
+    A stored table no longer depends on the shuffles that made it, so their files are freed at once too. The disk
+    then holds one step's shuffles at a time, however many steps the work has.
+    """
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folders: list[tuple[FileSystem, str]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._folders:
+            files, path = self._folders.pop()
+            files.remove_own_folder(path)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a table that is read only inside the block."""
+        files, path = _new_folder(frame.sparkSession, self._purpose)
+        self._folders.append((files, path))
+        with temporary_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+            return _write_and_read(frame, path)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute the result of the work, which stays until the application ends."""
+        with temporary_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+            return materialize(frame, self._purpose)
+
+
 class RollingTable:
     """The state of an iteration. Each step is stored in full before the step before it is removed."""
 

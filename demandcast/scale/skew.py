@@ -113,3 +113,11 @@ def hot_keys(rows: DataFrame, *key: str) -> HotKeys:
 def hot_columns(rows: DataFrame, *columns: str) -> dict[str, HotKeys]:
     """The census of several one-column join keys, by column."""
     return dict(zip(columns, census(rows, [[column] for column in columns]))) if columns else {}
+
+
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Count the rows' keys, then join the rows to a table that has few rows per key, with hot keys in shards."""
+    hot = hot_keys(rows, *keys)
+    return hot.deal(rows, spread_by).join(hot.repeat(table), hot.join_keys, how).drop(_SHARD)

@@ -1,8 +1,10 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""The Spark session that the command line uses, and settings that hold for a while in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +17,34 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_lock = threading.Lock()
+# For each session and setting: the values that it had and has, oldest first.
+_held: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("demandcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. Blocks may overlap in several threads; the last to end restores the session."""
+    with _lock:
+        for name, value in values.items():
+            _held.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _lock:
+            for name in values:
+                earlier = _held[spark, name]
+                earlier.pop()
+                if earlier[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier[-1])
+                if len(earlier) == 1:
+                    del _held[spark, name]

@@ -62,11 +62,14 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, content: str) -> None:
+        self.write_bytes(path, content.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = self._path(f"{path}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path(path)):
