@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandcast.functions.sql import quoted
 from demandcast.sources.schemas import TABLES, ddl
@@ -22,6 +27,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A small table of numbers and texts as a constant of the plan. Unlike a parallelised list, it runs no Python."""
+    names = StructType.fromDDL(schema).names
+    records = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{schema}>>")))
+
+
 def publish_table(rows: DataFrame, output: str, *partition_by: str) -> str:
     """Replace a stored table and return its new folder. Until the write has finished, readers see the earlier one."""
     with VersionedFolder(rows.sparkSession, output).publish(columns=dict(rows.dtypes)) as version:
