@@ -118,6 +118,12 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
 
 
+def keep_where(docs: DataFrame, text_column: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Filter by a function that sees only ``text``, so that the columns it adds replace none of the documents'."""
+    wrapped = docs.select(F.col(text_column).alias("text"), F.struct("*").alias("document"))
+    return choose(wrapped).select("document.*")
+
+
 @cache
 def _ship_once(spark: SparkSession) -> None:
     content = io.BytesIO()
