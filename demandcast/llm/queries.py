@@ -4,10 +4,94 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.functions.sql import select, with_columns
+from demandcast.llm.chunk_reuse import encode_documents
+from demandcast.llm.embedding_dedup import embedding_classes
 from demandcast.llm.jaccard import jaccard_classes
+from demandcast.llm.licenses import scan_licenses
+from demandcast.llm.lm_scoring import cross_entropy_difference
+from demandcast.llm.packing import pack_documents
+from demandcast.llm.quality import judge_quality, learn_quality_rules
+from demandcast.llm.sharding import shard_documents
 from demandcast.llm.tables import read_corpus_table
+from demandcast.llm.tokenizer import tokenizer_file
+from demandcast.llm.url_filter import RULES, judge_urls
+from demandcast.sources.tables import literal_table
+
+PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
+ENCODING_TOKENIZER = "byte_bpe_50k.json"
+
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, at a Jaccard similarity of 0.85 on 4-word shingles."""
     return jaccard_classes(read_corpus_table(spark, folder, "documents"), width=4, threshold=0.85)
+
+
+def hilbert_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in sequences of 4,096 tokens, with a checksum in place of each piece's ids."""
+    docs = read_corpus_table(spark, folder, "documents")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "curve_key"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return select(
+        encode_documents(docs, tokenizer_file(ENCODING_TOKENIZER), with_decoded=True),
+        "doc_id",
+        n_tokens="bigint(size(ids))",
+        ids_sha256="sha2(concat_ws(',', CAST(ids AS ARRAY<STRING>)), 256)",
+        decoded_sha256="sha2(decoded, 256)",
+        reused_bytes="reused_bytes",
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's canonical digest, the licence that it is, if any, and all licences that it names."""
+    found = scan_licenses(read_corpus_table(spark, folder, "documents"))
+    return with_columns(found, licenses="array_join(licenses, ',')", n_licenses="size(licenses)")
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document surprises a model of the documents labelled good than one of the whole corpus."""
+    good = read_corpus_table(spark, folder, "labels").where("quality = 1")
+    return cross_entropy_difference(read_corpus_table(spark, folder, "documents"), good)
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits them, and its verdict."""
+    judged = judge_urls(read_corpus_table(spark, folder, "pages"), literal_table(spark, URL_RULES, RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def best_fit_sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 40 shards of nearly equal bytes, with equal texts in one shard."""
+    placed = shard_documents(read_corpus_table(spark, folder, "documents"), n_shards=40)
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether the base rules and the rules learnt from the labels keep it."""
+    docs = read_corpus_table(spark, folder, "documents")
+    judged = judge_quality(docs, learn_quality_rules(docs, read_corpus_table(spark, folder, "labels")))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links within its label at a cosine of 0.93, its class, and whether it is the one kept."""
+    return embedding_classes(read_corpus_table(spark, folder, "embeddings"), threshold=0.93)
