@@ -13,14 +13,17 @@ from demandcast.llm.lm_scoring import cross_entropy_difference
 from demandcast.llm.packing import pack_documents
 from demandcast.llm.quality import judge_quality, learn_quality_rules
 from demandcast.llm.sharding import shard_documents
-from demandcast.llm.tables import read_corpus_table
+from demandcast.llm.tables import labelled_documents, read_corpus_table
 from demandcast.llm.tokenizer import tokenizer_file
+from demandcast.llm.toxicity import score_toxicity, train_toxicity
 from demandcast.llm.url_filter import RULES, judge_urls
 from demandcast.sources.tables import literal_table
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
 
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 URL_RULES = [
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -35,6 +38,13 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, folder, "documents"), width=4, threshold=0.85)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the labels of the ``held_out`` fifth."""
+    docs, labels = labelled_documents(spark, folder)
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(f"NOT ({HELD_OUT})")))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
 def hilbert_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of 4,096 tokens, with a checksum in place of each piece's ids."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -65,8 +75,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document surprises a model of the documents labelled good than one of the whole corpus."""
-    good = read_corpus_table(spark, folder, "labels").where("quality = 1")
-    return cross_entropy_difference(read_corpus_table(spark, folder, "documents"), good)
+    docs, labels = labelled_documents(spark, folder)
+    return cross_entropy_difference(docs, labels.where("quality = 1"))
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +95,8 @@ def best_fit_sharding(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the base rules and the rules learnt from the labels keep it."""
-    docs = read_corpus_table(spark, folder, "documents")
-    judged = judge_quality(docs, learn_quality_rules(docs, read_corpus_table(spark, folder, "labels")))
-    return judged.select(
+    docs, labels = labelled_documents(spark, folder)
+    return judge_quality(docs, learn_quality_rules(docs, labels)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
 

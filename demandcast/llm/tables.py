@@ -14,3 +14,7 @@ from demandcast.sources.tables import table_path
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table with all the columns that it has, since filters hand them on."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def labelled_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels")
