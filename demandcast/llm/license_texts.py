@@ -103,7 +103,7 @@ _OPENINGS = [
         f"{subject} {verb} under {article}"
         for subject in ("", "This work is", "This project is")
         for verb in ("licensed", "released", "distributed")
-        for article in ("", "a", "the")
+        for article in ("", "an", "the")
     ),
 ]
 

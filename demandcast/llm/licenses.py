@@ -86,6 +86,8 @@ def scan_licenses(
 def canonical_lines(column: str) -> str:
     """An expression for a text's wording: lower-case letters and digits in one spelling, still on their lines."""
     lowered = rf"replace(replace(lower(coalesce(string({column}), '')), '\r\n', '\n'), '\r', '\n')"
+    # Without its spaces, "under a GPL" would read as "under AGPL".
+    lowered = f"replace({lowered}, 'under a ', 'under the ')"
     content = f"regexp_replace(regexp_replace({lowered}, {text(_NOT_WORDING)}, ''), {text(_NOT_CONTENT)}, '')"
     for variant, usual in _EQUIVALENTS.items():
         content = f"replace({content}, {text(variant)}, {text(usual)})"
