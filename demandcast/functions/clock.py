@@ -17,9 +17,10 @@ def is_time(value: str) -> str:
 
 
 def _part(value: str, digits: str, limit: int) -> str:
-    """The digits as a number below ``limit``. Indexing the allowed range checks it with a single parse."""
+    """One or two digits as a number below ``limit``, by the rule of ``is_time``. A set is quicker than its pattern."""
+    spellings = ", ".join(sorted({f"'{number:0{width}}'" for number in range(limit) for width in (1, 2)}))
     failure = f"raise_error(concat('Malformed time of day: ', coalesce({value}, 'NULL')))"
-    return f"coalesce(get(sequence(0, {limit - 1}), try_cast({digits} AS INT)), {failure})"
+    return f"if({digits} IN ({spellings}), try_cast({digits} AS INT), {failure})"
 
 
 def hour_of(value: str) -> str:

@@ -38,7 +38,9 @@ def test_slots_ignore_padding_and_round_down(spark):
     assert column(rows, "slot") == [0, 8, 9, 55, 95]
 
 
-@pytest.mark.parametrize("malformed", ["7h15", "24:00", "7:60", "7:15:00", "-1:5", "7", "7:", "2.5:0", "", None])
+@pytest.mark.parametrize(
+    "malformed", ["7h15", "24:00", "7:60", "7:15:00", "-1:5", "7", "7:", "2.5:0", " 2: 5", "+2:+5", "-0:0", "", None]
+)
 def test_malformed_time_fails_the_job(spark, malformed):
     with pytest.raises(PySparkException, match="Malformed time"):
         with_time(frame(spark, "time_text string", [(malformed,)])).collect()
