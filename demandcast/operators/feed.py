@@ -30,20 +30,26 @@ def start_tracking(train: DataFrame) -> DataFrame:
     return select(train, *TRAIN_PANEL, **no_message, change="'kept'")
 
 
-def merge_feed(tracked: DataFrame, feed: DataFrame) -> DataFrame:
-    """Apply a feed to a tracked panel. Applying it again, or in parts in any order, gives the same rows.
+def as_changes(feed: DataFrame) -> DataFrame:
+    """A feed's winning messages as rows of a tracked panel. Each counts as inserted until it meets an older row."""
+    winners = latest_messages(select(readings(feed), *(name for name in TRACKED_PANEL if name != "change")))
+    return select(winners, "*", change="'inserted'")
+
+
+def resolve(rows: DataFrame) -> DataFrame:
+    """One row per id from tracked rows and changes. Repeats and order do not matter, nor does resolving some first.
 
     ``change`` says whether a row of the original panel was ``kept`` or ``updated``, or a new one ``inserted``.
-    Only the rows that the feed names are regrouped; the others pass through an anti join.
+    Only the rows that a message names are regrouped; the others pass through an anti join.
     """
-    columns = [name for name in TRACKED_PANEL if name != "change"]
-    incoming = latest_messages(select(readings(feed), *columns))
-    named = readings(feed).select("row_id").distinct()
-    contenders = tracked.join(named, "row_id", "semi").unionByName(select(incoming, "*", change="'inserted'"))
+    original, changed = rows.where("change = 'kept'"), rows.where("change != 'kept'")
+    named = changed.select("row_id")
+    replaced = original.select("row_id", "change").join(named, "row_id", "semi")
+    columns = ", ".join(name for name in TRACKED_PANEL if name != "change")
     decided = aggregate(
-        contenders,
+        changed.unionByName(replaced, allowMissingColumns=True),
         ["row_id"],
-        winner=f"max_by(struct({', '.join(columns)}), struct(received_at, message_id))",
+        winner=f"max_by(struct({columns}), struct(received_at, message_id))",
         change="if(every(change = 'inserted'), 'inserted', 'updated')",
     )
-    return tracked.join(named, "row_id", "anti").unionByName(select(decided, "winner.*", "change"))
+    return original.join(named, "row_id", "anti").unionByName(select(decided, "winner.*", "change"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.numeric import group_mean, known
 from demandcast.functions.sql import aggregate, select, text
+from demandcast.scale.skew import balanced_join
 
 _NAMES_PER_PAGE = 256
 _MAX_BROADCAST_PAGES = 256
@@ -70,7 +71,9 @@ def alignment_problems(candidates: DataFrame, score: DataFrame, names_per_page:
         ["row_id", "page"],
         expected="bool_or(candidate IS NULL)",
         found="collect_list(if(candidate IS NULL, NULL, struct(candidate, n_rows)))",
-    ).join(F.broadcast(roll) if pages <= _MAX_BROADCAST_PAGES else roll, "page")
+    )
+    small = pages <= _MAX_BROADCAST_PAGES
+    ids = ids.join(F.broadcast(roll), "page") if small else balanced_join(ids, roll, ["page"], "row_id")
 
     absent = "transform(array_except(roll, found.candidate), name -> named_struct('candidate', name, 'n_rows', 0L))"
     offences = select(ids, "*", f"inline(if(expected, concat(filter(found, one -> one.n_rows > 1), {absent}), found))")

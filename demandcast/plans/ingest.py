@@ -18,7 +18,7 @@ class DeliveryStore:
     """Accepted rows by split and day, rejected lines, and a ledger of the files that they came from.
 
     A load writes its rows to folders of its own and then enters its files in the ledger. Readers follow the
-    ledger, so a load that stopped halfway is invisible, and files already in it are passed over by name.
+    ledger, so a load that stopped halfway is invisible, and files already in it are passed over.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -57,11 +57,10 @@ class DeliveryStore:
         return self._ledger.read().drop("load")
 
     def _read(self, part: str, columns: Mapping[str, str]) -> DataFrame:
-        loads = self._ledger.read().select("load").distinct().collect() if self._ledger.exists() else []
         reader = self._spark.read.schema(ddl({**columns, "load": "string"}))
-        if loads:
-            reader = reader.option("basePath", f"{self._folder}/{part}")
-        return select(reader.parquet(*(self._path(part, load) for (load,) in loads)), *columns)
+        if not self._ledger.exists():
+            return select(reader.parquet(), *columns)
+        return select(reader.parquet(f"{self._folder}/{part}").join(self._ledger.read(), "load", "semi"), *columns)
 
     def _path(self, part: str, load: str) -> str:
         return f"{self._folder}/{part}/load={load}"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.functions.sql import select
 from demandcast.operators import feed
 from demandcast.operators.panel import fill_categories, fill_numbers, tag_splits
+from demandcast.sources.log_table import LogTable
 from demandcast.sources.schemas import CATEGORIES
 from demandcast.sources.tables import publish_table, read_published_table
 
@@ -22,11 +23,17 @@ def prepare_panel(train: DataFrame, score: DataFrame, output: str) -> DataFrame:
 
 def store_training_panel(train: DataFrame, output: str) -> None:
     """Store train rows as a table that feeds can be merged into."""
-    publish_table(feed.start_tracking(train), output, "day_no")
+    LogTable(train.sparkSession, output, feed.resolve).replace(feed.start_tracking(train))
+
+
+def read_training_panel(spark: SparkSession, output: str) -> DataFrame:
+    return LogTable(spark, output, feed.resolve).read()
 
 
 def upsert_training_panel(messages: DataFrame, output: str) -> DataFrame:
-    """Merge a feed into the stored training panel. A merge that stopped changes nothing and can be run again."""
-    spark = messages.sparkSession
-    publish_table(feed.merge_feed(read_published_table(spark, output), messages), output, "day_no")
-    return read_published_table(spark, output)
+    """Merge a feed into the stored training panel by writing only its winning messages.
+
+    A merge that stopped changes nothing and can be run again.
+    """
+    LogTable(messages.sparkSession, output, feed.resolve).add(feed.as_changes(messages))
+    return read_training_panel(messages.sparkSession, output)

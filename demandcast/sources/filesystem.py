@@ -30,11 +30,12 @@ class FileSystem:
         content = self._fs.getContentSummary(self._path(path))
         return f"{path} modified {modified}, {content.getFileCount()} files, {content.getLength()} bytes"
 
-    def move_within_own_folder(self, folder: str, source: str, target: str) -> None:
-        """Rename an entry inside a folder that this object created."""
-        self._require_own(folder)
-        if not self._fs.rename(self._path(f"{folder}/{source}"), self._path(f"{folder}/{target}")):
-            raise OSError(f"could not move {source} to {target} in {folder}")
+    def size(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def depth(self, path: str) -> int:
+        """How many names a path has below the root, even if it is given as a relative one."""
+        return self._fs.makeQualified(self._path(path)).depth()
 
     def make_folder(self, path: str) -> None:
         """Create a folder that does not exist yet."""

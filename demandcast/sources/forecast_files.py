@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from demandcast.functions.csv_text import sixteen_digits
 from demandcast.functions.numeric import clip
 from demandcast.functions.sql import select, text
+from demandcast.scale.scratch import materialize
+from demandcast.sources.filesystem import FileSystem
 from demandcast.sources.versions import VersionedFolder
 
 _FORMAT = {"header": True, "lineSep": "\n"}
@@ -21,8 +23,12 @@ _FIELDS = {"Index": "bigint(row_id)", "demand": f"if(demand IS NULL, NULL, {sixt
 # A candidate's folder name is its URL encoding with "~" for "%", and with "!" before each capital letter so that
 # names stay apart on file systems that ignore case. A lone "!" is the empty name.
 _CAPITAL = r"(?<!%)(?<!%.)(?=[A-Z])|\A\z"
-_FOLDER_NAME = f"replace(regexp_replace(url_encode(candidate), {text(_CAPITAL)}, '!'), '%', '~')"
+_SPELT_OUT = f"replace(regexp_replace(url_encode(candidate), {text(_CAPITAL)}, '!'), '%', '~')"
 _CANDIDATE_NAME = "url_decode(translate(candidate, '~!', '%'))"
+# A name too long for that gets "~~" and its digest, and is stored in full in a table beside the folders.
+_LONGEST_FOLDER, _DIGEST_MARK, _LONG_NAMES = 200, "~~", "names"
+_DIGEST = f"concat('{_DIGEST_MARK}', sha2(candidate, 256))"
+_FOLDER_NAME = f"if(length({_SPELT_OUT}) <= {_LONGEST_FOLDER}, {_SPELT_OUT}, {_DIGEST})"
 
 
 def write_forecast(forecast: DataFrame, folder: str, *, single_file: bool = False, **measures: str) -> dict[str, Any]:
@@ -39,24 +45,25 @@ def write_forecast(forecast: DataFrame, folder: str, *, single_file: bool = Fals
 
 def write_candidates(candidates: DataFrame, folder: str) -> None:
     """Write every candidate, clipped, to its own subfolder of an empty folder. Large ones span several tasks."""
-    named = select(candidates, "row_id", "demand", candidate=_FOLDER_NAME).orderBy("candidate", "row_id")
-    select(named, "candidate", **_FIELDS).write.options(**_FORMAT).partitionBy("candidate").csv(folder, mode="append")
+    named = select(candidates, "row_id", "demand", name="candidate", candidate=_FOLDER_NAME)
+    fields = select(named.orderBy("candidate", "row_id"), "candidate", **_FIELDS)
+    fields.write.options(**_FORMAT).partitionBy("candidate").csv(folder, mode="append")
+    if FileSystem(candidates.sparkSession, folder).children(folder, f"candidate={_DIGEST_MARK}"):
+        long = named.where(f"startswith(candidate, '{_DIGEST_MARK}')").select("candidate", "name").distinct()
+        long.write.parquet(f"{folder}/{_LONG_NAMES}")
 
 
 def publish_candidates(candidates: DataFrame, output: str) -> None:
     """Publish candidates to an output. Each replaces its namesake there, and the other candidates stay."""
-    with VersionedFolder(candidates.sparkSession, output).publish(delta=True) as version:
+    versions = VersionedFolder(candidates.sparkSession, output)
+    with versions.publish(earlier=_current_versions(versions)) as version:
         write_candidates(candidates, version.path)
 
 
 def candidate_folders(spark: SparkSession, output: str) -> list[str]:
     """The current folder of each candidate in an output. Any of them can be read as a saved forecast."""
     versions = VersionedFolder(spark, output)
-    newest: dict[str, str] = {}
-    for version in versions.live():
-        for name in versions.files.children(version.path, "candidate="):
-            newest.setdefault(name, f"{version.path}/{name}")
-    return sorted(newest.values())
+    return sorted(f"{versions.folder_of(number)}/{name}" for name, number in _current_versions(versions).items())
 
 
 def read_candidates(spark: SparkSession, output: str) -> DataFrame:
@@ -67,5 +74,18 @@ def read_candidates(spark: SparkSession, output: str) -> DataFrame:
 def read_candidate_folders(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
     """Read the candidates in some folders at or below ``root``."""
     reader = spark.read.options(**_FORMAT, basePath=root, enforceSchema=False, mode="FAILFAST")
-    files = reader.csv(folders, "Index bigint, demand double, candidate string")
-    return select(files, candidate=_CANDIDATE_NAME, row_id="Index", demand="demand")
+    files, name = reader.csv(folders, "Index bigint, demand double, candidate string"), _CANDIDATE_NAME
+    parts = (folder.rpartition(f"/candidate={_DIGEST_MARK}") for folder in folders)
+    if tables := {f"{version}/{_LONG_NAMES}" for version, is_digest, _ in parts if is_digest}:
+        names = spark.read.schema("candidate string, name string").parquet(*tables)
+        files = files.join(materialize(names.distinct(), "names"), "candidate", "left")
+        name = f"coalesce(name, {name})"
+    return select(files, candidate=name, row_id="Index", demand="demand")
+
+
+def _current_versions(versions: VersionedFolder) -> dict[str, int]:
+    """For each candidate's folder name, the number of the version that holds its current files."""
+    if (latest := versions.latest()) is None:
+        return {}
+    own = versions.files.children(latest.path, "candidate=")
+    return latest.notes.get("earlier", {}) | dict.fromkeys(own, latest.number)

@@ -10,20 +10,24 @@ from demandcast.sources.schemas import ddl
 from demandcast.sources.versions import Version, VersionedFolder
 
 Merge = Callable[[DataFrame], DataFrame]
+Part = dict[str, int]
+
+_SIMILAR_WITHIN = 4
 
 
 class LogTable:
-    """Each batch of changes is stored as a delta, and ``merge`` folds the stored rows into the table's rows.
+    """Each batch of changes is stored as a part, and ``merge`` folds the stored rows into the table's rows.
 
     ``merge`` keeps the columns, and gives the same result whether or not some of its input was merged before.
-    Once ``max_parts`` have piled up they are merged into one, which bounds the rows that a key can have.
+    Only parts of similar size are ever merged into one, ``fan_in`` at a time. So both the number of parts
+    and the times that a row is rewritten grow with the logarithm of the table's size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge = lambda rows: rows, max_parts: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, merge: Merge = lambda rows: rows, fan_in: int = 8) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._merge = merge
-        self._max_parts = max_parts
+        self._fan_in = fan_in
 
     def exists(self) -> bool:
         return self._folder.latest() is not None
@@ -34,17 +38,39 @@ class LogTable:
         return version is not None and version.notes["batch"] == batch_id
 
     def read(self) -> DataFrame:
-        return self._merge(self._stored(self._folder.live() or [self._folder.current()]))
+        version = self._folder.current()
+        return self._merge(self._stored(version, version.notes["parts"]))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Start again from these rows."""
+        self._publish(rows, [], None)
 
     def add(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        parts = self._folder.live()
-        compact = len(parts) >= self._max_parts
-        rows = self._merge(self._stored(parts).unionByName(changes)) if compact else changes
-        with self._folder.publish(delta=not compact, batch=batch_id, schema=ddl(dict(rows.dtypes))) as version:
+        earlier = self._folder.latest()
+        version = self._publish(changes, earlier.notes["parts"] if earlier else [], batch_id)
+        parts = version.notes["parts"]
+        if alike := self._smallest_alike(parts):
+            others = [part for part in parts if part not in alike]
+            merged = self._publish(self._merge(self._stored(version, alike)), others, batch_id)
+            # The parts just merged stay for readers that are still at work on them; those merged before can go.
+            self._folder.discard_own(keep={merged.number, *(part["version"] for part in parts)})
+
+    def _smallest_alike(self, parts: list[Part]) -> list[Part]:
+        """The smallest ``fan_in`` parts that are of similar size, if there are such."""
+        by_size = sorted(parts, key=lambda part: part["bytes"])
+        for first in range(len(parts) - self._fan_in + 1):
+            group = by_size[first : first + self._fan_in]
+            if group[-1]["bytes"] <= _SIMILAR_WITHIN * group[0]["bytes"]:
+                return group
+        return []
+
+    def _publish(self, rows: DataFrame, on_top_of: list[Part], batch_id: int | None) -> Version:
+        with self._folder.publish(batch=batch_id, schema=ddl(dict(rows.dtypes))) as version:
             rows.write.parquet(version.path, mode="append")
-        if compact:
-            # The parts just merged stay for readers that are still at work on them; the ones before can go.
-            self._folder.discard_own(before=parts[-1].number)
+            own = {"version": version.number, "bytes": self._folder.files.size(version.path)}
+            version.notes["parts"] = [*on_top_of, own]
+        return version
 
-    def _stored(self, parts: list[Version]) -> DataFrame:
-        return self._spark.read.schema(parts[0].notes["schema"]).parquet(*(part.path for part in parts))
+    def _stored(self, version: Version, parts: list[Part]) -> DataFrame:
+        folders = (self._folder.folder_of(part["version"]) for part in parts)
+        return self._spark.read.schema(version.notes["schema"]).parquet(*folders)

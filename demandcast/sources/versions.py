@@ -2,14 +2,14 @@
 
 Every write goes to a fresh ``version=N`` subfolder and counts from the moment its marker file exists.
 A run that stops halfway therefore leaves the earlier output readable, and a job may read the very
-output that it is about to replace. A version either stands alone or is a *delta* on top of those before it.
-One process writes to an output at a time.
+output that it is about to replace. A version that builds on earlier ones names them in its marker, so readers
+need only the newest. One process writes to an output at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -40,9 +40,9 @@ class VersionedFolder:
     def published(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         for number in sorted(self._numbers(), reverse=True):
-            marker = f"{self._folder(number)}/{MARKER}"
+            marker = f"{self.folder_of(number)}/{MARKER}"
             if self.files.exists(marker):
-                yield Version(number, self._folder(number), json.loads(self.files.read_text(marker)))
+                yield Version(number, self.folder_of(number), json.loads(self.files.read_text(marker)))
 
     def latest(self) -> Version | None:
         return next(self.published(), None)
@@ -54,14 +54,10 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.path}")
         return version
 
-    def live(self) -> list[Version]:
-        """What makes up the output now, newest first: the deltas, then the version that they build on."""
-        versions = []
-        for version in self.published():
-            versions.append(version)
-            if not version.notes.get("delta"):
-                break
-        return versions
+    def is_made_from(self, inputs: list[str]) -> bool:
+        """Whether the newest version was published with these inputs as its ``made_from``, and so can be reused."""
+        version = self.latest()
+        return version is not None and version.notes.get("made_from") == inputs
 
     def has_versions(self) -> bool:
         """Whether anything was ever written here as a version, finished or not."""
@@ -71,20 +67,21 @@ class VersionedFolder:
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Hand out an empty folder to write into, and publish it if the block ends without an error."""
         number = max(self._numbers(), default=0) + 1
-        version = Version(number, self._folder(number), notes)
+        version = Version(number, self.folder_of(number), notes)
         self.files.make_folder(version.path)
         yield version
         self.files.write_text(f"{version.path}/{MARKER}", json.dumps(version.notes, indent=1))
         self._written.append(version)
 
-    def discard_own(self, before: int) -> None:
-        """Remove the versions below a number that this object published itself. Those of other runs stay."""
-        while self._written and self._written[0].number < before:
-            self.files.remove_own_folder(self._written.pop(0).path)
+    def discard_own(self, keep: Collection[int]) -> None:
+        """Remove the versions that this object published itself, but for some numbers. Those of other runs stay."""
+        for version in [version for version in self._written if version.number not in keep]:
+            self.files.remove_own_folder(version.path)
+            self._written.remove(version)
+
+    def folder_of(self, number: int) -> str:
+        return f"{self.path}/{_PREFIX}{number:06d}"
 
     def _numbers(self) -> list[int]:
         suffixes = (name.removeprefix(_PREFIX) for name in self.files.children(self.path, _PREFIX))
         return [int(suffix) for suffix in suffixes if suffix.isdecimal()]
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_PREFIX}{number:06d}"

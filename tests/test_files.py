@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from demandcast.functions.sql import aggregate
 from demandcast.sources import csv_files, forecast_files
 from demandcast.sources.data_folder import DataFolder
 from demandcast.sources.filesystem import FileSystem
@@ -84,18 +83,19 @@ def test_an_empty_forecast_can_be_written_and_read(spark, tmp_path):
 
 def test_any_candidate_name_survives_and_has_its_own_folder(spark, tmp_path):
     names = ["a", "A", "!A", "", " ", "w=0.2/x", "..", "007", "1e3", "%41", "~41", "a+b", "a*", "[x]", "é🌧"]
-    names.append("__HIVE_DEFAULT_PARTITION__")
+    names += ["__HIVE_DEFAULT_PARTITION__", "~~", "漢" * 299 + "a", "漢" * 299 + "b"]
     rows = frame(spark, CANDIDATES, [(name, place, 0.5) for place, name in enumerate(names)])
     forecast_files.publish_candidates(rows, str(tmp_path))
     assert as_tuples(forecast_files.read_candidates(spark, str(tmp_path))) == as_tuples(rows)
     assert len({folder.lower() for folder in forecast_files.candidate_folders(spark, str(tmp_path))}) == len(names)
 
 
-def test_rewriting_one_candidate_leaves_the_others(spark, tmp_path):
-    earlier = frame(spark, CANDIDATES, [("a", 1, 0.1), ("a", 2, 0.1), ("b", 1, 0.2)])
-    forecast_files.publish_candidates(earlier, str(tmp_path))
-    forecast_files.publish_candidates(frame(spark, CANDIDATES, [("a", 3, 0.3)]), str(tmp_path))
-    assert as_tuples(forecast_files.read_candidates(spark, str(tmp_path))) == [("a", 3, 0.3), ("b", 1, 0.2)]
+@pytest.mark.parametrize(("a", "b"), [("a", "b"), ("a" * 300, "b" * 300)], ids=["short", "long"])
+def test_rewriting_one_candidate_leaves_the_others(spark, tmp_path, a, b):
+    forecast_files.publish_candidates(frame(spark, CANDIDATES, [(a, 1, 0.1), (a, 2, 0.1), (b, 1, 0.2)]), str(tmp_path))
+    for value in (0.9, 0.3):
+        forecast_files.publish_candidates(frame(spark, CANDIDATES, [(a, 3, value)]), str(tmp_path))
+    assert as_tuples(forecast_files.read_candidates(spark, str(tmp_path))) == [(a, 3, 0.3), (b, 1, 0.2)]
 
 
 def test_a_half_written_version_is_never_read(spark, tmp_path):
@@ -122,13 +122,19 @@ def test_folders_made_by_others_are_never_removed(spark, tmp_path):
         FileSystem(spark, str(tmp_path)).remove_own_folder(str(tmp_path))
 
 
-def test_a_log_table_compacts_and_clears_only_its_own_parts(spark, tmp_path):
-    def table():
-        return LogTable(spark, str(tmp_path), lambda rows: aggregate(rows, ["key"], n="sum(n)"), max_parts=2)
+def test_a_log_table_merges_like_with_like_and_clears_only_its_own_parts(spark, tmp_path):
+    rewritten = []
 
-    table().add(frame(spark, "key int, n long", [(0, 100)]))
-    later_run = table()
-    for step in range(6):
-        later_run.add(frame(spark, "key int, n long", [(step % 2, 1)]))
-    assert as_tuples(table().read()) == [(0, 103), (1, 3)]
-    assert sorted(int(folder.name.removeprefix("version=")) for folder in tmp_path.iterdir()) == [1, 5, 6, 7]
+    def merge(rows):
+        rewritten.append(rows.count())
+        return rows.coalesce(1)
+
+    LogTable(spark, str(tmp_path)).add(spark.range(-1000, 0, 1, 1).selectExpr("xxhash64(id) AS id"))
+    later_run = LogTable(spark, str(tmp_path), merge)
+    for batch in range(49):
+        later_run.add(spark.range(1000 * batch, 1000 * batch + 1000, 1, 1).selectExpr("xxhash64(id) AS id"))
+    stored = LogTable(spark, str(tmp_path)).read()
+    assert stored.count() == stored.distinct().count() == 50_000
+    assert (rewritten, len(stored.inputFiles())) == ([8000] * 6, 8)
+    assert (tmp_path / "version=000001").exists()
+    assert len(list(tmp_path.iterdir())) == 1 + 8 + 8

@@ -11,7 +11,6 @@ from demandcast.plans.ingest import DeliveryStore
 from demandcast.sources.delivery_files import read_delivery_lines
 from demandcast.sources.log_table import LogTable
 from demandcast.sources.schemas import PANEL_LINES
-from demandcast.sources.tables import read_published_table
 from tests.helpers import as_tuples, column, feed_rows, frame, reading, score_rows, settings, train_rows
 
 HEADER = "Index,geohash,day,timestamp,demand,RoadType,NumberofLanes,LargeVehicles,Landmarks,Temperature,Weather"
@@ -107,9 +106,8 @@ def test_a_feed_gives_the_same_panel_in_any_order_and_twice(spark):
         [message(2, 0, 0.4, minute=2), message(5, 7, 0.7, minute=5), message(6, 1, None, minute=9)] * 2,
     ]
     for order in permutations(batches):
-        merged = panel
-        for batch in (*order, order[0]):
-            merged = feed.merge_feed(merged, feed_rows(spark, *batch))
+        first, second = (feed.as_changes(feed_rows(spark, *batch)) for batch in order)
+        merged = feed.resolve(feed.resolve(panel.unionByName(first)).unionByName(second).unionByName(first))
         found = merged.select("row_id", "demand", "lanes", "message_id", "change")
         assert as_tuples(found) == [
             (0, 0.4, None, 2, "updated"),
@@ -123,5 +121,13 @@ def test_a_stopped_merge_leaves_the_panel_readable(spark, tmp_path):
     messages = feed_rows(spark, message(1, 0, 0.9, minute=1))
     with pytest.raises(Exception, match="stopped"):
         stored_panels.upsert_training_panel(messages.where("raise_error('stopped') IS NULL"), str(tmp_path))
-    assert column(read_published_table(spark, str(tmp_path)), "demand") == [0.1]
+    assert column(stored_panels.read_training_panel(spark, str(tmp_path)), "demand") == [0.1]
     assert column(stored_panels.upsert_training_panel(messages, str(tmp_path)), "demand") == [0.9]
+
+
+def test_a_merge_writes_only_its_messages(spark, tmp_path):
+    stored_panels.store_training_panel(train_rows(spark, *(reading(n / 5000) for n in range(5000))), str(tmp_path))
+    for step in range(9):
+        merged = stored_panels.upsert_training_panel(feed_rows(spark, message(step, 0, 0.9, step)), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 5000 + 9 + 1
+    assert as_tuples(merged.groupBy("change", "message_id").count()) == [("kept", None, 4999), ("updated", 8, 1)]
