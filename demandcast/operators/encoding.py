@@ -1,4 +1,4 @@
-"""Encodings of categorical keys: by smoothed mean demand, and by ordinal code.
+"""Encodings of categorical keys: by the smoothed mean of a target, and by ordinal code.
 
 A key with ``N`` labels that sum to ``S`` is encoded as ``(S + m*g) / (N + m)``, which shrinks rare keys towards
 the prior ``g``. A train row's encoding leaves out its own label or its whole fold; score rows use every label.
@@ -12,39 +12,48 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from demandcast.functions.clock import by_time
-from demandcast.functions.sql import aggregate, array, double, select
+from demandcast.functions.numeric import known
+from demandcast.functions.sql import aggregate, array, double, quoted, select
 from demandcast.operators.folds import FOLDS, with_shuffled_folds
-from demandcast.operators.panel import PLACES, mean_demand
+from demandcast.operators.panel import IS_TRAIN, PLACES, mean_demand
+from demandcast.operators.tallies import as_tallies, mean_of
 from demandcast.scale.lookup import Lookup, attach
 from demandcast.scale.running import with_running_totals
 from demandcast.scale.scratch import materialize
 from demandcast.sources.schemas import CATEGORIES
 
+KEY_SMOOTHING = 20.0
+
 
 @dataclass(frozen=True)
 class Encoding:
-    """The column ``name`` encodes ``key``, or its interaction with ``by``, which is ``slot`` or ``hour``.
+    """The column ``name`` encodes any combination of ``keys`` by a numeric ``target`` of the train rows.
 
-    A row whose key is unseen or NULL gets the prior.
+    Keys compare part by part. A row whose key is unseen or has a NULL part gets the prior. NULL and NaN targets
+    do not count.
     """
 
     name: str
-    key: str
-    smoothing: float
-    by: str | None = None
+    keys: tuple[str, ...]
+    smoothing: float = KEY_SMOOTHING
+    target: str = "demand"
+
+    @classmethod
+    def of(cls, *keys: str, smoothing: float = KEY_SMOOTHING) -> Encoding:
+        """An encoding of demand that is named after its keys."""
+        return cls("_".join([*keys, "te"]), keys, smoothing)
 
 
 # The encodings that the models use, with their smoothing strengths.
-CELL_SLOT = Encoding("gh_slot_te", "geohash", 10.0, by="slot")
-CELL_HOUR = Encoding("gh_hour_te", "geohash", 10.0, by="hour")
+CELL_SLOT = Encoding("gh_slot_te", ("geohash", "slot"), 10.0)
+CELL_HOUR = Encoding("gh_hour_te", ("geohash", "hour"), 10.0)
 LEAVE_ONE_OUT = (CELL_SLOT, CELL_HOUR)
-KEY_SMOOTHING = 20.0
 ENCODED_KEYS = ("geohash", "gh_p4", "road_type", "weather")
-SINGLE_KEYS = tuple(Encoding(f"{key}_te", key, KEY_SMOOTHING) for key in ENCODED_KEYS)
+SINGLE_KEYS = tuple(map(Encoding.of, ENCODED_KEYS))
 INTERACTIONS = (
-    Encoding("geohash_slot_te", "geohash", 15.0, by="slot"),
-    Encoding("geohash_hour_te", "geohash", 15.0, by="hour"),
-    Encoding("gh_p4_slot_te", "gh_p4", 15.0, by="slot"),
+    Encoding.of("geohash", "slot", smoothing=15.0),
+    Encoding.of("geohash", "hour", smoothing=15.0),
+    Encoding.of("gh_p4", "slot", smoothing=15.0),
 )
 
 
@@ -61,30 +70,32 @@ def encoding_table(panel: DataFrame, keys: Sequence[str] = ENCODED_KEYS, smoothi
 
 
 def leave_one_out_lookup(panel: DataFrame, encoding: Encoding, prior: float | None) -> Lookup:
-    """Each train row takes its own label out of its key's totals."""
-    table, totals = _per_key(panel, encoding, "named_struct('total', sum(demand), 'n', count(*))")
-    others = f"{totals}.total - coalesce(demand, 0D)", f"{totals}.n - int(demand IS NOT NULL)"
-    return Lookup(encoding.key, table, {encoding.name: smoothed(*others, encoding.smoothing, prior)})
+    """Each train row takes its own label out of its key's totals. The panel may be given as tallies."""
+    key, table, totals = _per_key(panel, encoding, "named_struct('total', sum(_total), 'n', sum(_labels))")
+    own = f"if({IS_TRAIN}, {known(f'double({quoted(encoding.target)})')}, NULL)"
+    others = f"{totals}.total - coalesce({own}, 0D)", f"{totals}.n - int({own} IS NOT NULL)"
+    return Lookup(key, table, {encoding.name: smoothed(*others, encoding.smoothing, prior)})
 
 
 def out_of_fold_lookup(panel: DataFrame, encoding: Encoding, prior: float | None, folds: int = FOLDS) -> Lookup:
-    """One aggregation gives each key its encoding without each fold and, last, with all of them."""
-    labels = [*(f"if(fold = {fold}, NULL, demand)" for fold in range(folds)), "demand"]
-    by_fold = array(smoothed(f"sum({label})", f"count({label})", encoding.smoothing, prior) for label in labels)
-    table, found = _per_key(panel, encoding, by_fold)
-    return Lookup(encoding.key, table, {encoding.name: f"coalesce({found}[coalesce(fold, {folds})], {double(prior)})"})
+    """One aggregation of rows or tallies gives each key its encoding without each fold and, last, with all of them."""
+    left_out = [*(f"fold = {fold}" for fold in range(folds)), "false"]
+    sums = ([f"sum(if({out}, 0, {column}))" for column in ("_total", "_labels")] for out in left_out)
+    key, table, found = _per_key(panel, encoding, array(smoothed(*pair, encoding.smoothing, prior) for pair in sums))
+    return Lookup(key, table, {encoding.name: f"coalesce({found}[coalesce(fold, {folds})], {double(prior)})"})
 
 
 def encode_leave_one_out(panel: DataFrame, encodings: Sequence[Encoding] = LEAVE_ONE_OUT) -> DataFrame:
-    prior = mean_demand(panel)
-    return attach(panel, *(leave_one_out_lookup(panel, encoding, prior) for encoding in encodings))
+    """Add one column per encoding, under its ``name``."""
+    priors = _priors(panel, encodings)
+    return attach(panel, *(leave_one_out_lookup(panel, one, priors[one.target]) for one in encodings))
 
 
 def encode_out_of_fold(panel: DataFrame, encodings: Sequence[Encoding] = SINGLE_KEYS, folds: int = FOLDS) -> DataFrame:
     """Encode by the panel's ``fold``, which is below ``folds`` and NULL on score rows, or else by shuffled folds."""
     panel = panel if "fold" in panel.columns else with_shuffled_folds(panel, folds)
-    prior = mean_demand(panel)
-    return attach(panel, *(out_of_fold_lookup(panel, encoding, prior, folds) for encoding in encodings))
+    priors = _priors(panel, encodings)
+    return attach(panel, *(out_of_fold_lookup(panel, one, priors[one.target], folds) for one in encodings))
 
 
 def ordinal_dictionary(panel: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -109,15 +120,20 @@ def encode_ordinal(panel: DataFrame, categories: Sequence[str] = CATEGORIES) ->
     return attach(panel, by_cell, *(Lookup(column, codes(column)) for column in categories))
 
 
-def _per_key(panel: DataFrame, encoding: Encoding, statistic: str) -> tuple[DataFrame, str]:
-    """A table of one aggregate of the labels per key, and the expression with which a row finds its own.
+def _priors(panel: DataFrame, encodings: Sequence[Encoding]) -> dict[str, float | None]:
+    return {target: mean_of(panel.where(IS_TRAIN), target) for target in {one.target for one in encodings}}
+
+
+def _per_key(panel: DataFrame, encoding: Encoding, statistic: str) -> tuple[tuple[str, ...], DataFrame, str]:
+    """The key of a table with one aggregate of the tallies per key, the table, and how a row finds its own.
 
-    An interaction is packed into an array under its key, so that it shares that key's join with other features.
+    A key that ends in the panel's ``slot`` or ``hour`` is packed into an array under its other parts, so that it
+    shares their join with other features.
     """
-    column = f"_{encoding.name}"
-    labelled = panel.where("demand IS NOT NULL")
-    if encoding.by is None:
-        return aggregate(labelled, [encoding.key], **{column: statistic}), column
-    pairs = aggregate(labelled, [encoding.key, encoding.by], statistic=statistic)
-    packed = aggregate(pairs, [encoding.key], **{column: by_time(encoding.by, "statistic")})
-    return packed, f"get({column}, {encoding.by})"
+    column, keys = f"_{encoding.name}", tuple(encoding.keys)
+    labelled = as_tallies(panel.where(IS_TRAIN), encoding.target).where("_labels > 0")
+    if len(keys) == 1 or keys[-1] not in ("slot", "hour"):
+        return keys, aggregate(labelled, keys, **{column: statistic}), column
+    whole_keys = aggregate(labelled, keys, _statistic=statistic)
+    packed = aggregate(whole_keys, keys[:-1], **{column: by_time(keys[-1], "_statistic")})
+    return keys[:-1], packed, f"get({column}, {keys[-1]})"

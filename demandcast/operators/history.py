@@ -1,26 +1,34 @@
-"""Lags and rolling statistics along each cell's timeline.
+"""Lags and rolling statistics along timelines, by default of demand in each cell.
 
-A timeline holds a cell's rows of both splits by day, slot, train before score, and row id. It counts
-rows, not slots, so it runs across gaps and midnight. Score rows take up a place but carry no label.
+A timeline holds a group's rows of both splits in order. It counts rows, not slots, so it runs across gaps and
+midnight. Score rows take up a place but carry no target.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from demandcast.functions.clock import SLOTS_PER_DAY
-from demandcast.functions.numeric import row_max, row_mean, row_std
-from demandcast.functions.sql import aggregate, double, quoted, select, with_columns
+from demandcast.functions.numeric import known, row_max, row_mean, row_std
+from demandcast.functions.sql import aggregate, array, double, quoted, select, struct, text, with_columns
 from demandcast.operators.panel import IS_SCORE
 from demandcast.scale.skew import HotKeys, hot_keys
 
-# Day, slot and split as one number that sorts like the three of them.
-_MOMENT = f"((bigint(day_no) * {SLOTS_PER_DAY} + slot) * 2 + int({IS_SCORE}))"
+_SAMPLES_PER_STRETCH = 16
+
+
+@dataclass(frozen=True)
+class Series:
+    """The ``target`` column along one timeline per value of the ``group`` columns.
+
+    ``order`` lists columns or expressions that leave no two rows of a group tied. NULL and NaN targets are unknown.
+    """
+
+    group: tuple[str, ...] = ("geohash",)
+    order: tuple[str, ...] = ("day_no", "slot", IS_SCORE, "row_id")
+    target: str = "demand"
 
 
 @dataclass(frozen=True)
@@ -57,51 +65,63 @@ class History:
 
 
 HISTORY = History()
+CELL_DEMAND = Series()
 
 
-def with_history(panel: DataFrame, history: History = HISTORY, hot: HotKeys | None = None) -> DataFrame:
-    """Add lag and rolling features, NULL where too few earlier labels are known.
+def with_history(
+    panel: DataFrame, history: History = HISTORY, series: Series = CELL_DEMAND, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add the features named in ``history.columns``, NULL where too few earlier targets are known.
 
-    An ordinary cell is one window partition. A hot cell's timeline is cut into stretches, each of which
-    is given copies of the few rows before it, so the result is the same and no task sorts the whole cell.
+    An ordinary group is one window partition. A hot group's timeline is cut into stretches, each of which
+    is given copies of the few rows before it, so the result is the same and no task sorts the whole group.
     """
-    hot = hot or hot_keys(panel, "geohash")
-    rows = with_columns(panel, _moment=_MOMENT, _stretch="0L", _copy="false")
+    hot = hot or hot_keys(panel, *series.group)
+    order = {f"_order{place}": formula for place, formula in enumerate(series.order)}
+    value = f"if({IS_SCORE}, NULL, {known(f'double({quoted(series.target)})')})"
+    rows = with_columns(panel, **order, _value=value, _stretch="0", _copy="false")
     if hot.shards:
-        is_hot = f"{hot.shard_count} > 1"
-        rows = _cut_into_stretches(rows, is_hot, sum(hot.shards.values()))
-        rows = rows.unionByName(_lead_ins(rows.where(is_hot), history.depth), allowMissingColumns=True)
+        rows = _cut_into_stretches(rows, hot, list(order))
+        lead_ins = _lead_ins(rows.where(f"{hot.shard_count} > 1"), series.group, list(order), history.depth)
+        rows = rows.unionByName(lead_ins, allowMissingColumns=True)
 
-    timeline = "PARTITION BY geohash, _stretch ORDER BY _moment, row_id"
-    earlier = {f"_back{step}": f"lag(demand, {step}) OVER ({timeline})" for step in range(1, history.depth + 1)}
+    timeline = f"PARTITION BY {', '.join(series.group)}, _stretch ORDER BY {', '.join(order)}"
+    earlier = {f"_back{step}": f"lag(_value, {step}) OVER ({timeline})" for step in range(1, history.depth + 1)}
     rows = with_columns(rows, **earlier).where("NOT _copy")
     return select(history.summarise(rows, list(earlier)), *map(quoted, panel.columns), *history.columns)
 
 
-def fill_history(rows: DataFrame, same_slot: str, prior: float | None, history: History = HISTORY) -> DataFrame:
+def fill_history(rows: DataFrame, same_slot: str | None, prior: float | None, history: History = HISTORY) -> DataFrame:
     """Fill every history feature, deviations too, from the ``same_slot`` column if there is one, else the prior."""
     fallback = f"{same_slot}, {double(prior)}" if same_slot in rows.columns else double(prior)
     return with_columns(rows, **{name: f"coalesce({name}, {fallback})" for name in history.columns})
 
 
-def _cut_into_stretches(rows: DataFrame, is_hot: str, id_ranges: int) -> DataFrame:
-    """Number the stretches of hot cells in timeline order: one per moment and range of row ids.
+def _cut_into_stretches(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Number the stretches of hot groups in timeline order, by bisection among borders from a bounded sample.
 
-    The id ranges hold equal shares of the hot rows, which bounds a stretch even if they all fall in one slot.
+    Any borders give the same features. Good ones only make the stretches equally long.
     """
-    shares = [step / id_ranges for step in range(1, id_ranges)]
-    borders = sorted(set(rows.where(is_hot).approxQuantile("row_id", shares, 0.1 / id_ranges))) or [0.0]
-    ranged = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="row_id", outputCol="_range").transform(rows)
-    return with_columns(ranged, _stretch=f"if({is_hot}, _moment * {id_ranges} + bigint(_range), 0L)").drop("_range")
+    is_hot, place = f"{hot.shard_count} > 1", struct({name: name for name in (*hot.keys, *order)})
+    wanted = _SAMPLES_PER_STRETCH * sum(hot.shards.values())
+    places = select(rows.where(is_hot), place=place)
+    drawn = places.sample(min(1.0, wanted / hot.n_hot_rows), seed=0)
+    in_order = f"filter(sort_array(collect_list(place)), (place, rank) -> rank % {_SAMPLES_PER_STRETCH} = 0)"
+    listed, count = aggregate(drawn, listed=f"to_json({in_order})", count=f"size({in_order})").first()
+
+    borders = f"from_json({text(listed)}, {text(f'array<{places.dtypes[0][1]}>')})"
+    steps = array(1 << power for power in range(count.bit_length(), -1, -1))
+    advance = f"(_found, _step) -> _found + if({place} >= get({borders}, _found + _step - 1), _step, 0)"
+    return with_columns(rows, _stretch=f"if({is_hot}, reduce({steps}, 0, {advance}), 0)")
 
 
-def _lead_ins(hot_rows: DataFrame, depth: int) -> DataFrame:
+def _lead_ins(hot_rows: DataFrame, group: Sequence[str], order: Sequence[str], depth: int) -> DataFrame:
     """For each stretch, copies of the last ``depth`` rows before it, which lie in at most ``depth`` stretches."""
-    latest_first = "PARTITION BY geohash, _stretch ORDER BY _moment DESC, row_id DESC"
+    by_group = f"PARTITION BY {', '.join(group)}"
+    latest_first = f"{by_group}, _stretch ORDER BY {', '.join(f'{name} DESC' for name in order)}"
     last_rows = with_columns(hot_rows, _age=f"row_number() OVER ({latest_first})").where(f"_age <= {depth}")
-    tails = aggregate(last_rows, ["geohash", "_stretch"], tail="collect_list(struct(_moment, row_id, demand))")
+    tails = aggregate(last_rows, [*group, "_stretch"], _tail=f"collect_list(struct({', '.join(order)}, _value))")
 
-    before = f"PARTITION BY geohash ORDER BY _stretch ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
-    carried = with_columns(tails, carried=f"flatten(collect_list(tail) OVER ({before}))")
-    copies = f"inline(slice(sort_array(carried, false), 1, {depth}))"
-    return select(carried, "geohash", "_stretch", copies, _copy="true")
+    before = f"{by_group} ORDER BY _stretch ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING"
+    carried = with_columns(tails, _carried=f"flatten(collect_list(_tail) OVER ({before}))")
+    return select(carried, *group, "_stretch", f"inline(slice(sort_array(_carried, false), 1, {depth}))", _copy="true")

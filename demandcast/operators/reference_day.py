@@ -1,4 +1,4 @@
-"""What the fully labelled reference day says about a row's cell, area and slot."""
+"""What the fully labelled reference day says about a row's cell, area and slot. A panel may be given as tallies."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from demandcast.config import CALENDAR, Calendar
 from demandcast.functions.clock import by_time
 from demandcast.functions.sql import aggregate, with_columns
 from demandcast.operators.panel import reference_rows
+from demandcast.operators.tallies import DEVIATION, HIGHEST, LOWEST, MEAN, as_tallies
 from demandcast.scale.lookup import Lookup
 
 # How many slots before and after a row's own slot the reference day is consulted.
 SLOT_OFFSETS = (-4, -2, -1, 1, 2, 4, 8)
 
-_STATISTICS = {"mean": "avg(demand)", "std": "stddev_samp(demand)", "min": "min(demand)", "max": "max(demand)"}
+_STATISTICS = {"mean": MEAN, "std": DEVIATION, "min": LOWEST, "max": HIGHEST}
 _GROUPS = (("geohash", "gh", tuple(_STATISTICS)), ("gh_p4", "p4", ("mean", "std")), ("slot", "slot", ("mean", "std")))
 
 
@@ -38,7 +39,7 @@ def slot_lookup(panel: DataFrame, calendar: Calendar = CALENDAR, offsets: Sequen
     A cell's day is packed into one array of 96 slots, so a single join serves every offset.
     Repeated readings of a slot are averaged first and cannot multiply rows.
     """
-    slots = aggregate(reference_rows(panel, calendar), ["geohash", "slot"], level="avg(demand)")
+    slots = aggregate(as_tallies(reference_rows(panel, calendar)), ["geohash", "slot"], level=MEAN)
     curves = aggregate(slots, ["geohash"], _curve=by_time("slot", "level"))
     wanted = {same_slot_column(calendar): 0, **offset_columns(calendar, offsets)}
     return Lookup("geohash", curves, {name: f"get(_curve, slot + ({offset}))" for name, offset in wanted.items()})
@@ -46,7 +47,7 @@ def slot_lookup(panel: DataFrame, calendar: Calendar = CALENDAR, offsets: Sequen
 
 def statistics_lookups(panel: DataFrame, calendar: Calendar = CALENDAR) -> list[Lookup]:
     """Level and sample deviation of reference-day demand per cell, area and slot, and the cell's extremes."""
-    rows = reference_rows(panel, calendar)
+    rows = as_tallies(reference_rows(panel, calendar))
     lookups = []
     for key, label, names in _GROUPS:
         table = aggregate(rows, [key], **{f"{calendar.prefix}_{label}_{name}": _STATISTICS[name] for name in names})

@@ -9,6 +9,7 @@ from demandcast.functions import geohash
 from demandcast.functions.numeric import group_mean
 from demandcast.functions.sql import aggregate, double, select, with_columns
 from demandcast.operators.neighbours import NEIGHBOURS, nearest_cells
+from demandcast.operators.tallies import as_tallies
 from demandcast.scale.lookup import Lookup
 
 OFFSET_COLUMNS = ("gh_dlat", "gh_dlon", "gh_dist_centroid")
@@ -38,7 +39,8 @@ def with_position(rows: DataFrame) -> DataFrame:
 
 def split_centroid_lookup(positioned: DataFrame) -> Lookup:
     """Offsets from the mean position of the rows of the same split, in which busy cells weigh more."""
-    centroids = aggregate(positioned, ["split"], _mean_lat="avg(gh_lat)", _mean_lon="avg(gh_lon)")
+    means = {f"_mean_{axis}": f"sum(gh_{axis} * _rows) / sum(_rows)" for axis in ("lat", "lon")}
+    centroids = aggregate(as_tallies(positioned), ["split"], **means)
     return Lookup("split", centroids, _offsets("(gh_lat - _mean_lat)", "(gh_lon - _mean_lon)"), bounded=True)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,19 +22,25 @@ from demandcast.operators.panel import (
     as_feature,
     build_panel,
     fill_categories,
-    mean_demand,
     with_cycles,
 )
+from demandcast.operators.tallies import mean_of, tally
 from demandcast.scale.codegen import end_fused_code
-from demandcast.scale.lookup import Lookup, attach
+from demandcast.scale.lookup import Lookup, attach, narrow_down
 from demandcast.scale.parallel import in_parallel
 from demandcast.scale.scratch import materialize
-from demandcast.scale.skew import HotKeys, hot_columns, hot_keys
+from demandcast.scale.skew import hot_columns, hot_keys
 from demandcast.sources.schemas import CATEGORIES, TRAIN_PANEL
 
 NOT_FEATURES = ("split", "row_id", "demand", "fold")
 CATEGORICAL = (*PLACES, *CATEGORIES)
 
+_OUT_OF_FOLD = (*encoding.SINGLE_KEYS, *encoding.INTERACTIONS)
+_BASELINE_COLUMNS = [one.name for one in encoding.LEAVE_ONE_OUT]
+_ADVANCED_COLUMNS = [*HISTORY.columns, "fold", *(one.name for one in _OUT_OF_FOLD)]
+_PLACE_AND_TIME = ["geohash", "gh_p4", "day_no", "hour", "slot"]
+_ENCODED_CATEGORIES = [key for key in encoding.ENCODED_KEYS if key in CATEGORIES]
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -50,6 +56,10 @@ class FeatureTable:
     def categorical(self) -> list[str]:
         return [name for name in self.features if name in CATEGORICAL]
 
+    def stored(self) -> FeatureTable:
+        """The same table computed once, as training needs it."""
+        return FeatureTable(materialize(self.rows, "features"))
+
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> FeatureTable:
         """Keep the split, id, label and ``columns``, with each numeric feature as a double that is -1 if missing."""
@@ -66,17 +76,7 @@ def baseline_features(
     Further columns of the inputs become numeric features too. On the reference day the same-slot
     feature is the row's own label, so a table that a model learns from needs ``hide_label``.
     """
-    panel = fill_categories(build_panel(train, score))
-    hot, prior, temperature = in_parallel(
-        panel.sparkSession,
-        lambda: hot_columns(panel, "geohash", "gh_p4"),
-        lambda: mean_demand(train),
-        lambda: impute.area_median_lookup(panel),
-    )
-    encodings = [encoding.leave_one_out_lookup(panel, one, prior) for one in encoding.LEAVE_ONE_OUT]
-    rows = hot["geohash"].spread(panel)
-    rows = _with_shared_features(rows, panel, [temperature, *encodings], hot, calendar, hide_label)
-    return FeatureTable.of(rows, [*_shared_columns(train, calendar), *(one.name for one in encoding.LEAVE_ONE_OUT)])
+    return _model_features(train, score, calendar, hide_label, leave_one_out=True)
 
 
 def advanced_features(
@@ -93,23 +93,15 @@ def advanced_features(
     The seven out-of-fold encodings take the place of the two leave-one-out ones. With ``hide_label``
     the same-slot feature is blanked on the reference day before history falls back on it.
     """
-    panel = fill_categories(build_panel(train, score))
-    hot, prior, temperature, folded = in_parallel(
-        panel.sparkSession,
-        lambda: hot_columns(panel, *encoding.ENCODED_KEYS),
-        lambda: mean_demand(train),
-        lambda: impute.area_median_lookup(panel),
-        lambda: with_stratified_folds(panel, folds, seed),
-    )
-    encoded = (*encoding.SINGLE_KEYS, *encoding.INTERACTIONS)
-    # The cell brings the most columns, so it is joined last and the earlier shuffles move narrow rows.
-    cell_last = sorted(encoded, key=lambda one: one.key == "geohash")
-    encodings = [encoding.out_of_fold_lookup(folded, one, prior, folds) for one in cell_last]
-    rows = end_fused_code(with_history(folded, hot=hot["geohash"]))
-    rows = _with_shared_features(rows, panel, [temperature, *encodings], hot, calendar, hide_label)
-    rows = fill_history(rows, reference_day.same_slot_column(calendar), prior)
-    own = [*HISTORY.columns, "fold", *(one.name for one in encoded)]
-    return FeatureTable.of(rows, _shared_columns(train, calendar) + own)
+    return _model_features(train, score, calendar, hide_label, folds=folds, seed=seed)
+
+
+def stored_model_features(
+    train: DataFrame, score: DataFrame, calendar: Calendar = CALENDAR
+) -> tuple[FeatureTable, FeatureTable]:
+    """The baseline and the advanced features for training, from one stored table in which they share their columns."""
+    both = _model_features(train, score, calendar, hide_label=True, leave_one_out=True, folds=FOLDS).stored().rows
+    return FeatureTable(both.drop(*_ADVANCED_COLUMNS)), FeatureTable(both.drop(*_BASELINE_COLUMNS))
 
 
 def spatial_features(
@@ -138,7 +130,6 @@ class EarlyWindowContext:
 
     profiles: DataFrame
     temperature: float | None
-    hot: HotKeys
 
     @classmethod
     def learn(cls, panel: DataFrame, calendar: Calendar = CALENDAR, *, momentum: bool = False) -> EarlyWindowContext:
@@ -146,14 +137,12 @@ class EarlyWindowContext:
         profiles = profile.early_profiles(days, calendar)
         profiles = profile.with_momentum(profiles, calendar) if momentum else profiles
         by_split = select(profiles, "*", split=f"if({calendar.on_reference_day}, 'train', 'score')").drop("day_no")
-        temperature, hot = in_parallel(
-            panel.sparkSession, lambda: impute.train_median(panel), lambda: hot_keys(panel, "geohash")
-        )
-        return cls(by_split, temperature, hot)
+        return cls(by_split, impute.train_median(panel))
 
     def features(self, panel_rows: DataFrame) -> FeatureTable:
-        """The features of any panel rows, at rest or streaming. A ``fold`` that they have is kept."""
-        rows = self.hot.join(fill_categories(self.hot.spread(panel_rows)), self.profiles, also_on=["split"])
+        """The features of any panel rows, whichever cells are hot among them. A ``fold`` that they have is kept."""
+        hot = hot_keys(panel_rows, "geohash")
+        rows = hot.join(fill_categories(hot.spread(panel_rows)), self.profiles, also_on=["split"])
         rows = with_cycles(impute.fill_with(end_fused_code(rows), "temperature", self.temperature), ["slot"])
         shape = [name for name in self.profiles.columns if name not in ("geohash", "split")]
         own = ["slot", "hour", "slot_sin", "slot_cos", "temperature", "lanes", "geohash", "gh_p4", *CATEGORIES]
@@ -173,19 +162,57 @@ def early_window_features(
     return EarlyWindowContext.learn(panel, calendar, momentum=momentum).features(early_window_rows(panel, calendar))
 
 
-def _with_shared_features(
-    rows: DataFrame,
-    panel: DataFrame,
-    lookups: Sequence[Lookup],
-    hot: Mapping[str, HotKeys],
+def _model_features(
+    train: DataFrame,
+    score: DataFrame,
     calendar: Calendar,
     hide_label: bool,
-) -> DataFrame:
-    """Attach ``lookups`` and the reference day. What a row can compute by itself comes after the shuffles."""
-    day = [reference_day.slot_lookup(panel, calendar), *reference_day.statistics_lookups(panel, calendar)]
-    rows = spatial.with_position(with_cycles(attach(rows, *lookups, *day, hot=hot)))
-    rows = end_fused_code(attach(rows, spatial.split_centroid_lookup(spatial.with_position(panel))))
-    return reference_day.hide_same_slot(rows, calendar) if hide_label else rows
+    leave_one_out: bool = False,
+    folds: int | None = None,
+    seed: int = FOLD_SEED,
+) -> FeatureTable:
+    """The shared features, with the leave-one-out encodings if wanted and the advanced features if there are folds.
+
+    Every statistic of the labels is rolled up from stored tallies, and those of areas reach the rows through
+    their cells. What a row can compute by itself comes after the shuffles.
+    """
+    spark, panel = train.sparkSession, fill_categories(build_panel(train, score))
+
+    def summarise() -> tuple[DataFrame, DataFrame, DataFrame | None, float | None]:
+        dealt, by = (with_stratified_folds(panel, folds, seed), ["split", "fold"]) if folds else (panel, ["split"])
+        return dealt, *in_parallel(
+            spark,
+            lambda: materialize(tally(dealt, by + _PLACE_AND_TIME), "tallies"),
+            lambda: materialize(tally(dealt, by + _ENCODED_CATEGORIES), "tallies") if folds else None,
+            lambda: mean_of(train),
+        )
+
+    (rows, places, categories, prior), hot, temperature = in_parallel(
+        spark,
+        summarise,
+        lambda: hot_columns(panel, "geohash", *(_ENCODED_CATEGORIES if folds else [])),
+        lambda: impute.area_median_lookup(panel),
+    )
+    lookups, columns = [], _shared_columns(train, calendar)
+    if folds:
+        # The cell brings the most columns, so it is joined last and the earlier shuffles move narrow rows.
+        for one in sorted(_OUT_OF_FOLD, key=lambda one: one.keys[0] in PLACES):
+            tallies = places if one.keys[0] in PLACES else categories
+            lookups.append(encoding.out_of_fold_lookup(tallies, one, prior, folds))
+        columns += _ADVANCED_COLUMNS
+    if leave_one_out:
+        lookups += [encoding.leave_one_out_lookup(places, one, prior) for one in encoding.LEAVE_ONE_OUT]
+        columns += _BASELINE_COLUMNS
+    lookups += [temperature, reference_day.slot_lookup(places, calendar)]
+    lookups += reference_day.statistics_lookups(places, calendar)
+
+    rows = end_fused_code(with_history(rows, hot=hot["geohash"])) if folds else hot["geohash"].spread(rows)
+    rows = attach(rows, *narrow_down(lookups, "gh_p4", "geohash", places), hot=hot)
+    centroid = spatial.split_centroid_lookup(spatial.with_position(places))
+    rows = end_fused_code(attach(spatial.with_position(with_cycles(rows)), centroid))
+    rows = reference_day.hide_same_slot(rows, calendar) if hide_label else rows
+    rows = fill_history(rows, reference_day.same_slot_column(calendar), prior) if folds else rows
+    return FeatureTable.of(rows, columns)
 
 
 def _shared_columns(train: DataFrame, calendar: Calendar) -> list[str]:

@@ -70,6 +70,16 @@ def encode_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return _encode_with_id_folds(whole_panel(spark, folder), encoding.INTERACTIONS)
 
 
+def encode_column_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-fold encodings of demand by keys of two and three parts, and of temperature by weather and day."""
+    encodings = [
+        encoding.Encoding.of("road_type", "weather"),
+        encoding.Encoding.of("gh_p4", "landmarks", "hour"),
+        encoding.Encoding("temperature_by_weather_day_te", ("weather", "day_no"), target="temperature"),
+    ]
+    return _encode_with_id_folds(whole_panel(spark, folder), encodings)
+
+
 def encode_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     """Dense integer codes for the eight categorical features, shared by both splits."""
     categories = ("road_type", "weather", "large_vehicles", "landmarks")

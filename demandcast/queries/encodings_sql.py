@@ -3,13 +3,14 @@
 from demandcast.queries.inputs_sql import DEMAND_BIN, PANEL, PRIOR
 
 
-def _from_other_rows(name: str, key: str, smoothing: int, apart_by: str) -> str:
+def _from_other_rows(name: str, key: str, smoothing: int, apart_by: str, target: str = "demand") -> str:
     """An encoding from the labels of the key's rows that differ from this row in ``apart_by``."""
     others = f"""OVER (
         PARTITION BY {key} ORDER BY {apart_by} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP
     )"""
-    total, count = f"coalesce(sum(demand) {others}, 0)", f"count(demand) {others}"
-    return f"({total} + {smoothing} * {PRIOR}) / ({count} + {smoothing}) AS {name}"
+    label = f"CASE WHEN split = 'train' THEN {target} END"
+    total, count = f"coalesce(sum({label}) {others}, 0)", f"count({label}) {others}"
+    return f"({total} + {smoothing} * (SELECT avg({target}) FROM labelled)) / ({count} + {smoothing}) AS {name}"
 
 
 SINGLE_KEY_COLUMNS = ", ".join(
@@ -44,6 +45,14 @@ ENCODE_OUT_OF_FOLD = f"WITH {PANEL} SELECT split, row_id, fold, {SINGLE_KEY_COLU
 
 ENCODE_INTERACTIONS = f"WITH {PANEL} SELECT split, row_id, fold, {INTERACTION_COLUMNS} FROM {_FOLDED_BY_ID}"
 
+ENCODE_COLUMN_LISTS = f"""
+WITH {PANEL}
+SELECT split, row_id, fold,
+    {_from_other_rows("road_type_weather_te", "road_type, weather", 20, "fold")},
+    {_from_other_rows("gh_p4_landmarks_hour_te", "gh_p4, landmarks, hour", 20, "fold")},
+    {_from_other_rows("temperature_by_weather_day_te", "weather, day_no", 20, "fold", "temperature")}
+FROM {_FOLDED_BY_ID}"""
+
 _CODES = ", ".join(
     f"(dense_rank() OVER (ORDER BY {name}) - 1)::INT AS {name}_code"
     for name in ("geohash", "gh_p3", "gh_p4", "gh_p5", "road_type", "weather", "large_vehicles", "landmarks")

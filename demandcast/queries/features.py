@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.functions.sql import select
 from demandcast.operators import impute, profile, reference_day
-from demandcast.operators.history import HISTORY, History, fill_history, with_history
-from demandcast.operators.panel import CLOCK_COLUMNS, PREFIXES, mean_demand, with_cycles
+from demandcast.operators.history import HISTORY, History, Series, fill_history, with_history
+from demandcast.operators.panel import CLOCK_COLUMNS, IS_SCORE, IS_TRAIN, PREFIXES, mean_demand, with_cycles
+from demandcast.operators.tallies import mean_of
 from demandcast.plans import features
 from demandcast.queries.inputs import ROW_KEY, both_panels, labelled_panel, whole_panel
 from demandcast.scale.lookup import attach
@@ -75,6 +76,14 @@ def history_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return select(fill_history(rows, reference_day.same_slot_column(), mean_demand(panel)), *ROW_KEY, *HISTORY.columns)
 
 
+def history_any_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag and rolling features of each area's temperature, minute by minute, with gaps filled from the train mean."""
+    panel = whole_panel(spark, folder)
+    series = Series(group=("gh_p4",), order=("day_no", "hour", "minute", IS_SCORE, "row_id"), target="temperature")
+    filled = fill_history(with_history(panel, series=series), None, mean_of(panel.where(IS_TRAIN), series.target))
+    return select(filled, *ROW_KEY, *HISTORY.columns)
+
+
 def early_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each cell's first nine slots of each day, with their level, spread and trend."""
     return profile.early_profiles(labelled_panel(spark, folder))

@@ -91,6 +91,20 @@ FROM ({LAG_FEATURES})
 JOIN ({ROLLING_FEATURES}) USING (split, row_id)
 JOIN ({SAME_SLOT_LOOKUP}) USING (split, row_id)"""
 
+_AREA_TIMELINE = "PARTITION BY gh_p4 ORDER BY day_no, 60 * hour + minute, split DESC, row_id"
+_AREA_HISTORY = {
+    **{f"lag_{lag}": f"lag(known, {lag}) OVER ({_AREA_TIMELINE})" for lag in (1, 2)},
+    **{
+        f"roll{size}_{name}": f"{function}(known) OVER ({_AREA_TIMELINE} ROWS BETWEEN {size} PRECEDING AND 1 PRECEDING)"
+        for size in (3, 6)
+        for name, function in (("mean", "avg"), ("max", "max"), ("std", "stddev_samp"))
+    },
+}
+HISTORY_ANY_SERIES = f"""
+WITH {PANEL}
+SELECT split, row_id, {", ".join(f"coalesce({found}, mean) AS {name}" for name, found in _AREA_HISTORY.items())}
+FROM (SELECT *, CASE WHEN split = 'train' THEN temperature END AS known, avg(known) OVER () AS mean FROM panel)"""
+
 EARLY_PROFILE = f"""
 WITH {PANEL},
 slots AS (SELECT geohash, day_no, slot, avg(demand) AS v FROM labelled WHERE slot <= 8 GROUP BY ALL),

@@ -16,18 +16,20 @@ from demandcast.functions.sql import aggregate, with_columns
 from demandcast.scale.codegen import end_fused_code
 from demandcast.scale.parallel import in_parallel
 from demandcast.scale.scratch import materialize
-from demandcast.scale.skew import HotKeys, hot_columns
+from demandcast.scale.skew import HotKeys, census
+
+Key = str | tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per value of ``key``, and the columns that a row computes from its match.
+    """A table with one row per value of the ``key`` columns, and the columns that a row computes from its match.
 
     The table's own columns are added to the rows as well, except those that start with an underscore.
     ``bounded`` says that the key has a small fixed range, like the slot, so the table is always broadcast.
     """
 
-    key: str
+    key: Key
     table: DataFrame
     columns: Mapping[str, str] = field(default_factory=dict)
     bounded: bool = False
@@ -40,17 +42,18 @@ def attach(
 
     ``hot`` is a census taken earlier, for rows that are costly to scan; keys missing from it are counted here.
     """
-    by_key: dict[str, list[Lookup]] = {}
+    by_key: dict[tuple[str, ...], list[Lookup]] = {}
     for lookup in lookups:
-        by_key.setdefault(lookup.key, []).append(lookup)
+        by_key.setdefault(_columns(lookup.key), []).append(lookup)
     unbounded = [key for key, group in by_key.items() if not all(lookup.bounded for lookup in group)]
-    hot = dict(hot or {})
-    hot |= hot_columns(rows, *(key for key in unbounded if key not in hot))
+    hot = {counted.keys: counted for counted in (hot or {}).values()}
+    if uncounted := [key for key in unbounded if key not in hot]:
+        hot |= dict(zip(uncounted, census(rows, uncounted)))
 
-    def table_of(key: str) -> DataFrame:
+    def table_of(key: tuple[str, ...]) -> DataFrame:
         tables = [lookup.table for lookup in by_key[key]]
         if key not in unbounded:
-            return F.broadcast(_side_by_side(tables, [key]))
+            return F.broadcast(_side_by_side(tables, key))
         table = _side_by_side([hot[key].repeat(table) for table in tables], hot[key].join_keys)
         # Once stored, a table has a known size and is broadcast if it fits. Otherwise Spark would
         # learn that it is small only after it had begun to shuffle all the rows.
@@ -58,7 +61,7 @@ def attach(
 
     tables = in_parallel(rows.sparkSession, *(partial(table_of, key) for key in by_key))
     for (key, group), table in zip(by_key.items(), tables):
-        dealt, on = (hot[key].deal(rows, spread_by), hot[key].join_keys) if key in unbounded else (rows, [key])
+        dealt, on = (hot[key].deal(rows, spread_by), hot[key].join_keys) if key in unbounded else (rows, [*key])
         computed = {name: formula for lookup in group for name, formula in lookup.columns.items()}
         private = [name for name in table.columns if name.startswith("_")]
         rows = with_columns(dealt.join(table, on, "left"), **computed).drop(*private)
@@ -66,6 +69,22 @@ def attach(
     return rows
 
 
+def narrow_down(lookups: Sequence[Lookup], coarse: str, fine: str, pairs: DataFrame) -> list[Lookup]:
+    """Restate the lookups by ``coarse`` as one by ``fine``, which determines it, so that the rows are joined once.
+
+    ``pairs`` has both columns. Few fine keys may share a coarse one, as at most 1,024 cells share an area.
+    """
+    merged = [lookup for lookup in lookups if _columns(lookup.key) == (coarse,)]
+    table = _side_by_side([lookup.table for lookup in merged], [coarse])
+    columns = {name: formula for lookup in merged for name, formula in lookup.columns.items()}
+    restated = Lookup(fine, pairs.select(fine, coarse).distinct().join(table, coarse).drop(coarse), columns)
+    return [*(lookup for lookup in lookups if _columns(lookup.key) != (coarse,)), restated]
+
+
+def _columns(key: Key) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else key
+
+
 def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join, in one shuffle, of tables that have one row per key."""
     if len(tables) == 1:

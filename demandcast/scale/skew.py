@@ -42,14 +42,15 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> str:
 class HotKeys:
     """For one join key, the overfull buckets and how many shards each needs.
 
-    ``n_rows`` is the number of rows counted, and ``few_keys`` says that they left some buckets empty.
+    Of the ``n_rows`` counted, ``n_hot_rows`` lie in those. ``few_keys`` says that some buckets stayed empty.
     """
 
     keys: tuple[str, ...]
     buckets: int
     shards: Mapping[int, int]
-    n_rows: int = 0
-    few_keys: bool = False
+    n_rows: int
+    n_hot_rows: int
+    few_keys: bool
 
     @property
     def cheap_to_shuffle(self) -> bool:
@@ -100,7 +101,8 @@ def census(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
         total = sum(filled.values())
         shard_rows = max(min_shard_rows, total / most_shards)
         shards = {bucket: math.ceil(count / shard_rows) for bucket, count in filled.items() if count > shard_rows}
-        return HotKeys(tuple(keys[key_no]), buckets, shards, total, few_keys=len(filled) < buckets)
+        n_hot_rows = sum(filled[bucket] for bucket in shards)
+        return HotKeys(tuple(keys[key_no]), buckets, shards, total, n_hot_rows, few_keys=len(filled) < buckets)
 
     return [summarise(key_no) for key_no in range(len(keys))]
 

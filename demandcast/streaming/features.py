@@ -33,7 +33,7 @@ class CellHourEncodings(AggregatedTable):
     and a key that got no new rows need not be written again.
     """
 
-    keys = (CELL_HOUR.key, CELL_HOUR.by)
+    keys = CELL_HOUR.keys
 
     def transform(self, labelled: DataFrame) -> DataFrame:
         return aggregate(with_time(labelled), self.keys, n_rows="count(*)", total="sum(demand)")

@@ -7,10 +7,11 @@ import pytest
 
 from demandcast.config import Calendar
 from demandcast.operators import encoding, impute, profile, reference_day
-from demandcast.operators.history import HISTORY, fill_history, with_history
+from demandcast.operators.history import HISTORY, History, Series, fill_history, with_history
 from demandcast.operators.panel import as_split, build_panel, fill_categories
-from demandcast.plans.features import advanced_features, baseline_features, early_window_features
+from demandcast.plans.features import advanced_features, baseline_features, early_window_features, stored_model_features
 from demandcast.queries import features, features_sql
+from demandcast.queries.inputs import both_panels
 from demandcast.scale.lookup import attach
 from tests.helpers import (
     CELL,
@@ -20,6 +21,7 @@ from tests.helpers import (
     as_tuples,
     assert_same_table,
     column,
+    frame,
     reading,
     run_sql,
     score_rows,
@@ -152,9 +154,9 @@ def encodable(spark):
     return panel.withColumnRenamed("lanes", "fold")
 
 
-@pytest.mark.parametrize("by", [None, "slot"])
+@pytest.mark.parametrize("by", [(), ("slot",), ("day_no", "geohash"), ("geohash", "hour")])
 def test_encodings_leave_out_the_row_or_its_fold(encodable, by):
-    weather = [encoding.Encoding("te", "weather", smoothing=2, by=by)]
+    weather = [encoding.Encoding("te", ("weather", *by), smoothing=2)]
     unlabelled = [0.44, 0.6, 0.5, 0.5]
     without_row = encoding.encode_leave_one_out(encodable, weather)
     assert column(without_row, "te") == pytest.approx([0.5, 0.45, 0.4, 0.5, *unlabelled])
@@ -164,6 +166,26 @@ def test_encodings_leave_out_the_row_or_its_fold(encodable, by):
     assert column(one_row_per_fold, "te") == pytest.approx(column(without_row, "te"))
 
 
+def test_any_target_is_encoded_by_keys_that_compare_part_by_part(spark, either_size):
+    train = [("a_b", "c", 0, 10.0), ("a_b", "c", 1, 20.0), ("a", "b_c", 1, 60.0), ("a_b", "c", 2, NAN)]
+    train.append(("a", None, 0, 30.0))
+    score = [("a_b", "c", None, 999.0), ("a", "b_c", None, None), ("a", None, None, None)]
+    rows = [(place, "train" if place < len(train) else "score", *row) for place, row in enumerate(train + score)]
+    panel = frame(spark, "row_id long, split string, one string, other string, fold int, heat double", rows)
+    encoded = encoding.encode_out_of_fold(panel, [encoding.Encoding("te", ("one", "other"), 1, "heat")], folds=3)
+    assert column(encoded, "te") == pytest.approx([25, 20, 30, 20, 30, 20, 45, 30])
+
+
+def test_history_of_any_group_order_and_target(spark, either_size):
+    timeline = [("train", "x", 1, 1.0), ("train", "x", 1, NAN), ("score", "x", 1, 3.0), ("train", "x", 2, 4.0)]
+    timeline += [("train", "x", 1, 5.0), ("train", None, 1, 6.0), ("train", "x", 1, 7.0), ("train", None, 1, 8.0)]
+    rows = [(place, *row, f"step {place}") for place, row in enumerate(timeline)]
+    panel = frame(spark, "row_id long, split string, town string, line int, heat double, step string", rows[::-1])
+    found = with_history(panel, History(lags=(1,), windows=(4,)), Series(("town", "line"), ("step",), "heat"))
+    assert column(found, "lag_1") == [None, 1, None, None, None, None, 5, 6]
+    assert column(found, "roll4_mean") == [None, 1, 1, None, 1, None, 3, 6]
+
+
 def test_ordinal_codes_follow_code_points(spark):
     values = ["", " a", "Missing", None, "a", "é", "ｆ", "🌧"]
     panel = fill_categories(labelled(spark, *(reading(0.1, weather=value) for value in values)))
@@ -184,6 +206,12 @@ def test_feature_tables_name_their_features(spark):
     assert [(len(table.features), len(table.categorical)) for table in tables] == [(43, 8), (56, 8), (29, 6), (34, 6)]
 
 
+def test_one_stored_table_serves_both_kinds_of_model(spark, data_root):
+    panels = both_panels(spark, f"{data_root}/sf0.001")
+    for shared, build in zip(stored_model_features(*panels), (baseline_features, advanced_features)):
+        assert_same_table(shared.rows.toArrow(), build(*panels, hide_label=True).rows.toArrow())
+
+
 def test_a_hidden_label_is_not_brought_back_by_the_history_fallback(spark):
     train = train_rows(spark, reading(0.9, slot=9), reading(0.1, FAR_CELL))
     table = advanced_features(train, score_rows(spark, reading(day=49, slot=9)), hide_label=True)

@@ -7,11 +7,13 @@ from contextlib import redirect_stdout
 import pytest
 
 from demandcast.operators.deliveries import parse_lines
+from demandcast.operators.panel import as_split
 from demandcast.operators.predictions import align
+from demandcast.plans.features import EarlyWindowContext
 from demandcast.queries import encodings, features
 from demandcast.scale.skew import MIN_SHARD_ROWS_SETTING
 from demandcast.sources.tables import read_table
-from tests.helpers import plan_of, settings
+from tests.helpers import plan_of, reading, score_rows, settings, train_rows
 
 LARGEST_COMPILED_METHOD = 8000
 
@@ -37,10 +39,21 @@ def test_any_number_of_forecasts_is_aligned_in_one_shuffle(spark, folder):
     assert plan_of(align(forecasts)).count("Exchange") == 1
 
 
-def test_baseline_features_join_the_rows_once_by_area_and_once_by_cell(spark, folder):
+@pytest.mark.parametrize(
+    ("query", "keys"),
+    [(features.features_baseline, ["geohash"]), (features.features_advanced, ["geohash", "weather", "road_type"])],
+)
+def test_feature_tables_scan_the_panel_little_and_join_it_once_by_place(spark, folder, query, keys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MIN_SHARD_ROWS_SETTING: 1}):
-        plan = plan_of(features.features_baseline(spark, folder))
-    assert re.findall(r"SortMergeJoin \[(\w+)#\d+, _shard", plan) == ["geohash", "gh_p4"]
+        plan = plan_of(query(spark, folder))
+    assert re.findall(r"SortMergeJoin \[(\w+)#\d+, _shard", plan) == keys
+    assert 0 < plan.count("train_panel.parquet") <= 4
+
+
+def test_a_cell_that_is_hot_only_among_the_score_rows_is_salted(spark):
+    context = EarlyWindowContext.learn(as_split(train_rows(spark, reading(0.5)), "train"))
+    with settings(spark, {MIN_SHARD_ROWS_SETTING: 10}):
+        assert "_shard" in plan_of(context.features(as_split(score_rows(spark, *[reading()] * 100), "score")).rows)
 
 
 def parsed_deliveries(spark, folder):
