@@ -2,23 +2,46 @@
 
 from __future__ import annotations
 
+import random
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.functions.losses import AsymmetricLoss
 from demandcast.functions.numeric import clip
-from demandcast.functions.sql import select, with_columns
+from demandcast.functions.sql import aggregate, array, double, select, with_columns
 from demandcast.models.settings import Boosting
-from demandcast.operators.metrics import asymmetric_residuals
 from demandcast.scale.scratch import RollingTable
 
+_WeightedTree = tuple[DecisionTreeRegressionModel, float]
+
 _SQUARED_ERROR = AsymmetricLoss(penalty=1.0)
 
 # The running predictions are stored after this many trees, so that a pass never evaluates more of them.
 TREES_PER_CHECKPOINT = 25
+# Starting MLlib costs about as much as a tree, so it is started for at least this many where the loss allows.
+_LEAST_BLOCK = 10
+
+
+@dataclass(frozen=True)
+class Fit:
+    """The trees that were kept and, if the fit was validated, the mean losses after every tree that was grown."""
+
+    trees: GBTRegressionModel
+    training_losses: Sequence[float] = ()
+    held_out_losses: Sequence[float] = ()
+
+    @property
+    def n_kept(self) -> int:
+        return self.trees.getNumTrees
+
+    @property
+    def n_grown(self) -> int:
+        return len(self.held_out_losses) or self.n_kept
 
 
 def fit(
@@ -26,20 +49,44 @@ def fit(
     settings: Boosting,
     validation: DataFrame | None = None,
     trees_per_checkpoint: int = TREES_PER_CHECKPOINT,
-) -> GBTRegressionModel:
+) -> Fit:
     """Fit a model, stopping early on ``validation`` if there is one and the settings have a patience.
 
-    MLlib's own boosting loop knows squared error and a patience of one. Anything else is boosted tree by tree.
+    Trees are grown in blocks on the residuals of the blocks before. A block's losses are measured in one pass.
     """
-    weight = settings.weights.weight() if settings.weights else "1D"
-    rows = select(training, "features", "demand", row_weight=weight, held_out="false")
     patience = settings.patience if validation is not None else None
+    weight = settings.weights.weight() if settings.weights else "1D"
+    rows = select(training, "features", "demand", row_weight=weight, held_out="false", so_far="0D")
     if patience:
-        rows = rows.union(select(validation, "features", "demand", row_weight="1D", held_out="true"))
-    if settings.loss or patience not in (None, 1):
-        return _fit_tree_by_tree(rows, settings, patience, trees_per_checkpoint)
-    stopping = {"validationIndicatorCol": "held_out", "validationTol": 0.0} if patience else {}
-    return _regressor(settings, maxIter=settings.trees, seed=settings.seed, **stopping).fit(rows)
+        rows = rows.union(select(validation, "features", "demand", row_weight="1D", held_out="true", so_far="0D"))
+
+    trees: list[_WeightedTree] = []
+    losses: dict[bool, list[float]] = {False: [], True: []}
+
+    def n_needed() -> int:
+        return min(settings.trees, best_length(losses[True], patience) + patience) if patience else settings.trees
+
+    checkpoint = RollingTable("boosting")
+    current = stored = rows
+    try:
+        while len(trees) < n_needed():
+            if len(trees) % trees_per_checkpoint == 0:
+                current = checkpoint.replace(current).persist()
+                stored.unpersist()
+                stored = current
+            wanted = max(n_needed() - len(trees), 1 if settings.changes_with_every_tree else _LEAST_BLOCK)
+            room = min(settings.trees - len(trees), trees_per_checkpoint - len(trees) % trees_per_checkpoint)
+            block = _grow(current.where("NOT held_out"), settings, len(trees), min(wanted, room))
+            for held_out, found in _losses(current, settings, block) if patience else ():
+                losses[held_out] += found
+            trees += block
+            current = _advance(current, block)
+    finally:
+        stored.unpersist()
+        checkpoint.discard()
+
+    kept = best_length(losses[True], patience) if patience else len(trees)
+    return Fit(_ensemble(rows.sparkSession, trees[:kept]), losses[False][: n_needed()], losses[True][: n_needed()])
 
 
 def predict(model: GBTRegressionModel, rows: DataFrame, into: str = "prediction") -> DataFrame:
@@ -59,57 +106,71 @@ def best_length(losses: Sequence[float], patience: int) -> int:
     return best + 1
 
 
+def _grow(rows: DataFrame, settings: Boosting, first: int, count: int) -> list[_WeightedTree]:
+    """Trees from number ``first`` on, by Newton steps: each fits the residuals, weighted by the loss's curvature.
+
+    MLlib's own loop grows a whole block if neither those weights nor the features change from tree to tree. It
+    fits the later trees as if the first had been added in full, so what that one leaves waits for the next block.
+    """
+    curvature = (settings.loss or _SQUARED_ERROR).weight("so_far")
+    per_call = 1 if settings.changes_with_every_tree else count
+    trees: list[_WeightedTree] = []
+    for number in range(first, first + count, per_call):
+        seed = settings.seed * settings.trees + number
+        sampled = _sample_features(_advance(rows, trees), settings.feature_share, seed)
+        targets = select(sampled, "features", residual="demand - so_far", weight=f"row_weight * {curvature}")
+        grown = _regressor(settings, maxIter=per_call, seed=seed).fit(targets)
+        trees += zip(grown.trees, [settings.rate if number else 1.0, *grown.treeWeights[1:]])
+    return trees
+
+
 def _regressor(settings: Boosting, **options) -> GBTRegressor:
     """MLlib fits each tree to the loss's gradient, which is twice the residual, so its step is half the rate."""
     return GBTRegressor(
-        labelCol="demand",
-        weightCol="row_weight",
+        labelCol="residual",
+        weightCol="weight",
         maxDepth=settings.depth,
         maxBins=settings.bins,
         stepSize=settings.rate / 2,
         minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_share,
-        featureSubsetStrategy="all" if settings.feature_share == 1 else str(settings.feature_share),
+        checkpointInterval=-1,
         **options,
     )
 
 
-def _fit_tree_by_tree(
-    rows: DataFrame, settings: Boosting, patience: int | None, per_checkpoint: int
-) -> GBTRegressionModel:
-    """Newton boosting: each tree fits ``-gradient / hessian``, weighted by the hessian at the current predictions."""
-    spark, loss = rows.sparkSession, settings.loss or _SQUARED_ERROR
-    rates = [1.0] + [settings.rate] * (settings.trees - 1)
-    trees: list[DecisionTreeRegressionModel] = []
-    losses: list[float] = []
-    checkpoint = RollingTable("boosting")
-    current = stored = with_columns(rows, prediction="0D")
-    n_stored = 0
-    while len(trees) < settings.trees:
-        if len(trees) - n_stored == per_checkpoint:
-            current = stored = checkpoint.replace(current)
-            n_stored = len(trees)
-        residuals = asymmetric_residuals(current.where("NOT held_out"), loss)
-        targets = select(residuals, "features", demand="-gradient / hessian", row_weight="row_weight * hessian")
-        trees += _regressor(settings, maxIter=1, seed=settings.seed * settings.trees + len(trees)).fit(targets).trees
-
-        recent = _ensemble(spark, trees[n_stored:], rates[n_stored : len(trees)])
-        advanced = recent.transform(stored.withColumnRenamed("prediction", "earlier"))
-        current = select(advanced, *rows.columns, prediction="earlier + prediction")
-        if patience:
-            losses.append(current.where("held_out").selectExpr(f"avg({loss.cost()})").first()[0])
-            if len(trees) - best_length(losses, patience) >= patience:
-                break
-    length = best_length(losses, patience) if patience else len(trees)
-    return _ensemble(spark, trees[:length], rates[:length])
-
-
-def _ensemble(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], rates: Sequence[float]
-) -> GBTRegressionModel:
-    """Fitted trees as one MLlib model, through the public JVM constructor that PySpark does not wrap."""
+def _sample_features(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    """Blank all but a share of the features, so that a tree cannot split on the others."""
+    if share == 1:
+        return rows
+    size = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+    drawn = random.Random(seed).sample(range(size), max(1, round(share * size)))
+    mask = ElementwiseProduct(scalingVec=[float(place in drawn) for place in range(size)], inputCol="all_features")
+    return mask.setOutputCol("features").transform(rows.withColumnRenamed("features", "all_features"))
+
+
+def _advance(rows: DataFrame, trees: Sequence[_WeightedTree]) -> DataFrame:
+    if not trees:
+        return rows
+    predicted = _ensemble(rows.sparkSession, trees).transform(rows)
+    return select(predicted, "features", "demand", "row_weight", "held_out", so_far="so_far + prediction")
+
+
+def _losses(rows: DataFrame, settings: Boosting, trees: Sequence[_WeightedTree]) -> list[tuple[bool, list[float]]]:
+    """The unweighted mean loss after each further tree, on the training rows and on the held-out ones."""
+    sums, previous = {}, "so_far"
+    for place, (tree, weight) in enumerate(trees):
+        rows = tree.transform(rows).withColumnRenamed("prediction", f"tree_{place}")
+        sums[f"after_{place}"] = previous = f"{previous} + {double(weight)} * tree_{place}"
+    means = array(f"avg({(settings.loss or _SQUARED_ERROR).cost(name)})" for name in sums)
+    return aggregate(select(rows, "held_out", "demand", **sums), ["held_out"], losses=means).collect()
+
+
+def _ensemble(spark: SparkSession, trees: Sequence[_WeightedTree]) -> GBTRegressionModel:
+    """Fitted trees as one MLlib model, through the JVM constructor that PySpark does not wrap."""
     jvm, new_array = spark._jvm, GBTRegressionModel._new_java_array
     tree_class = getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
     model_class = getattr(jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
-    members = new_array([tree._java_obj for tree in trees], tree_class)
-    return GBTRegressionModel(model_class(f"boosted_{uuid.uuid4().hex}", members, new_array(list(rates), jvm.double)))
+    members = new_array([tree._java_obj for tree, _ in trees], tree_class)
+    weights = new_array([weight for _, weight in trees], jvm.double)
+    return GBTRegressionModel(model_class(f"boosted_{uuid.uuid4().hex}", members, weights, trees[0][0].numFeatures))

@@ -14,6 +14,7 @@ class Boosting:
     The first tree fits the labels; each later one adds ``rate`` times its correction. With a ``patience``,
     fitting stops once that many trees in a row have not lowered the held-out loss, and the model is cut back
     to its best length. ``weights`` apply to training rows only. ``loss`` replaces plain squared error.
+    Each tree draws its own ``row_share`` of the rows and ``feature_share`` of the features.
     """
 
     trees: int
@@ -28,6 +29,11 @@ class Boosting:
     weights: TailWeights | None = None
     loss: AsymmetricLoss | None = None
 
+    @property
+    def changes_with_every_tree(self) -> bool:
+        """Whether each tree has other row weights or other features than the one before."""
+        return self.loss is not None or self.feature_share < 1
+
     def for_fold(self, fold: int) -> Boosting:
         return replace(self, seed=self.seed + fold)
 
@@ -45,11 +51,12 @@ class ModelSet:
     rich_check: Boosting
     rich: Boosting
 
-    def resized(self, *, trees: int, depth: int, rate: float, patience: int, bins: int) -> ModelSet:
-        """The same models at another size. Those without early stopping stay without it."""
+    def resized(self, *, trees: int, limit: int, depth: int, rate: float, patience: int, bins: int) -> ModelSet:
+        """The same models at another size: those that stop early up to a ``limit``, the others of so many ``trees``."""
 
         def resize(model: Boosting) -> Boosting:
-            return replace(model, trees=trees, depth=depth, rate=rate, bins=bins, patience=model.patience and patience)
+            length = {"trees": limit, "patience": patience} if model.patience else {"trees": trees}
+            return replace(model, depth=depth, rate=rate, bins=bins, **length)
 
         return ModelSet(**{field.name: resize(getattr(self, field.name)) for field in fields(self)})
 
@@ -69,7 +76,7 @@ FULL = ModelSet(
 )
 
 # Every level of every tree is a pass over the data, so these take a fraction of the time at a higher rate.
-MEDIUM = FULL.resized(trees=100, depth=6, rate=0.15, patience=10, bins=64)
-QUICK = FULL.resized(trees=5, depth=5, rate=0.5, patience=1, bins=32)
+MEDIUM = FULL.resized(trees=100, limit=500, depth=6, rate=0.15, patience=10, bins=64)
+QUICK = FULL.resized(trees=10, limit=200, depth=5, rate=0.5, patience=3, bins=32)
 
 MODEL_SETS = {"quick": QUICK, "medium": MEDIUM, "full": FULL}

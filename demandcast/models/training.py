@@ -3,113 +3,131 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.functions.sql import select
+from demandcast.functions.sql import select, with_columns
 from demandcast.models import boosting
 from demandcast.models.settings import Boosting
 from demandcast.models.vectors import Vectorizer
-from demandcast.operators.folds import split_fold, with_shuffled_folds
+from demandcast.operators.folds import FOLDS, split_fold
 from demandcast.operators.panel import IS_SCORE, IS_TRAIN
 from demandcast.scale.parallel import in_parallel
-from demandcast.scale.scratch import materialize
+from demandcast.sources.versions import Version
 
 # Every level of every tree is a job. Small data is kept in few tasks, and large data in tasks that fit in memory.
 _MIN_TASK_ROWS = 150_000
 _MAX_TASK_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class Model:
+    """Fitted trees, how they read a row, and the fold, if any, that they did not learn from."""
+
+    fit: boosting.Fit
+    vectorizer: Vectorizer
+    held_out: int | None = None
+
+    def predict(self, prepared: DataFrame, into: str = "prediction") -> DataFrame:
+        """Add the clipped prediction to rows that the vectorizer has prepared."""
+        return boosting.predict(self.fit.trees, self.vectorizer.apply(prepared, self.held_out), into).drop("features")
+
+    def save(self, version: Version) -> None:
+        """Write the model into a version that is being published."""
+        version.notes.update(held_out=self.held_out, losses=[self.fit.training_losses, self.fit.held_out_losses])
+        in_parallel(
+            self.vectorizer.spark,
+            lambda: self.fit.trees.save(f"{version.path}/trees"),
+            lambda: self.vectorizer.save(f"{version.path}/categories"),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, version: Version) -> Model:
+        fit = boosting.Fit(GBTRegressionModel.load(f"{version.path}/trees"), *version.notes["losses"])
+        return cls(fit, Vectorizer.load(spark, f"{version.path}/categories"), version.notes["held_out"])
+
+
 @dataclass(frozen=True)
 class TrainingData:
-    """Feature vectors of the train rows, with ``demand`` and any ``fold``, and of the score rows."""
+    """The prepared train rows, with ``demand`` and ``fold``, and the score rows as they were."""
 
     labelled: DataFrame
     unlabelled: DataFrame
     vectorizer: Vectorizer
 
-    def with_shuffled_folds(self, seed: int) -> TrainingData:
-        return replace(self, labelled=with_shuffled_folds(self.labelled, seed=seed))
+    @property
+    def folds(self) -> list[int]:
+        if len(self.vectorizer.folds) < 2:
+            raise ValueError("cross-validation needs rows in at least two folds")
+        return list(self.vectorizer.folds)
+
+    def fit(self, settings: Boosting) -> Model:
+        """A model of all train rows."""
+        return Model(boosting.fit(self.vectorizer.apply(self.labelled), settings), self.vectorizer)
+
+    def fit_without(self, fold: int, settings: Boosting) -> Model:
+        """A model of the other folds, validated on this one."""
+        training, validation = (self.vectorizer.apply(part, fold) for part in split_fold(self.labelled, fold))
+        return Model(boosting.fit(training, settings.for_fold(fold), validation), self.vectorizer, fold)
 
 
 @contextmanager
-def training_data(rows: DataFrame, features: list[str], kept: Sequence[str] = ()) -> Iterator[TrainingData]:
-    """Store feature rows and cache the train rows' vectors, with any ``kept`` columns, while models are fitted.
+def training_data(stored: DataFrame, features: Sequence[str]) -> Iterator[TrainingData]:
+    """Cache the train rows of a stored feature table while models are fitted. Rows without folds get some by hash.
 
-    A lost executor's share of the cache is rebuilt from the stored table. The vectors are spread and
-    ordered by row id, so a hot cell does not unbalance the tasks and a repeated fit samples the same rows.
+    A lost executor's share of the cache is rebuilt from the stored table. The rows are spread and
+    ordered by id, so a hot cell does not unbalance the tasks and a repeated fit samples the same rows.
     """
-    spark = rows.sparkSession
-    stored = materialize(rows, "features")
     train = stored.where(IS_TRAIN)
-    count, vectorizer = in_parallel(spark, train.count, lambda: Vectorizer.learn(train, features))
-    if not count:
-        raise ValueError("there are no labelled rows to learn from")
-    tasks = max(min(math.ceil(count / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism), count // _MAX_TASK_ROWS)
-    carried = ["row_id", "demand", *(name for name in ("fold", *kept) if name in rows.columns)]
-    labelled = vectorizer.apply(train, *carried).repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
+    if "fold" not in train.columns:
+        train = with_columns(train, fold=f"int(pmod(xxhash64(row_id), {FOLDS}))")
+    vectorizer = Vectorizer.learn(train, features)
+    count, cores = vectorizer.n_rows, stored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(math.ceil(count / _MIN_TASK_ROWS), cores), count // _MAX_TASK_ROWS)
+    labelled = vectorizer.prepare(train).repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
     try:
         labelled.count()
-        yield TrainingData(labelled, vectorizer.apply(stored.where(IS_SCORE), "row_id"), vectorizer)
+        yield TrainingData(labelled, stored.where(IS_SCORE), vectorizer)
     finally:
         labelled.unpersist()
 
 
-def fit_folds(data: TrainingData, settings: Boosting) -> dict[int, GBTRegressionModel]:
+def fit_folds(data: TrainingData, settings: Boosting) -> dict[int, Model]:
     """For each fold that has rows, a model fitted on the other folds. The fits run side by side."""
-    folds = sorted(fold for (fold,) in data.labelled.select("fold").distinct().collect())
-    if len(folds) < 2:
-        raise ValueError("cross-validation needs rows in at least two folds")
-
-    def fit(fold: int) -> GBTRegressionModel:
-        training, validation = split_fold(data.labelled, fold)
-        return boosting.fit(training, settings.for_fold(fold), validation)
+    fits = (partial(data.fit_without, fold, settings) for fold in data.folds)
+    return dict(zip(data.folds, in_parallel(data.labelled.sparkSession, *fits)))
 
-    return dict(zip(folds, in_parallel(data.labelled.sparkSession, *(partial(fit, fold) for fold in folds))))
 
-
-def out_of_fold(data: TrainingData, models: dict[int, GBTRegressionModel]) -> DataFrame:
+def out_of_fold(data: TrainingData, models: Mapping[int, Model], *kept: str) -> DataFrame:
     """Each train row with the clipped ``prediction`` of the model that did not see its fold."""
-    parts = [boosting.predict(model, split_fold(data.labelled, fold)[1]) for fold, model in models.items()]
-    return reduce(DataFrame.union, parts).drop("features")
+    parts = [model.predict(split_fold(data.labelled, fold)[1]) for fold, model in models.items()]
+    return reduce(DataFrame.union, [part.select("row_id", "demand", "fold", *kept, "prediction") for part in parts])
 
 
-def fold_average(data: TrainingData, models: dict[int, GBTRegressionModel]) -> DataFrame:
-    """The forecast of the score rows: the mean of the fold models' predictions, each clipped first."""
-    rows, columns = data.unlabelled, [f"fold_{fold}" for fold in models]
-    for column, model in zip(columns, models.values()):
-        rows = boosting.predict(model, rows, into=column)
+def forecast_with(models: Sequence[Model], rows: DataFrame) -> DataFrame:
+    """The forecast of feature rows: the mean of the clipped predictions of models of the same training data."""
+    rows, columns = models[0].vectorizer.prepare(rows), [f"_model_{place}" for place in range(len(models))]
+    for column, model in zip(columns, models):
+        rows = model.predict(rows, into=column)
     return select(rows, "row_id", demand=f"({' + '.join(columns)}) / {len(columns)}")
 
 
 def loss_curves(data: TrainingData, settings: Boosting) -> DataFrame:
-    """Per fold and number of trees, the mean squared error on its training and its held-out rows.
+    """Per fold and number of trees grown, the mean loss on its training and its held-out rows.
 
-    All trees are grown, and ``is_stopping_point`` marks the length that early stopping would have kept.
+    ``is_stopping_point`` marks the length that was kept because a whole patience of further trees did not
+    improve on it. A fold that ran into the limit of trees first has no such mark.
     """
-    spark = data.labelled.sparkSession
-    unweighted = select(data.labelled, "*", row_weight="1D")
-
-    def trace(fold: int, model: GBTRegressionModel) -> pa.Table:
-        seen, unseen = (model.evaluateEachIteration(rows, "squared") for rows in split_fold(unweighted, fold))
-        lengths = range(1, len(seen) + 1)
-        stop = boosting.best_length(unseen, settings.patience or settings.trees)
-        return pa.table(
-            {
-                "fold": pa.array([fold] * len(seen), pa.int32()),
-                "n_trees": pa.array(lengths, pa.int32()),
-                "training_loss": list(seen),
-                "held_out_loss": list(unseen),
-                "is_stopping_point": [length == stop for length in lengths],
-            }
-        )
-
-    models = fit_folds(data, replace(settings, patience=None))
-    traces = in_parallel(spark, *(partial(trace, fold, model) for fold, model in models.items()))
-    return spark.createDataFrame(pa.concat_tables(traces))
+    points = [
+        (fold, length, seen, unseen, length == model.fit.n_kept <= model.fit.n_grown - settings.patience)
+        for fold, model in fit_folds(data, settings).items()
+        for length, (seen, unseen) in enumerate(zip(model.fit.training_losses, model.fit.held_out_losses), 1)
+    ]
+    table = pa.table(list(zip(*points)), ["fold", "n_trees", "training_loss", "held_out_loss", "is_stopping_point"])
+    return with_columns(data.labelled.sparkSession.createDataFrame(table), fold="int(fold)", n_trees="int(n_trees)")

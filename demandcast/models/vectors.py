@@ -1,63 +1,114 @@
-"""From a feature table to the vectors that MLlib's trees read, without a join or a shuffle."""
+"""From a feature table to the vectors that MLlib's trees read.
+
+A tree has a few dozen bins for a feature, and a category may have millions of values. So each value enters as its
+*effect*: how far the demand of its rows lies from the mean, shrunk towards 0, which unseen values get. That orders
+the values as a tree would want them, and pools only those that act alike. Effects are kept as sums per fold and
+joined as tables. No row's effect includes its own fold, or the fold that the model is validated on.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.geohash import cell_code
-from demandcast.functions.sql import aggregate, array, fan_out, quoted, select, text
+from demandcast.functions.sql import aggregate, array, double, quoted, select
+from demandcast.operators.encoding import KEY_SMOOTHING
 from demandcast.operators.panel import PLACES
+from demandcast.scale.codegen import end_fused_code
+from demandcast.scale.lookup import Lookup, attach
+from demandcast.scale.scratch import scratch_folder
+from demandcast.sources.filesystem import FileSystem
 from demandcast.sources.schemas import CATEGORIES
 
-# A tree needs a bin for each level of a category, and has 32 bins at the least.
-MAX_LEVELS = 32
+_SUMS = "value string, totals array<double>, counts array<bigint>"
 
 
 @dataclass(frozen=True)
 class Vectorizer:
     """Lays named features out as a vector, in the same way for training and for scoring.
 
-    A place has far more values than a tree has bins, so it enters as its geohash number, on which nearby places
-    are close. A category is nominal: its commonest values, held as hashes in ``levels``, get a level each, and
-    rare or unseen ones share level 0.
+    ``folds`` has each fold's total demand and number of rows, and ``folder`` the same for every category's values.
     """
 
-    features: list[str]
-    levels: dict[str, list[int]]
+    spark: SparkSession
+    features: Sequence[str]
+    folds: Mapping[int, Sequence[float]]
+    folder: str
+
+    @classmethod
+    def learn(cls, train: DataFrame, features: Sequence[str]) -> Vectorizer:
+        """Sum up labelled rows, each of which has a ``fold``."""
+        spark = train.sparkSession
+        sums = sorted(aggregate(train, ["fold"], total="sum(demand)", count="count(*)").collect())
+        if not sums:
+            raise ValueError("there are no labelled rows to learn from")
+        learnt = cls(spark, features, {fold: found for fold, *found in sums}, scratch_folder(spark, "categories"))
+        if learnt.categories:
+            values = train.unpivot(["fold", "demand"], learnt.categories, "category", "value")
+            totals = array(f"sum(if(fold = {fold}, demand, 0))" for fold in learnt.folds)
+            counts = array(f"count_if(fold = {fold})" for fold in learnt.folds)
+            _write_sums(aggregate(values, ["category", "value"], totals=totals, counts=counts), learnt.folder)
+        return learnt
 
     @classmethod
-    def learn(cls, rows: DataFrame, features: list[str]) -> Vectorizer:
-        levels: dict[str, list[int]] = {name: [] for name in features if name in CATEGORIES}
-        if levels:
-            values = fan_out(rows, [], [{"feature": text(name), "value": f"xxhash64({name})"} for name in levels])
-            counts = aggregate(values, ["feature", "value"], n="count(*)")
-            ranked = select(counts, "*", place="row_number() OVER (PARTITION BY feature ORDER BY n DESC, value)")
-            commonest = ranked.where(f"place < {MAX_LEVELS}").select("place", "feature", "value")
-            for _, name, value in sorted(commonest.collect()):
-                levels[name].append(value)
-        return cls(features, levels)
-
-    def apply(self, rows: DataFrame, *kept: str) -> DataFrame:
-        """The ``kept`` columns and the vector, named ``features``."""
-        attributes: dict[str, list[dict]] = {}
-        for index, name in enumerate(self.features):
-            attribute = {"idx": index, "name": name}
-            if name in self.levels:
-                attributes.setdefault("nominal", []).append({**attribute, "num_vals": len(self.levels[name]) + 1})
-            else:
-                attributes.setdefault("numeric", []).append(attribute)
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(self.features)}}
+    def load(cls, spark: SparkSession, folder: str) -> Vectorizer:
+        layout = json.loads(FileSystem(spark, folder).read_text(f"{folder}/_layout.json"))
+        return cls(spark, layout["features"], dict(layout["folds"]), folder)
+
+    def save(self, folder: str) -> None:
+        _write_sums(self.spark.read.schema(f"{_SUMS}, category string").parquet(self.folder), folder)
+        layout = {"features": self.features, "folds": list(self.folds.items())}
+        FileSystem(self.spark, folder).write_text(f"{folder}/_layout.json", json.dumps(layout))
+
+    @property
+    def categories(self) -> list[str]:
+        return [name for name in self.features if name in (*PLACES, *CATEGORIES)]
+
+    @property
+    def n_rows(self) -> int:
+        return sum(count for _, count in self.folds.values())
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Join the sums of the rows' values, once for the models of all folds."""
+        lookups = []
+        for name in self.categories:
+            sums = self.spark.read.schema(_SUMS).parquet(f"{self.folder}/category={name}")
+            columns = {
+                f"{name}_{kind}_{fold}": f"coalesce(_{kind}[{place}], 0)"
+                for kind in ("totals", "counts")
+                for place, fold in enumerate(self.folds)
+            }
+            lookups.append(Lookup(name, sums.toDF(name, "_totals", "_counts"), columns))
+        return attach(rows, *lookups)
+
+    def apply(self, prepared: DataFrame, held_out: int | None = None) -> DataFrame:
+        """Add the vector, named ``features``, for the model that does not learn from the fold ``held_out``."""
+        used = [fold for fold in self.folds if fold != held_out]
+        total, count = map(sum, zip(*(self.folds[fold] for fold in used)))
+        own = "fold" if "fold" in prepared.columns else "NULL"
+
+        def effect(name: str) -> str:
+            totals, counts = (
+                " + ".join(f"if({own} = {fold}, 0, {name}_{kind}_{fold})" for fold in used)
+                for kind in ("totals", "counts")
+            )
+            # Single precision hides the order in which the sums were added up.
+            return f"float(({totals} - ({counts}) * {double(total / count)}) / ({counts} + {double(KEY_SMOOTHING)}))"
+
         # Exploding a one-item array keeps filters on a prediction from being pushed beneath the vector, where they
         # would run the model a second time and make the optimizer derive a constraint for every subset of features.
-        numbers = array(f"double({self._number(name)})" for name in self.features)
-        listed = select(rows, *kept, numbers=f"explode(array({numbers}))")
-        return listed.select(*kept, array_to_vector(F.col("numbers")).alias("features", metadata=metadata))
-
-    def _number(self, name: str) -> str:
-        if name in self.levels:
-            return f"array_position({array(f'{value}L' for value in self.levels[name])}, xxhash64({name}))"
-        return cell_code(name) if name in PLACES else quoted(name)
+        numbers = (effect(name) if name in self.categories else quoted(name) for name in self.features)
+        listed = select(prepared, "*", _numbers=f"explode(array({array(f'double({number})' for number in numbers)}))")
+        size = {"ml_attr": {"num_attrs": len(self.features)}}
+        vector = array_to_vector(F.col("_numbers")).alias("features", metadata=size)
+        return end_fused_code(listed.select("*", vector).drop("_numbers"))
+
+
+def _write_sums(sums: DataFrame, folder: str) -> None:
+    """Each category gets a folder of its own, so that Spark sees which of them are small enough to broadcast."""
+    sums.write.partitionBy("category").parquet(folder, mode="append")

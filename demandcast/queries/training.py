@@ -1,43 +1,61 @@
-"""Models and training jobs. They learn from every row, at the quick size unless another is given."""
+"""Models and training jobs. They learn from every row, at the quick size unless another is given.
+
+Queries that measure accuracy log it, and add it to ``report`` if they are given one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.models.settings import QUICK, ModelSet
+from demandcast.models.settings import FULL, QUICK, ModelSet
 from demandcast.plans import diagnostics, training_jobs
 from demandcast.plans.cross_validated import train_advanced_models, train_baseline_models
-from demandcast.plans.early_window import early_window_training
+from demandcast.plans.early_window import EarlyWindowTraining
 from demandcast.plans.end_to_end import run_end_to_end
+from demandcast.plans.from_deliveries import run_from_deliveries
+from demandcast.plans.specialist import retrain
 from demandcast.queries.inputs import PANEL_FILES, as_csv_inputs, both_panels, scratch_output
 from demandcast.reporting import Report
 from demandcast.sources.tables import read_table
 
 
-def boost_early_stopping(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+def boost_early_stopping(
+    spark: SparkSession, folder: str, models: ModelSet = QUICK, report: Report | None = None
+) -> DataFrame:
     """Out-of-fold and fold-averaged predictions of trees that stop when their held-out fold stops improving."""
-    runs = train_baseline_models(*both_panels(spark, folder), {"stopped": models.stopped}, Report())
+    runs = train_baseline_models(*both_panels(spark, folder), {"stopped": models.stopped}, report or Report())
     return runs["stopped"].predictions
 
 
-def boost_subsampled(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+def boost_subsampled(
+    spark: SparkSession, folder: str, models: ModelSet = QUICK, report: Report | None = None
+) -> DataFrame:
     """Out-of-fold and fold-averaged predictions of trees grown on samples of the rows and features."""
-    runs = train_baseline_models(*both_panels(spark, folder), {"sampled": models.sampled}, Report())
+    runs = train_baseline_models(*both_panels(spark, folder), {"sampled": models.sampled}, report or Report())
     return runs["sampled"].predictions
 
 
-def boost_tail_weighted(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+def boost_tail_weighted(
+    spark: SparkSession, folder: str, models: ModelSet = QUICK, report: Report | None = None
+) -> DataFrame:
     """Out-of-fold and fold-averaged predictions of trees that weigh peak rows more heavily."""
-    runs = train_advanced_models(*both_panels(spark, folder), {"weighted": models.weighted}, Report())
+    runs = train_advanced_models(*both_panels(spark, folder), {"weighted": models.weighted}, report or Report())
     return runs["weighted"].predictions
 
 
-def boost_asymmetric(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+def boost_asymmetric(
+    spark: SparkSession, folder: str, models: ModelSet = QUICK, report: Report | None = None
+) -> DataFrame:
     """Out-of-fold and fold-averaged predictions of the peak specialist, for which missed peaks count threefold."""
-    runs = train_advanced_models(*both_panels(spark, folder), {"specialist": models.specialist}, Report())
+    runs = train_advanced_models(*both_panels(spark, folder), {"specialist": models.specialist}, report or Report())
     return runs["specialist"].predictions
 
 
+def boost_categories(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+    """Every row's prediction from trees that see only its slot and its raw categories, places included."""
+    return diagnostics.predict_from_categories(*both_panels(spark, folder), models.early)
+
+
 def boosting_curve(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
     """Training and held-out loss after every tree of every fold, and where early stopping would end."""
     return diagnostics.boosting_curves(*both_panels(spark, folder), models.stopped)
@@ -48,15 +66,19 @@ def feature_importance(spark: SparkSession, folder: str, models: ModelSet = QUIC
     return diagnostics.feature_importance(*both_panels(spark, folder), models.sampled)
 
 
-def validate_early_window(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+def validate_early_window(
+    spark: SparkSession, folder: str, models: ModelSet = QUICK, report: Report | None = None
+) -> DataFrame:
     """The early-window model's predictions for cells that it has never seen, beside the naive forecast."""
-    with early_window_training(read_table(spark, folder, "train_panel")) as training:
-        return training.validate(models.early_check, Report())
+    training = EarlyWindowTraining.of(read_table(spark, folder, "train_panel"))
+    return training.validate(models.early_check, report or Report())
 
 
-def validate_next_day(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+def validate_next_day(
+    spark: SparkSession, folder: str, models: ModelSet = QUICK, report: Report | None = None
+) -> DataFrame:
     """Predictions for the forecast day's labelled rows from the reference day alone, beside each cell's mean."""
-    return diagnostics.validate_next_day(read_table(spark, folder, "train_panel"), models.sampled, Report())
+    return diagnostics.validate_next_day(read_table(spark, folder, "train_panel"), models.sampled, report or Report())
 
 
 def forecast_baseline(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
@@ -86,3 +108,13 @@ def forecast_early_window_rich(spark: SparkSession, folder: str, models: ModelSe
 def forecast_end_to_end(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
     """The final forecast retrained from the panels alone, beside the three forecasts that it is made of."""
     return run_end_to_end(as_csv_inputs(spark, folder, **PANEL_FILES), scratch_output(spark), models).rows
+
+
+def forecast_from_deliveries(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+    """A forecast for every score id in the raw CSV deliveries, learnt from their train rows, beside the cell mean."""
+    return run_from_deliveries(read_table(spark, folder, "panel_lines"), scratch_output(spark), models).rows
+
+
+def retrain_specialist(spark: SparkSession, folder: str, models: ModelSet = FULL) -> DataFrame:
+    """The peak specialist at full size: every row's prediction, and how many trees each fold grew and kept."""
+    return retrain(*both_panels(spark, folder), [folder], scratch_output(spark), models.specialist).rows

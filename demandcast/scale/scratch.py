@@ -80,11 +80,16 @@ class RollingTable:
     def replace(self, frame: DataFrame) -> DataFrame:
         files, path = _new_folder(frame.sparkSession, self._purpose)
         stored = _write_and_read(frame, path)
+        self.discard()
+        self._previous = files, path
+        return stored
+
+    def discard(self) -> None:
+        """Remove the stored step, which nothing may read any more."""
         if self._previous:
             owner, superseded = self._previous
             owner.remove_own_folder(superseded)
-        self._previous = files, path
-        return stored
+            self._previous = None
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> tuple[FileSystem, str]:

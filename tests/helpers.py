@@ -111,7 +111,7 @@ def as_pandas(table):
     return table.to_pandas().set_index("row_id").sort_index()
 
 
-def assert_beats_cell_means(predictions, folder):
+def assert_beats_cell_means(predictions, folder, share=1):
     """A forecast covers the score rows, and is closer to the late labels than each cell's mean demand is."""
     baseline = """
         SELECT row_id, coalesce(mean, (SELECT avg(demand) FROM train_panel)) AS cell_mean, demand
@@ -121,7 +121,7 @@ def assert_beats_cell_means(predictions, folder):
     rows = run_sql(baseline, folder).to_pandas().set_index("row_id")
     assert predictions.index.equals(rows.index)
     assert predictions.between(0, 1).all()
-    assert ((predictions - rows.demand) ** 2).mean() < ((rows.cell_mean - rows.demand) ** 2).mean()
+    assert ((predictions - rows.demand) ** 2).mean() < share * ((rows.cell_mean - rows.demand) ** 2).mean()
 
 
 def plan_of(rows):
@@ -135,11 +135,11 @@ def assert_scalable(rows):
     assert not re.search(r"Window \[.*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def run_queries(spark, folder, names):
+def run_queries(spark, folder, names, options=None):
     """Run queries side by side, since each leaves most cores idle. Returns their finished futures of Arrow tables."""
 
     def run(name):
-        rows = all_queries()[name](spark, folder)
+        rows = all_queries()[name](spark, folder, **(options or {}).get(name, {}))
         assert_scalable(rows)
         return rows.toArrow()
 

@@ -4,14 +4,15 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from demandcast.functions.losses import ASYMMETRIC_LOSS, TAIL_WEIGHTS, AsymmetricLoss
 from demandcast.models import boosting
 from demandcast.models.settings import FULL, QUICK, Boosting
-from demandcast.models.training import fit_folds, fold_average, out_of_fold, training_data
-from demandcast.models.vectors import MAX_LEVELS, Vectorizer
+from demandcast.models.training import fit_folds, forecast_with, loss_curves, out_of_fold, training_data
 from demandcast.operators.folds import split_fold
-from tests.helpers import column, frame, plan_of
+from demandcast.plans.diagnostics import predict_from_categories
+from tests.helpers import column, frame, plan_of, reading, score_rows, train_rows
 
 SCHEMA = "split string, row_id long, fold int, x double, demand double"
 SMALL = Boosting(trees=5, depth=2, rate=0.5, bins=32)
@@ -32,13 +33,15 @@ def data(spark):
 
 
 def predictions(model, rows):
-    return column(boosting.predict(model, rows), "prediction")
+    return column(model.predict(rows), "prediction")
 
 
 def test_boosting_tree_by_tree_equals_the_built_in_loop_across_checkpoints(data):
-    stepwise = boosting.fit(data.labelled, replace(SMALL, loss=AsymmetricLoss(penalty=1.0)), trees_per_checkpoint=2)
-    built_in = boosting.fit(data.labelled, SMALL)
-    assert predictions(stepwise, data.labelled) == pytest.approx(predictions(built_in, data.labelled))
+    vectors = data.vectorizer.apply(data.labelled)
+    stepwise = boosting.fit(vectors, replace(SMALL, loss=AsymmetricLoss(penalty=1.0)), trees_per_checkpoint=2)
+    built_in = data.fit(SMALL)
+    found = column(boosting.predict(stepwise.trees, vectors), "prediction")
+    assert found == pytest.approx(predictions(built_in, data.labelled))
 
 
 @pytest.mark.parametrize(
@@ -49,25 +52,48 @@ def test_boosting_tree_by_tree_equals_the_built_in_loop_across_checkpoints(data)
 def test_each_objective_reaches_its_own_optimum(spark, objective, expected):
     rows = [("train", place, 0, x, label) for place, (x, label) in enumerate([(0.0, 0.0), (0.0, 1.0), (1.0, 0.3)])]
     with training_data(frame(spark, SCHEMA, rows), ["x"]) as tiny:
-        model = boosting.fit(tiny.labelled, replace(SMALL, trees=2, **objective))
+        model = tiny.fit(replace(SMALL, trees=2, **objective))
         assert predictions(model, tiny.labelled) == pytest.approx([expected, expected, 0.3])
 
 
 def test_a_peak_stops_counting_threefold_once_it_is_over_predicted(spark):
     rows = [("train", place, 0, x, label) for place, (x, label) in enumerate([(0.0, 0.8), (0.0, 1.0), (1.0, 0.3)])]
     with training_data(frame(spark, SCHEMA, rows), ["x"]) as tiny:
-        model = boosting.fit(tiny.labelled, replace(SMALL, trees=2, rate=1.0, loss=ASYMMETRIC_LOSS))
+        model = tiny.fit(replace(SMALL, trees=2, rate=1.0, loss=ASYMMETRIC_LOSS))
         assert predictions(model, tiny.labelled)[0] == pytest.approx((0.8 + 3 * 1.0) / 4)
 
 
 @pytest.mark.parametrize("patience", [1, 3])
 def test_early_stopping_keeps_the_best_length(data, patience):
-    training, validation = split_fold(data.labelled, 0)
-    overfitting = Boosting(trees=14, depth=1, rate=1.0, bins=32)
-    grown = boosting.fit(training, overfitting)
-    losses = grown.evaluateEachIteration(validation.selectExpr("*", "1D AS row_weight"), "squared")
-    stopped = boosting.fit(training, replace(overfitting, patience=patience), validation)
-    assert 1 < stopped.getNumTrees == boosting.best_length(losses, patience) < grown.getNumTrees
+    training, validation = split_fold(data.vectorizer.apply(data.labelled), 0)
+    overfitting = Boosting(trees=20, depth=1, rate=1.0, bins=32)
+    built_in = GBTRegressor(labelCol="demand", maxIter=20, maxDepth=1, stepSize=0.5).fit(training)
+    losses = built_in.evaluateEachIteration(validation, "squared")
+    stopped = boosting.fit(training, replace(overfitting, patience=patience), validation, trees_per_checkpoint=3)
+    assert 1 < stopped.n_kept == boosting.best_length(losses, patience) == stopped.n_grown - patience
+    assert stopped.held_out_losses == pytest.approx(losses[: stopped.n_grown])
+
+
+def test_a_curve_marks_a_stop_only_where_patience_ran_out(data):
+    cut_short = loss_curves(data, Boosting(trees=3, depth=1, rate=0.1, patience=2, bins=32))
+    assert (cut_short.count(), cut_short.where("is_stopping_point").count()) == (6, 0)
+
+
+def test_each_tree_draws_its_own_features_and_rows(spark):
+    names = list("abcde")
+    values = np.random.default_rng(11).random((300, 5))
+    schema = f"split string, row_id long, demand double, {', '.join(f'{name} double' for name in names)}"
+    rows = frame(spark, schema, [("train", place, row.mean(), *row) for place, row in enumerate(values)])
+    plain = replace(SMALL, trees=4, depth=5)
+    with training_data(rows, names) as wide:
+        models = [wide.fit(replace(plain, **share)) for share in ({}, {"feature_share": 0.8}, {"row_share": 0.85})]
+        assert predictions(models[0], wide.labelled) != predictions(models[2], wide.labelled)
+    used_by_all, used_by_some, _ = (
+        {tuple(tree.featureImportances.indices) for tree in model.fit.trees.trees} for model in models
+    )
+    assert used_by_all == {(0, 1, 2, 3, 4)}
+    assert len(used_by_some) > 1
+    assert set(map(len, used_by_some)) == {4}
 
 
 def test_patience_decides_how_long_a_plateau_may_be():
@@ -75,41 +101,48 @@ def test_patience_decides_how_long_a_plateau_may_be():
     assert [boosting.best_length(losses, patience) for patience in (1, 2, 3)] == [2, 2, 5]
 
 
-def test_a_folds_own_labels_do_not_affect_its_predictions(spark, data):
+def test_a_folds_own_labels_do_not_affect_its_predictions(spark):
+    def held_out(rows):
+        with_category = frame(spark, SCHEMA, rows).selectExpr("*", "string(int(x * 9)) AS weather")
+        with training_data(with_category, ["weather"]) as folded:
+            return out_of_fold(folded, fit_folds(folded, SMALL))
+
     flipped = [(*row[:4], 1 - row[4] if row[2] == 0 else row[4]) for row in noisy_rows()]
-    with training_data(frame(spark, SCHEMA, flipped), ["x"]) as other:
-        before, after = (out_of_fold(rows, fit_folds(rows, SMALL)) for rows in (data, other))
-        assert column(after.where("fold = 0"), "prediction") == column(before.where("fold = 0"), "prediction")
-        assert column(after.where("fold = 1"), "prediction") != column(before.where("fold = 1"), "prediction")
+    before, after = held_out(noisy_rows()), held_out(flipped)
+    assert column(after.where("fold = 0"), "prediction") == column(before.where("fold = 0"), "prediction")
+    assert column(after.where("fold = 1"), "prediction") != column(before.where("fold = 1"), "prediction")
 
 
 def test_a_lost_cache_is_rebuilt_to_give_the_same_model(spark):
     sampled = replace(SMALL, row_share=0.5)
     with training_data(frame(spark, SCHEMA, noisy_rows()).repartition(3), ["x"]) as rows:
-        before = predictions(boosting.fit(rows.labelled, sampled), rows.labelled)
+        before = predictions(rows.fit(sampled), rows.labelled)
         rows.labelled.unpersist(blocking=True)
-        assert predictions(boosting.fit(rows.labelled, sampled), rows.labelled) == before
+        assert predictions(rows.fit(sampled), rows.labelled) == before
 
 
 def test_score_rows_get_the_mean_of_the_fold_models(data):
     models = fit_folds(data, SMALL)
     expected = np.mean([predictions(model, data.unlabelled) for model in models.values()], axis=0)
-    assert column(fold_average(data, models), "demand") == pytest.approx(expected)
+    assert column(forecast_with(list(models.values()), data.unlabelled), "demand") == pytest.approx(expected)
 
 
 def test_a_filter_on_predictions_stays_above_the_vectors(data):
-    model = boosting.fit(data.labelled, replace(SMALL, trees=1))
-    above, beneath = plan_of(boosting.predict(model, data.unlabelled).where("prediction > 0.5")).split("Generate")
+    model = data.fit(replace(SMALL, trees=1))
+    above, beneath = plan_of(model.predict(data.unlabelled).where("prediction > 0.5")).split("Generate")
     assert "Filter" in above
     assert "UDF" not in beneath
 
 
-def test_rare_and_unseen_categories_share_a_level(spark):
-    seen = frame(spark, "weather string", [("rain",)] * 3 + [(f"kind {place}",) for place in range(100)])
-    vectorizer = Vectorizer.learn(seen, ["weather"])
-    assert len(vectorizer.levels["weather"]) == MAX_LEVELS - 1
-    vectors = vectorizer.apply(frame(spark, "row_id int, weather string", [(0, "rain"), (1, "hail")]), "row_id")
-    assert [vector[0] for vector in column(vectors, "features")] == [1, 0]
+def test_hundreds_of_values_of_a_category_are_each_learnt_and_unseen_ones_scored(spark):
+    levels = np.random.default_rng(12).choice([0.1, 0.5, 0.9], 300)
+    train = train_rows(spark, *(reading(levels[place % 300], weather=f"kind {place % 300}") for place in range(6000)))
+    score = score_rows(spark, *(reading(weather=f"kind {kind}") for kind in range(301)))
+    predicted = predict_from_categories(train, score, replace(SMALL, depth=3))
+    *seen, unseen = column(predicted.where("split = 'score'"), "prediction")
+    assert seen == pytest.approx(levels, abs=0.1)
+    assert 0 <= unseen <= 1
+    assert column(predicted.where("split = 'train'"), "prediction") == seen * 20
 
 
 def test_training_needs_labels(spark):
@@ -119,4 +152,4 @@ def test_training_needs_labels(spark):
 
 def test_resizing_keeps_what_sets_the_models_apart():
     assert (QUICK.specialist.loss, QUICK.weighted.weights) == (FULL.specialist.loss, FULL.weighted.weights)
-    assert (QUICK.sampled.patience, QUICK.sampled.row_share, QUICK.stopped.patience) == (None, 0.85, 1)
+    assert (QUICK.sampled.patience, QUICK.sampled.row_share, QUICK.stopped.patience) == (None, 0.85, 3)

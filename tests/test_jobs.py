@@ -10,15 +10,18 @@ import pytest
 from demandcast import cli
 from demandcast.models.settings import QUICK
 from demandcast.operators.predictions import MisalignedForecast
-from demandcast.plans import end_to_end, training_jobs
+from demandcast.plans import end_to_end, specialist, training_jobs
+from demandcast.plans.ingest import DeliveryStore
+from demandcast.queries import features_sql, panels_sql
 from demandcast.queries.inputs import PANEL_FILES, as_csv_inputs
 from demandcast.sources.csv_files import export_csv, read_forecast
 from demandcast.sources.forecast_files import publish_candidates, read_candidates
 from demandcast.sources.tables import read_published_table, read_table
 from demandcast.sources.versions import MARKER
-from tests.helpers import as_pandas, assert_beats_cell_means, column, frame, run_queries, run_sql
+from tests.helpers import as_pandas, assert_beats_cell_means, assert_same_table, column, frame, run_queries, run_sql
+from tests.test_stored_panels import GOOD, HEADER
 
-TINY = QUICK.resized(trees=1, depth=2, rate=0.5, patience=1, bins=32)
+TINY = QUICK.resized(trees=1, limit=2, depth=2, rate=0.5, patience=1, bins=32)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +31,7 @@ def folder(data_root):
 
 @pytest.fixture(scope="module")
 def published(spark, folder):
-    jobs = ("end_to_end", "advanced", "baseline", "early_window", "early_window_rich")
+    jobs = ("end_to_end", "advanced", "baseline", "early_window", "early_window_rich", "from_deliveries")
     return run_queries(spark, folder, [f"forecast_{job}" for job in jobs])
 
 
@@ -107,6 +110,36 @@ def test_a_restart_redoes_only_the_unfinished_stage(spark, data_root, tmp_path):
     pd.testing.assert_frame_equal(as_pandas(resumed.rows.toArrow()), first)
 
 
+def test_a_forecast_from_deliveries_beats_their_cell_means(published, folder):
+    check = f"""
+        WITH {features_sql.PANEL},
+        accepted AS (SELECT DISTINCT * EXCLUDE (file_name) FROM ({panels_sql.INGEST_PANEL_CSV})),
+        wanted AS (
+            SELECT row_id, geohash, coalesce(avg(demand) OVER (PARTITION BY geohash), avg(demand) OVER ()) AS cell_mean,
+                4 * split_part(time_text, ':', 1)::INT + split_part(time_text, ':', 2)::INT // 15 AS slot
+            FROM accepted QUALIFY split = 'score'
+        )
+        SELECT row_id, avg(cell_mean) AS cell_mean, avg(usual) AS usual
+        FROM wanted LEFT JOIN (SELECT geohash, slot, avg(demand) AS usual FROM day48 GROUP BY ALL) USING (geohash, slot)
+        GROUP BY row_id"""
+    found, known = as_pandas(published["forecast_from_deliveries"].result()), as_pandas(run_sql(check, folder))
+    pd.testing.assert_series_equal(found.cell_mean, known.cell_mean)
+    assert found.demand.between(0, 1).all()
+    assert ((found.demand - known.usual) ** 2).mean() < ((known.cell_mean - known.usual) ** 2).mean()
+
+
+def test_a_restarted_specialist_reuses_its_finished_folds(spark, data_root, tmp_path):
+    data = as_csv_inputs(spark, f"{data_root}/sf0.001", **PANEL_FILES)
+    first = specialist.run_specialist(data, str(tmp_path), TINY).rows.toArrow()
+    next((tmp_path / "folds" / "3").glob(f"*/{MARKER}")).unlink()
+    resumed = specialist.run_specialist(data, str(tmp_path), TINY)
+    assert [fold["reused"] for fold in resumed.report.sections["folds"]] == [True, True, True, False, True]
+    assert_same_table(resumed.rows.toArrow(), first)
+    train, score = (as_pandas(first).query(f"split == '{split}'") for split in ("train", "score"))
+    assert (set(train.trees_grown), set(train.trees_kept) <= {1, 2}, score.trees_kept.count()) == ({2}, True, 0)
+    assert column(read_forecast(spark, f"{tmp_path}/specialist.csv"), "demand") == pytest.approx(list(score.prediction))
+
+
 def test_rewritten_panels_have_another_signature(spark, data_root):
     data = as_csv_inputs(spark, f"{data_root}/sf0.001", **PANEL_FILES)
     before = data.panel_signature()
@@ -187,3 +220,17 @@ def test_deliveries_streams_and_queries_from_the_command_line(spark, run_cli, da
     assert len(streamed["recent_batch_rows"]) == 1
     run_cli("query", "demand_bins_and_weights", folder, tmp_path / "bins")
     assert read_published_table(spark, str(tmp_path / "bins")).count() == train.count()
+
+
+def test_raw_deliveries_become_a_forecast_from_the_command_line(spark, run_cli, tmp_path):
+    unlabelled = HEADER.replace("demand,", ""), GOOD.replace("0.5,", "", 1), GOOD.replace("48,2:0,0.5", "49,3:0")
+    files = {"mon": [HEADER, GOOD, "broken"], "tue": [HEADER, GOOD, GOOD.replace("0.5,", "0.3,", 1)], "wed": unlabelled}
+    for day, lines in files.items():
+        (tmp_path / "landing" / day).mkdir(parents=True)
+        (tmp_path / "landing" / day / "rows.csv").write_text("\n".join(lines))
+    outcome = run_cli("from-deliveries", tmp_path / "landing", tmp_path / "out", "--size", "quick")
+    assert outcome["deliveries"] == [{"n_files": 3, "n_accepted": 5, "n_rejected": 1}]
+    assert column(read_forecast(spark, f"{tmp_path}/out/forecast"), "demand") == [pytest.approx(0.4, abs=0.11)]
+    assert DeliveryStore(spark, f"{tmp_path}/out/deliveries").quarantine().first().line_text == "broken"
+    with pytest.raises(ValueError, match="no labelled rows"):
+        run_cli("from-deliveries", tmp_path / "landing" / "wed", tmp_path / "other", "--size", "quick")
