@@ -17,11 +17,13 @@ from demandcast.operators.blending import STACK_WEIGHT
 from demandcast.operators.peaks import PEAK_RULE, PeakRule
 from demandcast.plans import final, training_jobs
 from demandcast.plans.end_to_end import run_end_to_end
+from demandcast.plans.from_deliveries import run_from_deliveries
 from demandcast.plans.results import JobResult
+from demandcast.plans.specialist import run_specialist
 from demandcast.queries.catalog import all_queries
 from demandcast.session import build_session
 from demandcast.sources.data_folder import DataFolder
-from demandcast.sources.delivery_files import raw_lines
+from demandcast.sources.delivery_files import raw_lines, read_delivery_lines
 from demandcast.sources.schemas import DEMAND_FEED, TRAIN_PANEL
 from demandcast.sources.tables import publish_table
 from demandcast.streaming.features import CellHistory, CellHourEncodings, EarlyProfiles
@@ -34,6 +36,7 @@ TRAINING_JOBS = {
     "advanced": training_jobs.run_advanced,
     "early-window": training_jobs.run_early_window,
     "early-window-rich": training_jobs.run_early_window_rich,
+    "specialist": run_specialist,
     "end-to-end": run_end_to_end,
 }
 STREAMED_TABLES = {
@@ -85,13 +88,14 @@ def _parser() -> ArgumentParser:
     job = jobs.add_parser("train", help="train models on train.csv and publish forecasts of test.csv")
     job.add_argument("job", choices=TRAINING_JOBS)
     _add_inputs(job)
-    job.add_argument("output")
-    job.add_argument("--size", choices=MODEL_SETS, default="full")
-    job.add_argument("--reference-day", type=int, default=CALENDAR.reference_day)
-    job.add_argument("--early-slots", type=int, default=CALENDAR.early_slots)
-    job.add_argument("--last-slot", type=int, default=CALENDAR.last_slot)
+    _add_training_options(job)
     job.set_defaults(run=_train)
 
+    job = jobs.add_parser("from-deliveries", help="load raw CSV deliveries, train on them and publish their forecast")
+    job.add_argument("landing")
+    _add_training_options(job)
+    job.set_defaults(run=_from_deliveries)
+
     job = jobs.add_parser("ingest", help="load the new CSV deliveries of a folder into a store")
     job.add_argument("landing")
     job.add_argument("store")
@@ -139,6 +143,19 @@ def _add_peak_options(job: ArgumentParser) -> None:
     job.add_argument("--single-file", action="store_true", help="write one CSV file, through one task")
 
 
+def _add_training_options(job: ArgumentParser) -> None:
+    job.add_argument("output")
+    job.add_argument("--size", choices=MODEL_SETS, default="full")
+    job.add_argument("--reference-day", type=int, default=CALENDAR.reference_day)
+    job.add_argument("--early-slots", type=int, default=CALENDAR.early_slots)
+    job.add_argument("--last-slot", type=int, default=CALENDAR.last_slot)
+
+
+def _calendar(args: Namespace) -> Calendar:
+    reference_date = CALENDAR.reference_date + timedelta(days=args.reference_day - CALENDAR.reference_day)
+    return Calendar(args.reference_day, reference_date, args.early_slots, args.last_slot)
+
+
 def _inputs(spark: SparkSession, args: Namespace) -> DataFolder:
     return DataFolder(spark, args.data, dict(args.input), args.multiline)
 
@@ -169,14 +186,17 @@ def _sweep(spark: SparkSession, args: Namespace) -> dict[str, Any]:
 
 
 def _train(spark: SparkSession, args: Namespace) -> dict[str, Any]:
-    reference_date = CALENDAR.reference_date + timedelta(days=args.reference_day - CALENDAR.reference_day)
-    calendar = Calendar(args.reference_day, reference_date, args.early_slots, args.last_slot)
-    return _outcome(TRAINING_JOBS[args.job](_inputs(spark, args), args.output, MODEL_SETS[args.size], calendar))
+    return _outcome(TRAINING_JOBS[args.job](_inputs(spark, args), args.output, MODEL_SETS[args.size], _calendar(args)))
+
+
+def _from_deliveries(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    lines = read_delivery_lines(spark, args.landing)
+    return _outcome(run_from_deliveries(lines, args.output, MODEL_SETS[args.size], _calendar(args)))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> dict[str, Any]:
     job = DeliveryIngest(spark, args.store)
-    job.start(raw_lines(spark.readStream, args.landing), every=args.every).awaitTermination()
+    job.start(raw_lines(spark, args.landing, streaming=True), every=args.every).awaitTermination()
     totals = ("count(*) AS n_files", "sum(n_accepted) AS n_accepted", "sum(n_rejected) AS n_rejected")
     return job.read().selectExpr(*totals).first().asDict()
 

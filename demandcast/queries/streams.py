@@ -1,4 +1,7 @@
-"""The streaming jobs' tables after whole stored tables have been replayed through them in several batches."""
+"""The streaming jobs' tables after whole stored tables have been replayed through them in several batches.
+
+Given a ``job_folder``, a query keeps its job there, and calling it again resumes where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -11,56 +14,58 @@ from demandcast.streaming.features import CellHistory, CellHourEncodings, EarlyP
 from demandcast.streaming.feed import AreaDemand, LatestReadings
 from demandcast.streaming.forecasts import BlendedPredictions, ForecastAccuracy, ForecastScoring
 from demandcast.streaming.ingest import DeliveryIngest
-from demandcast.streaming.replay import replay_deliveries, replay_table
+from demandcast.streaming.replay import replay_deliveries
 
 
-def stream_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_csv(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Good and bad lines per delivered file, loaded as the files land."""
-    job = DeliveryIngest(spark, scratch_output(spark))
-    for landed in replay_deliveries(read_table(spark, folder, "panel_lines")):
+    job = DeliveryIngest(spark, job_folder or scratch_output(spark))
+    for landed in replay_deliveries(read_table(spark, folder, "panel_lines"), job.staging):
         job.start(landed).awaitTermination()
     return job.read()
 
 
-def stream_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_readings(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The current reading of every row that the feed names."""
-    return LatestReadings(spark, scratch_output(spark)).catch_up(replay_table(spark, folder, "demand_feed"))
+    return LatestReadings(spark, job_folder or scratch_output(spark)).backfill(folder, "demand_feed")
 
 
-def stream_area_demand(spark: SparkSession, folder: str) -> DataFrame:
+def stream_area_demand(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The feed's demand and late messages per area and quarter hour."""
-    return AreaDemand(spark, scratch_output(spark)).catch_up(replay_table(spark, folder, "demand_feed"))
+    return AreaDemand(spark, job_folder or scratch_output(spark)).backfill(folder, "demand_feed")
 
 
-def stream_early_profile(spark: SparkSession, folder: str) -> DataFrame:
+def stream_early_profile(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Every cell's early-window profile of each day."""
-    return EarlyProfiles(spark, scratch_output(spark)).catch_up(replay_table(spark, folder, "train_panel"))
+    return EarlyProfiles(spark, job_folder or scratch_output(spark)).backfill(folder, "train_panel")
 
 
-def stream_cell_history(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cell_history(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The lag and rolling features for every cell's next row."""
-    return CellHistory(spark, scratch_output(spark)).catch_up(replay_table(spark, folder, "train_panel"))
+    return CellHistory(spark, job_folder or scratch_output(spark)).backfill(folder, "train_panel")
 
 
-def stream_encoding_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def stream_encoding_refresh(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The current encoding of every cell and hour."""
-    return CellHourEncodings(spark, scratch_output(spark)).catch_up(replay_table(spark, folder, "train_panel"))
+    return CellHourEncodings(spark, job_folder or scratch_output(spark)).backfill(folder, "train_panel")
 
 
-def stream_forecast_scoring(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
+def stream_forecast_scoring(
+    spark: SparkSession, folder: str, job_folder: str | None = None, models: ModelSet = QUICK
+) -> DataFrame:
     """A forecast for every score row as it arrives, from an early-window model that is saved beforehand."""
-    job = ForecastScoring(spark, scratch_output(spark))
+    job = ForecastScoring(spark, job_folder or scratch_output(spark))
     job.train_once(read_table(spark, folder, "train_panel"), models.early)
-    return job.catch_up(replay_table(spark, folder, "score_panel"))
+    return job.backfill(folder, "score_panel")
 
 
-def stream_blend_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_blend_predictions(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The gap-corrected blend of the stack and the specialist, which arrive separately."""
-    streams = [replay_table(spark, folder, name) for name in ("stack_preds", "specialist_preds")]
-    return BlendedPredictions(spark, scratch_output(spark)).catch_up(*streams)
+    job = BlendedPredictions(spark, job_folder or scratch_output(spark))
+    return job.backfill(folder, "stack_preds", "specialist_preds")
 
 
-def stream_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def stream_forecast_accuracy(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The anchor's accuracy per hour of the day as the true labels arrive."""
-    job = ForecastAccuracy(spark, scratch_output(spark), *read_tables(spark, folder, "anchor_preds", "score_panel"))
-    return job.catch_up(replay_table(spark, folder, "late_labels"))
+    at_rest = read_tables(spark, folder, "anchor_preds", "score_panel")
+    return ForecastAccuracy(spark, job_folder or scratch_output(spark), *at_rest).backfill(folder, "late_labels")

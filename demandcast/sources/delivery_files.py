@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+import re
 
-from demandcast.functions.sql import aggregate, select
+from pyspark.sql import DataFrame, SparkSession
+
+from demandcast.functions.sql import aggregate, select, text
 from demandcast.scale.scratch import RollingTable
+from demandcast.sources.filesystem import FileSystem
+
 
+def raw_lines(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+    """Every line of the files at any depth in a folder, with the start of the split that it was read in.
 
-def raw_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every line of the files in a folder, with its file's name and the start of the split that it was read in."""
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return select(reader.text(folder), file_name=name, block="_metadata.file_block_start", line_text="value")
+    A file is named by its path below the folder, or below the part of it before any wildcard. So ``mon/train.csv``
+    and ``tue/train.csv`` are two deliveries.
+    """
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", folder) or "."
+    # A path is a scheme, perhaps an authority, and then the names. The last name stays even if it is the folder's.
+    above = rf"^[^/]*(//[^/]*)?(/[^/]+){{0,{FileSystem(spark, fixed).depth(fixed)}}}/"
+    name = f"url_decode(replace(regexp_replace(_metadata.file_path, {text(above)}, ''), '+', '%2B'))"
+    lines = (spark.readStream if streaming else spark.read).option("recursiveFileLookup", True).text(folder)
+    return select(lines, file_name=name, block="_metadata.file_block_start", line_text="value")
 
 
 def number_lines(raw: DataFrame, staging: RollingTable) -> DataFrame:
@@ -30,4 +40,4 @@ def number_lines(raw: DataFrame, staging: RollingTable) -> DataFrame:
 
 
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return number_lines(raw_lines(spark.read, folder), RollingTable("lines"))
+    return number_lines(raw_lines(spark, folder), RollingTable("lines"))

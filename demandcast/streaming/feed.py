@@ -43,7 +43,8 @@ class AreaDemand(MergedTable):
     def transform(self, feed: DataFrame) -> DataFrame:
         due = f"{moment_of('day_no', 'hour', 'minute', self.calendar)} + INTERVAL {LATE_AFTER_MINUTES} MINUTES"
         placed = with_prefixes(with_time(readings(feed)))
-        messages = first_sightings(select(placed, "message_id", *self.keys, "demand", late=f"received_at > {due}"))
+        copies = select(placed, "message_id", *self.keys, "demand", late=f"received_at > {due}")
+        messages = first_sightings(copies, "message_id")
         return select(messages, *self.keys, n_messages="1L", n_late="bigint(late)", total="demand", peak="demand")
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+import math
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.config import CALENDAR, Calendar
-from demandcast.functions.losses import r2, squared_error
+from demandcast.functions.losses import squared_error
 from demandcast.functions.numeric import mix
 from demandcast.functions.sql import aggregate, select
 from demandcast.models.settings import Boosting
 from demandcast.operators.blending import STACK_WEIGHT
 from demandcast.operators.panel import with_time
 from demandcast.operators.peaks import GAP_RULE, PeakRule, correct_peaks
-from demandcast.plans.early_window import EarlyWindowModel, early_window_training
-from demandcast.scale.scratch import materialize
+from demandcast.operators.tallies import DEVIATION, as_tallies, tally
+from demandcast.plans.early_window import EarlyWindowModel, EarlyWindowTraining
 from demandcast.sources.schemas import PREDICTIONS
-from demandcast.sources.versions import VersionedFolder
+from demandcast.sources.versions import Version, VersionedFolder
 from demandcast.streaming.once import first_matches
-from demandcast.streaming.tables import AggregatedTable, AppendedTable, MergedTable
+from demandcast.streaming.tables import MergedTable
 
+_MAX_PAGES = 2**14
 
-class ForecastScoring(AppendedTable):
-    """A forecast for every arriving score row, from the early-window model saved in the job's folder."""
 
-    columns = PREDICTIONS
+class ForecastScoring(MergedTable):
+    """A forecast for every arriving score row, from the early-window model saved in the job's folder."""
 
     @property
     def model_folder(self) -> str:
@@ -32,11 +35,14 @@ class ForecastScoring(AppendedTable):
     def train_once(self, train: DataFrame, settings: Boosting, calendar: Calendar = CALENDAR) -> None:
         """Fit and save the model, unless an earlier run has."""
         if VersionedFolder(self.spark, self.model_folder).latest() is None:
-            with early_window_training(train, calendar) as training:
-                training.fit(settings).save(self.model_folder)
+            EarlyWindowTraining.of(train, calendar).fit(settings).save(self.model_folder)
 
-    def transform(self, score: DataFrame) -> DataFrame:
-        return EarlyWindowModel.load(self.spark, self.model_folder).forecast(score)
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self._model.forecast(batch)
+
+    @cached_property
+    def _model(self) -> EarlyWindowModel:
+        return EarlyWindowModel.load(self.spark, self.model_folder)
 
 
 class BlendedPredictions(MergedTable):
@@ -58,26 +64,43 @@ class BlendedPredictions(MergedTable):
         blended = select(pairs, "*", base=mix("stack", "specialist", STACK_WEIGHT))
         return select(correct_peaks(blended, self.rule), *PREDICTIONS)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return rows
-
 
-class ForecastAccuracy(AggregatedTable):
-    """A published forecast's bias, squared error and R² per hour of the day, over the labels so far."""
+class ForecastAccuracy(MergedTable):
+    """A published forecast's bias, squared error and R² per hour of the day, over the labels so far.
 
-    keys = ("hour",)
+    The forecast is stored once in the job's folder, in pages of ids, and a batch reads only the pages of its labels.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, forecast: DataFrame, score: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, forecast: DataFrame, score: DataFrame, page_rows: int = 2**22
+    ) -> None:
         super().__init__(spark, folder)
-        hours = select(with_time(score), "row_id", "hour")
-        self.published = hours.join(select(forecast, "row_id", prediction="demand"), "row_id")
-
-    def transform(self, labels: DataFrame) -> DataFrame:
-        return aggregate(
-            labels.join(materialize(self.published, "published"), "row_id"),
-            self.keys,
-            n_rows="count(*)",
-            bias="avg(prediction - demand)",
-            mse=f"avg({squared_error()})",
-            r2=r2(),
-        )
+        self._forecast, self._score, self._page_rows = forecast, score, page_rows
+
+    def changes(self, labels: DataFrame, batch_id: int) -> DataFrame:
+        pages = [page for (page,) in labels.selectExpr(self._paged.notes["page"]).distinct().collect()]
+        stored = self.spark.read.schema("row_id long, hour int, prediction double, page int").parquet(self._paged.path)
+        matched = labels.join(stored.where(stored.page.isin(pages)), "row_id")
+        return self.merge(select(as_tallies(matched), "*", error="prediction - demand", squared=squared_error()))
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return tally(rows, ["hour"], "error", "squared")
+
+    def present(self, merged: DataFrame) -> DataFrame:
+        means = {"bias": "sum(error) / sum(_rows)", "mse": "sum(squared) / sum(_rows)"}
+        hours = aggregate(merged, ["hour"], n_rows="sum(_rows)", **means, deviation=DEVIATION)
+        unexplained = "try_divide(mse * n_rows, deviation * deviation * (n_rows - 1))"
+        return select(hours, "hour", "n_rows", *means, r2=f"if(deviation = 0, double(mse = 0), 1 - {unexplained})")
+
+    @cached_property
+    def _paged(self) -> Version:
+        stored = VersionedFolder(self.spark, f"{self.folder}/forecast")
+        if stored.latest() is None:
+            count, low, high = self._score.selectExpr("count(*)", "min(row_id)", "max(row_id)").fillna(0).first()
+            pages = min(count // self._page_rows + 1, _MAX_PAGES)
+            page = f"int(width_bucket(row_id, {low}D, {math.nextafter(high + 1, math.inf)}D, {pages}))"
+            hours = select(with_time(self._score), "row_id", "hour", page=page)
+            rows = hours.join(select(self._forecast, "row_id", prediction="demand"), "row_id")
+            with stored.publish(page=page) as version:
+                rows.hint("rebalance", "page").write.partitionBy("page").parquet(version.path, mode="append")
+        return stored.current()

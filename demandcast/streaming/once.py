@@ -15,9 +15,10 @@ from demandcast.functions.sql import aggregate, select
 from demandcast.operators.predictions import of_source, usable_values
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch that brings its first copy."""
-    sighted = aggregate(_stamped(stream), stream.columns, _seen=_only("_batch_time"))
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row per key, in the batch that brings the first. Rows with the same key are copies."""
+    others = {name: f"first({name})" for name in stream.columns if name != key}
+    sighted = aggregate(_stamped(stream), [key], **others, _seen=_only("_batch_time"))
     return sighted.where("_seen = current_timestamp()").drop("_seen")
 
 

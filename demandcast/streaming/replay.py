@@ -1,18 +1,21 @@
-"""Stored tables as streams, to backfill a streaming job with history before it goes live."""
+"""Stored tables as streams, to backfill a streaming job with history before it goes live.
+
+A stream's checkpoint names the files that it has read. So pieces of a table are staged once, in a ``staging``
+folder that belongs to the job and outlives the application, and a restart finds the same files again.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from demandcast.functions.sql import select
-from demandcast.scale.scratch import scratch_folder
 from demandcast.scale.skew import hash_bucket
-from demandcast.sources.filesystem import FileSystem
 from demandcast.sources.schemas import PANEL_LINES, TABLES, ddl
 from demandcast.sources.tables import read_table, table_path
+from demandcast.sources.versions import VersionedFolder
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
@@ -26,25 +29,33 @@ def watch_folder(
     return spark.readStream.schema(ddl(columns)).options(**limit).parquet(folder)
 
 
-def replay_table(spark: SparkSession, folder: str, name: str, batches: int = MIN_BATCHES) -> DataFrame:
-    """All rows of a table, in ``batches`` batches or more. A table of too few files is first copied in pieces."""
+def replay_table(spark: SparkSession, folder: str, name: str, staging: str, batches: int = MIN_BATCHES) -> DataFrame:
+    """All rows of a table, in ``batches`` batches or more. A table of too few files is first staged in pieces."""
     rows, path = read_table(spark, folder, name), table_path(folder, name)
     n_rows, n_files = rows.selectExpr("count(*)", "count(DISTINCT _metadata.file_path)").first()
-    if n_files < batches:
-        path = scratch_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(path, mode="append")
-        n_files = len(FileSystem(spark, path).children(path, "part-"))
+    staged = VersionedFolder(spark, f"{staging}/{name}")
+    if n_files < batches or staged.latest():
+        path = _stage_once(staged, rows.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)), n_rows)
+        n_files = len(staged.files.children(path, "part-"))
     return watch_folder(spark, path, TABLES[name], min(max(n_files // batches, 1), MAX_FILES_PER_BATCH))
 
 
-def replay_deliveries(lines: DataFrame, waves: int = MIN_BATCHES) -> Iterator[DataFrame]:
-    """Land all deliveries in a few waves of whole files, and yield the stream of landed lines after each wave."""
+def replay_deliveries(lines: DataFrame, staging: str, waves: int = MIN_BATCHES) -> Iterator[DataFrame]:
+    """Let all deliveries arrive in a few waves of whole files, and yield the stream of arrived lines after each."""
     spark = lines.sparkSession
-    yard = f"{scratch_folder(spark, 'replay')}/yard"
-    files = FileSystem(spark, yard)
-    files.make_folder(yard)
-    files.make_folder(f"{yard}/landed")
-    select(lines, *PANEL_LINES, wave=hash_bucket(["file_name"], waves)).write.partitionBy("wave").parquet(f"{yard}/due")
-    for wave in files.children(f"{yard}/due", "wave="):
-        files.move_within_own_folder(yard, f"due/{wave}", f"landed/{wave.replace('=', '-')}")
-        yield watch_folder(spark, f"{yard}/landed/*", PANEL_LINES)
+    staged = VersionedFolder(spark, f"{staging}/deliveries")
+    dealt = select(lines, *PANEL_LINES, wave=hash_bucket(["file_name"], waves))
+    path = _stage_once(staged, dealt.write.partitionBy("wave"), lines.count())
+    names = staged.files.children(path, "wave=")
+    for arrived in range(1, len(names) + 1):
+        yield watch_folder(spark, f"{path}/{{{','.join(names[:arrived])}}}", PANEL_LINES)
+
+
+def _stage_once(staged: VersionedFolder, writer: DataFrameWriter, n_rows: int) -> str:
+    if staged.latest() is None:
+        with staged.publish(n_rows=n_rows) as version:
+            writer.parquet(version.path, mode="append")
+    version = staged.current()
+    if version.notes["n_rows"] != n_rows:
+        raise ValueError(f"the table has changed since it was staged in {staged.path}; replay it into a new job")
+    return version.path

@@ -1,21 +1,20 @@
-"""Three ways to keep a stored table current from a stream, each of which resumes exactly where it stopped.
+"""Ways to keep a stored table current from a stream, each of which resumes exactly where it stopped.
 
-A job owns one folder, with its table and its stream checkpoint side by side.
+A job owns one folder, with its table, its stream checkpoint and any replayed input side by side.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from demandcast.functions.sql import aggregate, select
+from demandcast.session import temporary_settings
 from demandcast.sources.log_table import LogTable
-from demandcast.sources.schemas import ddl
+from demandcast.streaming.replay import replay_table
 
 # No input is ever too late, so state grows with the number of keys and belongs on disk rather than in the heap.
 STATE_SETTINGS = {
@@ -27,38 +26,32 @@ STATE_SETTINGS = {
 _STARTING = Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, for as long as a starting stream needs to copy them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamedTable(ABC):
     """A streaming job and the table that it maintains in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.staging = f"{folder}/input"
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"`` or, without one, work off what has arrived and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _STARTING, _state_on_disk(self.spark):
-            return writer.start()
+        with _STARTING:
+            left_open = {name: value for name, value in STATE_SETTINGS.items() if not self.spark.conf.get(name, None)}
+            with temporary_settings(self.spark, left_open):
+                return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work off what has arrived and return the table."""
         self.start(*streams).awaitTermination()
         return self.read()
 
+    def backfill(self, tables: str, *names: str) -> DataFrame:
+        """Replay whole tables of the folder ``tables``, or what a stopped backfill has left of them."""
+        return self.catch_up(*(replay_table(self.spark, tables, name, self.staging) for name in names))
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter: ...
 
@@ -67,32 +60,18 @@ class StreamedTable(ABC):
         """The table as of the last finished batch. It may be read while the stream runs."""
 
 
-class AppendedTable(StreamedTable):
-    """Rows that never change once written, stored by Spark's file sink."""
-
-    columns: dict[str, str]
-
-    @abstractmethod
-    def transform(self, *streams: DataFrame) -> DataFrame: ...
-
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.transform(*streams).writeStream.format("parquet").option("path", f"{self.folder}/table")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.columns)).parquet(f"{self.folder}/table")
-
-
 class MergedTable(StreamedTable):
     """A table that is its own state: each batch is reduced by ``merge`` and logged, and reading merges the log."""
 
     output_mode = "append"
 
-    @abstractmethod
-    def transform(self, *streams: DataFrame) -> DataFrame: ...
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        (stream,) = streams
+        return stream
 
-    @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows, some of which may have been merged before, to those that still matter."""
+        """Reduce rows, some of which may have been merged before, to those that still matter. By default all do."""
+        return rows
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self.merge(batch)

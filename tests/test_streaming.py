@@ -1,6 +1,8 @@
 """Streams end in the batch answer although their input is shuffled, they are restarted, and they crash mid-batch."""
 
+import re
 from contextlib import contextmanager
+from itertools import count
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from demandcast.operators.peaks import PEAK_RULE
-from demandcast.queries import streams_sql
-from demandcast.sources.delivery_files import raw_lines
+from demandcast.queries import streams, streams_sql
+from demandcast.queries.catalog import all_queries, sql_of
+from demandcast.sources.delivery_files import raw_lines, read_delivery_lines
 from demandcast.sources.log_table import LogTable
 from demandcast.sources.schemas import PREDICTIONS, TABLES
 from demandcast.sources.tables import read_tables, table_path
@@ -18,7 +21,8 @@ from demandcast.streaming.feed import AreaDemand, LatestReadings
 from demandcast.streaming.forecasts import BlendedPredictions, ForecastAccuracy
 from demandcast.streaming.ingest import DeliveryIngest
 from demandcast.streaming.replay import replay_table, watch_folder
-from tests.helpers import NAN, assert_same_table, forecast, run_sql
+from tests.helpers import NAN, as_tuples, assert_same_table, forecast, plan_of, reading, run_sql, score_rows, settings
+from tests.test_stored_panels import GOOD, HEADER
 
 JOBS = [
     (LatestReadings, [], ["demand_feed"], streams_sql.STREAM_LATEST_READINGS),
@@ -32,13 +36,14 @@ JOBS = [
 
 
 @contextmanager
-def crash_after_storing(monkeypatch):
+def crash_after_storing(monkeypatch, batch=0):
     """Stop the stream at the worst moment: its batch is in the table but not yet in the checkpoint."""
-    add = LogTable.add
+    add, stored = LogTable.add, count()
 
     def add_and_crash(*args):
         add(*args)
-        raise InterruptedError("crashed for the test")
+        if next(stored) == batch:
+            raise InterruptedError("crashed for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed for the test"):
         patch.setattr(LogTable, "add", add_and_crash)
@@ -57,8 +62,8 @@ def test_a_stream_survives_restarts_and_any_arrival_order(
         for name, table in tables.items():
             (tmp_path / name).mkdir(exist_ok=True)
             pq.write_table(table.take(waves[name][wave]), tmp_path / name / f"{wave}.parquet")
-        streams = [watch_folder(spark, str(tmp_path / name), TABLES[name]) for name in streamed]
-        return job(spark, str(tmp_path / "job"), *read_tables(spark, folder, *at_rest)).catch_up(*streams)
+        watched = [watch_folder(spark, str(tmp_path / name), TABLES[name]) for name in streamed]
+        return job(spark, str(tmp_path / "job"), *read_tables(spark, folder, *at_rest)).catch_up(*watched)
 
     assert land_and_run(0).count() > 0
     with crash_after_storing(monkeypatch):
@@ -76,7 +81,7 @@ def test_csv_files_are_loaded_as_they_land(spark, data_root, tmp_path, monkeypat
     def land_and_run(files):
         for name, texts in files:
             (landing / name).write_text("".join(f"{text}\n" for text in texts))
-        return job.catch_up(raw_lines(spark.readStream, str(landing)))
+        return job.catch_up(raw_lines(spark, str(landing), streaming=True))
 
     with crash_after_storing(monkeypatch):
         land_and_run([first])
@@ -88,13 +93,56 @@ def test_csv_files_are_loaded_as_they_land(spark, data_root, tmp_path, monkeypat
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
-    query = CellHourEncodings(spark, str(tmp_path)).start(replay_table(spark, folder, "train_panel"))
+    job = CellHourEncodings(spark, str(tmp_path))
+    query = job.start(replay_table(spark, folder, "train_panel", job.staging))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) >= 3
     assert sum(sizes) == pq.read_metadata(table_path(folder, "train_panel")).num_rows
 
 
+REPLAYED = [query for name, query in all_queries().items() if name.startswith("stream_") and sql_of(query)]
+
+
+@pytest.mark.parametrize("query", REPLAYED)
+def test_a_stopped_replay_resumes_from_its_job_folder(spark, data_root, tmp_path, monkeypatch, query):
+    folder = f"{data_root}/sf0.001"
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        with crash_after_storing(monkeypatch, batch=1):
+            query(spark, folder, str(tmp_path))
+        assert_same_table(query(spark, folder, str(tmp_path)).toArrow(), run_sql(sql_of(query), folder))
+    assert {staged.name for staged in tmp_path.glob("input/*/*")} == {"version=000001"}
+
+
+def test_a_finished_replay_adds_nothing_and_refuses_another_table(spark, data_root, tmp_path):
+    first, again = (streams.stream_cell_history(spark, f"{data_root}/sf0.001", str(tmp_path)).toArrow() for _ in "12")
+    assert_same_table(again, first)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_cell_history(spark, f"{data_root}/sf0.01", str(tmp_path))
+
+
+@pytest.mark.parametrize(("watched", "waves"), [("", [["mon", "tue"]]), ("/*", [["mon"], ["tue"]])])
+def test_files_of_one_name_in_two_folders_are_two_deliveries(spark, tmp_path, watched, waves):
+    job, landing = DeliveryIngest(spark, str(tmp_path / "job")), tmp_path / "land ing"
+    for days in waves:
+        for day in days:
+            (landing / day).mkdir(parents=True)
+            (landing / day / "train.csv").write_text(f"{HEADER}\n{GOOD}\n{GOOD}\n{day}\n")
+        job.catch_up(raw_lines(spark, f"{landing}{watched}", streaming=True))
+    job.store.load(read_delivery_lines(spark, str(landing)))
+    assert as_tuples(job.read()) == [("mon/train.csv", 2, 1, 0.5), ("tue/train.csv", 2, 1, 0.5)]
+    assert as_tuples(job.store.quarantine().select("line_no", "line_text")) == [(4, "mon"), (4, "tue")]
+    assert job.store.accepted().count() == 4
+
+
+def test_a_batch_of_labels_reads_only_its_pages_of_the_forecast(spark, tmp_path):
+    published = forecast(spark, [0.5] * 100), score_rows(spark, *[reading()] * 100)
+    changes = ForecastAccuracy(spark, str(tmp_path), *published, page_rows=10).changes(forecast(spark, [0.25] * 3), 0)
+    assert len(list(tmp_path.glob("forecast/*/page=*"))) > 9
+    assert re.search(r"PartitionFilters: \[.*\(page#\d+ = 1\)", plan_of(changes))
+    assert as_tuples(changes.select("_rows", "error")) == [(3, 0.75)]
+
+
 def test_an_id_is_appended_when_its_second_side_arrives_and_never_again(spark, tmp_path):
     job, counts = BlendedPredictions(spark, str(tmp_path / "job")), []
     for arrivals in [([0.2], []), ([0.2], [NAN]), ([0.2], [0.2, 0.2]), ([0.2], [0.2])]:
