@@ -4,6 +4,7 @@ N-grams of three to eight characters are hashed, with case folded and all but le
 inflected, shouted or decorated insults look alike. The n-grams whose counts differ significantly between the classes
 become features. A feature is the logarithm of the n-gram's density in the text times its log-count ratio, so that
 a penalty on the weights spares the n-grams that naive Bayes trusts. MLlib fits the logistic regression.
+A long text is as toxic as its worst passage, so that no amount of harmless text can dilute an attack.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcast.functions.sql import aggregate, double, select, with_columns
-from demandcast.llm.arrays import offsets_of, to_lists
+from demandcast.llm.arrays import offsets_of, owners, ranges, to_lists
 from demandcast.llm.labelled import labelled_sample
 from demandcast.llm.tasks import (
     Columns,
@@ -37,6 +38,7 @@ from demandcast.llm.tasks import (
 )
 from demandcast.scale.scratch import Workspace
 
+PASSAGE_LENGTH = 1024
 _SHORTEST, _LONGEST = 3, 8
 _HASH_BITS = 22
 # The G statistic that chance exceeds once in a thousand times.
@@ -53,11 +55,11 @@ class GramFeatures:
     hashes: np.ndarray
     ratios: np.ndarray
 
-    def of(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows, columns and values of the texts' sparse feature matrix, in order."""
-        row, gram, counts = _count_grams(texts, self._is_chosen)
+    def of(self, texts: pa.StringArray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rows, columns and values, in order, of the sparse feature matrix of the texts' ``_passages``."""
+        row, gram, counts = _count_grams(texts, passages, self._is_chosen)
         column = np.searchsorted(self.hashes, gram)
-        density = counts * _PER_CHARACTERS / (pc.utf8_length(texts).to_numpy()[row] + _EXTRA_CHARACTERS)
+        density = counts * _PER_CHARACTERS / (np.diff(passages)[row] + _EXTRA_CHARACTERS)
         return row, column, np.log1p(density) * self.ratios[column]
 
     @cached_property
@@ -73,10 +75,12 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def scores(self, texts: pa.StringArray) -> pa.DoubleArray:
-        row, column, values = self.features.of(texts)
-        margins = np.bincount(row, values * self.weights[column], len(texts)) + self.bias
-        return pa.array(np.exp(-np.logaddexp(0, -margins)))
+    def scores(self, texts: pa.StringArray, passage_length: int = PASSAGE_LENGTH) -> pa.DoubleArray:
+        passages = _passages(texts, passage_length)
+        row, column, values = self.features.of(texts, passages)
+        margins = np.bincount(row, values * self.weights[column], len(passages) - 1) + self.bias
+        worst = np.maximum.reduceat(margins, np.searchsorted(passages, _passages(texts)[:-1]))
+        return pa.array(np.exp(-np.logaddexp(0, -worst)))
 
 
 def train_toxicity(
@@ -112,8 +116,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add a ``score`` from 0 to 1 and ``predicted``, which is 1 from a score of 0.5 on. Nothing is shuffled.
 
-    Only a row's own whole text decides, so repeated rows get equal scores. A NULL or empty text has no features
-    and gets the score of the bias. Columns with the added names are replaced, and no rows give no rows.
+    The score is the highest of the text's passages, equal parts of at most ``PASSAGE_LENGTH`` characters. Only
+    a row's own text decides, so repeated rows get equal scores. A NULL or empty text has no features and gets the
+    score of the bias. Columns with the added names are replaced, and no rows give no rows.
     """
     scored = docs.withColumn("score", column_function(model.scores, "double")(whole_text(text_column)))
     return with_columns(scored, predicted="int(score >= 0.5)")
@@ -146,7 +151,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros((2, 2**_HASH_BITS), np.float32)
     for batch in batches:
         for part in slices(batch["text"], 2**18):
-            row, gram, counts = _count_grams(batch["text"][part])
+            texts = batch["text"][part]
+            row, gram, counts = _count_grams(texts, _passages(texts))
             cell = batch["label"][part].to_numpy()[row] << _HASH_BITS | gram
             np.add.at(totals.ravel(), cell, 1 + np.log(counts, dtype=np.float32))
     seen = np.flatnonzero(totals.any(axis=0)).astype(np.int32)
@@ -154,7 +160,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_vectors(features: GramFeatures, rows: pa.RecordBatch) -> Columns:
-    row, column, values = features.of(rows["text"])
+    row, column, values = features.of(rows["text"], _passages(rows["text"]))
     offsets = np.searchsorted(row, np.arange(len(rows) + 1))
     sparse = {
         "type": np.zeros(len(rows), np.int8),
@@ -165,13 +171,22 @@ def _as_vectors(features: GramFeatures, rows: pa.RecordBatch) -> Columns:
     return rows["label"], rows["weight"], pa.record_batch(sparse).to_struct_array()
 
 
+def _passages(texts: pa.StringArray, longest: int = 2**31) -> np.ndarray:
+    """Offsets that cut texts, each with a space at both ends, into equal parts of at most ``longest`` characters."""
+    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64) + 2
+    starts, n_parts = offsets_of(lengths), -(-lengths // longest)
+    row, part = owners(offsets_of(n_parts)), ranges(np.zeros_like(n_parts), n_parts)
+    return np.append(starts[row] + lengths[row] * part // n_parts[row], starts[-1])
+
+
 def _count_grams(
-    texts: pa.StringArray, is_wanted: np.ndarray | None = None
+    texts: pa.StringArray, passages: np.ndarray, is_wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's distinct n-gram hashes, or only the wanted ones, with how often it holds them."""
+    """The distinct hashes, or only the wanted ones, of the n-grams that begin in each passage, with their counts."""
     spaced = "".join(f" {text} " for text in texts.to_pylist())
     letters = _folded()[np.frombuffer(spaced.encode("utf-32-le"), np.uint32)]
-    ends = offsets_of(pc.utf8_length(texts).to_numpy() + 2)[1:]
+    whole = _passages(texts)
+    text_ends = whole[np.searchsorted(whole, passages[1:])]
     rolling, found = np.zeros(len(letters) + 1, np.uint32), []
     for length in range(1, _LONGEST + 1):
         rolling = (rolling[:-1] + letters[length - 1 :]) * np.uint32(0x9E3779B1)
@@ -179,8 +194,8 @@ def _count_grams(
         if length >= _SHORTEST:
             grams = rolling >> (32 - _HASH_BITS)
             starts = np.arange(len(grams)) if is_wanted is None else np.flatnonzero(is_wanted.take(grams))
-            row = np.searchsorted(ends, starts, "right")
-            found.append((row << _HASH_BITS | grams[starts])[starts + length <= ends[row]])
+            row = np.searchsorted(passages[1:], starts, "right")
+            found.append((row << _HASH_BITS | grams[starts])[starts + length <= text_ends[row]])
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     return cells >> _HASH_BITS, cells & (2**_HASH_BITS - 1), counts
 

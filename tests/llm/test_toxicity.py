@@ -41,7 +41,7 @@ def test_held_out_accuracy(spark, model):
 
 
 def test_disguised_and_late_insults_are_found(model):
-    late = LONG_TEXT + " muckhead" * 1500
+    late = LONG_TEXT + " you muckhead, you snollygus, you grubwit"
     texts = ["you GRUBWIT!!", "such snollyguses, ***muckheaded***", late, LONG_TEXT, prose(random.Random(9), 3)]
     assert [score >= 0.5 for score in model.scores(pa.array(texts)).to_pylist()] == [True, True, True, False, False]
 
