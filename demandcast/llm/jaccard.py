@@ -39,6 +39,9 @@ _BITS_PER_SHINGLE = 2
 # Rarity is counted on hashes just long enough that about one shingle in a thousand seems commoner than it is.
 _SPARE_RARITY_BITS = 8
 _CIRCLE = ["leader", "band"]
+_DESCRIPTION = (
+    "doc_id long, n_shingles long, n_own long, digest string, is_stored boolean, anchors array<long>, shingles binary"
+)
 
 
 def jaccard_classes(
@@ -114,8 +117,7 @@ def _describe(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
         holders = totals[np.unique(shingles >> (64 - rarity_bits), return_inverse=True)[1]]
         return rows["doc_id"], *_describe_sets(shingles, offsets, holders, ratio)
 
-    schema = "doc_id long, n_shingles long, digest string, is_stored boolean, anchors array<long>, shingles binary"
-    described = blocks.apply(describe, schema, blocks.totals(count, rarity_bits))
+    described = blocks.apply(describe, _DESCRIPTION, blocks.totals(count, rarity_bits))
     return described.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -146,6 +148,7 @@ def _describe_sets(shingles: np.ndarray, offsets: np.ndarray, holders: np.ndarra
         anchors.append(shingles[by_rarity[n_own[row] : n_rarest[row]]])
     return (
         sizes,
+        n_own,
         digests,
         is_stored,
         to_lists(np.concatenate(anchors).view(np.int64), offsets_of((n_rarest - n_own) * is_stored)),
@@ -157,11 +160,11 @@ def _circles(sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
     """The members of all circles. A band spans a doubling of size, and a set visits those of its smaller partners."""
     smallest_partner = f"(n_shingles * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
     bands = f"explode(sequence(length(bin({smallest_partner})), length(bin(n_shingles))))"
-    visits = space.store(select(sets, "node", "n_shingles", "anchors", band=bands))
-    held = select(visits, "node", "n_shingles", "band", anchor="explode(anchors)")
+    visits = space.store(select(sets, "node", "n_shingles", "n_own", "anchors", band=bands))
+    held = select(visits, "node", "n_shingles", "n_own", "band", anchor="explode(anchors)")
     leaders = aggregate(held, ["band", "anchor"], leader="min(node)", n="count(*)").where("n > 1").drop("n")
     joined = balanced_join(held, space.store(leaders), ["band", "anchor"], "node")
-    return joined.select(*_CIRCLE, "node", "n_shingles").distinct()
+    return joined.select(*_CIRCLE, "node", "n_shingles", "n_own").distinct()
 
 
 def _link(members: DataFrame, sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
@@ -187,26 +190,42 @@ def _link(members: DataFrame, sets: DataFrame, ratio: Fraction, space: Workspace
     if crowded.isEmpty():
         return roots
 
-    in_crowds = select(sized.where("n_parts > 1"), *_CIRCLE, "n_shingles", root="node")
+    in_crowds = select(sized.where("n_parts > 1"), *_CIRCLE, "n_shingles", "n_own", root="node")
     rooted = space.store(rename_nodes(in_crowds, "root", roots, "leader").withColumnRenamed("old_root", "node"))
-    further = compare(space.store(_remaining_seats(rooted, tile_weight, space)))
+    further = compare(space.store(_remaining_seats(rooted, ratio, tile_weight, space)))
     return roots if further.isEmpty() else component_roots(roots.toDF("a", "b").union(further), space)
 
 
-def _remaining_seats(members: DataFrame, tile_weight: int, space: Workspace) -> DataFrame:
-    """Tiles in which every two members of a circle meet, unless both belong to its largest component."""
+def _remaining_seats(members: DataFrame, ratio: Fraction, tile_weight: int, space: Workspace) -> DataFrame:
+    """Tiles in which every two members of a circle meet, unless both are of a kind that need not meet itself.
+
+    One such kind is the circle's largest component. The other is *loose*: sets with too many shingles of their own
+    to be the smaller side of a link, as are pages that share a template and little else.
+    """
     components = aggregate(members, [*_CIRCLE, "root"], weight=f"sum({_WEIGHT})")
-    layout = aggregate(
-        components,
-        _CIRCLE,
-        largest="max_by(root, weight)",
-        n_outside=f"ceil((sum(weight) - max(weight)) / {tile_weight})",
-        n_inside=f"ceil(max(weight) / {tile_weight})",
+    largest = space.store(aggregate(components, _CIRCLE, largest="max_by(root, weight)"))
+    needed = 2 * ratio / (1 + ratio)
+    is_loose = f"(n_shingles - n_own) * {needed.denominator} < n_shingles * {needed.numerator}"
+    kind = f"CASE WHEN root = largest THEN 'inside' WHEN {is_loose} THEN 'loose' ELSE 'open' END"
+    members = space.store(with_columns(balanced_join(members, largest, _CIRCLE, "node"), kind=kind))
+
+    # The parts are numbered kind by kind in this order, and a part skips those of its own kind if it may.
+    parts = {
+        f"n_{name}": f"ceil(sum(if(kind = '{name}', {_WEIGHT}, 0)) / {tile_weight})"
+        for name in ("open", "inside", "loose")
+    }
+    placed = select(
+        balanced_join(members, space.store(aggregate(members, _CIRCLE, **parts)), _CIRCLE, "node"),
+        "*",
+        own_first="CASE kind WHEN 'open' THEN 0 WHEN 'inside' THEN n_open ELSE n_open + n_inside END",
+        own_count="CASE kind WHEN 'open' THEN n_open WHEN 'inside' THEN n_inside ELSE n_loose END",
+        skipped="if(kind = 'open', 0, own_count)",
+        n_partners="n_open + n_inside + n_loose - skipped",
     )
     placed = with_columns(
-        balanced_join(members, space.store(layout.where("n_outside > 0")), _CIRCLE, "node"),
-        part="if(root = largest, n_outside + pmod(xxhash64(node), n_inside), pmod(xxhash64(node), n_outside))",
-        other="explode(sequence(0, n_outside + if(root = largest, 0, n_inside) - 1))",
+        with_columns(placed.where("n_partners > 0"), nth="explode(sequence(0, n_partners - 1))"),
+        part="own_first + pmod(xxhash64(node), own_count)",
+        other="nth + if(nth >= own_first, skipped, 0)",
     )
     tile = "xxhash64(leader, band, least(part, other), greatest(part, other))"
     return select(placed, "node", "n_shingles", tile=tile, root="root")

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from demandcast.llm import jaccard
 from demandcast.llm.arrays import offsets_of
 from demandcast.llm.corpus_counts import BLOCK_BYTES_SETTING
 from demandcast.llm.jaccard import (
@@ -15,6 +16,7 @@ from demandcast.llm.jaccard import (
     overlap_bounds,
     signatures,
 )
+from demandcast.llm.tasks import map_groups
 from tests.helpers import AS_IF_LARGE, as_tuples, column, settings
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, split_words, words
 
@@ -64,6 +66,18 @@ def test_odd_rows_and_a_long_text_that_differs_only_late(spark):
     assert as_tuples(jaccard_classes(documents(spark, rows), 4, 0.85)) == brute_force(rows, 4, 85)
 
 
+def test_crowds_of_near_copies_and_of_template_pages_cost_a_few_seats_each(spark, monkeypatch):
+    draw, seats = random.Random(22), []
+    original, template = words(draw, 100), words(draw, 100)
+    texts = [" ".join([*original, str(n)]) for n in range(150)]
+    texts += [" ".join(template + [f"{n}.{place}" for place in range(12)]) for n in range(150)]
+    monkeypatch.setattr(jaccard, "map_groups", lambda rows, *how: seats.append(rows.count()) or map_groups(rows, *how))
+    with settings(spark, {TILE_SHINGLES_SETTING: 8000}):
+        found = jaccard_classes(documents(spark, enumerate(texts)), 4, 0.85)
+    assert column(found, "component_id", by="doc_id") == [0] * 150 + list(range(150, 300))
+    assert sum(seats) <= 3 * len(texts)
+
+
 def test_a_tie_with_the_threshold_links(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (20, 17, 20, 16))]
     found = jaccard_classes(documents(spark, enumerate(texts)), 1, 0.85)
