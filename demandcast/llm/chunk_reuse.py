@@ -20,16 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.sql import aggregate
+from demandcast.functions.sql import aggregate, with_columns
 from demandcast.llm.arrays import distinct, from_binary, offsets_of, owners, ranges, row_sums, to_binary, to_lists
 from demandcast.llm.tasks import Columns, column_function, id_and_text, map_slices
 from demandcast.llm.text import as_bytes
 from demandcast.llm.tokenizer import PieceTokenizer
+from demandcast.scale.scratch import Workspace
 
 _NO_TOKEN = -1
 # Doubling the window four times gives a polynomial hash of the last 16 bytes.
 _WINDOW_STEPS = (1, 2, 4, 8)
 _BASE = 0x9E3779B1
+_RANK_ERROR = 1e-4
 
 
 def encode_documents(
@@ -141,7 +143,7 @@ def _shared_chunks(
     chunks = map_slices(texts, "text", partial(_list_chunks, chunk_bytes), schema)
     counted = aggregate(chunks, ["digest", "size"], n="count(*)", doc_id="min(doc_id)", start="min_by(start, doc_id)")
     shared = counted.where(f"n > 1 AND size <= {table_bytes} AND doc_id IS NOT NULL")
-    best = shared.orderBy(F.expr("(1 - n) * size"), "digest").limit(table_bytes // chunk_bytes).toArrow()
+    best = _most_saving(shared, table_bytes // chunk_bytes)
     best = best.filter(pc.less_equal(pc.cumulative_sum(best["size"].cast(pa.int64())), table_bytes))
 
     wanted = texts.join(F.broadcast(texts.sparkSession.createDataFrame(best)), "doc_id")
@@ -156,6 +158,16 @@ def _shared_chunks(
     return dict(zip(table["digest"].to_pylist(), table["ids"].to_pylist()))
 
 
+def _most_saving(chunks: DataFrame, count: int) -> pa.Table:
+    """The best chunks, in order. A sketch first rules out nearly all others, so that few are sorted in one place."""
+    with Workspace("chunks") as space:
+        ranked = space.store(with_columns(chunks, saving="(n - 1) * size + pmod(xxhash64(digest), 999999) / 1e6"))
+        level = 1 - count / max(ranked.count(), 1) - 2 * _RANK_ERROR
+        for least in ranked.approxQuantile("saving", [level], _RANK_ERROR) if level > 0 else []:
+            ranked = ranked.where(ranked.saving >= least)
+        return ranked.orderBy(F.desc("saving"), "digest").limit(count).toArrow()
+
+
 def _list_chunks(chunk_bytes: int, rows: pa.RecordBatch) -> Columns:
     data, offsets = from_binary(rows["text"])
     cuts = chunk_offsets(data, offsets, chunk_bytes)
