@@ -40,7 +40,7 @@ ODD_TEXTS = [
 # Each odd text, then a repeated row and two rows without an id.
 ODD_ROWS = [*enumerate(ODD_TEXTS, 1000), (1003, "one"), (None, "one"), (None, "nobody's text")]
 
-CLASHING = "block node row_no digest size ids label weight score predicted kept rule n_words part document _shard".split()
+CLASHING = "block node row_no digest size ids label weight score predicted kept rule n_words document _shard".split()
 
 
 def documents(spark, rows):

@@ -31,7 +31,8 @@ def all_links(vectors, labels):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     draw = np.random.default_rng(19)
     originals = unit(draw.normal(size=(2000, 64)))
-    vectors = np.vstack([originals, at_cosine(draw, originals[:1000], 0.9301), at_cosine(draw, originals[1000:], 0.9299)])
+    partners = at_cosine(draw, originals[:1000], 0.9301), at_cosine(draw, originals[1000:], 0.9299)
+    vectors = np.vstack([originals, *partners])
     labels = np.zeros(len(vectors), int)
     found, expected = classes(spark, vectors, labels).n_links, all_links(vectors, labels).sum(axis=1)
     assert (found <= expected).all()

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 
 from demandcast.llm.decision_list import Condition, DecisionList, learn_decision_list
 from demandcast.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
@@ -22,7 +21,8 @@ def brute_force(doc_id, text):
     repeats = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
     lines = [line for line in (text or "").split("\n") if split_words(line)]
     symbols = sum(letter in "#*$%&|<>" for letter in text or "")
-    return doc_id, len(split), sum(map(len, split)), symbols, len(lines) - len(set(lines)), len(repeats), len(set(split))
+    n_dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(split), sum(map(len, split)), symbols, n_dup_lines, len(repeats), len(set(split))
 
 
 def test_counts_equal_brute_force(spark):
@@ -58,7 +58,7 @@ def test_noise_and_one_sided_labels_teach_no_rule():
 
 def test_the_first_rule_that_fits_names_the_reason(spark):
     rules = DecisionList(((Condition("x", True, 2.0), Condition("x", False, 3.0)), (Condition("x", True, 1.0),)))
-    rows = spark.createDataFrame(pa.table({"row_id": [1, 2, 3]})).selectExpr("*", f"{rules.sql({'x': 'row_id'})} AS why")
+    rows = frame(spark, "row_id int", zip([1, 2, 3])).selectExpr("*", f"{rules.sql({'x': 'row_id'})} AS why")
     assert column(rows, "why") == [None, "x > 1", "x > 2 and x <= 3"]
 
 

@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from demandcast.llm import queries, queries_sql
+from demandcast.llm.__main__ import main
 from demandcast.llm.tokenizer import tokenizer_file
-from demandcast.sources.tables import table_path
+from demandcast.sources.tables import read_published_table, table_path
 from tests.helpers import arrow_table, as_tuples, assert_same_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, run_corpus_sql
 
@@ -95,6 +96,11 @@ def test_every_vector_is_returned(spark, folder):
     assert sorted(row.vec_id for row in queries.embedding_near_duplicates(spark, folder).collect()) == sorted(ids)
 
 
+def test_the_command_line_publishes_a_query(spark, folder, tmp_path):
+    main(["url_filter", folder, str(tmp_path)])
+    assert read_published_table(spark, str(tmp_path)).count() == pq.read_metadata(table_path(folder, "pages")).num_rows
+
+
 def write_corpus(spark, folder, rows, labels):
     documents(spark, rows).write.parquet(table_path(folder, "documents"))
     pq.write_table(arrow_table("doc_id long, quality int, toxic int", labels), table_path(folder, "labels"))
