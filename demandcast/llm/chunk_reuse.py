@@ -24,7 +24,7 @@ from demandcast.functions.sql import aggregate, with_columns
 from demandcast.llm.arrays import distinct, from_binary, offsets_of, owners, ranges, row_sums, to_binary, to_lists
 from demandcast.llm.tasks import Columns, column_function, id_and_text, map_slices
 from demandcast.llm.text import as_bytes
-from demandcast.llm.tokenizer import PieceTokenizer
+from demandcast.llm.tokenizer import BATCH_BYTES, PieceTokenizer
 from demandcast.scale.scratch import Workspace
 
 _NO_TOKEN = -1
@@ -65,7 +65,7 @@ def encode_documents(
         return rows["doc_id"], to_lists(ids, offsets), reused, *decoded
 
     schema = "doc_id long, ids array<int>, reused_bytes long" + (", decoded string" if with_decoded else "")
-    return map_slices(texts, "text", encode, schema)
+    return map_slices(texts, "text", encode, schema, BATCH_BYTES)
 
 
 def decode_ids(ids: Column | str, tokenizer_path: str) -> Column:

@@ -19,7 +19,7 @@ from demandcast.functions.sql import aggregate, select
 from demandcast.llm.arrays import from_binary, offsets_of, owners, ranges, scramble, to_binary
 from demandcast.llm.hilbert import hilbert_keys
 from demandcast.llm.tasks import Columns, id_and_text, map_slices
-from demandcast.llm.tokenizer import PieceTokenizer
+from demandcast.llm.tokenizer import BATCH_BYTES, PieceTokenizer
 from demandcast.scale.running import with_running_totals
 from demandcast.scale.scratch import materialize
 
@@ -55,7 +55,7 @@ def pack_documents(
     id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(end_id))
     encode = partial(_encode, docs.sparkSession.sparkContext.broadcast(tokenizer), id_type.type(end_id), dimensions)
     schema = "doc_id long, curve_key long, doc_tokens long, ids binary"
-    encoded = map_slices(id_and_text(docs, id_column, text_column), "text", encode, schema)
+    encoded = map_slices(id_and_text(docs, id_column, text_column), "text", encode, schema, BATCH_BYTES)
     encoded = materialize(encoded.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
 
     lengths = select(encoded, "curve_key", "doc_id", "row_no", "doc_tokens", curve="0")

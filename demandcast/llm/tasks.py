@@ -27,7 +27,7 @@ from demandcast.sources.filesystem import FileSystem
 Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray]
 
 _PACKAGE = __name__.partition(".")[0]
-_SLICE_SIZE = 2**21
+_SLICE_SIZE = 2**18
 # Counting this much for every row also bounds the number of rows in a slice.
 _ROW_SIZE = 2**9
 _shipping = threading.Lock()
@@ -58,14 +58,18 @@ def column_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -
 
 
 def map_slices(
-    rows: DataFrame, large: str, compute: Callable[[pa.RecordBatch], Columns], schema: str | StructType
+    rows: DataFrame,
+    large: str,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: str | StructType,
+    size: int = _SLICE_SIZE,
 ) -> DataFrame:
-    """Turn slices of rows, cut by the size of the column named ``large``, into any number of rows each."""
+    """Turn slices of rows, cut by the ``size`` of the column named ``large``, into any number of rows each."""
     as_table = table_builder(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch[large]):
+            for part in slices(batch[large], size):
                 yield from as_table(compute(batch[part])).to_batches()
 
     return rows.mapInArrow(run, schema)

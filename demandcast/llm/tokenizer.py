@@ -24,6 +24,9 @@ from demandcast.llm.arrays import from_binary, offsets_of, to_binary
 from demandcast.llm.merges import BYTE_LETTERS, Merges
 from demandcast.llm.text import WHITE_SPACE, as_bytes, byte_set
 
+# The more text is encoded at once, the more of its words are repeats.
+BATCH_BYTES = 2**21
+
 # Latin and Cyrillic letters that NFC leaves alone and that have one lower-case form.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]{1,32}$"
 

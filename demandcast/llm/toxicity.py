@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcast.functions.sql import aggregate, double, select, with_columns
-from demandcast.llm.arrays import offsets_of, owners, ranges, to_lists
+from demandcast.llm.arrays import from_binary, offsets_of, owners, ranges, to_lists
 from demandcast.llm.labelled import labelled_sample
 from demandcast.llm.tasks import (
     Columns,
@@ -41,6 +41,7 @@ from demandcast.scale.scratch import Workspace
 PASSAGE_LENGTH = 1024
 _SHORTEST, _LONGEST = 3, 8
 _HASH_BITS = 22
+_STRIPE = 2**14
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # Density is per this many characters. Texts count as a little longer, so that one word alone is not extreme.
@@ -102,14 +103,15 @@ def train_toxicity(
         texts = id_and_text(docs, id_column, text_column)
         sample = labelled_sample(texts, labels.select(id_column, label_column), examples_per_class, space)
         n, toxic, total = aggregate(sample, n="count(*)", toxic="sum(weight * label)", total="sum(weight)").first()
-        features = _choose_features(sample, max_features, space)
+        tasks = 1 + n // _EXAMPLES_PER_TASK
+        features = _choose_features(sample.coalesce(4 * tasks), max_features, space)
         if not len(features.hashes):
             return ToxicityModel(features, np.empty(0), math.log((toxic + 1) / (total - toxic + 2) if n else 1 / 2))
 
         schema = StructType.fromDDL("label int, weight double").add("features", VectorUDT())
         examples = space.store(map_slices(sample, "text", partial(_as_vectors, features), schema))
         regression = LogisticRegression(weightCol="weight", regParam=penalty / n, standardization=False, tol=1e-4)
-        fitted = regression.fit(examples.coalesce(math.ceil(n / _EXAMPLES_PER_TASK)))
+        fitted = regression.fit(examples.coalesce(tasks))
         return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -131,8 +133,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text")
 
 def _choose_features(sample: DataFrame, max_features: int, space: Workspace) -> GramFeatures:
     ship_library(sample.sparkSession)
-    tallies = sample.select("label", "text").mapInArrow(_tally, "gram int, clean float, toxic float")
-    counts = space.store(aggregate(tallies, ["gram"], clean="sum(clean)", toxic="sum(toxic)"))
+    tallies = sample.select("label", "text").mapInArrow(_tally, "stripe int, counts binary")
+    counts = space.store(tallies.groupBy("stripe").applyInArrow(_add_up, "gram int, clean double, toxic double"))
     share = aggregate(counts, share="try_divide(sum(toxic), sum(toxic + clean))").first().share
     if share in (None, 0, 1):
         return GramFeatures(np.empty(0, np.int32), np.empty(0))
@@ -147,16 +149,23 @@ def _choose_features(sample: DataFrame, max_features: int, space: Workspace) ->
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of each n-gram by class. Repeats within a text count by their logarithm."""
+    """A task's counts of each n-gram by class, in stripes of hashes. Repeats within a text count by their logarithm."""
     totals = np.zeros((2, 2**_HASH_BITS), np.float32)
     for batch in batches:
-        for part in slices(batch["text"], 2**18):
+        for part in slices(batch["text"]):
             texts = batch["text"][part]
             row, gram, counts = _count_grams(texts, _passages(texts))
             cell = batch["label"][part].to_numpy()[row] << _HASH_BITS | gram
             np.add.at(totals.ravel(), cell, 1 + np.log(counts, dtype=np.float32))
+    for first in range(0, 2**_HASH_BITS, _STRIPE):
+        counts = totals[:, first : first + _STRIPE].tobytes()
+        yield pa.record_batch({"stripe": pa.array([first], pa.int32()), "counts": [counts]})
+
+
+def _add_up(stripes: pa.Table) -> pa.Table:
+    totals = from_binary(stripes["counts"], np.float32)[0].reshape(-1, 2, _STRIPE).sum(axis=0, dtype=np.float64)
     seen = np.flatnonzero(totals.any(axis=0)).astype(np.int32)
-    yield pa.record_batch({"gram": seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
+    return pa.table({"gram": stripes["stripe"][0].as_py() + seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
 
 
 def _as_vectors(features: GramFeatures, rows: pa.RecordBatch) -> Columns:
