@@ -8,6 +8,7 @@ favour neither model. Neither the vocabulary nor the n-grams are capped, and nei
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from demandcast.llm.corpus_counts import Blocks
 from demandcast.llm.tasks import Columns, id_and_text
 from demandcast.llm.text import Words, extend, hash_each
 
-_KEY_BITS = 60
+# Keys are this many bits longer than the corpus's size, up to 63, so that under one in a million is ambiguous.
+_SPARE_KEY_BITS = 24
 _START, _END, _UNKNOWN, _ANY = scramble(np.arange(1, 5, dtype=np.uint64))
 _BLANK_PUNCTUATION = bytes.maketrans(b".,:;", b"    ")
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double, score double"
@@ -51,15 +53,17 @@ def cross_entropy_difference(
     # The target's ids travel to the blocks as rows without text, which spares the texts a join.
     marks = target_ids.select(id_column).toDF("doc_id").dropna().distinct().selectExpr("bigint(doc_id)", "string(NULL)")
     blocks = Blocks.of(id_and_text(docs, id_column, text_column).union(marks))
+    key_bits = min(63, blocks.n_bytes.bit_length() + _SPARE_KEY_BITS)
+    read = partial(_Block.of, key_bits=key_bits)
 
     def count_grams(rows: pa.Table, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _Grams.of(_Block.of(rows), holders >= min_documents, order).counts()
+        return _Grams.of(read(rows), holders >= min_documents, order).counts()
 
     def score(rows: pa.Table, holders: np.ndarray, totals: np.ndarray) -> Columns:
-        return _Grams.of(_Block.of(rows), holders >= min_documents, order).scores(totals.reshape(-1, 2), prior)
+        return _Grams.of(read(rows), holders >= min_documents, order).scores(totals.reshape(-1, 2), prior)
 
-    holders = blocks.totals(lambda rows: _Block.of(rows).target_holders(), _KEY_BITS)
-    return blocks.apply(score, _SCORES, holders, blocks.totals(count_grams, _KEY_BITS, holders))
+    holders = blocks.totals(lambda rows: read(rows).target_holders(), key_bits)
+    return blocks.apply(score, _SCORES, holders, blocks.totals(count_grams, key_bits, holders))
 
 
 @dataclass(frozen=True)
@@ -71,16 +75,17 @@ class _Block:
     word_keys: np.ndarray
     word_no: np.ndarray
     offsets: np.ndarray
+    key_bits: int
 
     @classmethod
-    def of(cls, rows: pa.Table) -> _Block:
+    def of(cls, rows: pa.Table, key_bits: int) -> _Block:
         docs = rows.filter(rows["text"].is_valid())
         in_target = pc.is_in(docs["doc_id"], rows["doc_id"].filter(rows["text"].is_null())).to_numpy()
         data, offsets = from_binary(docs["text"])
         blanked = np.frombuffer(data.tobytes().translate(_BLANK_PUNCTUATION), np.uint8)
         words = Words.of(to_binary(blanked, offsets).view(pa.string()))
-        keys, number = np.unique(hash_each(words.spellings) >> (64 - _KEY_BITS), return_inverse=True)
-        return cls(docs["doc_id"], in_target, keys, number[words.codes], words.offsets)
+        keys, number = np.unique(hash_each(words.spellings) >> (64 - key_bits), return_inverse=True)
+        return cls(docs["doc_id"], in_target, keys, number[words.codes], words.offsets, key_bits)
 
     def target_holders(self) -> tuple[np.ndarray, np.ndarray]:
         doc = owners(self.offsets)
@@ -115,7 +120,7 @@ class _Grams:
         for _ in range(order):
             grams.append(extend(np.roll(grams[-1], 1), tokens))
         exists = place >= np.array([1, *range(order)])[:, None]
-        coded = pa.array(np.array(grams)[exists] >> (64 - _KEY_BITS)).dictionary_encode()
+        coded = pa.array(np.array(grams)[exists] >> (64 - block.key_bits)).dictionary_encode()
         keys, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
         gram_no = np.full(exists.shape, len(keys), np.int32)
         gram_no[exists] = rank[coded.indices.to_numpy()]
