@@ -23,7 +23,7 @@ _SQUARED_ERROR = AsymmetricLoss(penalty=1.0)
 
 # The running predictions are stored after this many trees, so that a pass never evaluates more of them.
 TREES_PER_CHECKPOINT = 25
-# Starting MLlib costs about as much as a tree, so it is started for at least this many where the loss allows.
+# Starting MLlib costs as much as two trees, so it is started for at least this many where the loss allows.
 _LEAST_BLOCK = 10
 
 
@@ -53,6 +53,7 @@ def fit(
     """Fit a model, stopping early on ``validation`` if there is one and the settings have a patience.
 
     Trees are grown in blocks on the residuals of the blocks before. A block's losses are measured in one pass.
+    The rows are stored and cached, so a lost executor's share is read again.
     """
     patience = settings.patience if validation is not None else None
     weight = settings.weights.weight() if settings.weights else "1D"

@@ -19,6 +19,7 @@ from demandcast.models.vectors import Vectorizer
 from demandcast.operators.folds import FOLDS, split_fold
 from demandcast.operators.panel import IS_SCORE, IS_TRAIN
 from demandcast.scale.parallel import in_parallel
+from demandcast.scale.scratch import Workspace
 from demandcast.sources.versions import Version
 
 # Every level of every tree is a job. Small data is kept in few tasks, and large data in tasks that fit in memory.
@@ -79,10 +80,10 @@ class TrainingData:
 
 @contextmanager
 def training_data(stored: DataFrame, features: Sequence[str]) -> Iterator[TrainingData]:
-    """Cache the train rows of a stored feature table while models are fitted. Rows without folds get some by hash.
+    """Prepare the train rows of a stored feature table for the block. Rows without folds get some by hash.
 
-    A lost executor's share of the cache is rebuilt from the stored table. The rows are spread and
-    ordered by id, so a hot cell does not unbalance the tasks and a repeated fit samples the same rows.
+    The rows are spread and ordered by id, so a hot cell does not unbalance the tasks and a repeated fit samples
+    the same rows.
     """
     train = stored.where(IS_TRAIN)
     if "fold" not in train.columns:
@@ -90,12 +91,9 @@ def training_data(stored: DataFrame, features: Sequence[str]) -> Iterator[Traini
     vectorizer = Vectorizer.learn(train, features)
     count, cores = vectorizer.n_rows, stored.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(count / _MIN_TASK_ROWS), cores), count // _MAX_TASK_ROWS)
-    labelled = vectorizer.prepare(train).repartition(tasks, "row_id").sortWithinPartitions("row_id").persist()
-    try:
-        labelled.count()
+    with Workspace("training") as space:
+        labelled = space.store(vectorizer.prepare(train).repartition(tasks, "row_id").sortWithinPartitions("row_id"))
         yield TrainingData(labelled, stored.where(IS_SCORE), vectorizer)
-    finally:
-        labelled.unpersist()
 
 
 def fit_folds(data: TrainingData, settings: Boosting) -> dict[int, Model]:

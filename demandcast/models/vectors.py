@@ -78,27 +78,23 @@ class Vectorizer:
         lookups = []
         for name in self.categories:
             sums = self.spark.read.schema(_SUMS).parquet(f"{self.folder}/category={name}")
-            columns = {
-                f"{name}_{kind}_{fold}": f"coalesce(_{kind}[{place}], 0)"
-                for kind in ("totals", "counts")
-                for place, fold in enumerate(self.folds)
-            }
-            lookups.append(Lookup(name, sums.toDF(name, "_totals", "_counts"), columns))
+            lookups.append(Lookup(name, sums.toDF(name, f"{name}_totals", f"{name}_counts")))
         return attach(rows, *lookups)
 
     def apply(self, prepared: DataFrame, held_out: int | None = None) -> DataFrame:
         """Add the vector, named ``features``, for the model that does not learn from the fold ``held_out``."""
-        used = [fold for fold in self.folds if fold != held_out]
-        total, count = map(sum, zip(*(self.folds[fold] for fold in used)))
+        used = {place: fold for place, fold in enumerate(self.folds) if fold != held_out}
+        total, count = map(sum, zip(*(self.folds[fold] for fold in used.values())))
         own = "fold" if "fold" in prepared.columns else "NULL"
 
         def effect(name: str) -> str:
             totals, counts = (
-                " + ".join(f"if({own} = {fold}, 0, {name}_{kind}_{fold})" for fold in used)
+                " + ".join(f"if({own} = {fold}, 0, get({name}_{kind}, {place}))" for place, fold in used.items())
                 for kind in ("totals", "counts")
             )
+            shrunk = f"({totals} - ({counts}) * {double(total / count)}) / ({counts} + {double(KEY_SMOOTHING)})"
             # Single precision hides the order in which the sums were added up.
-            return f"float(({totals} - ({counts}) * {double(total / count)}) / ({counts} + {double(KEY_SMOOTHING)}))"
+            return f"float(coalesce({shrunk}, 0))"
 
         # Exploding a one-item array keeps filters on a prediction from being pushed beneath the vector, where they
         # would run the model a second time and make the optimizer derive a constraint for every subset of features.

@@ -12,6 +12,7 @@ from demandcast.models.settings import FULL, QUICK, Boosting
 from demandcast.models.training import fit_folds, forecast_with, loss_curves, out_of_fold, training_data
 from demandcast.operators.folds import split_fold
 from demandcast.plans.diagnostics import predict_from_categories
+from demandcast.scale.scratch import materialize
 from tests.helpers import column, frame, plan_of, reading, score_rows, train_rows
 
 SCHEMA = "split string, row_id long, fold int, x double, demand double"
@@ -105,7 +106,7 @@ def test_a_folds_own_labels_do_not_affect_its_predictions(spark):
     def held_out(rows):
         with_category = frame(spark, SCHEMA, rows).selectExpr("*", "string(int(x * 9)) AS weather")
         with training_data(with_category, ["weather"]) as folded:
-            return out_of_fold(folded, fit_folds(folded, SMALL))
+            return materialize(out_of_fold(folded, fit_folds(folded, SMALL)), "test")
 
     flipped = [(*row[:4], 1 - row[4] if row[2] == 0 else row[4]) for row in noisy_rows()]
     before, after = held_out(noisy_rows()), held_out(flipped)
@@ -113,11 +114,11 @@ def test_a_folds_own_labels_do_not_affect_its_predictions(spark):
     assert column(after.where("fold = 1"), "prediction") != column(before.where("fold = 1"), "prediction")
 
 
-def test_a_lost_cache_is_rebuilt_to_give_the_same_model(spark):
-    sampled = replace(SMALL, row_share=0.5)
+def test_a_lost_cache_is_rebuilt_to_give_the_same_model(spark, monkeypatch):
+    sampled, grow = replace(SMALL, row_share=0.5, loss=ASYMMETRIC_LOSS), GBTRegressor.fit
     with training_data(frame(spark, SCHEMA, noisy_rows()).repartition(3), ["x"]) as rows:
         before = predictions(rows.fit(sampled), rows.labelled)
-        rows.labelled.unpersist(blocking=True)
+        monkeypatch.setattr(GBTRegressor, "fit", lambda *arguments: spark.catalog.clearCache() or grow(*arguments))
         assert predictions(rows.fit(sampled), rows.labelled) == before
 
 
@@ -152,4 +153,4 @@ def test_training_needs_labels(spark):
 
 def test_resizing_keeps_what_sets_the_models_apart():
     assert (QUICK.specialist.loss, QUICK.weighted.weights) == (FULL.specialist.loss, FULL.weighted.weights)
-    assert (QUICK.sampled.patience, QUICK.sampled.row_share, QUICK.stopped.patience) == (None, 0.85, 3)
+    assert (QUICK.sampled.patience, QUICK.sampled.row_share, QUICK.stopped.patience) == (None, 0.85, 2)
