@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from demandcast.functions.sql import aggregate, fan_out, select
-from demandcast.llm.tasks import ship_library
+from demandcast.llm.tasks import prepare_workers
 from demandcast.scale.scratch import Workspace
 from demandcast.scale.skew import balanced_join
 
@@ -26,7 +26,7 @@ def component_roots(links: DataFrame, space: Workspace, seed: int = 0) -> DataFr
     """
     links = space.store(links)
     if links.count() <= int(links.sparkSession.conf.get(TASK_LINKS_SETTING, str(_TASK_LINKS))):
-        ship_library(links.sparkSession)
+        prepare_workers(links.sparkSession)
         return space.store(links.coalesce(1).mapInArrow(_finish, "node long, root long"))
 
     neighbours = fan_out(links, [], [{"node": node, "other": other} for node in "ab" for other in "ab"])

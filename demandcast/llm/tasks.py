@@ -30,13 +30,20 @@ _PACKAGE = __name__.partition(".")[0]
 _SLICE_SIZE = 2**18
 # Counting this much for every row also bounds the number of rows in a slice.
 _ROW_SIZE = 2**9
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, so that it need not be installed there.
+
+    Unless the session has its own limit, also keep the batches that Spark hands to Python small. They are held
+    several times over, outside the heap, and are cut into slices anyway.
+    """
     with _shipping:
         _ship_once(spark)
+        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def slices(column: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
@@ -49,7 +56,7 @@ def slices(column: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
 
 def column_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A function of one column that is computed slice by slice. The rows' other columns stay in the JVM."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def by_slices(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(column[part]) for part in slices(column)])
@@ -107,7 +114,7 @@ def map_groups(
 
 def table_builder(spark: SparkSession, schema: str | StructType) -> Callable[[Columns], pa.Table]:
     """A function with which a task gives its columns the names and types that Spark expects."""
-    ship_library(spark)
+    prepare_workers(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     return lambda columns: pa.Table.from_arrays(list(columns), schema=fields)
 

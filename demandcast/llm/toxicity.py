@@ -32,7 +32,7 @@ from demandcast.llm.tasks import (
     id_and_text,
     keep_where,
     map_slices,
-    ship_library,
+    prepare_workers,
     slices,
     whole_text,
 )
@@ -132,7 +132,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text")
 
 
 def _choose_features(sample: DataFrame, max_features: int, space: Workspace) -> GramFeatures:
-    ship_library(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     tallies = sample.select("label", "text").mapInArrow(_tally, "stripe int, counts binary")
     counts = space.store(tallies.groupBy("stripe").applyInArrow(_add_up, "gram int, clean double, toxic double"))
     share = aggregate(counts, share="try_divide(sum(toxic), sum(toxic + clean))").first().share
