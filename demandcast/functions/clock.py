@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from demandcast.config import CALENDAR, Calendar
 from demandcast.functions.sql import text
 
@@ -17,10 +19,14 @@ def is_time(value: str) -> str:
 
 
 def _part(value: str, digits: str, limit: int) -> str:
-    """One or two digits as a number below ``limit``, by the rule of ``is_time``. A set is quicker than its pattern."""
-    spellings = ", ".join(sorted({f"'{number:0{width}}'" for number in range(limit) for width in (1, 2)}))
+    """One or two digits as a number below ``limit``: the rule of ``is_time``, at the cost of a single parse.
+
+    Between two further digits, signs and blanks do not parse. What does parse indexes a table of the allowed numbers.
+    """
+    numbers = {int(f"1{number:0{width}}"): number for number in range(limit) for width in (1, 2)}
+    table = f"from_json('{json.dumps([numbers.get(place) for place in range(max(numbers) + 1)])}', 'array<int>')"
     failure = f"raise_error(concat('Malformed time of day: ', coalesce({value}, 'NULL')))"
-    return f"if({digits} IN ({spellings}), try_cast({digits} AS INT), {failure})"
+    return f"coalesce(get({table}, int(try_cast(concat('1', {digits}, '0') AS INT) DIV 10)), {failure})"
 
 
 def hour_of(value: str) -> str:
