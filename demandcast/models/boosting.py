@@ -22,9 +22,9 @@ _WeightedTree = tuple[DecisionTreeRegressionModel, float]
 _SQUARED_ERROR = AsymmetricLoss(penalty=1.0)
 
 # The running predictions are stored after this many trees, so that a pass never evaluates more of them.
-TREES_PER_CHECKPOINT = 25
-# Starting MLlib costs as much as two trees, so it is started for at least this many where the loss allows.
-_LEAST_BLOCK = 10
+TREES_PER_CHECKPOINT = 40
+# Starting MLlib costs as much as two trees. So where the loss allows, blocks begin at this size and then double.
+_FIRST_BLOCK = 10
 
 
 @dataclass(frozen=True)
@@ -75,11 +75,12 @@ def fit(
                 current = checkpoint.replace(current).persist()
                 stored.unpersist()
                 stored = current
-            wanted = max(n_needed() - len(trees), 1 if settings.changes_with_every_tree else _LEAST_BLOCK)
+            worthwhile = 1 if settings.changes_with_every_tree else max(_FIRST_BLOCK, len(trees))
+            wanted = max(n_needed() - len(trees), worthwhile)
             room = min(settings.trees - len(trees), trees_per_checkpoint - len(trees) % trees_per_checkpoint)
             block = _grow(current.where("NOT held_out"), settings, len(trees), min(wanted, room))
-            for held_out, found in _losses(current, settings, block) if patience else ():
-                losses[held_out] += found
+            for _, held_out, loss in _losses(current, settings, block) if patience else ():
+                losses[held_out].append(loss)
             trees += block
             current = _advance(current, block)
     finally:
@@ -157,14 +158,16 @@ def _advance(rows: DataFrame, trees: Sequence[_WeightedTree]) -> DataFrame:
     return select(predicted, "features", "demand", "row_weight", "held_out", so_far="so_far + prediction")
 
 
-def _losses(rows: DataFrame, settings: Boosting, trees: Sequence[_WeightedTree]) -> list[tuple[bool, list[float]]]:
-    """The unweighted mean loss after each further tree, on the training rows and on the held-out ones."""
-    sums, previous = {}, "so_far"
-    for place, (tree, weight) in enumerate(trees):
+def _losses(rows: DataFrame, settings: Boosting, trees: Sequence[_WeightedTree]) -> list[tuple[int, bool, float]]:
+    """The unweighted mean loss after each further tree, in order, on the training rows and on the held-out ones."""
+    for place, (tree, _) in enumerate(trees):
         rows = tree.transform(rows).withColumnRenamed("prediction", f"tree_{place}")
-        sums[f"after_{place}"] = previous = f"{previous} + {double(weight)} * tree_{place}"
-    means = array(f"avg({(settings.loss or _SQUARED_ERROR).cost(name)})" for name in sums)
-    return aggregate(select(rows, "held_out", "demand", **sums), ["held_out"], losses=means).collect()
+    steps = array(f"{double(weight)} * tree_{place}" for place, (_, weight) in enumerate(trees))
+    stepped = select(rows, "held_out", "demand", "so_far", steps=steps)
+    lengths = with_columns(stepped, length=f"explode(sequence(1, {len(trees)}))")
+    after = with_columns(lengths, prediction="reduce(slice(steps, 1, length), so_far, (total, step) -> total + step)")
+    cost = (settings.loss or _SQUARED_ERROR).cost()
+    return sorted(aggregate(after, ["length", "held_out"], loss=f"avg({cost})").collect())
 
 
 def _ensemble(spark: SparkSession, trees: Sequence[_WeightedTree]) -> GBTRegressionModel:

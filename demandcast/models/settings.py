@@ -77,6 +77,6 @@ FULL = ModelSet(
 
 # Every level of every tree is a pass over the data, so these take a fraction of the time at a higher rate.
 MEDIUM = FULL.resized(trees=100, limit=500, depth=6, rate=0.15, patience=10, bins=64)
-QUICK = FULL.resized(trees=10, limit=60, depth=5, rate=0.5, patience=2, bins=32)
+QUICK = FULL.resized(trees=10, limit=40, depth=5, rate=0.5, patience=2, bins=32)
 
 MODEL_SETS = {"quick": QUICK, "medium": MEDIUM, "full": FULL}

@@ -75,6 +75,12 @@ def test_early_stopping_keeps_the_best_length(data, patience):
     assert stopped.held_out_losses == pytest.approx(losses[: stopped.n_grown])
 
 
+def test_a_long_patience_fills_whole_blocks(data):
+    fit = data.fit_without(0, Boosting(trees=45, depth=1, rate=0.01, patience=100, bins=32)).fit
+    assert fit.n_grown == 45 > boosting.TREES_PER_CHECKPOINT
+    assert (np.diff(fit.training_losses) < 0).all()
+
+
 def test_a_curve_marks_a_stop_only_where_patience_ran_out(data):
     cut_short = loss_curves(data, Boosting(trees=3, depth=1, rate=0.1, patience=2, bins=32))
     assert (cut_short.count(), cut_short.where("is_stopping_point").count()) == (6, 0)
