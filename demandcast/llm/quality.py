@@ -72,8 +72,9 @@ def learn_quality_rules(
     with Workspace("quality") as space:
         texts = id_and_text(docs, id_column, text_column)
         sample = labelled_sample(texts, labels.select(id_column, label_column), examples_per_class, space)
-        passed = _with_counts(sample, "text").where(f"NOT ({BASE_FAILED})")
-        examples = select(passed, "doc_id", "label", "weight", **STATISTICS).toArrow().sort_by("doc_id")
+        described = select(_with_counts(sample, "text"), "doc_id", "label", "weight", failed=BASE_FAILED, **STATISTICS)
+        # Filtering before this point would have Spark count every text twice, in a second Python worker.
+        examples = described.toArrow().filter(~pc.field("failed")).sort_by("doc_id")
     statistics = {name: examples[name].to_numpy() for name in STATISTICS}
     return learn_decision_list(statistics, examples["label"].to_numpy() == 0, examples["weight"].to_numpy())
 
