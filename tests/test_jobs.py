@@ -21,6 +21,7 @@ from demandcast.sources.versions import MARKER
 from tests.helpers import as_pandas, assert_beats_cell_means, assert_same_table, column, frame, run_queries, run_sql
 from tests.test_stored_panels import GOOD, HEADER
 
+FIVE_TREES = QUICK.resized(trees=5, limit=5, depth=5, rate=0.5, patience=2, bins=32)
 TINY = QUICK.resized(trees=1, limit=2, depth=2, rate=0.5, patience=1, bins=32)
 
 
@@ -32,7 +33,8 @@ def folder(data_root):
 @pytest.fixture(scope="module")
 def published(spark, folder):
     jobs = ("end_to_end", "advanced", "baseline", "early_window", "early_window_rich", "from_deliveries")
-    return run_queries(spark, folder, [f"forecast_{job}" for job in jobs])
+    options = {f"forecast_{job}": {"models": FIVE_TREES} for job in jobs}
+    return run_queries(spark, folder, list(options), options)
 
 
 def saved(folder, name):
