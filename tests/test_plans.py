@@ -10,7 +10,7 @@ from demandcast.operators.deliveries import parse_lines
 from demandcast.operators.panel import as_split
 from demandcast.operators.predictions import align
 from demandcast.plans.features import EarlyWindowContext
-from demandcast.queries import encodings, features
+from demandcast.queries import encodings, features, forecasts
 from demandcast.scale.skew import MIN_SHARD_ROWS_SETTING
 from demandcast.sources.tables import read_table
 from tests.helpers import plan_of, reading, score_rows, settings, train_rows
@@ -39,6 +39,11 @@ def test_any_number_of_forecasts_is_aligned_in_one_shuffle(spark, folder):
     assert plan_of(align(forecasts)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("query", [forecasts.forecast_final, forecasts.tail_max_gap, forecasts.blend_saved_base])
+def test_the_rows_of_a_published_forecast_are_not_parsed_or_shuffled_again(spark, folder, query):
+    assert not re.search("FileScan csv|Exchange", plan_of(query(spark, folder)))
+
+
 @pytest.mark.parametrize(
     ("query", "keys"),
     [(features.features_baseline, ["geohash"]), (features.features_advanced, ["geohash", "weather", "road_type"])],
