@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.functions.sql import aggregate, select, with_columns
+from demandcast.functions.sql import aggregate, quoted, select, with_columns
 from demandcast.llm.capacity_tree import CapacityTree
 from demandcast.scale.running import with_running_totals
 from demandcast.scale.scratch import Workspace
@@ -25,6 +25,7 @@ _SIZE_BITS = 13
 _PAGE = 1024
 # The search for the least capacity ends within this fraction of it.
 _CAPACITY_PRECISION = 2**-14
+_SLOT_ORDER = ("doc_id", "digest", "text_crc32")
 
 
 class Placement(NamedTuple):
@@ -55,30 +56,37 @@ def shard_documents(
     NULL counts as empty, as a text and as a group. Groups of equal size are placed in the order of their digests.
     Repeated rows and rows without an id each get a slot. Other columns are ignored; no rows give no rows.
     """
-    if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
-        raise ValueError("give either a positive capacity or a positive number of shards")
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    group = F.coalesce(F.col(group_column).cast("string"), F.lit("")) if group_column else text
-    measured = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
-        (F.octet_length(text).cast("long") + row_overhead).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.unhex(F.sha2(group, 256)).alias("digest"),
-    )
+    _check_limit(capacity, n_shards)
     with Workspace("shards") as space:
-        rows = space.store(measured)
-        groups = aggregate(rows, ["digest"], exact="greatest(sum(size), 1)")
-        dropped = f"greatest(length(bin(exact)) - {_SIZE_BITS}, 0)"
-        rounded_up = f"shiftleft(shiftright(exact - 1, {dropped}) + 1, {dropped})"
-        groups = space.store(select(groups, "digest", size=rounded_up))
-
-        histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
-        plan = best_fit_decreasing(histogram, capacity or least_capacity(histogram, n_shards))
-        placed = space.store(balanced_join(rows, space.store(_place(groups, plan)), ["digest"], "doc_id"))
-        ordered = with_running_totals(placed, ["shard"], ["doc_id", "digest", "text_crc32"], position="1")
+        rows = space.store(docs.select(*_measures(row_overhead, group_column, id_column, text_column)))
+        placed = space.store(balanced_join(rows, _group_shards(rows, capacity, n_shards, space), ["digest"], "doc_id"))
+        ordered = with_running_totals(placed, ["shard"], _SLOT_ORDER, position="1")
         return space.keep(select(ordered, "doc_id", "size", "text_crc32", "shard", slot="position - 1"))
 
 
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    capacity: int | None = None,
+    n_shards: int | None = None,
+    row_overhead: int = 16,
+    group_column: str | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> None:
+    """Write every row, with all its columns, as Parquet to ``<path>/shard=<n>``, where ``shard_documents`` puts it.
+
+    A large shard is written by several tasks, as files whose names sort in the order of its slots. A column named
+    ``shard`` is replaced, and no rows give no shards. ``path`` must not exist yet.
+    """
+    _check_limit(capacity, n_shards)
+    document = F.struct(*map(quoted, docs.drop("shard").columns)).alias("document")
+    rows = docs.select(*_measures(row_overhead, group_column, id_column, text_column), document)
+    with Workspace("shards") as space:
+        placed = balanced_join(rows, _group_shards(rows, capacity, n_shards, space), ["digest"], "doc_id")
+        placed.orderBy("shard", *_SLOT_ORDER).select("document.*", "shard").write.partitionBy("shard").parquet(path)
+
+
 def best_fit_decreasing(histogram: Sequence[tuple[int, int]], capacity: int) -> list[Placement]:
     """Pack ``(size, count)`` pairs in descending order of size, exactly as if the groups came one by one.
 
@@ -121,6 +129,33 @@ def least_capacity(histogram: Sequence[tuple[int, int]], n_shards: int) -> int:
     return too_small + step
 
 
+def _check_limit(capacity: int | None, n_shards: int | None) -> None:
+    if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
+        raise ValueError("give either a positive capacity or a positive number of shards")
+
+
+def _measures(row_overhead: int, group_column: str | None, id_column: str, text_column: str) -> list[Column]:
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    group = F.coalesce(F.col(group_column).cast("string"), F.lit("")) if group_column else text
+    return [
+        F.col(id_column).cast("long").alias("doc_id"),
+        (F.octet_length(text).cast("long") + row_overhead).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(group, 256)).alias("digest"),
+    ]
+
+
+def _group_shards(rows: DataFrame, capacity: int | None, n_shards: int | None, space: Workspace) -> DataFrame:
+    """The ``shard`` of each group's ``digest``."""
+    groups = aggregate(rows, ["digest"], exact="greatest(sum(size), 1)")
+    dropped = f"greatest(length(bin(exact)) - {_SIZE_BITS}, 0)"
+    rounded_up = f"shiftleft(shiftright(exact - 1, {dropped}) + 1, {dropped})"
+    groups = space.store(select(groups, "digest", size=rounded_up))
+
+    histogram = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
+    return space.store(_place(groups, best_fit_decreasing(histogram, capacity or least_capacity(histogram, n_shards))))
+
+
 def _place(groups: DataFrame, plan: Sequence[Placement]) -> DataFrame:
     places = literal_table(groups.sparkSession, plan, "size long, first long, count long, shard int")
     pages = with_columns(places, page=f"explode(sequence(first DIV {_PAGE}, (first + count - 1) DIV {_PAGE}))")

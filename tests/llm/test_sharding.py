@@ -4,10 +4,12 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from demandcast.llm.capacity_tree import CapacityTree
-from demandcast.llm.sharding import best_fit_decreasing, least_capacity, shard_documents
+from demandcast.llm.sharding import best_fit_decreasing, least_capacity, shard_documents, write_shards
 from tests.helpers import as_tuples, settings
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -79,6 +81,30 @@ def test_another_column_can_form_the_groups(spark):
     assert {row.shard for row in found.collect()} == {0}
 
 
+def test_shard_files_hold_whole_rows_in_the_order_of_their_slots(spark, as_if_large, tmp_path):
+    draw = random.Random(19)
+    rows = [*enumerate([prose(draw, draw.randrange(80)) for _ in range(200)] + ["a copy"] * 300), *ODD_ROWS]
+    docs, text_of = documents(spark, draw.sample(rows, len(rows))).selectExpr("*", "'theirs' AS shard"), dict(rows)
+    with settings(spark, MANY_TASKS):
+        write_shards(docs, str(tmp_path / "shards"), n_shards=4)
+    files = sorted(tmp_path.glob("shards/*/*.parquet"))
+    written = [(file.parent.name, row) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    places = shard_documents(docs, n_shards=4).orderBy("shard", "slot").collect()
+    assert len(files) > 4
+    assert [(folder, row["doc_id"], zlib.crc32((row["text"] or "").encode())) for folder, row in written] == [
+        (f"shard={place.shard}", place.doc_id, place.text_crc32) for place in places
+    ]
+    assert all(row["text"] == text_of[row["doc_id"]] for _, row in written if row["doc_id"] is not None)
+    assert {(row["size"], row["digest"], row["document"]) for _, row in written} == {("theirs",) * 3}
+
+
+def test_no_rows_give_no_shard_files_and_nothing_is_overwritten(spark, tmp_path):
+    write_shards(documents(spark, []), str(tmp_path / "shards"), capacity=100)
+    assert not list(tmp_path.glob("shards/shard=*"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(documents(spark, []), str(tmp_path / "shards"), capacity=100)
+
+
 def test_no_rows_give_no_rows_and_one_limit_is_needed(spark):
     assert shard_documents(documents(spark, []), n_shards=4).count() == 0
     with pytest.raises(ValueError, match="either"):
