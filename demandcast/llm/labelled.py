@@ -11,17 +11,24 @@ from demandcast.scale.scratch import Workspace
 _LOTS = 2**53
 
 
-def labelled_sample(texts: DataFrame, labels: DataFrame, per_class: int, space: Workspace) -> DataFrame:
+def labelled_sample(
+    texts: DataFrame, labels: DataFrame, per_class: int, space: Workspace, distinct: bool = False
+) -> DataFrame:
     """Up to ``per_class`` documents of each label, drawn by a hash of the id, as ``doc_id, text, label, weight``.
 
     ``texts`` has ``doc_id`` and ``text``, and ``labels`` two columns: an id and 0 or 1. A ``weight`` is the number
     of labelled documents that a row stands for. Other labels, NULL ids and ids with both labels are left out.
     An id that is repeated counts once, with the least of its texts.
+
+    With ``distinct``, documents of the same text and label count as one, that of the least id. They are merged
+    before the draw, so that copies take neither places nor weight from other texts.
     """
     marks = labels.toDF("doc_id", "label").selectExpr("bigint(doc_id)", "try_cast(label AS DOUBLE) AS label")
     agreed = aggregate(marks.where("label IN (0, 1)"), ["doc_id"], label="int(min(label))", other="max(label)")
     lot = f"pmod(xxhash64(doc_id), {_LOTS})"
-    known = space.store(select(agreed.where("label = other").join(texts, "doc_id", "semi"), "doc_id", "label", lot=lot))
+    usable = agreed.where("label = other")
+    present = _without_copies(texts, usable, space) if distinct else usable.join(texts, "doc_id", "semi")
+    known = space.store(select(present, "doc_id", "label", lot=lot))
     sizes = dict(known.groupBy("label").count().collect())
 
     def draw(label: int) -> DataFrame:
@@ -33,3 +40,14 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, per_class: int, space:
 
     sample = texts.join(F.broadcast(draw(0).union(draw(1))), "doc_id")
     return space.store(aggregate(sample, ["doc_id", "label", "weight"], text="min(text)"))
+
+
+def _without_copies(texts: DataFrame, labels: DataFrame, space: Workspace) -> DataFrame:
+    """The least ``doc_id`` of each text and ``label``. Only digests are shuffled, unless an id has several texts."""
+    digested = select(texts, "doc_id", digest="unhex(sha2(text, 256))").join(labels, "doc_id")
+    by_id = space.store(aggregate(digested, ["doc_id", "label"], digest="min(digest)", other="max(digest)"))
+    digests, ambiguous = by_id.where("digest = other").drop("other"), by_id.where("digest != other")
+    if not ambiguous.isEmpty():
+        least = aggregate(texts.join(ambiguous, "doc_id"), ["doc_id", "label"], digest="unhex(sha2(min(text), 256))")
+        digests = digests.unionByName(least)
+    return aggregate(digests, ["digest", "label"], doc_id="min(doc_id)")

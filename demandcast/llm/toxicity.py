@@ -89,22 +89,22 @@ def train_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     examples_per_class: int = 10_000,
-    max_features: int = 4096,
     penalty: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
-    """Fit on the whole texts of at most ``examples_per_class`` documents of each label.
+    """Fit on at most ``examples_per_class`` distinct texts of each label, read whole. Exact copies count once.
 
+    Every significant n-gram is a feature, so only the number of hashes bounds the model.
     If no n-gram tells the classes apart, as when one has no examples, the model gives every text the same score:
     the share of toxic examples, counting one more toxic and two more clean ones.
     """
     with Workspace("toxicity") as space:
         texts = id_and_text(docs, id_column, text_column)
-        sample = labelled_sample(texts, labels.select(id_column, label_column), examples_per_class, space)
+        sample = labelled_sample(texts, labels.select(id_column, label_column), examples_per_class, space, distinct=True)
         n, toxic, total = aggregate(sample, n="count(*)", toxic="sum(weight * label)", total="sum(weight)").first()
         tasks = 1 + n // _EXAMPLES_PER_TASK
-        features = _choose_features(sample.coalesce(4 * tasks), max_features, space)
+        features = _choose_features(sample.coalesce(4 * tasks), space)
         if not len(features.hashes):
             return ToxicityModel(features, np.empty(0), math.log((toxic + 1) / (total - toxic + 2) if n else 1 / 2))
 
@@ -131,7 +131,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text")
     return keep_where(docs, text_column, lambda texts: score_toxicity(texts, model).where("predicted = 0"))
 
 
-def _choose_features(sample: DataFrame, max_features: int, space: Workspace) -> GramFeatures:
+def _choose_features(sample: DataFrame, space: Workspace) -> GramFeatures:
     prepare_workers(sample.sparkSession)
     tallies = sample.select("label", "text").mapInArrow(_tally, "stripe int, counts binary")
     counts = space.store(tallies.groupBy("stripe").applyInArrow(_add_up, "gram int, clean double, toxic double"))
@@ -143,8 +143,7 @@ def _choose_features(sample: DataFrame, max_features: int, space: Workspace) ->
     terms = (f"{name} * ln(greatest({name}, 1) / ({due} * (toxic + clean)))" for name, due in shares.items())
     ratio = " - ".join(f"log1p({name} / {due})" for name, due in shares.items())
     judged = select(counts, "gram", evidence=f"2 * ({' + '.join(terms)})", ratio=ratio)
-    best = judged.where(f"evidence > {_SIGNIFICANT}").orderBy(F.desc("evidence"), "gram").limit(max_features)
-    chosen = best.toArrow().sort_by("gram")
+    chosen = judged.where(f"evidence > {_SIGNIFICANT}").select("gram", "ratio").toArrow().sort_by("gram")
     return GramFeatures(chosen["gram"].to_numpy(), chosen["ratio"].to_numpy())
 
 

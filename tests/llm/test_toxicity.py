@@ -1,6 +1,7 @@
 """The classifier on documents that it has not seen. The insults are made up for the test."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,19 @@ def test_held_out_accuracy(spark, model):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_copies_of_one_toxic_text_do_not_hide_other_insults(spark):
+    draw = random.Random(10)
+    # A made-up rant with one of the insults. Its exact and near copies are a third of the rows.
+    rant = " ".join([*words(draw, 650, ascii_lowercase), INSULTS[0]])
+    copies = [rant] * 100 + [f"{rant} {place}" for place in range(100)]
+    docs = documents(spark, examples(7, 400) + list(enumerate(copies, 400)))
+    labels = [(place, int(place % 5 == 0 or place >= 400)) for place in range(600)]
+    crowded = train_toxicity(docs, frame(spark, LABELS, labels))
+    scores = crowded.scores(pa.array([text for _, text in examples(8, 500)])).to_numpy()
+    assert np.mean((scores >= 0.5) == (np.arange(500) % 5 == 0)) > 0.99
+    assert crowded.scores(pa.array([rant]))[0].as_py() >= 0.5
+
+
 def test_disguised_and_late_insults_are_found(model):
     late = LONG_TEXT + " you muckhead, you snollygus, you grubwit"
     texts = ["you GRUBWIT!!", "such snollyguses, ***muckheaded***", late, LONG_TEXT, prose(random.Random(9), 3)]
@@ -74,3 +88,13 @@ def test_the_sample_is_bounded_and_weighted(spark):
         sample = labelled_sample(texts, frame(spark, LABELS, labels), 10, space).toPandas().sort_values("doc_id")
     assert sample.groupby("label").weight.agg(["size", "sum"]).round().to_numpy().tolist() == [[10, 997], [2, 2]]
     assert sample.text.iloc[0] == "again"
+
+
+def test_copies_take_one_place_in_a_sample_of_distinct_texts(spark):
+    rows = [(place, "copy") for place in range(500)] + [(0, "least but one"), (1, "another"), (500, "rare")]
+    texts = frame(spark, DOCUMENTS, [*rows, (501, "copy"), (502, "copy")])
+    labels = frame(spark, LABELS, [(place, int(place <= 500)) for place in range(503)])
+    with Workspace("test") as space:
+        sample = labelled_sample(texts, labels, 3, space, distinct=True).select("doc_id", "text", "label", "weight")
+        drawn = sorted(sample.collect())
+    assert drawn == [(0, "copy", 1, 1), (1, "another", 1, 1), (500, "rare", 1, 1), (501, "copy", 0, 1)]
