@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -54,6 +56,7 @@ You should have received a copy of the {name} along with this program. If not, s
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+# Short licences in full, and the source-file headers of long ones. Entire long licences are in ``license_files``.
 FULL_TEXTS = {
     "0BSD": _ISC.format(proviso=""),
     "AGPL-3.0-or-later": _GNU_HEADER.format(name="GNU Affero General Public License"),
@@ -67,6 +70,8 @@ FULL_TEXTS = {
     "MPL-2.0": _MOZILLA_HEADER,
 }
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 
 # What notices call each licence, besides its identifier.
@@ -109,7 +114,7 @@ _OPENINGS = [
 
 
 def known_wordings() -> list[tuple[str, str]]:
-    """Pairs of an identifier and a text: full texts with and without a title, and notices of one sentence."""
+    """Pairs of an identifier and a text: entire licences, source-file headers, and notices of one sentence."""
     wordings = [("LicenseRef-All-Rights-Reserved", "All rights reserved."), *FULL_TEXTS.items()]
     for identifier, others in _NAMES.items():
         names = [identifier, *others]
@@ -117,4 +122,17 @@ def known_wordings() -> list[tuple[str, str]]:
         wordings += [(identifier, f"{opening} {name}") for opening in _OPENINGS for name in names]
         if body := FULL_TEXTS.get(identifier):
             wordings += [(identifier, f"{article} {name}\n{body}") for article in ("", "The") for name in names]
-    return wordings
+    return wordings + _long_licenses()
+
+
+def _long_licenses() -> list[tuple[str, str]]:
+    """Each file's text, with and without the advice on applying the licence that follows its terms.
+
+    A GNU licence's text is ``-only``, since it takes a notice to allow later versions.
+    """
+    wordings = []
+    for file in resources.files(__package__).joinpath("license_files").iterdir():
+        whole = file.read_text(encoding="utf-8")
+        terms, end, _ = whole.partition(_END_OF_TERMS)
+        wordings += [(file.name.removesuffix(".txt"), wording) for wording in {whole, terms + end, terms}]
+    return sorted(wordings)

@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+from importlib import resources
 
 from demandcast.llm.license_texts import FULL_TEXTS
 from demandcast.llm.licenses import known_licenses, scan_licenses
@@ -41,6 +42,20 @@ def test_wordings_match_up_to_their_dress(spark):
     assert [row[2:] for row in sorted(found.collect())] == [case[1:] for case in CASES]
 
 
+def test_entire_long_licences_are_known(spark):
+    names = ["Apache-2.0", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"]
+    folder = resources.files("demandcast.llm") / "license_files"
+    cases = []
+    for name in names:
+        text = (folder / f"{name}.txt").read_text(encoding="utf-8")
+        commented = "".join(f"# {line.upper()}\r\n" for line in text.splitlines())
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        # The added condition is made up for the test.
+        cases += [(text, name), (commented, name), (terms, name), (f"{text}\nUse it for good only.", None)]
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases)))
+    assert [row.license for row in sorted(found.collect())] == [name for _, name in cases]
+
+
 def test_no_two_licences_share_a_digest(spark):
     catalogue = known_licenses(spark).selectExpr("*", "xxhash64(license, text) AS doc_id")
     assert set(as_tuples(scan_licenses(catalogue).select("doc_id", "license"))) == set(
