@@ -15,7 +15,7 @@ from demandcast.config import CALENDAR, Calendar
 from demandcast.models.settings import MODEL_SETS
 from demandcast.operators.blending import STACK_WEIGHT
 from demandcast.operators.peaks import PEAK_RULE, PeakRule
-from demandcast.plans import final, training_jobs
+from demandcast.plans import exports, final, training_jobs
 from demandcast.plans.end_to_end import run_end_to_end
 from demandcast.plans.from_deliveries import run_from_deliveries
 from demandcast.plans.results import JobResult
@@ -37,6 +37,8 @@ TRAINING_JOBS = {
     "early-window": training_jobs.run_early_window,
     "early-window-rich": training_jobs.run_early_window_rich,
     "specialist": run_specialist,
+    "leafwise-model": exports.run_leafwise_export,
+    "symmetric-model": exports.run_symmetric_export,
     "end-to-end": run_end_to_end,
 }
 STREAMED_TABLES = {

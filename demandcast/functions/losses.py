@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+
 from demandcast.functions.sql import double
 
 # The lower edges of demand strata 1 to 5, and the level from which demand counts as saturated.
@@ -54,6 +56,11 @@ class TailWeights:
             f" * if({label} >= {double(self.extreme)}, {double(self.extreme_boost)}, 1D))"
         )
 
+    def of(self, labels: np.ndarray) -> np.ndarray:
+        """The same for an array of labels inside a task."""
+        high, extreme = labels >= self.high, labels >= self.extreme
+        return np.where(high, self.high_boost, 1.0) * np.where(extreme, self.extreme_boost, 1.0)
+
 
 @dataclass(frozen=True)
 class AsymmetricLoss:
@@ -68,6 +75,10 @@ class AsymmetricLoss:
     def weight(self, prediction: str = "prediction", label: str = "demand") -> str:
         return f"if({self.missed_peak(prediction, label)}, {double(self.penalty)}, 1D)"
 
+    def weights_of(self, labels: np.ndarray, shortfalls: np.ndarray) -> np.ndarray:
+        """The same for arrays inside a task, given by how much each prediction lies below its label."""
+        return np.where((labels >= self.peak) & (shortfalls > 0), self.penalty, 1.0)
+
     def cost(self, prediction: str = "prediction", label: str = "demand") -> str:
         return f"({self.weight(prediction, label)} * {squared_error(prediction, label)})"
 

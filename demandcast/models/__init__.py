@@ -1 +1 @@
-"""Gradient-boosted trees on MLlib: settings, feature vectors, fitting and cross-validation."""
+"""Gradient-boosted trees from histograms that Spark sums: settings, binning, growth, scoring and cross-validation."""

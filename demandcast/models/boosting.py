@@ -1,180 +1,135 @@
-"""Fitting one boosted model to rows with ``features`` and ``demand``. MLlib grows every tree on the cluster."""
+"""The boosting loop. The models of all folds grow side by side, and one scan of the blocks serves a level of each.
 
-from __future__ import annotations
-
-import random
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+A growing model is a generator that asks for sums over the rows, such as the histograms of some nodes, and is sent
+the answers. So it never touches a row, and each model goes on to its next tree, or stops, at its own pace.
+"""
 
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
 
-from demandcast.functions.losses import AsymmetricLoss
-from demandcast.functions.numeric import clip
-from demandcast.functions.sql import aggregate, array, double, select, with_columns
+import pickle
+from collections.abc import Callable, Generator, Iterator, Mapping, Sequence
+from functools import partial
+from operator import methodcaller
+from types import ModuleType
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from demandcast.functions.sql import with_columns
+from demandcast.models import leafwise, symmetric
+from demandcast.models.blocks import Block, Learner
+from demandcast.models.fit_log import FitLog, Progress
+from demandcast.models.passes import Growth, Question, move_on, sum_over
 from demandcast.models.settings import Boosting
-from demandcast.scale.scratch import RollingTable
 
-_WeightedTree = tuple[DecisionTreeRegressionModel, float]
+TREES_PER_CHECKPOINT_SETTING = "spark.demandcast.treesPerCheckpoint"
+_TREES_PER_TASK = 250
 
-_SQUARED_ERROR = AsymmetricLoss(penalty=1.0)
+_Growing = tuple[Growth, Progress]
+_Scan = Callable[[Sequence[tuple[Growth, Question]]], list[list[np.ndarray]]]
 
-# The running predictions are stored after this many trees, so that a pass never evaluates more of them.
-TREES_PER_CHECKPOINT = 40
-# Starting MLlib costs as much as two trees. So where the loss allows, blocks begin at this size and then double.
-_FIRST_BLOCK = 10
 
+def shape_of(settings: Boosting) -> ModuleType:
+    return leafwise if settings.leaves else symmetric
 
-@dataclass(frozen=True)
-class Fit:
-    """The trees that were kept and, if the fit was validated, the mean losses after every tree that was grown."""
 
-    trees: GBTRegressionModel
-    training_losses: Sequence[float] = ()
-    held_out_losses: Sequence[float] = ()
+def boost(
+    log: FitLog, learners: Sequence[Learner], features: Sequence[Mapping[int, tuple[str, Sequence]]]
+) -> list[Progress]:
+    """Grow the log's models from wherever they are to their ends. ``features`` describes each one's columns."""
+    progress, grow = log.progress(), None
+    while pending := [model for model, done in enumerate(progress) if not done.finished]:
+        blocks = log.blocks().persist()
+        try:
+            grow = grow or (_grow_beside_the_block if blocks.count() == 1 else _grow_by_passes)
+            begun = [(Growth(learners[model], progress[model].n_grown + 1, []), progress[model]) for model in pending]
+            grown, rows = grow(blocks, begun), []
+            for model, (growth, done) in zip(pending, grown):
+                progress[model] = done
+                for number, tree in enumerate(growth.trees, growth.first_no):
+                    key = {"model": model, "tree_no": number}
+                    rows += (key | row for row in tree.table_rows(number, features[model]))
+            log.add(rows, progress, move_on(blocks, [growth for growth, done in grown if not done.finished]))
+        finally:
+            blocks.unpersist()
+    return progress
 
-    @property
-    def n_kept(self) -> int:
-        return self.trees.getNumTrees
 
-    @property
-    def n_grown(self) -> int:
-        return len(self.held_out_losses) or self.n_kept
+def _grow_by_passes(blocks: DataFrame, models: Sequence[_Growing]) -> Sequence[_Growing]:
+    """Grow a few trees of every model, with one Spark job per level."""
+    count = _trees_per_checkpoint(blocks, shape_of(models[0][0].learner.settings).TREES_PER_CHECKPOINT)
+    _grow_together(models, count, partial(sum_over, blocks, blocks.rdd.getNumPartitions()))
+    return models
 
 
-def fit(
-    training: DataFrame,
-    settings: Boosting,
-    validation: DataFrame | None = None,
-    trees_per_checkpoint: int = TREES_PER_CHECKPOINT,
-) -> Fit:
-    """Fit a model, stopping early on ``validation`` if there is one and the settings have a patience.
+def _grow_beside_the_block(block: DataFrame, models: Sequence[_Growing]) -> Sequence[_Growing]:
+    """The same for rows that fill a single block, whose answers are already the sums over all rows.
 
-    Trees are grown in blocks on the residuals of the blocks before. A block's losses are measured in one pass.
-    The rows are stored and cached, so a lost executor's share is read again.
+    Starting a job would take a hundred times as long as such a pass, so each model's questions are put in the task
+    that answers them. The trees are the same.
     """
-    patience = settings.patience if validation is not None else None
-    weight = settings.weights.weight() if settings.weights else "1D"
-    rows = select(training, "features", "demand", row_weight=weight, held_out="false", so_far="0D")
-    if patience:
-        rows = rows.union(select(validation, "features", "demand", row_weight="1D", held_out="true", so_far="0D"))
-
-    trees: list[_WeightedTree] = []
-    losses: dict[bool, list[float]] = {False: [], True: []}
+    count = _trees_per_checkpoint(block, _TREES_PER_TASK)
+
+    def grow_one(model: int, rows: Block) -> bytes:
+        growth, _ = models[model]
+        residuals = growth.residuals(rows)
+
+        def scan(asked: Sequence[tuple[Growth, Question]]) -> list[list[np.ndarray]]:
+            return [question(residuals.after(growth.first_no, growth.trees)) for _, question in asked]
+
+        _grow_together([models[model]], count, scan)
+        return pickle.dumps(models[model])
+
+    def grow_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grown = list(map(grow_one, batch["model"].to_pylist(), Block.read([batch])))
+            yield pa.record_batch({"model": batch["model"], "grown": grown})
+
+    copies = with_columns(block, model=f"explode(sequence(0, {len(models) - 1}))").repartitionById(len(models), "model")
+    found = copies.mapInArrow(grow_each, "model int, grown binary").toArrow().sort_by("model")
+    return list(map(pickle.loads, found["grown"].to_pylist()))
+
+
+def _grow_together(models: Sequence[_Growing], count: int, scan: _Scan) -> None:
+    running = [(growth, _grow_trees(growth, progress, count), None) for growth, progress in models]
+    while True:
+        sent = [(growth, steps, _next_question(steps, answer)) for growth, steps, answer in running]
+        asking = [(growth, steps, question) for growth, steps, question in sent if question]
+        if not asking:
+            return
+        answers = scan([(growth, question) for growth, _, question in asking])
+        running = [(growth, steps, answer) for (growth, steps, _), answer in zip(asking, answers)]
+
+
+def _grow_trees(growth: Growth, progress: Progress, count: int) -> Generator[Question, list[np.ndarray], None]:
+    """Add up to ``count`` trees. The pass that finds a root's histogram also measures the trees before it."""
+    learner, settings = growth.learner, growth.learner.settings
+    shape, watched = shape_of(settings), settings.patience and learner.held_out is not None
+    if progress.n_grown < 0:
+        growth.trees.append(shape.constant((yield methodcaller("leaf_sums", symmetric.Tree()))))
+        progress.n_grown = 0
+
+    last = progress.n_grown + count
+    while True:
+        (costs, n_rows), root = yield methodcaller("losses_and_root")
+        if len(progress.training_losses) < progress.n_grown:
+            progress.training_losses.append(float(costs[0] / n_rows[0]))
+            progress.held_out_losses += [float(costs[1] / n_rows[1])] if watched else []
+        out_of_patience = bool(watched) and progress.n_grown - progress.n_kept >= settings.patience
+        progress.finished = out_of_patience or progress.n_grown >= settings.trees
+        if progress.finished or progress.n_grown == last:
+            return
+        growth.trees.append((yield from shape.grow(root, learner.layout_of(progress.n_grown + 1), settings)))
+        progress.n_grown += 1
+
+
+def _next_question(steps: Generator, answer: list[np.ndarray] | None) -> Question | None:
+    try:
+        return steps.send(answer)
+    except StopIteration:
+        return None
 
-    def n_needed() -> int:
-        return min(settings.trees, best_length(losses[True], patience) + patience) if patience else settings.trees
 
-    checkpoint = RollingTable("boosting")
-    current = stored = rows
-    try:
-        while len(trees) < n_needed():
-            if len(trees) % trees_per_checkpoint == 0:
-                current = checkpoint.replace(current).persist()
-                stored.unpersist()
-                stored = current
-            worthwhile = 1 if settings.changes_with_every_tree else max(_FIRST_BLOCK, len(trees))
-            wanted = max(n_needed() - len(trees), worthwhile)
-            room = min(settings.trees - len(trees), trees_per_checkpoint - len(trees) % trees_per_checkpoint)
-            block = _grow(current.where("NOT held_out"), settings, len(trees), min(wanted, room))
-            for _, held_out, loss in _losses(current, settings, block) if patience else ():
-                losses[held_out].append(loss)
-            trees += block
-            current = _advance(current, block)
-    finally:
-        stored.unpersist()
-        checkpoint.discard()
-
-    kept = best_length(losses[True], patience) if patience else len(trees)
-    return Fit(_ensemble(rows.sparkSession, trees[:kept]), losses[False][: n_needed()], losses[True][: n_needed()])
-
-
-def predict(model: GBTRegressionModel, rows: DataFrame, into: str = "prediction") -> DataFrame:
-    """Add the model's prediction, clipped to [0, 1]."""
-    predicted = with_columns(model.transform(rows), prediction=clip("prediction"))
-    return predicted.withColumnRenamed("prediction", into)
-
-
-def best_length(losses: Sequence[float], patience: int) -> int:
-    """How many trees early stopping keeps, given the held-out loss after each tree."""
-    best = 0
-    for position, loss in enumerate(losses):
-        if position - best > patience:
-            break
-        if loss < losses[best]:
-            best = position
-    return best + 1
-
-
-def _grow(rows: DataFrame, settings: Boosting, first: int, count: int) -> list[_WeightedTree]:
-    """Trees from number ``first`` on, by Newton steps: each fits the residuals, weighted by the loss's curvature.
-
-    MLlib's own loop grows a whole block if neither those weights nor the features change from tree to tree. It
-    fits the later trees as if the first had been added in full, so what that one leaves waits for the next block.
-    """
-    curvature = (settings.loss or _SQUARED_ERROR).weight("so_far")
-    per_call = 1 if settings.changes_with_every_tree else count
-    trees: list[_WeightedTree] = []
-    for number in range(first, first + count, per_call):
-        seed = settings.seed * settings.trees + number
-        sampled = _sample_features(_advance(rows, trees), settings.feature_share, seed)
-        targets = select(sampled, "features", residual="demand - so_far", weight=f"row_weight * {curvature}")
-        grown = _regressor(settings, maxIter=per_call, seed=seed).fit(targets)
-        trees += zip(grown.trees, [settings.rate if number else 1.0, *grown.treeWeights[1:]])
-    return trees
-
-
-def _regressor(settings: Boosting, **options) -> GBTRegressor:
-    """MLlib fits each tree to the loss's gradient, which is twice the residual, so its step is half the rate."""
-    return GBTRegressor(
-        labelCol="residual",
-        weightCol="weight",
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        stepSize=settings.rate / 2,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_share,
-        checkpointInterval=-1,
-        **options,
-    )
-
-
-def _sample_features(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    """Blank all but a share of the features, so that a tree cannot split on the others."""
-    if share == 1:
-        return rows
-    size = rows.schema["features"].metadata["ml_attr"]["num_attrs"]
-    drawn = random.Random(seed).sample(range(size), max(1, round(share * size)))
-    mask = ElementwiseProduct(scalingVec=[float(place in drawn) for place in range(size)], inputCol="all_features")
-    return mask.setOutputCol("features").transform(rows.withColumnRenamed("features", "all_features"))
-
-
-def _advance(rows: DataFrame, trees: Sequence[_WeightedTree]) -> DataFrame:
-    if not trees:
-        return rows
-    predicted = _ensemble(rows.sparkSession, trees).transform(rows)
-    return select(predicted, "features", "demand", "row_weight", "held_out", so_far="so_far + prediction")
-
-
-def _losses(rows: DataFrame, settings: Boosting, trees: Sequence[_WeightedTree]) -> list[tuple[int, bool, float]]:
-    """The unweighted mean loss after each further tree, in order, on the training rows and on the held-out ones."""
-    for place, (tree, _) in enumerate(trees):
-        rows = tree.transform(rows).withColumnRenamed("prediction", f"tree_{place}")
-    steps = array(f"{double(weight)} * tree_{place}" for place, (_, weight) in enumerate(trees))
-    stepped = select(rows, "held_out", "demand", "so_far", steps=steps)
-    lengths = with_columns(stepped, length=f"explode(sequence(1, {len(trees)}))")
-    after = with_columns(lengths, prediction="reduce(slice(steps, 1, length), so_far, (total, step) -> total + step)")
-    cost = (settings.loss or _SQUARED_ERROR).cost()
-    return sorted(aggregate(after, ["length", "held_out"], loss=f"avg({cost})").collect())
-
-
-def _ensemble(spark: SparkSession, trees: Sequence[_WeightedTree]) -> GBTRegressionModel:
-    """Fitted trees as one MLlib model, through the JVM constructor that PySpark does not wrap."""
-    jvm, new_array = spark._jvm, GBTRegressionModel._new_java_array
-    tree_class = getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
-    model_class = getattr(jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
-    members = new_array([tree._java_obj for tree, _ in trees], tree_class)
-    weights = new_array([weight for _, weight in trees], jvm.double)
-    return GBTRegressionModel(model_class(f"boosted_{uuid.uuid4().hex}", members, weights, trees[0][0].numFeatures))
+def _trees_per_checkpoint(blocks: DataFrame, default: int) -> int:
+    return int(blocks.sparkSession.conf.get(TREES_PER_CHECKPOINT_SETTING, str(default)))

@@ -5,34 +5,41 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from demandcast.functions.losses import ASYMMETRIC_LOSS, TAIL_WEIGHTS, AsymmetricLoss, TailWeights
+from demandcast.models.penalties import NO_PENALTIES, Penalties
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of one boosted model.
+    """The settings of one boosted model: symmetric trees of a ``depth``, or leaf-wise ones of up to ``leaves``.
 
-    The first tree fits the labels; each later one adds ``rate`` times its correction. With a ``patience``,
+    Tree 0 is the mean label; each of the ``trees`` after it adds ``rate`` times its correction. With a ``patience``,
     fitting stops once that many trees in a row have not lowered the held-out loss, and the model is cut back
     to its best length. ``weights`` apply to training rows only. ``loss`` replaces plain squared error.
-    Each tree draws its own ``row_share`` of the rows and ``feature_share`` of the features.
+    Each tree draws its own ``row_share`` of the rows and ``feature_share`` of the features. An ``ordered`` model
+    chooses its splits on residuals that were fitted to earlier rows of a shuffle only.
     """
 
     trees: int
-    depth: int
     rate: float
+    depth: int | None = None
+    leaves: int | None = None
+    penalties: Penalties = NO_PENALTIES
     seed: int = 2026
     patience: int | None = None
-    min_leaf_rows: int = 1
     row_share: float = 1.0
     feature_share: float = 1.0
     bins: int = 255
     weights: TailWeights | None = None
     loss: AsymmetricLoss | None = None
+    ordered: bool = False
 
-    @property
-    def changes_with_every_tree(self) -> bool:
-        """Whether each tree has other row weights or other features than the one before."""
-        return self.loss is not None or self.feature_share < 1
+    def __post_init__(self) -> None:
+        if bool(self.depth) == bool(self.leaves):
+            raise ValueError("trees have either a depth or a number of leaves")
+        if self.ordered and self.leaves:
+            raise ValueError("only symmetric trees can be ordered")
+        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1 and self.bins > 1):
+            raise ValueError("shares lie above 0 and up to 1, and a feature needs two bins")
 
     def for_fold(self, fold: int) -> Boosting:
         return replace(self, seed=self.seed + fold)
@@ -50,33 +57,51 @@ class ModelSet:
     early: Boosting
     rich_check: Boosting
     rich: Boosting
+    categories: Boosting
 
-    def resized(self, *, trees: int, limit: int, depth: int, rate: float, patience: int, bins: int) -> ModelSet:
-        """The same models at another size: those that stop early up to a ``limit``, the others of so many ``trees``."""
+    def resized(
+        self, *, trees: int, depth: int, rate: float, patience: int, bins: int, limit: int | None = None
+    ) -> ModelSet:
+        """The same models with trees of another size, leaf-wise ones with one leaf fewer than ``depth`` would give.
+
+        Models that stop early keep their own limit of trees unless another is given; the others get ``trees``.
+        """
 
         def resize(model: Boosting) -> Boosting:
-            length = {"trees": limit, "patience": patience} if model.patience else {"trees": trees}
-            return replace(model, depth=depth, rate=rate, bins=bins, **length)
+            length = {"trees": limit or model.trees, "patience": patience} if model.patience else {"trees": trees}
+            size = {"leaves": 2**depth - 1} if model.leaves else {"depth": depth}
+            return replace(model, rate=rate, bins=bins, **size, **length)
 
         return ModelSet(**{field.name: resize(getattr(self, field.name)) for field in fields(self)})
 
 
-# Production sizes. A tree of depth 7 has up to 128 leaves.
+# Production sizes and penalties.
+_STOPPED = Boosting(2200, 0.035, depth=8, penalties=Penalties(l2=5), patience=100, ordered=True)
+_LEAFWISE = Boosting(2000, 0.03, leaves=127, penalties=Penalties(l2=1), seed=4051)
+_EARLY = Boosting(1800, 0.04, depth=8, penalties=Penalties(l2=6))
+_RICH = Boosting(2400, 0.035, depth=9, penalties=Penalties(l2=6))
 FULL = ModelSet(
-    stopped=Boosting(2200, 8, 0.035, patience=100),
-    sampled=Boosting(2000, 7, 0.03, seed=4051, min_leaf_rows=15, row_share=0.85, feature_share=0.8),
-    weighted=Boosting(2200, 8, 0.035, patience=100, weights=TAIL_WEIGHTS),
-    specialist=Boosting(
-        2500, 7, 0.025, seed=4051, patience=100, min_leaf_rows=10, feature_share=0.8, loss=ASYMMETRIC_LOSS
+    stopped=_STOPPED,
+    sampled=replace(_LEAFWISE, penalties=Penalties(l2=1, l1=0.5, min_leaf_rows=15), row_share=0.85, feature_share=0.8),
+    weighted=replace(_STOPPED, weights=TAIL_WEIGHTS),
+    specialist=replace(
+        _LEAFWISE,
+        trees=2500,
+        rate=0.025,
+        penalties=Penalties(l2=1, min_leaf_rows=10),
+        patience=100,
+        feature_share=0.8,
+        loss=ASYMMETRIC_LOSS,
     ),
-    early_check=Boosting(1500, 8, 0.04),
-    early=Boosting(1800, 8, 0.04),
-    rich_check=Boosting(2000, 9, 0.035),
-    rich=Boosting(2400, 9, 0.035),
+    early_check=replace(_EARLY, trees=1500),
+    early=_EARLY,
+    rich_check=replace(_RICH, trees=2000),
+    rich=_RICH,
+    categories=_LEAFWISE,
 )
 
 # Every level of every tree is a pass over the data, so these take a fraction of the time at a higher rate.
-MEDIUM = FULL.resized(trees=100, limit=500, depth=6, rate=0.15, patience=10, bins=64)
-QUICK = FULL.resized(trees=10, limit=40, depth=5, rate=0.5, patience=2, bins=32)
+MEDIUM = FULL.resized(trees=100, depth=6, rate=0.15, patience=10, bins=64)
+QUICK = FULL.resized(trees=10, depth=6, rate=0.7, patience=2, bins=32)
 
 MODEL_SETS = {"quick": QUICK, "medium": MEDIUM, "full": FULL}

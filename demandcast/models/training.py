@@ -1,119 +1,199 @@
-"""Training data that many fits can share, and cross-validation over it."""
+"""Fitting models to a feature table, alone or fold by fold, and predicting with them."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.functions.sql import select, with_columns
-from demandcast.models import boosting
+from demandcast.config import Calendar
+from demandcast.functions.numeric import clip, row_mean
+from demandcast.functions.sql import quoted, select, with_columns
+from demandcast.models.binning import Binning
+from demandcast.models.blocks import ORDERED_STAGES, Learner
+from demandcast.models.boosting import boost, shape_of
+from demandcast.models.fit_log import FitLog, Progress
+from demandcast.models.inputs import Inputs
+from demandcast.models.passes import into_blocks
+from demandcast.models.scoring import Forest, with_scores
 from demandcast.models.settings import Boosting
-from demandcast.models.vectors import Vectorizer
-from demandcast.operators.folds import FOLDS, split_fold
 from demandcast.operators.panel import IS_SCORE, IS_TRAIN
 from demandcast.scale.parallel import in_parallel
-from demandcast.scale.scratch import Workspace
-from demandcast.sources.versions import Version
-
-# Every level of every tree is a job. Small data is kept in few tasks, and large data in tasks that fit in memory.
-_MIN_TASK_ROWS = 150_000
-_MAX_TASK_ROWS = 1_000_000
+from demandcast.scale.scratch import Workspace, scratch_folder
+from demandcast.scale.workers import ship_library
+from demandcast.sources.data_folder import DataFolder
+from demandcast.sources.versions import Version, VersionedFolder
 
 
 @dataclass(frozen=True)
 class Model:
-    """Fitted trees, how they read a row, and the fold, if any, that they did not learn from."""
+    """A table of trees, how they read a row, and the fold, if any, that they did not learn from.
+
+    Symmetric trees have a ``depth`` and a row each. Leaf-wise trees have none, and a row per node.
+    """
 
-    fit: boosting.Fit
-    vectorizer: Vectorizer
-    held_out: int | None = None
+    trees: DataFrame
+    depth: int | None
+    inputs: Inputs
+    held_out: int | None
+    progress: Progress
 
-    def predict(self, prepared: DataFrame, into: str = "prediction") -> DataFrame:
-        """Add the clipped prediction to rows that the vectorizer has prepared."""
-        return boosting.predict(self.fit.trees, self.vectorizer.apply(prepared, self.held_out), into).drop("features")
+    def forest(self, rows: DataFrame) -> Forest:
+        """The trees as they apply to some rows: a fold's model passes over the folds that it has learnt from."""
+        by_fold = self.held_out is not None and "fold" in rows.columns
+        wanted = f"coalesce(fold = {self.held_out}, true)" if by_fold else "true"
+        return Forest(self.trees, self.depth, self.inputs.columns(self.held_out), wanted)
+
+    def gains(self) -> DataFrame:
+        """The ``feature`` and the ``gain`` of every split."""
+        if self.depth:
+            return select(self.trees, "inline(arrays_zip(features, gains)) AS (feature, gain)")
+        return self.trees.where("feature IS NOT NULL").select("feature", "gain")
 
     def save(self, version: Version) -> None:
-        """Write the model into a version that is being published."""
-        version.notes.update(held_out=self.held_out, losses=[self.fit.training_losses, self.fit.held_out_losses])
+        """Write the tables ``trees`` and ``encodings`` into a version that is being published."""
+        about = {"depth": self.depth, "held_out": self.held_out}
+        version.notes.update(model=about, inputs=self.inputs.notes, progress=asdict(self.progress))
         in_parallel(
-            self.vectorizer.spark,
-            lambda: self.fit.trees.save(f"{version.path}/trees"),
-            lambda: self.vectorizer.save(f"{version.path}/categories"),
+            self.inputs.spark,
+            lambda: self.trees.write.parquet(f"{version.path}/trees"),
+            lambda: self.inputs.copy_tables(f"{version.path}/encodings"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, version: Version) -> Model:
-        fit = boosting.Fit(GBTRegressionModel.load(f"{version.path}/trees"), *version.notes["losses"])
-        return cls(fit, Vectorizer.load(spark, f"{version.path}/categories"), version.notes["held_out"])
+        return cls(
+            trees=spark.read.parquet(f"{version.path}/trees"),
+            inputs=Inputs.load(spark, f"{version.path}/encodings", version.notes["inputs"]),
+            progress=Progress(**version.notes["progress"]),
+            **version.notes["model"],
+        )
 
 
 @dataclass(frozen=True)
-class TrainingData:
-    """The prepared train rows, with ``demand`` and ``fold``, and the score rows as they were."""
+class Resumable:
+    """A ``folder`` in which a fit keeps its log. It resumes there if its settings and ``made_from`` are the same."""
 
-    labelled: DataFrame
-    unlabelled: DataFrame
-    vectorizer: Vectorizer
+    folder: str | None = None
+    made_from: Sequence[str] = ()
 
-    @property
-    def folds(self) -> list[int]:
-        if len(self.vectorizer.folds) < 2:
-            raise ValueError("cross-validation needs rows in at least two folds")
-        return list(self.vectorizer.folds)
+    @classmethod
+    def of_job(cls, inputs: DataFolder, output: str, calendar: Calendar) -> Resumable:
+        """Where a job's fits are logged, for as long as its panels and its calendar stay the same."""
+        return cls(f"{output}/fits", [*inputs.panel_signature(), repr(calendar)])
+
+    def named(self, name: str) -> Resumable:
+        return replace(self, folder=self.folder and f"{self.folder}/{name}")
 
-    def fit(self, settings: Boosting) -> Model:
-        """A model of all train rows."""
-        return Model(boosting.fit(self.vectorizer.apply(self.labelled), settings), self.vectorizer)
 
-    def fit_without(self, fold: int, settings: Boosting) -> Model:
-        """A model of the other folds, validated on this one."""
-        training, validation = (self.vectorizer.apply(part, fold) for part in split_fold(self.labelled, fold))
-        return Model(boosting.fit(training, settings.for_fold(fold), validation), self.vectorizer, fold)
+# Without a folder the log is scratch data, which outlives executors but not the application.
+ONE_OFF = Resumable()
 
 
-@contextmanager
-def training_data(stored: DataFrame, features: Sequence[str]) -> Iterator[TrainingData]:
-    """Prepare the train rows of a stored feature table for the block. Rows without folds get some by hash.
+@dataclass(frozen=True)
+class TrainingData:
+    """A stored table with ``split``, ``row_id``, ``demand``, perhaps ``fold``, and ``features`` that are never NULL.
 
-    The rows are spread and ordered by id, so a hot cell does not unbalance the tasks and a repeated fit samples
-    the same rows.
+    Text features are categories.
     """
-    train = stored.where(IS_TRAIN)
-    if "fold" not in train.columns:
-        train = with_columns(train, fold=f"int(pmod(xxhash64(row_id), {FOLDS}))")
-    vectorizer = Vectorizer.learn(train, features)
-    count, cores = vectorizer.n_rows, stored.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(count / _MIN_TASK_ROWS), cores), count // _MAX_TASK_ROWS)
-    with Workspace("training") as space:
-        labelled = space.store(vectorizer.prepare(train).repartition(tasks, "row_id").sortWithinPartitions("row_id"))
-        yield TrainingData(labelled, stored.where(IS_SCORE), vectorizer)
 
+    rows: DataFrame
+    features: Sequence[str]
 
-def fit_folds(data: TrainingData, settings: Boosting) -> dict[int, Model]:
-    """For each fold that has rows, a model fitted on the other folds. The fits run side by side."""
-    fits = (partial(data.fit_without, fold, settings) for fold in data.folds)
-    return dict(zip(data.folds, in_parallel(data.labelled.sparkSession, *fits)))
+    @property
+    def labelled(self) -> DataFrame:
+        return self.rows.where(IS_TRAIN)
 
+    @property
+    def unlabelled(self) -> DataFrame:
+        return self.rows.where(IS_SCORE)
 
-def out_of_fold(data: TrainingData, models: Mapping[int, Model], *kept: str) -> DataFrame:
-    """Each train row with the clipped ``prediction`` of the model that did not see its fold."""
-    parts = [model.predict(split_fold(data.labelled, fold)[1]) for fold, model in models.items()]
-    return reduce(DataFrame.union, [part.select("row_id", "demand", "fold", *kept, "prediction") for part in parts])
+    @cached_property
+    def folds(self) -> list[int]:
+        folds = sorted(fold for (fold,) in self.labelled.select("fold").dropna().distinct().collect())
+        if len(folds) < 2:
+            raise ValueError("cross-validation needs labelled rows in at least two folds")
+        return folds
+
+    def fit(self, settings: Boosting, resumable: Resumable = ONE_OFF) -> Model:
+        """A model of all train rows."""
+        return self.fit_together({None: settings}, resumable)[None]
+
+    def fit_folds(self, settings: Boosting, resumable: Resumable = ONE_OFF) -> dict[int, Model]:
+        """For each fold that has rows, a model of the other folds that is validated on this one."""
+        return self.fit_together(self.by_fold(settings), resumable)
+
+    def by_fold(self, settings: Boosting) -> dict[int | None, Boosting]:
+        return {fold: settings.for_fold(fold) for fold in self.folds}
+
+    def fit_together(
+        self, plans: Mapping[int | None, Boosting], resumable: Resumable = ONE_OFF
+    ) -> dict[int | None, Model]:
+        """Fit models of one kind of tree in the same passes, by the fold that each leaves out or else ``None``."""
+        spark, first = self.rows.sparkSession, next(iter(plans.values()))
+        if any((shape_of(other), other.bins) != (shape_of(first), first.bins) for other in plans.values()):
+            raise ValueError("models that are fitted together share their kind of tree and their bins")
+        ship_library(spark)
+        starts = VersionedFolder(spark, resumable.folder or scratch_folder(spark, "fit"))
+        made_from = [*resumable.made_from, *self.features, repr(plans)]
+        if starts.is_made_from(made_from):
+            version = starts.current()
+            log = FitLog(spark, version.path, shape_of(first).COLUMNS)
+        else:
+            with starts.publish(made_from=made_from) as version:
+                log = self._start(plans, version)
+
+        inputs = Inputs.load(spark, f"{version.path}/encodings", version.notes["inputs"])
+        binning = Binning(**version.notes["binning"])
+        described = [
+            {binning.place_of(column): (name, binning.bins[column]) for name, column in inputs.columns(fold).items()}
+            for fold in plans
+        ]
+        progress = boost(log, _learners(plans, inputs, binning), described)
+        trees, models = log.trees(), {}
+        for place, ((fold, settings), done) in enumerate(zip(plans.items(), progress)):
+            kept = trees.where(f"model = {place} AND tree_no <= {done.n_kept}").drop("model")
+            models[fold] = Model(kept, settings.depth, inputs, fold, done)
+        return models
+
+    def _start(self, plans: Mapping[int | None, Boosting], version: Version) -> FitLog:
+        """Encode and bin the train rows, and store them as the first checkpoint of a new log."""
+        settings, folder = next(iter(plans.values())), f"{version.path}/encodings"
+        fold = "fold" if "fold" in self.rows.columns else "int(NULL)"
+        train = select(self.labelled, "split", "row_id", "demand", *map(quoted, self.features), fold=fold)
+        if train.isEmpty():
+            raise ValueError("there are no labelled rows to learn from")
+        inputs, values = Inputs.learn(train, folder, self.features, list(plans), by_sets=bool(settings.leaves))
+        columns = dict.fromkeys(inputs.columns(fold)[name] for name in self.features for fold in plans)
+
+        log = FitLog(inputs.spark, version.path, shape_of(settings).COLUMNS)
+        with Workspace("training") as space:
+            if inputs.encoded:
+                train = space.store(inputs.for_scoring(train) if settings.leaves else inputs.in_shuffled_order(train))
+            binning = Binning.learn(train, [name for name in columns if name not in values], values, settings.bins)
+            log.add([], [Progress() for _ in plans], into_blocks(train, binning, _learners(plans, inputs, binning)))
+        version.notes.update(inputs=inputs.notes, binning=asdict(binning))
+        return log
+
+
+def predict(models: Iterable[Model], rows: DataFrame) -> DataFrame:
+    """Add the ``prediction`` of models that were fitted together, each clipped to [0, 1].
+
+    A row with a ``fold`` gets that of the model which held its fold out, and any other row the mean of all.
+    """
+    first, *others = models
+    forests = {f"_model_{place}": model.forest(rows) for place, model in enumerate((first, *others))}
+    scored = with_scores(first.inputs.for_scoring(rows), forests)
+    return select(scored, *map(quoted, rows.columns), prediction=row_mean([f"({clip(name)})" for name in forests]))
 
 
-def forecast_with(models: Sequence[Model], rows: DataFrame) -> DataFrame:
-    """The forecast of feature rows: the mean of the clipped predictions of models of the same training data."""
-    rows, columns = models[0].vectorizer.prepare(rows), [f"_model_{place}" for place in range(len(models))]
-    for column, model in zip(columns, models):
-        rows = model.predict(rows, into=column)
-    return select(rows, "row_id", demand=f"({' + '.join(columns)}) / {len(columns)}")
+def forecast_with(models: Iterable[Model], rows: DataFrame) -> DataFrame:
+    """The predictions of feature rows as a forecast, ``(row_id, demand)``."""
+    return select(predict(models, rows), "row_id", demand="prediction")
 
 
 def loss_curves(data: TrainingData, settings: Boosting) -> DataFrame:
@@ -123,9 +203,17 @@ def loss_curves(data: TrainingData, settings: Boosting) -> DataFrame:
     improve on it. A fold that ran into the limit of trees first has no such mark.
     """
     points = [
-        (fold, length, seen, unseen, length == model.fit.n_kept <= model.fit.n_grown - settings.patience)
-        for fold, model in fit_folds(data, settings).items()
-        for length, (seen, unseen) in enumerate(zip(model.fit.training_losses, model.fit.held_out_losses), 1)
+        (fold, length, seen, unseen, length == done.n_kept <= done.n_grown - settings.patience)
+        for fold, done in ((fold, model.progress) for fold, model in data.fit_folds(settings).items())
+        for length, (seen, unseen) in enumerate(zip(done.training_losses, done.held_out_losses), 1)
     ]
     table = pa.table(list(zip(*points)), ["fold", "n_trees", "training_loss", "held_out_loss", "is_stopping_point"])
-    return with_columns(data.labelled.sparkSession.createDataFrame(table), fold="int(fold)", n_trees="int(n_trees)")
+    return with_columns(data.rows.sparkSession.createDataFrame(table), fold="int(fold)", n_trees="int(n_trees)")
+
+
+def _learners(plans: Mapping[int | None, Boosting], inputs: Inputs, binning: Binning) -> list[Learner]:
+    ends = accumulate((ORDERED_STAGES if settings.ordered else 1 for settings in plans.values()), initial=0)
+    return [
+        Learner(settings, fold, binning.layout(inputs.columns(fold).values()), slice(*predictions))
+        for (fold, settings), predictions in zip(plans.items(), pairwise(ends))
+    ]

@@ -15,8 +15,12 @@ from demandcast.functions.sql import aggregate, quoted, with_columns
 
 MEAN = "try_divide(sum(_total), sum(_labels))"
 LOWEST, HIGHEST = "min(_lowest)", "max(_highest)"
+# The squared distances of all labels from their mean: those within each tally, and those between the tallies' means.
+# The second part is written as two centred cross products, which stay accurate where raw squares would cancel.
+_OWN_MEAN = "try_divide(_total, _labels)"
+_SPREAD = f"(sum(_spread) + regr_sxy(_total, {_OWN_MEAN}) - {MEAN} * regr_sxy(_labels, {_OWN_MEAN}))"
+_VARIANCE = f"greatest({_SPREAD}, 0) / (sum(_labels) - 1)"
 # No deviation exceeds the range, which keeps rounding from giving equal labels a spread.
-_VARIANCE = f"greatest(sum(_squares) - sum(_total) * {MEAN}, 0) / (sum(_labels) - 1)"
 DEVIATION = f"if(sum(_labels) > 1, least(sqrt({_VARIANCE}), {HIGHEST} - {LOWEST}), NULL)"
 
 
@@ -26,13 +30,13 @@ def as_tallies(rows: DataFrame, target: str = "demand") -> DataFrame:
         return rows
     label = known(f"double({quoted(target)})")
     counts = {"_rows": "1L", "_labels": f"bigint({label} IS NOT NULL)"}
-    return with_columns(rows, **counts, _total=label, _squares=f"{label} * {label}", _lowest=label, _highest=label)
+    return with_columns(rows, **counts, _total=label, _spread="0D", _lowest=label, _highest=label)
 
 
 def tally(rows: DataFrame, keys: Sequence[str], *summed: str) -> DataFrame:
     """One tally of demand per key, with the sums of any further columns."""
-    sums = {name: f"sum({name})" for name in ("_rows", "_labels", "_total", "_squares", *summed)}
-    return aggregate(as_tallies(rows), keys, **sums, _lowest=LOWEST, _highest=HIGHEST)
+    sums = {name: f"sum({name})" for name in ("_rows", "_labels", "_total", *summed)}
+    return aggregate(as_tallies(rows), keys, **sums, _spread=_SPREAD, _lowest=LOWEST, _highest=HIGHEST)
 
 
 def mean_of(rows: DataFrame, target: str = "demand") -> float | None:

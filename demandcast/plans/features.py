@@ -79,6 +79,11 @@ def baseline_features(
     return _model_features(train, score, calendar, hide_label, leave_one_out=True)
 
 
+def baseline_and_history_features(train: DataFrame, score: DataFrame, calendar: Calendar = CALENDAR) -> FeatureTable:
+    """The 51 features that need no folds: the baseline's 43 and the eight of history."""
+    return _model_features(train, score, calendar, hide_label=False, leave_one_out=True, history=True)
+
+
 def advanced_features(
     train: DataFrame,
     score: DataFrame,
@@ -168,15 +173,17 @@ def _model_features(
     calendar: Calendar,
     hide_label: bool,
     leave_one_out: bool = False,
+    history: bool = False,
     folds: int | None = None,
     seed: int = FOLD_SEED,
 ) -> FeatureTable:
-    """The shared features, with the leave-one-out encodings if wanted and the advanced features if there are folds.
+    """The shared features, with leave-one-out encodings and history if wanted. Folds bring all advanced features.
 
     Every statistic of the labels is rolled up from stored tallies, and those of areas reach the rows through
     their cells. What a row can compute by itself comes after the shuffles.
     """
     spark, panel = train.sparkSession, fill_categories(build_panel(train, score))
+    history = history or bool(folds)
 
     def summarise() -> tuple[DataFrame, DataFrame, DataFrame | None, float | None]:
         dealt, by = (with_stratified_folds(panel, folds, seed), ["split", "fold"]) if folds else (panel, ["split"])
@@ -200,18 +207,20 @@ def _model_features(
             tallies = places if one.keys[0] in PLACES else categories
             lookups.append(encoding.out_of_fold_lookup(tallies, one, prior, folds))
         columns += _ADVANCED_COLUMNS
+    elif history:
+        columns += HISTORY.columns
     if leave_one_out:
         lookups += [encoding.leave_one_out_lookup(places, one, prior) for one in encoding.LEAVE_ONE_OUT]
         columns += _BASELINE_COLUMNS
     lookups += [temperature, reference_day.slot_lookup(places, calendar)]
     lookups += reference_day.statistics_lookups(places, calendar)
 
-    rows = end_fused_code(with_history(rows, hot=hot["geohash"])) if folds else hot["geohash"].spread(rows)
+    rows = end_fused_code(with_history(rows, hot=hot["geohash"])) if history else hot["geohash"].spread(rows)
     rows = attach(rows, *narrow_down(lookups, "gh_p4", "geohash", places), hot=hot)
     centroid = spatial.split_centroid_lookup(spatial.with_position(places))
     rows = end_fused_code(attach(spatial.with_position(with_cycles(rows)), centroid))
     rows = reference_day.hide_same_slot(rows, calendar) if hide_label else rows
-    rows = fill_history(rows, reference_day.same_slot_column(calendar), prior) if folds else rows
+    rows = fill_history(rows, reference_day.same_slot_column(calendar), prior) if history else rows
     return FeatureTable.of(rows, columns)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from demandcast.config import CALENDAR, Calendar
 from demandcast.functions.sql import aggregate, with_columns
 from demandcast.models.settings import FULL, ModelSet
-from demandcast.models.training import forecast_with, training_data
+from demandcast.models.training import TrainingData, forecast_with
 from demandcast.operators.levels import with_cell_mean
 from demandcast.operators.panel import IS_SCORE, IS_TRAIN
 from demandcast.plans.features import baseline_features
@@ -38,8 +38,8 @@ def run_from_deliveries(
     train, score = rows.where(IS_TRAIN).select(*TRAIN_PANEL), rows.where(IS_SCORE)
 
     table = baseline_features(train, score.select(*SCORE_PANEL), calendar, hide_label=True).stored()
-    with training_data(table.rows, table.features) as data:
-        predicted = forecast_with([data.fit(models.sampled)], data.unlabelled)
+    data = TrainingData(table.rows, table.features)
+    predicted = forecast_with([data.fit(models.sampled)], data.unlabelled)
     matched = with_cell_mean(score.select("row_id", "delivered_id", "geohash"), train).join(predicted, "row_id")
     means = aggregate(matched, ["delivered_id"], cell_mean="avg(cell_mean)", demand="avg(demand)")
     forecast = materialize(means.withColumnRenamed("delivered_id", "row_id"), "forecast")

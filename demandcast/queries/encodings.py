@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.functions.losses import TAIL_WEIGHTS, demand_bin
 from demandcast.functions.sql import select, with_columns
 from demandcast.operators import encoding, folds
+from demandcast.operators.ordered import ordered_means
 from demandcast.operators.panel import IS_TRAIN, PLACES, fill_categories
 from demandcast.queries.inputs import ROW_KEY, whole_panel
 from demandcast.sources.tables import read_table
 
+_CATEGORIES = ("road_type", "weather", "large_vehicles", "landmarks")
+
 
 def demand_bins_and_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Each train row's demand stratum and its peak-favouring weight."""
@@ -82,9 +85,13 @@ def encode_column_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     """Dense integer codes for the eight categorical features, shared by both splits."""
-    categories = ("road_type", "weather", "large_vehicles", "landmarks")
-    rows = encoding.encode_ordinal(fill_categories(whole_panel(spark, folder)), categories)
-    return select(rows, *ROW_KEY, *(f"{name}_code" for name in (*PLACES, *categories)))
+    rows = encoding.encode_ordinal(fill_categories(whole_panel(spark, folder)), _CATEGORIES)
+    return select(rows, *ROW_KEY, *(f"{name}_code" for name in (*PLACES, *_CATEGORIES)))
+
+
+def encode_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight categorical features as the mean demand of the rows before each one in a seeded shuffle."""
+    return ordered_means(whole_panel(spark, folder), (*PLACES, *_CATEGORIES))
 
 
 def _encode_with_id_folds(panel: DataFrame, encodings: Sequence[encoding.Encoding]) -> DataFrame:

@@ -53,8 +53,14 @@ SELECT split, row_id, fold,
     {_from_other_rows("temperature_by_weather_day_te", "weather, day_no", 20, "fold", "temperature")}
 FROM {_FOLDED_BY_ID}"""
 
-_CODES = ", ".join(
-    f"(dense_rank() OVER (ORDER BY {name}) - 1)::INT AS {name}_code"
-    for name in ("geohash", "gh_p3", "gh_p4", "gh_p5", "road_type", "weather", "large_vehicles", "landmarks")
-)
+_CATEGORICAL = ("geohash", "gh_p3", "gh_p4", "gh_p5", "road_type", "weather", "large_vehicles", "landmarks")
+_CODES = ", ".join(f"(dense_rank() OVER (ORDER BY {name}) - 1)::INT AS {name}_code" for name in _CATEGORICAL)
 ENCODE_ORDINAL = f"WITH {PANEL} SELECT split, row_id, {_CODES} FROM panel"
+
+_EARLIER = "ORDER BY split DESC, md5('2026:' || row_id), row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ORDERED_MEANS = ", ".join(
+    f"""(coalesce(sum(demand) OVER (PARTITION BY {name} {_EARLIER}), 0) + 0.094)
+        / (count(demand) OVER (PARTITION BY {name} {_EARLIER}) + 1) AS {name}_ordered"""
+    for name in _CATEGORICAL
+)
+ENCODE_ORDERED = f"WITH {PANEL} SELECT split, row_id, {_ORDERED_MEANS} FROM panel"

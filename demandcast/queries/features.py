@@ -8,6 +8,7 @@ from demandcast.functions.sql import select
 from demandcast.operators import impute, profile, reference_day
 from demandcast.operators.history import HISTORY, History, Series, fill_history, with_history
 from demandcast.operators.panel import CLOCK_COLUMNS, IS_SCORE, IS_TRAIN, PREFIXES, mean_demand, with_cycles
+from demandcast.operators.shift import compare_splits
 from demandcast.operators.tallies import mean_of
 from demandcast.plans import features
 from demandcast.queries.inputs import ROW_KEY, both_panels, labelled_panel, whole_panel
@@ -112,3 +113,9 @@ def features_early_window(spark: SparkSession, folder: str) -> DataFrame:
 def features_early_window_rich(spark: SparkSession, folder: str) -> DataFrame:
     """The 34 features of the early-window model with momentum."""
     return features.early_window_features(*both_panels(spark, folder), momentum=True).rows
+
+
+def feature_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How differently each baseline and history feature is distributed on score rows and on train rows."""
+    table = features.baseline_and_history_features(*both_panels(spark, folder))
+    return compare_splits(table.rows, table.features)

@@ -162,3 +162,29 @@ FEATURES_EARLY_WINDOW = _early_window_features(EARLY_PROFILE)
 FEATURES_EARLY_WINDOW_RICH = _early_window_features(
     f"SELECT * FROM ({EARLY_PROFILE}) JOIN ({EARLY_PROFILE_MOMENTUM}) USING (geohash, day_no)"
 )
+
+_TEXT_FEATURES = "geohash, gh_p3, gh_p4, gh_p5, road_type, large_vehicles, landmarks, weather"
+_ALL_FEATURES = f"""
+SELECT * EXCLUDE (row_id, demand) FROM ({FEATURES_BASELINE}) JOIN ({HISTORY_FALLBACK}) USING (split, row_id)"""
+_SHARES = """
+count(*) FILTER (split = 'train') / nullif((SELECT count(*) FROM train_panel), 0) AS train,
+count(*) FILTER (split = 'score') / nullif((SELECT count(*) FROM score_panel), 0) AS score"""
+FEATURE_SHIFT = f"""
+WITH features AS MATERIALIZED ({_ALL_FEATURES}),
+numbers AS (
+    SELECT name, round(value, 8) + 0 AS x, {_SHARES}
+    FROM (UNPIVOT features ON COLUMNS(* EXCLUDE (split, {_TEXT_FEATURES}))) GROUP BY name, x
+),
+running AS (
+    SELECT *, sum(train - score) OVER (PARTITION BY name ORDER BY x) AS gap,
+        x BETWEEN min(x) FILTER (train > 0) OVER whole AND max(x) FILTER (train > 0) OVER whole AS seen
+    FROM numbers WINDOW whole AS (PARTITION BY name)
+),
+categories AS (SELECT name, {_SHARES} FROM (UNPIVOT features ON {_TEXT_FEATURES}) GROUP BY name, value),
+found AS (
+    SELECT name, max(abs(gap)) AS distance, sum(score * (NOT seen)::INT) AS unseen_share FROM running GROUP BY name
+    UNION ALL
+    SELECT name, sum(abs(train - score)) / 2, sum(score * (train = 0)::INT) FROM categories GROUP BY name
+)
+SELECT column_name AS feature, if(column_type = 'VARCHAR', 'category', 'number') AS kind, distance, unseen_share
+FROM (DESCRIBE {_ALL_FEATURES}) LEFT JOIN found ON name = column_name WHERE column_name <> 'split'"""

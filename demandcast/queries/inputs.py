@@ -10,7 +10,6 @@ from demandcast.sources.data_folder import DataFolder
 from demandcast.sources.tables import read_table, read_tables
 
 ROW_KEY = ("split", "row_id")
-PANEL_FILES = {"train": "train_panel", "test": "score_panel"}
 
 
 def both_panels(spark: SparkSession, folder: str) -> list[DataFrame]:

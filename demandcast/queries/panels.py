@@ -8,14 +8,8 @@ from demandcast.operators import audit
 from demandcast.operators.panel import fill_categories, tag_splits
 from demandcast.plans import stored_panels
 from demandcast.plans.ingest import DeliveryStore
-from demandcast.queries.inputs import (
-    PANEL_FILES,
-    as_csv_inputs,
-    both_panels,
-    labelled_panel,
-    scratch_output,
-    whole_panel,
-)
+from demandcast.queries.inputs import as_csv_inputs, both_panels, labelled_panel, scratch_output, whole_panel
+from demandcast.sources.data_folder import PANEL_FILES
 from demandcast.sources.tables import read_table
 
 

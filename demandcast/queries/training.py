@@ -1,5 +1,6 @@
 """Models and training jobs. They learn from every row, at the quick size unless another is given.
 
+The three jobs that publish a model run at full size.
 Queries that measure accuracy log it, and add it to ``report`` if they are given one.
 """
 
@@ -7,15 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.models.settings import QUICK, ModelSet
-from demandcast.plans import diagnostics, training_jobs
+from demandcast.models.settings import FULL, QUICK, ModelSet
+from demandcast.plans import diagnostics, exports, training_jobs
 from demandcast.plans.cross_validated import train_advanced_models, train_baseline_models
 from demandcast.plans.early_window import EarlyWindowTraining
 from demandcast.plans.end_to_end import run_end_to_end
 from demandcast.plans.from_deliveries import run_from_deliveries
-from demandcast.queries.inputs import PANEL_FILES, as_csv_inputs, both_panels, scratch_output
+from demandcast.plans.specialist import run_specialist
+from demandcast.queries.inputs import as_csv_inputs, both_panels, scratch_output
 from demandcast.reporting import Report
-from demandcast.sources.tables import read_table
+from demandcast.sources.data_folder import PANEL_FILES, TableFolder
+from demandcast.sources.tables import read_table, read_tables
 
 
 def boost_early_stopping(
@@ -52,7 +55,7 @@ def boost_asymmetric(
 
 def boost_categories(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
     """Every row's prediction from trees that see only its slot and its raw categories, places included."""
-    return diagnostics.predict_from_categories(*both_panels(spark, folder), models.early)
+    return diagnostics.predict_from_categories(*both_panels(spark, folder), models.categories)
 
 
 def boosting_curve(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
@@ -112,3 +115,23 @@ def forecast_end_to_end(spark: SparkSession, folder: str, models: ModelSet = QUI
 def forecast_from_deliveries(spark: SparkSession, folder: str, models: ModelSet = QUICK) -> DataFrame:
     """A forecast for every score id in the raw CSV deliveries, learnt from their train rows, beside the cell mean."""
     return run_from_deliveries(read_table(spark, folder, "panel_lines"), scratch_output(spark), models).rows
+
+
+def retrain_specialist(spark: SparkSession, folder: str, models: ModelSet = FULL) -> DataFrame:
+    """The peak specialist's predictions from its saved fold models, with how many trees each fold kept and grew."""
+    return run_specialist(TableFolder(spark, folder), scratch_output(spark), models).rows
+
+
+def export_leafwise_model(spark: SparkSession, folder: str, models: ModelSet = FULL) -> DataFrame:
+    """The published nodes of the baseline's leaf-wise model, from which any tool can forecast."""
+    return exports.run_leafwise_export(TableFolder(spark, folder), scratch_output(spark), models).rows
+
+
+def export_symmetric_model(spark: SparkSession, folder: str, models: ModelSet = FULL) -> DataFrame:
+    """The published trees of the early-window model: each one's tests, and the rows and values of its leaves."""
+    return exports.run_symmetric_export(TableFolder(spark, folder), scratch_output(spark), models).rows.drop("gains")
+
+
+def residual_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments in which a cross-validation run still errs, as the nodes of one exact tree of its errors."""
+    return diagnostics.error_segments(*read_tables(spark, folder, "fold_preds", "train_panel"))

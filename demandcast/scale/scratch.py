@@ -77,6 +77,12 @@ class RollingTable:
         self._purpose = purpose
         self._previous: tuple[FileSystem, str] | None = None
 
+    def __enter__(self) -> RollingTable:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
     def replace(self, frame: DataFrame) -> DataFrame:
         files, path = _new_folder(frame.sparkSession, self._purpose)
         stored = _write_and_read(frame, path)

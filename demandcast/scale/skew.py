@@ -33,6 +33,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_one_task(spark: SparkSession, n_rows: float) -> bool:
+    """Whether a group of so many rows is too small to be worth spreading."""
+    return n_rows <= _min_shard_rows(spark)
+
+
 def hash_bucket(keys: Sequence[str], buckets: int) -> str:
     """A key's bucket. Keys are hashed as text, so that an INT and an equal BIGINT land together."""
     return f"int(pmod(xxhash64({', '.join(f'string({key})' for key in keys)}), {buckets}))"
@@ -88,13 +93,16 @@ class HotKeys:
 
 
 def census(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
-    """Find the hot buckets of several join keys, each made of one or more columns, in a single scan."""
+    """Find the hot buckets of several join keys, each made of one or more columns, in a single scan.
+
+    A stream cannot be counted beforehand. Its source bounds each batch, so none of its keys counts as hot.
+    """
     spark = rows.sparkSession
     most_shards = min(_SHARDS_PER_TASK * shuffle_tasks(spark), _MAX_SHARDS)
     buckets = _BUCKETS_PER_SHARD * most_shards
     placed = rows.selectExpr(f"posexplode({array(hash_bucket(key, buckets) for key in keys)}) AS (key_no, bucket)")
-    counts = placed.groupBy("key_no", "bucket").count().collect()
-    min_shard_rows = int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(_MIN_SHARD_ROWS)))
+    counts = [] if rows.isStreaming else placed.groupBy("key_no", "bucket").count().collect()
+    min_shard_rows = _min_shard_rows(spark)
 
     def summarise(key_no: int) -> HotKeys:
         filled = {bucket: count for number, bucket, count in counts if number == key_no}
@@ -123,3 +131,7 @@ def balanced_join(
     """Count the rows' keys, then join the rows to a table that has few rows per key, with hot keys in shards."""
     hot = hot_keys(rows, *keys)
     return hot.deal(rows, spread_by).join(hot.repeat(table), hot.join_keys, how).drop(_SHARD)
+
+
+def _min_shard_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(_MIN_SHARD_ROWS)))

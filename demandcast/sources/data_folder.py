@@ -1,4 +1,4 @@
-"""The CSV inputs of a job, found by name in one folder."""
+"""The inputs of a job, found by name in one folder."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from demandcast.scale.parallel import in_parallel
 from demandcast.sources import csv_files
 from demandcast.sources.filesystem import FileSystem
 from demandcast.sources.schemas import SCORE_PANEL, TRAIN_PANEL
+from demandcast.sources.tables import read_table, table_path
+
+PANEL_FILES = {"train": "train_panel", "test": "score_panel"}
 
 
 @dataclass(frozen=True)
@@ -51,3 +54,18 @@ class DataFolder:
 
     def forecast_if_present(self, name: str) -> DataFrame | None:
         return csv_files.read_forecast_if_present(self.spark, self.file(name))
+
+
+@dataclass(frozen=True)
+class TableFolder(DataFolder):
+    """A folder whose panels are the Parquet tables ``train_panel`` and ``score_panel``.
+
+    Unlike CSV, those tell an empty category from a missing one.
+    """
+
+    def file(self, name: str) -> str:
+        return table_path(self.path, PANEL_FILES[name]) if name in PANEL_FILES else super().file(name)
+
+    def panels(self) -> tuple[DataFrame, DataFrame]:
+        train, score = (read_table(self.spark, self.path, table) for table in PANEL_FILES.values())
+        return train, score

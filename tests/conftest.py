@@ -23,7 +23,7 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the data sets of each size."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of the data sets")
 
 
 @pytest.fixture

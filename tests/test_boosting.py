@@ -1,162 +1,294 @@
-"""What the boosting loops do, on a small problem whose answer is known."""
+"""What boosting does on small problems whose answers are known, in one block and summed over many."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
 
-from demandcast.functions.losses import ASYMMETRIC_LOSS, TAIL_WEIGHTS, AsymmetricLoss
+from demandcast.functions.losses import ASYMMETRIC_LOSS, TAIL_WEIGHTS
 from demandcast.models import boosting
+from demandcast.models.boosting import TREES_PER_CHECKPOINT_SETTING
+from demandcast.models.fit_log import FitLog, Progress
+from demandcast.models.inputs import MAX_SET_VALUES_SETTING
+from demandcast.models.passes import BLOCK_ROWS_SETTING, FAN_IN_SETTING
+from demandcast.models.penalties import Penalties
 from demandcast.models.settings import FULL, QUICK, Boosting
-from demandcast.models.training import fit_folds, forecast_with, loss_curves, out_of_fold, training_data
-from demandcast.operators.folds import split_fold
+from demandcast.models.training import Resumable, TrainingData, forecast_with, loss_curves, predict
+from demandcast.operators.ordered import SHUFFLE
 from demandcast.plans.diagnostics import predict_from_categories
+from demandcast.scale.parallel import in_parallel
 from demandcast.scale.scratch import materialize
-from tests.helpers import column, frame, plan_of, reading, score_rows, train_rows
+from tests.helpers import assert_scalable, column, reading, score_rows, settings, train_rows
+from tests.trees import assert_same_nodes, best_first_tree, by_tree, leaf_score, symmetric_leaves, walk_nodes
 
-SCHEMA = "split string, row_id long, fold int, x double, demand double"
-SMALL = Boosting(trees=5, depth=2, rate=0.5, bins=32)
+NUMBERS, FEATURES = ["x", "z"], ["x", "z", "weather"]
+LEAFWISE = Boosting(trees=2, rate=0.5, leaves=7, penalties=Penalties(l2=1, l1=0.05, min_leaf_rows=5))
+SYMMETRIC = Boosting(trees=2, rate=0.5, depth=3, penalties=Penalties(l2=6))
+DRAWN = {"row_share": 0.7, "feature_share": 0.7}
+IN_BLOCKS = {BLOCK_ROWS_SETTING: 150}
 
 
 def noisy_rows(count=400):
     draw = np.random.default_rng(10)
-    xs = draw.random(count)
-    labels = (xs + draw.normal(0, 0.25, count)).clip(0, 1)
-    return [("train", place, place % 2, float(x), float(label)) for place, (x, label) in enumerate(zip(xs, labels))]
+    x, z, kind = draw.integers(0, 20, count) / 20, draw.integers(0, 9, count) * 1.0, draw.integers(0, 12, count)
+    demand = (0.6 * x + 0.3 * (kind % 3 == 0) + 0.2 * (z > 5) * x + draw.normal(0, 0.2, count)).clip(0, 1)
+    weather = [f"kind {number}" for number in kind]
+    return pd.DataFrame({"x": x, "z": z, "weather": weather, "demand": demand, "fold": np.arange(count) % 3})
 
 
-@pytest.fixture(scope="module")
-def data(spark):
-    score = [("score", 0, None, 0.05, None), ("score", 1, None, 0.95, None)]
-    with training_data(frame(spark, SCHEMA, noisy_rows() + score), ["x"]) as prepared:
-        yield prepared
+def as_data(spark, rows, features=FEATURES):
+    table = spark.createDataFrame(rows.assign(split="train", row_id=range(len(rows)))).coalesce(2)
+    return TrainingData(materialize(table, "test"), features)
+
+
+def trees_of(model):
+    return by_tree(model.trees.toArrow())
 
 
 def predictions(model, rows):
-    return column(model.predict(rows), "prediction")
+    return column(predict([model], rows), "prediction")
 
 
-def test_boosting_tree_by_tree_equals_the_built_in_loop_across_checkpoints(data):
-    vectors = data.vectorizer.apply(data.labelled)
-    stepwise = boosting.fit(vectors, replace(SMALL, loss=AsymmetricLoss(penalty=1.0)), trees_per_checkpoint=2)
-    built_in = data.fit(SMALL)
-    found = column(boosting.predict(stepwise.trees, vectors), "prediction")
-    assert found == pytest.approx(predictions(built_in, data.labelled))
+@pytest.fixture(scope="module")
+def data(spark):
+    return as_data(spark, noisy_rows())
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """For each scan of the blocks, how many tasks it had and how many models it served."""
+    seen, scan = [], boosting.sum_over
+
+    def counted(blocks, n_tasks, asked):
+        seen.append((n_tasks, len(asked)))
+        return scan(blocks, n_tasks, asked)
+
+    monkeypatch.setattr(boosting, "sum_over", counted)
+    return seen
+
+
+@pytest.mark.parametrize("objective", [{}, {"loss": ASYMMETRIC_LOSS, "weights": TAIL_WEIGHTS}], ids=["plain", "peaks"])
+def test_leafwise_trees_summed_over_tasks_equal_an_exhaustive_search(spark, data, passes, objective):
+    with settings(spark, IN_BLOCKS):
+        model = data.fit(replace(LEAFWISE, **objective))
+    rows, (first, *trees) = noisy_rows(), trees_of(model)
+    so_far = walk_nodes(first, rows)
+    for nodes in trees:
+        weight = np.select([rows.demand >= 0.98, rows.demand >= 0.85], [12.5, 2.5], 1)
+        weight = weight * np.where((rows.demand >= 0.8) & (so_far < rows.demand), 3, 1) if objective else 1
+        targets = rows.assign(residual=weight * (rows.demand - so_far), weight=weight)
+        assert_same_nodes(nodes, best_first_tree(targets, FEATURES, 7, LEAFWISE.penalties), rate=0.5)
+        so_far += walk_nodes(nodes, rows)
+    assert min(n_tasks for n_tasks, _ in passes) > 1
+    assert predictions(model, data.labelled) == pytest.approx(so_far.clip(0, 1))
+
+
+def best_tests(rows, depth, penalties):
+    """The feature of each level, and the leaves of the rows, by trying every cut on all leaves."""
+    leaves, features = np.zeros(len(rows), int), []
+    cuts = [(name, value) for name in NUMBERS for value in sorted(set(rows[name]))[:-1]]
+    for level in range(depth):
+        tried = {(name, value): leaves + 2**level * (rows[name] > value) for name, value in cuts}
+        best = max(tried, key=lambda cut: sum(leaf_score(part, penalties) for _, part in rows.groupby(tried[cut])))
+        cuts.remove(best)
+        leaves, features = tried[best].to_numpy(), [*features, best[0]]
+    return features, leaves
+
+
+@pytest.mark.parametrize("ordered", [False, True], ids=["plain", "ordered"])
+def test_symmetric_trees_summed_over_tasks_equal_an_exhaustive_search(spark, data, ordered):
+    with settings(spark, IN_BLOCKS):
+        model = replace(data, features=NUMBERS).fit(replace(SYMMETRIC, trees=3, ordered=ordered))
+    rows, places = noisy_rows(), np.array(column(data.rows.selectExpr("row_id", f"{SHUFFLE.place} AS p"), "p"))
+    so_far = {end: np.full(len(rows), rows.demand[places < end].mean()) for end in (1 / 16, 1 / 8, 1 / 4, 1 / 2, 1)}
+    for (tree,) in trees_of(model)[1:]:
+        from_earlier_rows = np.select([places >= end for end in reversed(so_far)], [*reversed(so_far.values())], np.nan)
+        residual = rows.demand - (from_earlier_rows if ordered else so_far[1])
+        features, leaves = best_tests(rows.assign(residual=residual, weight=residual.notna()), 3, SYMMETRIC.penalties)
+        assert (tree["features"], tree["leaf_rows"]) == (features, list(np.bincount(leaves, minlength=8)))
+        assert (symmetric_leaves(tree, rows) == leaves).all()
+        for end, predicted in so_far.items():
+            sums = np.bincount(leaves, (rows.demand - predicted) * (places < end), 8)
+            values = 0.5 * sums / (np.bincount(leaves, places < end, 8) + 6)
+            predicted += values[leaves]
+        assert tree["leaf_values"] == pytest.approx(values, abs=1e-10)
+    assert_scalable(predict([model], data.labelled))
+    assert predictions(model, data.labelled) == pytest.approx(so_far[1].clip(0, 1))
+
+
+@pytest.mark.parametrize("model", [LEAFWISE, replace(SYMMETRIC, ordered=True)], ids=["leafwise", "symmetric"])
+def test_blocks_merges_and_checkpoints_do_not_change_a_model(spark, data, model):
+    long = replace(model, trees=40, rate=0.035, **DRAWN)
+    at_once = trees_of(data.fit(long))
+    with settings(spark, {TREES_PER_CHECKPOINT_SETTING: 15}):
+        assert trees_of(data.fit(long)) == at_once
+    with settings(spark, IN_BLOCKS | {FAN_IN_SETTING: 2, TREES_PER_CHECKPOINT_SETTING: 1}):
+        assert trees_of(data.fit(replace(long, trees=2))) == at_once[:3]
+
+
+def test_folds_share_their_passes_and_equal_separate_fits(spark, data, passes):
+    numeric, stumps = replace(data, features=NUMBERS), replace(SYMMETRIC, trees=50, rate=1.0, depth=1, patience=1)
+    plans = numeric.by_fold(stumps)
+    apart = in_parallel(spark, *(partial(numeric.fit_together, {fold: plan}) for fold, plan in plans.items()))
+    with settings(spark, IN_BLOCKS):
+        together = numeric.fit_folds(stumps)
+    for fold, alone in enumerate(apart):
+        assert (trees_of(together[fold]), together[fold].progress) == (trees_of(alone[fold]), alone[fold].progress)
+    lengths = {model.progress.n_grown for model in together.values()}
+    assert len(lengths) > 1
+    assert (len(passes), passes[0][1]) == (max(lengths) + 2, 3)
+
+
+def test_a_lopsided_target_grows_a_deep_tree_of_bounded_leaves(spark):
+    rows = pd.DataFrame({"x": np.arange(250.0), "demand": 0.97 ** np.arange(250)})
+    _, nodes = trees_of(as_data(spark, rows, ["x"]).fit(Boosting(trees=1, rate=1.0, leaves=127)))
+    assert sum(node["feature"] is None for node in nodes) == 127
+    assert max(len(node["path"]) for node in nodes) > 7
+    targets = rows.assign(residual=rows.demand - rows.demand.mean(), weight=1)
+    assert {node["path"] for node in nodes} == set(best_first_tree(targets, ["x"], 127, Penalties()))
+
+
+def test_penalised_leaves_by_hand(spark):
+    rows = pd.DataFrame({"x": [0.0, 0.0, 0.0, 1.0, 1.0], "demand": [0.0, 0.1, 0.2, 0.7, 1.0]})
+    penalised = Boosting(trees=2, rate=1.0, leaves=4, penalties=Penalties(l2=1, l1=0.5))
+    (mean,), (root, left, right), second = trees_of(as_data(spark, rows, ["x"]).fit(penalised))
+    assert (mean["value"], mean["residual_sum"], mean["n_rows"]) == (pytest.approx(0.4), None, 5)
+    assert (left["residual_sum"], left["value"], right["value"]) == pytest.approx((-0.9, -0.4 / 4, 0.4 / 3))
+    assert (root["threshold"], root["value"], root["gain"]) == pytest.approx((0.5, 0, 0.4**2 / 4 + 0.4**2 / 3))
+    assert [node["value"] for node in second] == pytest.approx([0, -0.1 / 4, (0.4 - 0.8 / 3) / 3])
 
 
 @pytest.mark.parametrize(
-    ("objective", "expected"),
-    [({}, 0.5), ({"loss": ASYMMETRIC_LOSS}, 3 / 4), ({"weights": TAIL_WEIGHTS}, 12.5 / 13.5)],
-    ids=["squared", "asymmetric", "weighted"],
+    ("objective", "labels", "expected"),
+    [
+        ({}, [0.0, 1.0], 0.5),
+        ({"loss": ASYMMETRIC_LOSS}, [0.0, 1.0], 3 / 4),
+        ({"weights": TAIL_WEIGHTS}, [0.0, 1.0], 12.5 / 13.5),
+        ({"loss": ASYMMETRIC_LOSS}, [0.8, 1.0], (0.8 + 3 * 1.0) / 4),
+    ],
+    ids=["squared", "asymmetric", "weighted", "over-predicted peak"],
 )
-def test_each_objective_reaches_its_own_optimum(spark, objective, expected):
-    rows = [("train", place, 0, x, label) for place, (x, label) in enumerate([(0.0, 0.0), (0.0, 1.0), (1.0, 0.3)])]
-    with training_data(frame(spark, SCHEMA, rows), ["x"]) as tiny:
-        model = tiny.fit(replace(SMALL, trees=2, **objective))
-        assert predictions(model, tiny.labelled) == pytest.approx([expected, expected, 0.3])
-
+def test_each_objective_reaches_its_own_optimum(spark, objective, labels, expected):
+    tiny = as_data(spark, pd.DataFrame({"x": [0.0, 0.0, 1.0], "demand": [*labels, 0.3]}), ["x"])
+    model = tiny.fit(Boosting(trees=3, rate=1.0, depth=2, **objective))
+    assert predictions(model, tiny.labelled) == pytest.approx([expected, expected, 0.3])
 
-def test_a_peak_stops_counting_threefold_once_it_is_over_predicted(spark):
-    rows = [("train", place, 0, x, label) for place, (x, label) in enumerate([(0.0, 0.8), (0.0, 1.0), (1.0, 0.3)])]
-    with training_data(frame(spark, SCHEMA, rows), ["x"]) as tiny:
-        model = tiny.fit(replace(SMALL, trees=2, rate=1.0, loss=ASYMMETRIC_LOSS))
-        assert predictions(model, tiny.labelled)[0] == pytest.approx((0.8 + 3 * 1.0) / 4)
 
+@pytest.mark.parametrize("patience", [1, 4])
+def test_early_stopping_keeps_the_best_length(spark, data, patience):
+    overfitting = replace(LEAFWISE, trees=30, loss=ASYMMETRIC_LOSS, weights=TAIL_WEIGHTS)
+    plans = overfitting, replace(overfitting, patience=patience)
+    whole, stopped = (fit[0] for fit in in_parallel(spark, *(partial(data.fit_together, {0: plan}) for plan in plans)))
+    rows = noisy_rows().query("fold == 0")
+    errors = np.cumsum([walk_nodes(nodes, rows) for nodes in trees_of(whole)], axis=0)[1:] - rows.demand.to_numpy()
+    losses = (np.where((errors < 0) & (rows.demand >= 0.8).to_numpy(), 3, 1) * errors**2).mean(axis=1)
+    grown = next(count for count in range(1, 31) if count - losses[:count].argmin() > patience)
+    assert 1 < stopped.progress.n_kept == grown - patience
+    assert stopped.progress.held_out_losses == pytest.approx(losses[:grown])
+    assert trees_of(stopped) == trees_of(whole)[: grown - patience + 1]
 
-@pytest.mark.parametrize("patience", [1, 3])
-def test_early_stopping_keeps_the_best_length(data, patience):
-    training, validation = split_fold(data.vectorizer.apply(data.labelled), 0)
-    overfitting = Boosting(trees=20, depth=1, rate=1.0, bins=32)
-    built_in = GBTRegressor(labelCol="demand", maxIter=20, maxDepth=1, stepSize=0.5).fit(training)
-    losses = built_in.evaluateEachIteration(validation, "squared")
-    stopped = boosting.fit(training, replace(overfitting, patience=patience), validation, trees_per_checkpoint=3)
-    assert 1 < stopped.n_kept == boosting.best_length(losses, patience) == stopped.n_grown - patience
-    assert stopped.held_out_losses == pytest.approx(losses[: stopped.n_grown])
 
-
-def test_a_long_patience_fills_whole_blocks(data):
-    fit = data.fit_without(0, Boosting(trees=45, depth=1, rate=0.01, patience=100, bins=32)).fit
-    assert fit.n_grown == 45 > boosting.TREES_PER_CHECKPOINT
-    assert (np.diff(fit.training_losses) < 0).all()
+def test_the_earliest_of_equally_good_lengths_is_kept():
+    assert Progress(6, held_out_losses=[5, 3, 4, 3, 3, 3.5]).n_kept == 2
 
 
 def test_a_curve_marks_a_stop_only_where_patience_ran_out(data):
-    cut_short = loss_curves(data, Boosting(trees=3, depth=1, rate=0.1, patience=2, bins=32))
-    assert (cut_short.count(), cut_short.where("is_stopping_point").count()) == (6, 0)
+    cut_short = loss_curves(data, replace(LEAFWISE, trees=3, rate=0.1, patience=2))
+    assert (cut_short.count(), cut_short.where("is_stopping_point").count()) == (9, 0)
 
 
 def test_each_tree_draws_its_own_features_and_rows(spark):
-    names = list("abcde")
-    values = np.random.default_rng(11).random((300, 5))
-    schema = f"split string, row_id long, demand double, {', '.join(f'{name} double' for name in names)}"
-    rows = frame(spark, schema, [("train", place, row.mean(), *row) for place, row in enumerate(values)])
-    plain = replace(SMALL, trees=4, depth=5)
-    with training_data(rows, names) as wide:
-        models = [wide.fit(replace(plain, **share)) for share in ({}, {"feature_share": 0.8}, {"row_share": 0.85})]
-        assert predictions(models[0], wide.labelled) != predictions(models[2], wide.labelled)
-    used_by_all, used_by_some, _ = (
-        {tuple(tree.featureImportances.indices) for tree in model.fit.trees.trees} for model in models
-    )
-    assert used_by_all == {(0, 1, 2, 3, 4)}
-    assert len(used_by_some) > 1
-    assert set(map(len, used_by_some)) == {4}
-
-
-def test_patience_decides_how_long_a_plateau_may_be():
-    losses = [5, 4, 4, 4.5, 3, 3.5]
-    assert [boosting.best_length(losses, patience) for patience in (1, 2, 3)] == [2, 2, 5]
-
-
-def test_a_folds_own_labels_do_not_affect_its_predictions(spark):
+    rows = pd.DataFrame(np.random.default_rng(11).random((2000, 5)), columns=list("abcde"))
+    sampled = Boosting(trees=6, rate=0.1, leaves=60, row_share=0.85, feature_share=0.8)
+    _, *trees = trees_of(as_data(spark, rows.assign(demand=rows.mean(axis=1)), list("abcde")).fit(sampled))
+    used = {frozenset(node["feature"] for node in nodes) - {None} for nodes in trees}
+    drawn = [nodes[0]["n_rows"] for nodes in trees]
+    assert len(used) > 1 < len(set(drawn))
+    assert set(map(len, used)) == {4}
+    assert drawn == pytest.approx([1700] * 6, abs=60)
+
+
+@pytest.mark.parametrize("model", [LEAFWISE, replace(SYMMETRIC, ordered=True)], ids=["leafwise", "symmetric"])
+def test_a_folds_own_labels_do_not_affect_its_predictions(spark, model):
     def held_out(rows):
-        with_category = frame(spark, SCHEMA, rows).selectExpr("*", "string(int(x * 9)) AS weather")
-        with training_data(with_category, ["weather"]) as folded:
-            return materialize(out_of_fold(folded, fit_folds(folded, SMALL)), "test")
+        folded = as_data(spark, rows)
+        return np.array(column(predict(folded.fit_folds(model).values(), folded.labelled), "prediction"))
+
+    rows = noisy_rows()
+    flipped = rows.assign(demand=rows.demand.mask(rows.fold == 0, 1 - rows.demand))
+    before, after = in_parallel(spark, partial(held_out, rows), partial(held_out, flipped))
+    assert (after == before)[rows.fold == 0].all()
+    assert (after != before)[rows.fold == 1].any()
 
-    flipped = [(*row[:4], 1 - row[4] if row[2] == 0 else row[4]) for row in noisy_rows()]
-    before, after = held_out(noisy_rows()), held_out(flipped)
-    assert column(after.where("fold = 0"), "prediction") == column(before.where("fold = 0"), "prediction")
-    assert column(after.where("fold = 1"), "prediction") != column(before.where("fold = 1"), "prediction")
 
+def test_a_stopped_fit_resumes_at_its_last_checkpoint_and_gives_the_same_model(spark, data, tmp_path, monkeypatch):
+    sampled, resumable = replace(LEAFWISE, trees=9, **DRAWN), Resumable(str(tmp_path), ["noisy rows"])
+    logged, add = [], FitLog.add
 
-def test_a_lost_cache_is_rebuilt_to_give_the_same_model(spark, monkeypatch):
-    sampled, grow = replace(SMALL, row_share=0.5, loss=ASYMMETRIC_LOSS), GBTRegressor.fit
-    with training_data(frame(spark, SCHEMA, noisy_rows()).repartition(3), ["x"]) as rows:
-        before = predictions(rows.fit(sampled), rows.labelled)
-        monkeypatch.setattr(GBTRegressor, "fit", lambda *arguments: spark.catalog.clearCache() or grow(*arguments))
-        assert predictions(rows.fit(sampled), rows.labelled) == before
+    def add_until_stopped(log, trees, progress, blocks):
+        logged.append(sorted({tree["tree_no"] for tree in trees}))
+        add(log, trees, progress, None if len(logged) == 3 else blocks)
 
+    expected = trees_of(data.fit(sampled))
+    monkeypatch.setattr(FitLog, "add", add_until_stopped)
+    with settings(spark, {TREES_PER_CHECKPOINT_SETTING: 3}):
+        with pytest.raises(AttributeError, match="write"):
+            data.fit(sampled, resumable)
+        assert trees_of(data.fit(sampled, resumable)) == trees_of(data.fit(sampled, resumable)) == expected
+    assert logged == [[], [0, 1, 2, 3], [4, 5, 6], [4, 5, 6], [7, 8, 9]]
+    assert trees_of(data.fit(replace(sampled, seed=1), resumable)) != expected
 
-def test_score_rows_get_the_mean_of_the_fold_models(data):
-    models = fit_folds(data, SMALL)
-    expected = np.mean([predictions(model, data.unlabelled) for model in models.values()], axis=0)
-    assert column(forecast_with(list(models.values()), data.unlabelled), "demand") == pytest.approx(expected)
 
+def test_a_lost_cache_is_rebuilt_to_give_the_same_model(spark, data, monkeypatch):
+    sampled, scan = replace(LEAFWISE, loss=ASYMMETRIC_LOSS, **DRAWN), boosting.sum_over
+    before = trees_of(data.fit(sampled))
+    monkeypatch.setattr(boosting, "sum_over", lambda *arguments: spark.catalog.clearCache() or scan(*arguments))
+    with settings(spark, IN_BLOCKS):
+        assert trees_of(data.fit(sampled)) == before
 
-def test_a_filter_on_predictions_stays_above_the_vectors(data):
-    model = data.fit(replace(SMALL, trees=1))
-    above, beneath = plan_of(model.predict(data.unlabelled).where("prediction > 0.5")).split("Generate")
-    assert "Filter" in above
-    assert "UDF" not in beneath
 
+def test_rows_without_a_fold_get_the_mean_of_the_clipped_fold_models(data):
+    models, rows = data.fit_folds(replace(LEAFWISE, rate=1.9, trees=1)).values(), noisy_rows()
+    sums = np.array([sum(walk_nodes(nodes, rows) for nodes in trees_of(model)) for model in models])
+    assert sums.min() < 0
+    assert column(forecast_with(models, data.rows.drop("fold")), "demand") == pytest.approx(sums.clip(0, 1).mean(0))
 
-def test_hundreds_of_values_of_a_category_are_each_learnt_and_unseen_ones_scored(spark):
+
+@pytest.mark.parametrize("limit", [1000, 100], ids=["by sets", "by means"])
+def test_hundreds_of_values_with_one_row_each_are_learnt_and_unseen_ones_scored(spark, limit):
     levels = np.random.default_rng(12).choice([0.1, 0.5, 0.9], 300)
-    train = train_rows(spark, *(reading(levels[place % 300], weather=f"kind {place % 300}") for place in range(6000)))
+    train = train_rows(spark, *(reading(level, weather=f"kind {kind}") for kind, level in enumerate(levels)))
     score = score_rows(spark, *(reading(weather=f"kind {kind}") for kind in range(301)))
-    predicted = predict_from_categories(train, score, replace(SMALL, depth=3))
+    with settings(spark, {MAX_SET_VALUES_SETTING: limit}):
+        predicted = predict_from_categories(train, score, QUICK.categories)
     *seen, unseen = column(predicted.where("split = 'score'"), "prediction")
-    assert seen == pytest.approx(levels, abs=0.1)
+    assert seen == pytest.approx(levels, abs=0.01)
     assert 0 <= unseen <= 1
-    assert column(predicted.where("split = 'train'"), "prediction") == seen * 20
+    assert column(predicted.where("split = 'train'"), "prediction") == seen
+
+
+def test_values_of_equal_means_are_told_apart_by_their_slots(spark):
+    draw = np.random.default_rng(13)
+    labels = np.array([draw.permutation([0.1, 0.1, 0.9, 0.9]) for _ in range(64)])
+    readings = [reading(label, slot=slot, weather=f"kind {kind}") for (kind, slot), label in np.ndenumerate(labels)]
+    predicted = predict_from_categories(train_rows(spark, *readings * 3), score_rows(spark), QUICK.categories)
+    assert column(predicted, "prediction") == pytest.approx(np.tile(labels.ravel(), 3), abs=0.02)
+
+
+def test_training_needs_labels(data):
+    with pytest.raises(ValueError, match="no labelled rows"):
+        replace(data, rows=data.rows.where("false")).fit(LEAFWISE)
 
 
-def test_training_needs_labels(spark):
-    with pytest.raises(ValueError, match="no labelled rows"), training_data(frame(spark, SCHEMA, []), ["x"]):
-        pass
+@pytest.mark.parametrize("wrong", [{"depth": 3}, {"leaves": None}, {"ordered": True}, {"row_share": 0}, {"bins": 1}])
+def test_contradictory_settings_are_refused(wrong):
+    with pytest.raises(ValueError, match="trees|shares"):
+        replace(LEAFWISE, **wrong)
 
 
 def test_resizing_keeps_what_sets_the_models_apart():
     assert (QUICK.specialist.loss, QUICK.weighted.weights) == (FULL.specialist.loss, FULL.weighted.weights)
     assert (QUICK.sampled.patience, QUICK.sampled.row_share, QUICK.stopped.patience) == (None, 0.85, 2)
+    assert (QUICK.stopped.trees, QUICK.sampled.penalties) == (2200, Penalties(l2=1, l1=0.5, min_leaf_rows=15))

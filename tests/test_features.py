@@ -3,12 +3,14 @@
 import random
 import statistics
 
+import numpy as np
 import pytest
 
 from demandcast.config import Calendar
 from demandcast.operators import encoding, impute, profile, reference_day
 from demandcast.operators.history import HISTORY, History, Series, fill_history, with_history
 from demandcast.operators.panel import as_split, build_panel, fill_categories
+from demandcast.operators.tallies import tally
 from demandcast.plans.features import advanced_features, baseline_features, early_window_features, stored_model_features
 from demandcast.queries import features, features_sql
 from demandcast.queries.inputs import both_panels
@@ -230,3 +232,12 @@ def test_other_days_and_further_columns(spark):
     table = baseline_features(train, score_rows(spark, reading(day=8, slot=9)), Calendar(reference_day=7))
     rows = table.rows.select("split", "d7_same_slot", "`speed limit (km.h)`")
     assert as_tuples(rows) == [("score", 0.3, -1.0), ("train", 0.3, 50.0)]
+
+
+@pytest.mark.parametrize("tallied", [False, True])
+def test_the_deviation_of_nearly_equal_labels_keeps_its_digits(spark, tallied):
+    labels = [0.9, float(np.float32(0.9))] * 20
+    rows = as_split(train_rows(spark, *(reading(y, slot=place**2 % 7) for place, y in enumerate(labels))), "train")
+    source = tally(rows, ["split", "day_no", "geohash", "gh_p4", "slot"]) if tallied else rows
+    found = attach(rows, *reference_day.statistics_lookups(source)).first()
+    assert [found.d48_gh_std, found.d48_p4_std] == pytest.approx([statistics.stdev(labels)] * 2, rel=0, abs=1e-14)

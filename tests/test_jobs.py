@@ -13,8 +13,9 @@ from demandcast.operators.predictions import MisalignedForecast
 from demandcast.plans import end_to_end, specialist, training_jobs
 from demandcast.plans.ingest import DeliveryStore
 from demandcast.queries import features_sql, panels_sql
-from demandcast.queries.inputs import PANEL_FILES, as_csv_inputs
+from demandcast.queries.inputs import as_csv_inputs
 from demandcast.sources.csv_files import export_csv, read_forecast
+from demandcast.sources.data_folder import PANEL_FILES
 from demandcast.sources.forecast_files import publish_candidates, read_candidates
 from demandcast.sources.tables import read_published_table, read_table
 from demandcast.sources.versions import MARKER
