@@ -97,7 +97,8 @@ FULL = ModelSet(
     early=_EARLY,
     rich_check=replace(_RICH, trees=2000),
     rich=_RICH,
-    categories=_LEAFWISE,
+    # Drawing rows breaks the balance that would hide values which differ only together with another feature.
+    categories=replace(_LEAFWISE, row_share=0.85),
 )
 
 # Every level of every tree is a pass over the data, so these take a fraction of the time at a higher rate.
