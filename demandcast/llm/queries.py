@@ -12,8 +12,11 @@ from demandcast.llm.licenses import scan_licenses
 from demandcast.llm.lm_scoring import cross_entropy_difference
 from demandcast.llm.packing import pack_documents
 from demandcast.llm.quality import judge_quality, learn_quality_rules
+from demandcast.llm.resampling import resample
+from demandcast.llm.search import SearchIndex
 from demandcast.llm.sharding import shard_documents
 from demandcast.llm.tables import labelled_documents, read_corpus_table
+from demandcast.llm.token_counts import count_tokens
 from demandcast.llm.tokenizer import tokenizer_file
 from demandcast.llm.toxicity import score_toxicity, train_toxicity
 from demandcast.llm.url_filter import RULES, judge_urls
@@ -21,6 +24,7 @@ from demandcast.sources.tables import literal_table
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_TOKENIZER, TOKEN_LIMIT = "word_bpe_49k.json", 2048
 
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -104,3 +108,22 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links within its label at a cosine of 0.93, its class, and whether it is the one kept."""
     return embedding_classes(read_corpus_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def importance_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark's words, and its rank if it is in the tenth that is drawn by that."""
+    return resample(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 2,048 tokens."""
+    counted = count_tokens(read_corpus_table(spark, folder, "documents"), tokenizer_file(COUNTING_TOKENIZER))
+    return counted.selectExpr(
+        "doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "n_splices", "n_widenings"
+    )
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by BM25, for finding where it has leaked."""
+    index = SearchIndex.build(read_corpus_table(spark, folder, "documents"))
+    return index.search(read_corpus_table(spark, folder, "benchmark"), k=50)

@@ -44,3 +44,25 @@ parsed AS (
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1"""
+
+_ALPHANUMERIC_WORDS = rf"""unnest(regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+))"""
+
+RANKED_SEARCH = f"""
+WITH words AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS term FROM documents),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM words),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+postings AS (
+    SELECT doc_id, term, tf,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        50 + 50 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // n_terms AS norm
+    FROM counts, corpus
+),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 20 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_ALPHANUMERIC_WORDS} AS term FROM benchmark) JOIN postings USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50"""

@@ -1,7 +1,8 @@
 """The tables of a corpus, stored in one folder as ``<name>.parquet``.
 
 ``documents`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0 or 1, for some
-of them; ``pages`` has ``page_id`` and ``url``; ``embeddings`` has ``vec_id``, ``embedding`` and ``label``.
+of them; ``pages`` has ``page_id`` and ``url``; ``embeddings`` has ``vec_id``, ``embedding`` and ``label``;
+``benchmark`` has ``item_id`` and ``text``.
 """
 
 from __future__ import annotations

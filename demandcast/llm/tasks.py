@@ -2,14 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import threading
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
 
 import numpy as np
@@ -21,17 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandcast.llm.arrays import offsets_of, run_starts
-from demandcast.scale.scratch import scratch_folder
-from demandcast.sources.filesystem import FileSystem
+from demandcast.scale.workers import ship_library
 
 Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray]
 
-_PACKAGE = __name__.partition(".")[0]
 _SLICE_SIZE = 2**18
 # Counting this much for every row also bounds the number of rows in a slice.
 _ROW_SIZE = 2**9
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
-_shipping = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -40,10 +30,9 @@ def prepare_workers(spark: SparkSession) -> None:
     Unless the session has its own limit, also keep the batches that Spark hands to Python small. They are held
     several times over, outside the heap, and are cut into slices anyway.
     """
-    with _shipping:
-        _ship_once(spark)
-        if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-            spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def slices(column: pa.Array, size: int = _SLICE_SIZE) -> Iterator[slice]:
@@ -133,22 +122,3 @@ def keep_where(docs: DataFrame, text_column: str, choose: Callable[[DataFrame],
     """Filter by a function that sees only ``text``, so that the columns it adds replace none of the documents'."""
     wrapped = docs.select(F.col(text_column).alias("text"), F.struct("*").alias("document"))
     return choose(wrapped).select("document.*")
-
-
-@cache
-def _ship_once(spark: SparkSession) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, source)
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE}-{uuid.uuid4().hex}.zip"
-    FileSystem(spark, path).write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
-def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{name}/{entry.name}", entry.read_bytes()

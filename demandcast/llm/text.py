@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from demandcast.llm.arrays import offsets_of, ranges, scramble, whole
+from demandcast.llm.arrays import from_binary, offsets_of, ranges, scramble, to_binary, whole
 
 WHITE_SPACE = b" \t\n\v\f\r"
+_LOWER_OR_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,6 +54,13 @@ class Words:
         offsets = offsets_of(is_word)[offsets_of(pc.list_value_length(parts).to_numpy())]
         return cls(codes[is_word], offsets, coded.dictionary)
 
+    @classmethod
+    def alphanumeric(cls, texts: pa.Array | pa.ChunkedArray) -> Words:
+        """The runs of ASCII letters, digits and any characters beyond ASCII instead, with A to Z in lower case."""
+        data, offsets = from_binary(texts)
+        plain = np.frombuffer(data.tobytes().translate(_LOWER_OR_SPACE), np.uint8)
+        return cls.of(to_binary(plain, offsets).view(pa.string()))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)

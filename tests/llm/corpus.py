@@ -24,6 +24,10 @@ def split_words(text):
     return re.findall(r"[^\x20\x09-\x0d]+", text or "")
 
 
+def alphanumeric_words(text):
+    return re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", (text or "").encode().lower().decode())
+
+
 LONG_TEXT = prose(random.Random(0), 60_000)
 ODD_TEXTS = [
     None,
@@ -50,6 +54,6 @@ def documents(spark, rows):
 
 def run_corpus_sql(sql, folder):
     with duckdb.connect() as database:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "benchmark"):
             database.read_parquet(table_path(folder, name)).create_view(name)
         return database.sql(sql).to_arrow_table()

@@ -12,10 +12,12 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from demandcast.llm import queries, queries_sql
 from demandcast.llm.__main__ import main
+from demandcast.llm.resampling import HashedNgrams
 from demandcast.llm.tokenizer import tokenizer_file
 from demandcast.sources.tables import read_published_table, table_path
 from tests.helpers import arrow_table, as_tuples, assert_same_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, run_corpus_sql
+from tests.llm.test_resampling import by_definition
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,7 @@ def run(spark, folder):
     return lambda query: docs.merge(labels, how="left").merge(query(spark, folder).toPandas(), how="left")
 
 
-@pytest.mark.parametrize("name", ["ngram_jaccard_join", "url_filter"])
+@pytest.mark.parametrize("name", ["ngram_jaccard_join", "url_filter", "ranked_search"])
 def test_a_query_matches_its_sql(spark, folder, name):
     expected = run_corpus_sql(getattr(queries_sql, name.upper()), folder)
     assert_same_table(getattr(queries, name)(spark, folder).toArrow(), expected)
@@ -57,6 +59,22 @@ def test_digests_of_ids_and_decoded_texts(run):
         assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
 
 
+def test_token_counts_of_whole_documents(run):
+    library, found = Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER)), run(queries.token_counts)
+    for row in found.itertuples():
+        count = len(library.encode(row.text, add_special_tokens=False))
+        assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(row.text.encode()), count, count > 2048)
+    assert found.n_splices.any()
+
+
+def test_the_tenth_that_is_drawn_towards_the_benchmark(spark, folder):
+    tables = (pq.read_table(table_path(folder, name)) for name in ("documents", "benchmark"))
+    docs, items = (list(zip(table[0].to_pylist(), table["text"].to_pylist())) for table in tables)
+    found = queries.importance_resampling(spark, folder)
+    assert found.dtypes == [(name, "bigint") for name in ("doc_id", "n_features", "weight", "score", "rank")]
+    assert as_tuples(found) == by_definition(docs, items, 10, HashedNgrams(1, 10_000), 20)
+
+
 def test_checksums_of_packed_pieces(run):
     library = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
     pieces = run(queries.hilbert_packing)
