@@ -127,10 +127,11 @@ def grow(root: np.ndarray, layout: Layout, settings: Boosting) -> Generator[meth
 
 
 def best_split(histogram: np.ndarray, total: np.ndarray, layout: Layout, penalties: Penalties) -> Split | None:
-    """A node's split of the greatest gain. Of equal ones the first column wins, then the smallest left side.
+    """A node's split of the greatest gain. Of equal ones the first column wins, then the shortest run.
 
     Of all sets of a category's values, the best is a leading run once they are ordered by their mean residual
     in the node (Fisher, 1958). So both kinds of column are searched by one running sum over the filled bins.
+    The set with fewer rows goes left, so that values which the node has not seen go right with the majority.
     """
     if total[ROWS] < 2 * penalties.min_leaf_rows:
         return None
@@ -151,9 +152,14 @@ def best_split(histogram: np.ndarray, total: np.ndarray, layout: Layout, penalti
     gain, owner = float(scores[best] - penalties.score(total)), owners[best]
     if gain <= GAIN_TOLERANCE:
         return None
-    run = bins[firsts[owner] : best + 1] - layout.starts[owner]
-    sides = (int(run[-1]), None) if owner < layout.n_numbers else (None, run.astype(np.int32))
-    return Split(int(layout.columns[owner]), *sides, int(layout.sizes[owner]), left[:, best].copy(), gain)
+    codes, count = bins[owners == owner] - layout.starts[owner], best + 1 - firsts[owner]
+    if owner < layout.n_numbers:
+        last_bin, left_bins, side = int(codes[count - 1]), None, left
+    elif left[ROWS, best] <= right[ROWS, best]:
+        last_bin, left_bins, side = None, codes[:count].astype(np.int32), left
+    else:
+        last_bin, left_bins, side = None, codes[count:].astype(np.int32), right
+    return Split(int(layout.columns[owner]), last_bin, left_bins, int(layout.sizes[owner]), side[:, best].copy(), gain)
 
 
 def best_first(gains: Mapping[str, float], leaves: int) -> list[str]:

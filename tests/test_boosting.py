@@ -79,7 +79,7 @@ def test_leafwise_trees_summed_over_tasks_equal_an_exhaustive_search(spark, data
         weight = np.select([rows.demand >= 0.98, rows.demand >= 0.85], [12.5, 2.5], 1)
         weight = weight * np.where((rows.demand >= 0.8) & (so_far < rows.demand), 3, 1) if objective else 1
         targets = rows.assign(residual=weight * (rows.demand - so_far), weight=weight)
-        assert_same_nodes(nodes, best_first_tree(targets, FEATURES, 7, LEAFWISE.penalties), rate=0.5)
+        assert_same_nodes(nodes, best_first_tree(targets, FEATURES, 7, LEAFWISE.penalties, list_smaller=True), rate=0.5)
         so_far += walk_nodes(nodes, rows)
     assert min(n_tasks for n_tasks, _ in passes) > 1
     assert predictions(model, data.labelled) == pytest.approx(so_far.clip(0, 1))

@@ -14,7 +14,7 @@ def leaf_value(rows, penalties):
     return np.sign(total) * max(abs(total) - penalties.l1, 0) / (rows.weight.sum() + penalties.l2)
 
 
-def best_split(rows, features, penalties):
+def best_split(rows, features, penalties, list_smaller):
     """The gain, feature and left values of the best split of rows with a weighted ``residual`` and a ``weight``."""
     tried, parent = [], leaf_score(rows, penalties)
     sums = np.rec.fromarrays([rows.residual, rows.weight], names=["residual", "weight"])
@@ -28,20 +28,21 @@ def best_split(rows, features, penalties):
             left, right = sums[ranks < count], sums[ranks >= count]
             if min(len(left), len(right)) >= penalties.min_leaf_rows:
                 gain = leaf_score(left, penalties) + leaf_score(right, penalties) - parent
-                tried.append((gain, feature, order[:count]))
+                is_flipped = list_smaller and rows[feature].dtype == object and len(left) > len(right)
+                tried.append((gain, feature, order[count:] if is_flipped else order[:count]))
     greatest = max((gain for gain, *_ in tried), default=0)
     return next((split for split in tried if split[0] >= greatest - 1e-9 and split[0] > 1e-9), None)
 
 
-def best_first_tree(rows, features, leaves, penalties):
-    """The nodes by path, grown one leaf at a time."""
-    members, splits, made = {"": rows}, {"": best_split(rows, features, penalties)}, {}
+def best_first_tree(rows, features, leaves, penalties, list_smaller=False):
+    """The nodes by path, grown one leaf at a time. A category's low values go left, or else its side of fewer rows."""
+    members, splits, made = {"": rows}, {"": best_split(rows, features, penalties, list_smaller)}, {}
     while len(made) + 1 < leaves and (gains := {path: split[0] for path, split in splits.items() if split}):
         path = min(path for path, gain in gains.items() if gain >= max(gains.values()) - 1e-9)
         _, feature, left = made[path] = splits.pop(path)
         goes_left = members[path][feature].isin(left)
         for child, part in ((f"{path}L", members[path][goes_left]), (f"{path}R", members[path][~goes_left])):
-            members[child], splits[child] = part, best_split(part, features, penalties)
+            members[child], splits[child] = part, best_split(part, features, penalties, list_smaller)
     return {
         path: {"n_rows": len(part), "residual_sum": part.residual.sum(), "value": leaf_value(part, penalties)}
         | dict(zip(("gain", "feature", "left"), made.get(path, (None, None, None))))
