@@ -87,6 +87,7 @@ _NAMES = {
     "GPL-3.0-only": ["GNU General Public License, version 3", "GPL-3.0", "GPLv3"],
     "GPL-3.0-or-later": ["GNU General Public License, version 3 or later"],
     "ISC": [],
+    "LGPL-2.1-only": ["GNU Lesser General Public License, version 2.1", "LGPL-2.1", "LGPLv2.1"],
     "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"],
     "LGPL-3.0-or-later": ["GNU Lesser General Public License, version 3 or later"],
     "MIT": ["MIT License (MIT)"],

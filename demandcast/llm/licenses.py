@@ -17,7 +17,7 @@ from demandcast.scale.scratch import materialize
 from demandcast.sources.tables import literal_table
 
 # Spellings that mean the same in a licence, without their spaces and hyphens.
-_EQUIVALENTS = {
+EQUIVALENTS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
     "analogue": "analog",
@@ -38,11 +38,36 @@ _EQUIVALENTS = {
     "wilful": "willful",
 }
 
-_MARKS = r"[^\p{L}\p{N}\n©(]*+"
-_CLAIM = r"(?:copyright\b.{0,100}?(?:©|\(c\)|\d{4}|[\[<]y)|©|\(c\) *\d{4}).{0,200}$"
-_COPYRIGHT_LINE = rf"{_CLAIM}(?:\n{_MARKS}all rights reserved{_MARKS}$)?"
-_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)](?=[ \t]+\p{L})"
-_NOT_WORDING = rf"(?md)^{_MARKS}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+# How the wording of well-known licences goes on after a copyright notice.
+RESUMING_PHRASES = (
+    "everyone is permitted",
+    "gnomovision comes",
+    "licen[cs]ed under the",
+    "permission is hereby",
+    "permission to use",
+    "redistribution (?:and )?use",
+    "this library",
+    "this program",
+    "this source code",
+)
+# Words that make a sentence of terms, which a list of holders is not.
+TERMS_WORDS = "are is licence licences license licenses may means must not notice only shall under use you".split()
+# Words after which a number or letter is a reference, and no mark of a list.
+REFERRING_WORDS = ("clause", "paragraph", "section", "sections", "subsection", "v", "version")
+
+_WORD, _GAP, _MARKS = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}]*+", r"[^\p{L}\p{N}\n]*+"
+_RESUMES = f"(?:{'|'.join(RESUMING_PHRASES).replace(' ', _GAP)})"
+_SAME_NOTICE = rf"(?:{_GAP}(?=copyright|all{_GAP}rights)|{_MARKS}\n?{_MARKS})"
+_HOLDERS = rf"(?:{_SAME_NOTICE}(?!{_RESUMES}|(?:{'|'.join(TERMS_WORDS)})\b){_WORD})*+"
+_CLAIM = rf"(?:copyright\b|©|\(c\)(?={_GAP}\d{{4}}))"
+# A notice runs from its claim to where the wording resumes, over any line breaks. Any other run is put back whole.
+_NOTICE = f"{_CLAIM}{_HOLDERS}(?={_GAP}{_RESUMES})|({_CLAIM}{_HOLDERS})"
+_DATED_CLAIM = r"(?:copyright[ \t:,]*(?:©|\(c\)|\d{4}|[\[<]y)|©|\(c\) *\d{4})"
+_INDENT = r"[^\p{L}\p{N}\n©(]*+"
+_RESERVATION = rf"(?:\n{_MARKS}all rights reserved{_MARKS}$)?"
+_NOTICE_LINE = rf"(?md)^(?:{_INDENT}{_DATED_CLAIM}|\A{_GAP}copyright\b).*+{_RESERVATION}"
+_REFERENCE = rf"(?:{'|'.join(REFERRING_WORDS)})\b{_GAP}{_WORD}"
+_LIST_MARK = rf"(?<!\S)(?:({_REFERENCE})|\(?(?:\d{{1,2}}|[a-h]|i{{1,3}}|iv)[.)](?=\s))"
 _NOT_CONTENT = r"[^\p{L}\p{N}&\n]+"
 _MAX_BROADCAST_DIGESTS = 200_000
 
@@ -73,7 +98,8 @@ def scan_licenses(
     lines = select(docs, doc_id=f"bigint({quoted(id_column)})", lines=canonical_lines(quoted(text_column)))
     digested = select(lines, "doc_id", "lines", digest=_digest("lines"))
     paragraphs = r"filter(split(lines, '\n\n'), paragraph -> paragraph != lines AND contains(paragraph, '\n'))"
-    inner = rf"transform(array_union(split(lines, '\n'), {paragraphs}), wording -> {_digest('wording')})"
+    pieces = rf"array_remove(array_union(split(lines, '\n'), {paragraphs}), '')"
+    inner = f"transform({pieces}, wording -> {_digest('wording')})"
     parts = select(digested, "doc_id", "digest", part=f"explode(array_prepend({inner}, digest))")
     return aggregate(
         parts.join(known, "part", "left"),
@@ -84,15 +110,22 @@ def scan_licenses(
 
 
 def canonical_lines(column: str) -> str:
-    """An expression for a text's wording: lower-case letters and digits in one spelling, still on their lines."""
-    lowered = rf"replace(replace(lower(coalesce(string({column}), '')), '\r\n', '\n'), '\r', '\n')"
+    """An expression for a text's wording as lower-case letters and digits, still on their lines.
+
+    Nothing here depends on where lines break, except that a copyright notice which no well-known wording follows is
+    taken to fill its line, if it is dated or opens the text.
+    """
+    wording = rf"replace(replace(lower(coalesce(string({column}), '')), '\r\n', '\n'), '\r', '\n')"
     # Without its spaces, "under a GPL" would read as "under AGPL".
-    lowered = f"replace({lowered}, 'under a ', 'under the ')"
-    content = f"regexp_replace(regexp_replace({lowered}, {text(_NOT_WORDING)}, ''), {text(_NOT_CONTENT)}, '')"
-    for variant, usual in _EQUIVALENTS.items():
-        content = f"replace({content}, {text(variant)}, {text(usual)})"
-    return content
+    article = rf"(under\b{_GAP})a\b", "$1the"
+    for pattern, kept in ((_NOTICE, "$1"), (_NOTICE_LINE, ""), (_LIST_MARK, "$1"), article, (_NOT_CONTENT, "")):
+        wording = f"regexp_replace({wording}, {text(pattern)}, {text(kept)})"
+    return wording
 
 
 def _digest(lines: str) -> str:
-    return rf"sha2(replace({lines}, '\n', ''), 256)"
+    """Spellings are unified only after the lines are joined, since a variant may span a line break."""
+    wording = rf"replace({lines}, '\n', '')"
+    for variant, usual in EQUIVALENTS.items():
+        wording = f"replace({wording}, {text(variant)}, {text(usual)})"
+    return f"sha2({wording}, 256)"

@@ -1,11 +1,12 @@
 """Licences are recognised in any dress, and only in their own words. The copyright holders are made up."""
 
 import hashlib
+import re
 import textwrap
 from importlib import resources
 
 from demandcast.llm.license_texts import FULL_TEXTS
-from demandcast.llm.licenses import known_licenses, scan_licenses
+from demandcast.llm.licenses import EQUIVALENTS, REFERRING_WORDS, known_licenses, scan_licenses
 from tests.helpers import as_tuples, assert_scalable, frame
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
 
@@ -27,6 +28,7 @@ CASES = [
     (BSD.replace("copyright holder", "copyright owner").replace(" and ", " & "), "BSD-3-Clause", ["BSD-3-Clause"]),
     (FULL_TEXTS["Apache-2.0"].replace("http:", "https:"), "Apache-2.0", ["Apache-2.0"]),
     (MIT.replace("is hereby granted", "is not granted"), None, []),
+    (f"Copyright 2030 Nobody\nYou must not sell it.\n{MIT}", None, []),
     (MIT + " Use it for good only.", None, []),
     (f"{as_comment(FULL_TEXTS['MPL-2.0'])}\n\nint main() {{}}", None, ["MPL-2.0"]),
     (f"Licensed under CC BY-NC 4.0.\n{LONG_TEXT}\n// SPDX-License-Identifier: MIT", None, ["CC-BY-NC-4.0", "MIT"]),
@@ -56,6 +58,50 @@ def test_entire_long_licences_are_known(spark):
     assert [row.license for row in sorted(found.collect())] == [name for _, name in cases]
 
 
+def rewrapped(text, width):
+    if not width:
+        return " ".join(text.split())
+    return "\n\n".join(textwrap.fill(" ".join(part.split()), width) for part in re.split(r"\n\s*\n", text))
+
+
+def in_all_layouts():
+    files = (resources.files("demandcast.llm") / "license_files").iterdir()
+    entire = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files]
+    notices = [
+        "",
+        "Copyright The Made Up Authors\n\n",
+        f"Copyright (c) 2031 {', '.join(f'Imaginary Works No. {n}' for n in range(2000))}\n\n",
+        "© 2030 Nobody, Inc.\n\nCopyright 2031 Nobody Else\nAll rights reserved.\n",
+    ]
+    entire += [(name, notice + FULL_TEXTS[name]) for name in ("MIT", "ISC", "BSD-3-Clause") for notice in notices]
+    return [(name, rewrapped(text, width)) for name, text in entire for width in (0, 30, 45, 60, 72, 80, 100, 500)]
+
+
+def test_a_licence_has_one_digest_at_any_width_and_under_any_notice(spark):
+    names, texts = zip(*in_all_layouts())
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert tuple(row.license for row in found) == names
+    assert len({row.digest for row in found}) == len(set(names))
+
+
+def test_digests_equal_those_of_a_plain_normaliser(spark):
+    def digest(text):
+        words, kept = (text or "").lower().split(), []
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+            is_mark = after and re.fullmatch(r"\(?(\d\d?|[a-h]|ii?i?|iv)[.)]", word)
+            if not is_mark or before.rstrip(".") in REFERRING_WORDS:
+                kept.append("the" if (before, word) == ("under", "a") else word)
+        wording = "".join(letter for letter in "".join(kept) if letter.isalnum() or letter == "&")
+        for variant, usual in EQUIVALENTS.items():
+            wording = wording.replace(variant, usual)
+        return hashlib.sha256(wording.encode()).hexdigest()
+
+    spanning = "1. The copyright\nowner, under\na licence of section\n4. (b)\nwhilst the program\nmeets v 2. ii) x"
+    texts = [None, LONG_TEXT, spanning, *(rewrapped(text, 37) for text in FULL_TEXTS.values())]
+    found = sorted(scan_licenses(documents(spark, enumerate(texts))).collect())
+    assert [row.digest for row in found] == list(map(digest, texts))
+
+
 def test_no_two_licences_share_a_digest(spark):
     catalogue = known_licenses(spark).selectExpr("*", "xxhash64(license, text) AS doc_id")
     assert set(as_tuples(scan_licenses(catalogue).select("doc_id", "license"))) == set(
