@@ -10,31 +10,38 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from demandcast.functions.sql import aggregate, number_array, select
+from demandcast.functions.sql import aggregate, select
 from demandcast.scale.scratch import Workspace
 
 # Each level passes on at most an eighth of the other side. Half would save a few bits but cost three times the jobs.
 _MIN_HASHES = 3
+_BITS_PER_HASH = 1 / math.log(2)
+# The bits travel with every stage's plan. This is room for tens of millions of keys.
+MAX_BYTES = 2**26
 
 
 @dataclass(frozen=True)
 class _Level:
-    seed: int
+    depth: int
     n_hashes: int
-    words: tuple[int, ...]
+    bits: bytes
 
     @classmethod
-    def of(cls, keys: DataFrame, seed: int, n_hashes: int, n_words: int) -> _Level:
-        bits = select(keys, bit=f"explode({_bits('key', seed, n_hashes, n_words)})")
+    def of(cls, keys: DataFrame, depth: int, n_hashes: int, n_words: int) -> _Level:
+        bits = select(keys, bit=f"explode({_bits('key', depth, n_hashes, 64 * n_words)})")
         placed = select(bits, word="bit DIV 64", mask="shiftleft(1L, int(bit % 64))")
-        filled = dict(aggregate(placed, ["word"], mask="bit_or(mask)").collect())
-        return cls(seed, n_hashes, tuple(filled.get(word, 0) for word in range(n_words)))
+        filled, words = aggregate(placed, ["word"], mask="bit_or(mask)").toArrow(), np.zeros(n_words, "<i8")
+        words[filled["word"].to_numpy()] = filled["mask"].to_numpy()
+        return cls(depth, n_hashes, words.tobytes())
 
     def passes(self, key: str) -> str:
-        is_set = f"getbit({number_array(self.words, 'BIGINT')}[int(_bit DIV 64)], int(_bit % 64)) = 1"
-        return f"forall({_bits(key, self.seed, self.n_hashes, len(self.words))}, _bit -> {is_set})"
+        byte = f"int(conv(hex(substring(_levels[{self.depth}], int(_bit DIV 8) + 1, 1)), 16, 10))"
+        probes = _bits(key, self.depth, self.n_hashes, 8 * len(self.bits))
+        return f"forall({probes}, _bit -> getbit({byte}, int(_bit % 8)) = 1)"
 
 
 @dataclass(frozen=True)
@@ -43,7 +50,12 @@ class BloomCascade:
 
     @property
     def n_bytes(self) -> int:
-        return 8 * sum(len(level.words) for level in self.levels)
+        return sum(len(level.bits) for level in self.levels)
+
+    def column(self, formula: str) -> Column:
+        """A formula that uses ``contains``, with the levels' bits bound to it as binary values and not as SQL text."""
+        levels = F.array(*(F.lit(level.bits) for level in self.levels))
+        return F.call_function("transform", F.array(levels), F.expr(f"_levels -> {formula}"))[0]
 
     def contains(self, key: str) -> str:
         """An expression for whether a key of the universe is listed. For other keys it is only a good guess."""
@@ -51,7 +63,7 @@ class BloomCascade:
         return f"CASE {' '.join(ends)} ELSE {len(self.levels) % 2 == 1} END" if ends else "false"
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 2**22) -> BloomCascade | None:
+def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_BYTES) -> BloomCascade | None:
     """The cascade for two tables of a string ``key``, or None if it would take more than ``max_bytes``.
 
     The universe may repeat keys. It is scanned twice and never shuffled; only its false positives are.
@@ -65,15 +77,15 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = 2**22
             depth = len(cascade.levels)
             # The first level lets about as many false positives through as there are listed keys.
             n_hashes = max(_MIN_HASHES, 0 if depth else (n_outside // n_inside).bit_length())
-            n_words = math.ceil(n_inside * n_hashes / math.log(2) / 64)
+            n_words = math.ceil(n_inside * n_hashes * _BITS_PER_HASH / 64)
             if cascade.n_bytes + 8 * n_words > max_bytes:
                 return None
             level = _Level.of(inside, depth, n_hashes, n_words)
             cascade = BloomCascade((*cascade.levels, level))
-            passing = outside.where(level.passes("key"))
+            passing = outside.where(cascade.column(level.passes("key")))
             inside, outside = space.store(passing if depth else passing.distinct().exceptAll(members)), inside
     return cascade
 
 
-def _bits(key: str, seed: int, n_hashes: int, n_words: int) -> str:
-    return f"transform(sequence(1, {n_hashes}), _probe -> pmod(xxhash64({key}, {seed}, _probe), {64 * n_words}))"
+def _bits(key: str, seed: int, n_hashes: int, n_bits: int) -> str:
+    return f"transform(sequence(1, {n_hashes}), _probe -> pmod(xxhash64({key}, {seed}, _probe), {n_bits}))"

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import DataFrame
 
 from demandcast.functions.sql import aggregate, number_array, quoted, select, text, with_columns
-from demandcast.llm.bloom_cascade import build_cascade
+from demandcast.llm.bloom_cascade import MAX_BYTES, build_cascade
 from demandcast.scale.scratch import materialize
 
 RULES = "verdict string, host string, path string"
@@ -20,7 +20,11 @@ VERDICTS = ("allow", "block")
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", max_filter_bytes: int = 2**22, url_column: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = "allow",
+    max_filter_bytes: int = MAX_BYTES,
+    url_column: str = "url",
 ) -> DataFrame:
     """Add each page's ``host`` and ``path``, the ``rule`` that decides it, as host and path, and its ``verdict``.
 
@@ -31,7 +35,7 @@ def judge_urls(
     A NULL URL or one without ``://`` has an empty host and path and no rule. URLs are read whole, and repeated rows
     are each judged. Rules without a host or a known verdict are ignored, and a NULL path fits all. Columns with the
     added names are replaced, and no rows give no rows. ``pages`` must give the same rows each time it is read.
-    Rules so many that their cascade exceeds ``max_filter_bytes``, a million or so, are joined instead.
+    Every task holds the cascade, so one beyond ``max_filter_bytes``, tens of millions of rules, gives way to joins.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")
@@ -50,7 +54,8 @@ def judge_urls(
     cascade = build_cascade(listed, select(parsed, key=f"explode({keys})"), max_filter_bytes)
     if cascade:
         fitting = f"filter({keys}, _key -> {cascade.contains('_key')})"
-        ranked = with_columns(parsed, rule=f"array_max(transform({fitting}, _key -> {_ranked('_key')})).key")
+        longest = f"array_max(transform({fitting}, _key -> {_ranked('_key')})).key"
+        ranked = parsed.withColumn("rule", cascade.column(longest))
     else:
         ranked = _join_rules(parsed, keys, listed)
     return with_columns(

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from demandcast.llm import bloom_cascade
 from demandcast.llm.bloom_cascade import build_cascade
 from demandcast.llm.queries import URL_RULES
 from demandcast.llm.url_filter import RULES, VERDICTS, judge_urls
@@ -44,7 +45,7 @@ def brute_force(url, rules):
 def test_a_cascade_is_exact_and_small(spark):
     universe = spark.range(100_000).selectExpr("string(id % 50000) AS key")
     cascade = build_cascade(spark.range(0, 60_000, 20).selectExpr("string(id) AS key"), universe)
-    assert universe.where(f"({cascade.contains('key')}) != (int(key) % 20 = 0)").count() == 0
+    assert universe.where(cascade.column(f"({cascade.contains('key')}) != (int(key) % 20 = 0)")).count() == 0
     assert len(cascade.levels) > 3
     assert cascade.n_bytes < 2 * 3000
 
@@ -67,6 +68,16 @@ def test_verdicts_equal_brute_force(spark, max_filter_bytes):
     assert as_tuples(judged.select("host", "path", "rule", "verdict", "key")) == sorted(expected, key=repr)
 
 
+def test_a_cascade_of_many_megabytes_judges_without_a_join_and_stays_out_of_the_plan(spark, monkeypatch):
+    monkeypatch.setattr(bloom_cascade, "_BITS_PER_HASH", 2**22)
+    pages = frame(spark, PAGES, [(None, url) for url in ODD_URLS]).repartition(2)
+    judged = judge_urls(pages, frame(spark, RULES, URL_RULES))
+    expected = [brute_force(url, URL_RULES) for url in ODD_URLS]
+    assert as_tuples(judged.select("host", "path", "rule", "verdict")) == sorted(expected, key=repr)
+    assert "Join" not in plan_of(judged)
+    assert len(plan_of(judged)) < 100_000
+
+
 def test_without_rules_or_without_pages(spark):
     pages = frame(spark, PAGES, [(1, "http://example.org/")])
     assert as_tuples(judge_urls(pages, frame(spark, RULES, []), "block").select("rule", "verdict")) == [(None, "block")]
