@@ -45,7 +45,7 @@ def embedding_classes(
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` (the least id reachable) and ``kept``.
 
     Rows of equal label link if they share ``min_shared`` of their ``depth`` nearest pivots and their cosine is
-    ``threshold`` or more. No link is below it, and the defaults find well over 90% even of those right at it.
+    ``threshold`` or more. No link is below it. The depth is raised until a trial finds 98% of pairs right at it.
     Every row is indexed; only the pivots come from a sample, of at most ``2 * max_pivots`` rows.
 
     A row links with nothing if its label is NULL, or its vector is NULL, empty, zero or has a NULL or non-finite
@@ -69,10 +69,11 @@ def embedding_classes(
         # Copies are one node with a weight, so that a vector is compared once however often it occurs.
         merged = aggregate(rows, [*_DIGEST, "kind"], vector="first(vector)", weight="count(*)", first_id="min(vec_id)")
         nodes = space.store(merged.withColumn("node", F.monotonically_increasing_id()))
-        pivots = choose_pivots(nodes, threshold, max_pivots)
-        index = space.store(nodes.select("node", "kind", nearest_pivots("vector", pivots, depth).alias("pivots")))
+        pivots = choose_pivots(nodes, threshold, max_pivots, depth, min_shared)
+        nearest = nearest_pivots("vector", pivots.points, pivots.depth, pivots.centre)
+        index = space.store(nodes.select("node", "kind", nearest.alias("pivots")))
 
-        min_shared = min(min_shared, len(pivots))
+        min_shared = min(min_shared, len(pivots.points))
         tiles = _seats(index, min_shared, space).join(nodes.select("node", "weight", "vector"), "node")
         in_tile = partial(_links_in_tile, threshold=threshold, min_shared=min_shared)
         found = space.store(map_groups(_deal(tiles), _TILE, ["part"], in_tile, "a long, b long, n_links long"))

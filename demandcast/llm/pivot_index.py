@@ -2,11 +2,15 @@
 
 Close vectors see the pivots in much the same order (Chávez, Figueroa and Navarro, 2008), so they share several of
 their nearest ones, which unrelated vectors hardly ever do.
+
+Embeddings often share a direction or lie in a few clusters. So the pivots are spread over the data farthest-first,
+nearness is measured from their centre, and a description is made as long as a trial on the sample shows it must be.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,36 +25,50 @@ _PIVOTS_PER_ROOT = 8
 _SAMPLE_PER_PIVOT = 2
 _MAX_PIVOT_NUMBERS = 2**23
 _NUMBERS_AT_ONCE = 2**21
-# Pivots keep this many times the angle of a link apart. Otherwise a dense cluster would be full of them, and its
-# members, however close, would disagree on which are nearest.
-_SEPARATION = 3
+_TRIAL_PAIRS = 256
+_TRIAL_NEIGHBOUR = 8
+_TRIAL_RECALL = 0.98
+
+
+@dataclass(frozen=True)
+class Pivots:
+    """Unit ``points`` as seen from a ``centre``, and how many of the nearest describe a vector."""
 
+    points: np.ndarray
+    centre: np.ndarray
+    depth: int
 
-def choose_pivots(vectors: DataFrame, threshold: float, max_pivots: int) -> np.ndarray:
-    """Unit vectors from a hash-drawn sample of the non-zero ``vector`` column, of twice as many rows as are wanted.
+    @classmethod
+    def fit(cls, sample: np.ndarray, wanted: int, threshold: float, depth: int, min_shared: int) -> Pivots:
+        """Up to ``wanted`` of some unit vectors, with at least that ``depth``."""
+        chosen = sample[_farthest_first(sample, wanted, threshold)]
+        centre = chosen.mean(axis=0)
+        points = _seen_from(centre, chosen)
+        pairs = _pairs_at(threshold, sample)
+        first, second = ((-_seen_from(centre, side) @ points.T).argsort().argsort() for side in pairs)
+        needed = 1 + np.sort(np.maximum(first, second))[:, min(min_shared, len(points)) - 1]
+        return cls(points, centre, max(depth, math.ceil(np.quantile(needed, _TRIAL_RECALL))))
+
+
+def choose_pivots(vectors: DataFrame, threshold: float, max_pivots: int, depth: int, min_shared: int) -> Pivots:
+    """Fit pivots to a hash-drawn sample of the non-zero ``vector`` column, of twice as many rows as are wanted.
 
     Their number grows with the root of the rows, up to ``max_pivots`` and to 32 MB.
     """
     commonest = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if commonest is None:
-        return np.ones((1, 1), np.float32)
+        return Pivots(np.ones((1, 1), np.float32), np.zeros(1, np.float32), depth)
     size, n_rows = commonest
     wanted = max(1, min(_PIVOTS_PER_ROOT * math.isqrt(n_rows), max_pivots, _MAX_PIVOT_NUMBERS // size))
     n_drawn, lot = _SAMPLE_PER_PIVOT * wanted, F.pmod(F.xxhash64("vector"), F.lit(n_rows))
     likely = vectors.where((F.size("vector") == size) & (lot < 2 * n_drawn + 100))
     drawn = likely.orderBy(F.xxhash64("vector")).limit(n_drawn).select("vector").toArrow()
-
-    closest_allowed = math.cos(min(_SEPARATION * math.acos(threshold), math.pi / 2))
-    pivots, n_pivots = np.empty((wanted, size), np.float32), 0
-    for candidate in unit_rows(drawn["vector"].combine_chunks()).astype(np.float32):
-        if n_pivots < wanted and (pivots[:n_pivots] @ candidate < closest_allowed).all():
-            pivots[n_pivots] = candidate
-            n_pivots += 1
-    return pivots[:n_pivots]
+    sample = unit_rows(drawn["vector"].combine_chunks()).astype(np.float32)
+    return Pivots.fit(sample, wanted, threshold, depth, min_shared)
 
 
-def nearest_pivots(vector: Column | str, pivots: np.ndarray, depth: int) -> Column:
-    """The numbers of a non-zero vector's ``depth`` nearest pivots by cosine, nearest first.
+def nearest_pivots(vector: Column | str, pivots: np.ndarray, depth: int, centre: np.ndarray | float = 0.0) -> Column:
+    """The numbers of a non-zero vector's ``depth`` nearest pivots by their angle at the ``centre``, nearest first.
 
     For a vector of another length, the pivots' components are cut or repeated.
     """
@@ -64,7 +82,7 @@ def nearest_pivots(vector: Column | str, pivots: np.ndarray, depth: int) -> Colu
             points = shared.value.take(np.arange(size), axis=1, mode="wrap")
             rows = np.flatnonzero(sizes == size)
             for some in np.array_split(rows, math.ceil(len(rows) / max(1, _NUMBERS_AT_ONCE // len(points)))):
-                distances = -unit_rows(vectors.take(some)).astype(np.float32) @ points.T
+                distances = (np.resize(centre, size) - unit_rows(vectors.take(some))).astype(np.float32) @ points.T
                 closest = np.argpartition(distances, depth - 1)[:, :depth]
                 nearest[some] = np.take_along_axis(closest, np.take_along_axis(distances, closest).argsort())
         return to_lists(nearest.ravel(), depth * np.arange(len(vectors) + 1))
@@ -77,3 +95,27 @@ def unit_rows(vectors: pa.ListArray) -> np.ndarray:
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _farthest_first(sample: np.ndarray, wanted: int, threshold: float) -> list[int]:
+    """Each is the row farthest from all before it (Gonzalez, 1985). No two link, so a crowd of copies gets one."""
+    chosen, closest = [0], sample @ sample[0]
+    while len(chosen) < wanted and closest.min() < threshold:
+        chosen.append(int(closest.argmin()))
+        np.maximum(closest, sample @ sample[chosen[-1]], out=closest)
+        closest[chosen[0]] = closest[chosen[-1]] = np.inf
+    return chosen
+
+
+def _pairs_at(cosine: float, sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the sample, and the same turned to that cosine towards a neighbour beyond it, so within their cluster."""
+    rows = sample[-_TRIAL_PAIRS:]
+    cosines = rows @ sample.T
+    towards = sample[np.where(cosines < cosine, cosines, -np.inf).argsort()[:, -min(_TRIAL_NEIGHBOUR, len(sample))]]
+    sideways = _seen_from(rows * (towards * rows).sum(axis=1, keepdims=True), towards)
+    return rows, cosine * rows + math.sqrt(1 - cosine**2) * sideways
+
+
+def _seen_from(centre: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    offsets = rows - centre
+    return offsets / np.linalg.norm(offsets, axis=1, keepdims=True).clip(np.finfo(offsets.dtype).tiny)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from demandcast.llm.embedding_dedup import TILE_VECTORS_SETTING, embedding_classes
-from demandcast.llm.pivot_index import nearest_pivots
+from demandcast.llm.pivot_index import Pivots, nearest_pivots
 from tests.helpers import AS_IF_LARGE, NAN, as_tuples, column, frame, settings
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int, node string, vector string, kept string"
@@ -58,6 +58,28 @@ def test_a_crowd_copies_and_a_chain_equal_brute_force(spark, sizes):
     assert found.kept.tolist() == (least == found.vec_id).tolist()
 
 
+def clustered_pairs(count, n_clusters, usual):
+    """Vectors with about the ``usual`` cosine to the others of their cluster, then a partner of each at 0.9301."""
+    draw = np.random.default_rng(23)
+    own = unit(draw.normal(size=(count, 60)))
+    partners = at_cosine(draw, own, (0.9301 - usual) / (1 - usual))
+    centres = np.sqrt(usual) * np.eye(n_clusters)[draw.integers(0, n_clusters, count)]
+    return np.vstack([np.hstack([centres, np.sqrt(1 - usual) * side]) for side in (own, partners)])
+
+
+@pytest.mark.parametrize(("n_clusters", "usual"), [(1, 0.7), (5, 0.8)])
+def test_clustered_vectors_are_found_without_verifying_most_pairs(spark, monkeypatch, n_clusters, usual):
+    vectors, labels, fitted, fit = clustered_pairs(2000, n_clusters, usual), np.zeros(4000, int), [], Pivots.fit
+    monkeypatch.setattr(Pivots, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
+    found, expected = classes(spark, vectors, labels).n_links, all_links(vectors, labels).sum(axis=1)
+    assert (found <= expected).all()
+    assert found.sum() >= 0.9 * expected.sum()
+
+    (pivots,) = fitted
+    held = (((pivots.centre - vectors) @ pivots.points.T).argsort().argsort() < pivots.depth).astype(np.float32)
+    assert (held @ held.T >= 2).mean() < 0.1
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, float("-inf")]]
     alone = [*((vector, 1) for vector in unusable * 2), *[([1.0, 1.0], None)] * 2, ([1.0, 1.0], 2), ([1.0] * 5000, 1)]
