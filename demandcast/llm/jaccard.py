@@ -28,7 +28,7 @@ from demandcast.llm.components import component_roots, rename_nodes, with_compon
 from demandcast.llm.corpus_counts import Blocks
 from demandcast.llm.tasks import Columns, id_and_text, map_groups
 from demandcast.llm.text import Words
-from demandcast.scale.scratch import Workspace
+from demandcast.scale.scratch import Workspace, materialize
 from demandcast.scale.skew import balanced_join
 
 TILE_SHINGLES_SETTING = "spark.demandcast.llm.tileShingles"
@@ -85,8 +85,16 @@ def drop_near_duplicates(
     Of rows with the same id and text, one stays. Blank texts link with nothing and stay.
     """
     classes = jaccard_classes(docs, width, threshold, id_column, text_column)
-    copies = aggregate(classes, ["doc_id"], follows="every(doc_id != component_id)").where("follows").select("doc_id")
-    return docs.join(copies.toDF(id_column), id_column, "anti").dropDuplicates([id_column, text_column]).to(docs.schema)
+    by_id = aggregate(classes.dropna(), ["doc_id"], follows="every(doc_id != component_id)", n_rows="count(*)")
+    marked = materialize(by_id.where("follows OR n_rows > 1"), "copies")
+    repeated_ids = marked.where("NOT follows").select("doc_id").toDF(id_column)
+    kept = docs.join(marked.select("doc_id").toDF(id_column), id_column, "anti").to(docs.schema)
+    if repeated_ids.isEmpty():
+        return kept
+    # Only the rows of ids that occur more than once are regrouped, and by a digest of their text.
+    repeated = docs.join(repeated_ids, id_column, "semi").to(docs.schema)
+    keyed = repeated.select(id_column, F.sha2(F.col(text_column), 256), F.struct("*")).toDF("id", "digest", "document")
+    return kept.union(keyed.dropDuplicates(["id", "digest"]).select("document.*"))
 
 
 def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The Jaccard join equals comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ from demandcast.llm.jaccard import (
     signatures,
 )
 from demandcast.llm.tasks import map_groups
-from tests.helpers import AS_IF_LARGE, as_tuples, column, settings
+from tests.helpers import AS_IF_LARGE, as_tuples, column, frame, plan_of, settings
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, split_words, words
 
 TINY_TILES = {**AS_IF_LARGE, TILE_SHINGLES_SETTING: 3000, BLOCK_BYTES_SETTING: 5000}
@@ -84,6 +85,15 @@ def test_a_tie_with_the_threshold_links(spark):
     assert column(found, "component_id", by="doc_id") == [0, 0, 2, 3]
 
 
+def test_dropping_keeps_blank_texts_and_rows_without_an_id_and_never_shuffles_by_text(spark):
+    staying = [("a", None, "one two"), ("b", None, "one two"), ("c", 1, "one two"), ("d", 1, "other")]
+    staying += [("e", 3, None), ("f", 4, None), ("g", 5, ""), ("h", 6, " \n")]
+    going = [("i", 2, "ONE two"), staying[2], staying[4]]
+    kept = drop_near_duplicates(frame(spark, "digest string, doc_id long, text string", staying + going))
+    assert as_tuples(kept) == staying
+    assert not re.search(r"hashpartitioning\([^)]*text#", plan_of(kept))
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
