@@ -143,6 +143,13 @@ def test_a_batch_of_labels_reads_only_its_pages_of_the_forecast(spark, tmp_path)
     assert as_tuples(changes.select("_rows", "error")) == [(3, 0.75)]
 
 
+def test_accuracy_on_nearly_equal_labels_keeps_its_digits_across_batches(spark, tmp_path):
+    labels = forecast(spark, [0.9, 0.9 + 2**-25] * 20)
+    job = ForecastAccuracy(spark, str(tmp_path), forecast(spark, [0.9] * 40), score_rows(spark, *[reading()] * 40))
+    first, second = (job.changes(labels.where(part), 0) for part in ("row_id < 7", "row_id >= 7"))
+    assert job.present(job.merge(first.union(second))).first().r2 == pytest.approx(-1)
+
+
 def test_an_id_is_appended_when_its_second_side_arrives_and_never_again(spark, tmp_path):
     job, counts = BlendedPredictions(spark, str(tmp_path / "job")), []
     for arrivals in [([0.2], []), ([0.2], [NAN]), ([0.2], [0.2, 0.2]), ([0.2], [0.2])]:
