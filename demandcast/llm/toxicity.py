@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcast.functions.sql import aggregate, double, select, with_columns
@@ -100,8 +99,8 @@ def train_toxicity(
     the share of toxic examples, counting one more toxic and two more clean ones.
     """
     with Workspace("toxicity") as space:
-        texts = id_and_text(docs, id_column, text_column)
-        sample = labelled_sample(texts, labels.select(id_column, label_column), examples_per_class, space, distinct=True)
+        texts, marks = id_and_text(docs, id_column, text_column), labels.select(id_column, label_column)
+        sample = labelled_sample(texts, marks, examples_per_class, space, distinct=True)
         n, toxic, total = aggregate(sample, n="count(*)", toxic="sum(weight * label)", total="sum(weight)").first()
         tasks = 1 + n // _EXAMPLES_PER_TASK
         features = _choose_features(sample.coalesce(4 * tasks), space)

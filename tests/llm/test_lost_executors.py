@@ -12,7 +12,10 @@ from demandcast.llm.jaccard import jaccard_classes
 from demandcast.llm.lm_scoring import cross_entropy_difference
 from demandcast.llm.packing import pack_documents
 from demandcast.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER
+from demandcast.llm.resampling import resample
+from demandcast.llm.search import SearchIndex
 from demandcast.llm.sharding import shard_documents
+from demandcast.llm.token_counts import count_tokens
 from demandcast.llm.tokenizer import tokenizer_file
 from tests.helpers import assert_same_table, frame, settings
 from tests.llm.corpus import documents, prose
@@ -75,7 +78,21 @@ def similar_embeddings(spark):
     return embedding_classes(frame(spark, "vec_id long, embedding array<double>, label int", rows))
 
 
-@pytest.mark.parametrize("job", [near_duplicates, packing, sharding, lm_scores, similar_embeddings])
+def resampling(spark):
+    return resample(near_copies(spark), near_copies(spark).where("doc_id < 3"))
+
+
+def token_counts(spark):
+    return count_tokens(near_copies(spark), tokenizer_file(PACKING_TOKENIZER), chunk_bytes=256, overlap_bytes=32)
+
+
+def search(spark):
+    return SearchIndex.build(near_copies(spark)).search(near_copies(spark), k=3, id_column="doc_id")
+
+
+@pytest.mark.parametrize(
+    "job", [near_duplicates, packing, sharding, lm_scores, similar_embeddings, resampling, token_counts, search]
+)
 def test_lost_shuffle_output_is_recomputed_to_the_same_result(spark, job):
     with settings(spark, SEVERAL_TASKS):
         expected = job(spark).toArrow()

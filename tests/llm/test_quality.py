@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from demandcast.llm.decision_list import Condition, DecisionList, learn_decision_list
+from demandcast.llm.decision_list import Condition, DecisionList, _best_splits, learn_decision_list
 from demandcast.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
 from tests.helpers import as_tuples, column, frame, plan_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, split_words
@@ -56,6 +57,23 @@ def test_noise_and_one_sided_labels_teach_no_rule():
         assert learn_decision_list(dict(zip("ab", draw.random((2, 2000)))), is_bad, np.ones(2000)) == DecisionList()
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_best_thresholds_equal_trying_every_one(seed):
+    draw = np.random.default_rng(seed)
+    values, weights = draw.integers(0, 15, 80).astype(float), draw.integers(1, 4, 80)
+    bad = weights * (draw.random(80) < abs(values - 6) / 9)
+
+    def gain(condition):
+        covered = condition.holds({"x": values})
+        hit = bad[covered].sum()
+        return hit and hit * np.log(hit / weights[covered].sum() / (bad.sum() / weights.sum()))
+
+    middles = np.convolve(np.unique(values), [0.5, 0.5], "valid")
+    best = [max((Condition("x", above, middle) for middle in middles), key=gain) for above in (False, True)]
+    found = [(condition, found_gain) for found_gain, _, condition in _best_splits("x", values, bad, weights - bad)]
+    assert found == [(condition, pytest.approx(gain(condition), abs=1e-6)) for condition in best]
+
+
 def test_the_first_rule_that_fits_names_the_reason(spark):
     rules = DecisionList(((Condition("x", True, 2.0), Condition("x", False, 3.0)), (Condition("x", True, 1.0),)))
     rows = frame(spark, "row_id int", zip([1, 2, 3])).selectExpr("*", f"{rules.sql({'x': 'row_id'})} AS why")

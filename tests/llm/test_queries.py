@@ -3,8 +3,10 @@
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -17,6 +19,7 @@ from demandcast.llm.tokenizer import tokenizer_file
 from demandcast.sources.tables import read_published_table, table_path
 from tests.helpers import arrow_table, as_tuples, assert_same_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, run_corpus_sql
+from tests.llm.test_embedding_dedup import all_links, at_cosine, unit
 from tests.llm.test_resampling import by_definition
 
 
@@ -109,9 +112,15 @@ def test_documents_name_a_licence_exactly_if_they_have_a_notice(run):
     assert found.licenses.str.contains("MIT").equals(has_notice)
 
 
-def test_every_vector_is_returned(spark, folder):
-    ids = pq.read_table(table_path(folder, "embeddings"))["vec_id"].to_pylist()
-    assert sorted(row.vec_id for row in queries.embedding_near_duplicates(spark, folder).collect()) == sorted(ids)
+def test_every_vector_is_returned_with_the_links_of_brute_force(spark, folder, tmp_path):
+    rows = pq.read_table(table_path(folder, "embeddings")).sort_by("vec_id").to_pandas()
+    turned = at_cosine(np.random.default_rng(24), unit(np.stack(rows.embedding[:50])), 0.97).astype(np.float32)
+    rows = pd.concat([rows, rows[:50].assign(vec_id=rows.vec_id.max() + np.arange(1, 51), embedding=list(turned))])
+    rows.to_parquet(table_path(tmp_path, "embeddings"), index=False)
+    links = all_links(unit(np.stack(rows.embedding).astype(float)), rows.label.to_numpy())
+    found = queries.embedding_near_duplicates(spark, str(tmp_path)).toPandas().sort_values("vec_id")
+    assert (list(found.vec_id), list(found.n_links)) == (list(rows.vec_id), list(links.sum(axis=1)))
+    assert links.any()
 
 
 def test_the_command_line_publishes_a_query(spark, folder, tmp_path):
@@ -146,5 +155,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert as_tuples(packed.select("doc_id")) == as_tuples(docs.select("doc_id"))
 
 
+@pytest.mark.parametrize(
+    ("name", "gone"), [("toxicity", []), ("near_duplicates", [(1003, "one"), (1004, "ONE")]), ("packing", [])]
+)
+def test_a_later_stage_takes_the_odd_rows_that_the_first_would_remove(spark, tmp_path, name, gone):
+    found = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, ODD_ROWS), write_corpus(spark, tmp_path, [], []))
+    kept = documents(spark, (Counter(ODD_ROWS) - Counter(gone)).elements())
+    if name == "packing":
+        found, kept = found.where("start = 0").select("doc_id"), kept.select("doc_id")
+    assert as_tuples(found) == as_tuples(kept)
+
+
 def test_the_pipeline_on_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0

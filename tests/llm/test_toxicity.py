@@ -1,6 +1,8 @@
 """The classifier on documents that it has not seen. The insults are made up for the test."""
 
+import math
 import random
+from collections import Counter
 from string import ascii_lowercase
 
 import numpy as np
@@ -98,3 +100,35 @@ def test_copies_take_one_place_in_a_sample_of_distinct_texts(spark):
         sample = labelled_sample(texts, labels, 3, space, distinct=True).select("doc_id", "text", "label", "weight")
         drawn = sorted(sample.collect())
     assert drawn == [(0, "copy", 1, 1), (1, "another", 1, 1), (500, "rare", 1, 1), (501, "copy", 0, 1)]
+
+
+def plain_grams(text):
+    letters, grams = [ord(letter.lower() if letter.isalnum() else " ") for letter in f" {text} "], Counter()
+    for start in range(len(letters)):
+        rolling = 0
+        for length, letter in enumerate(letters[start : start + 8], 1):
+            rolling = (rolling + letter) * 0x9E3779B1 % 2**32
+            rolling ^= rolling >> 15
+            grams[rolling >> 10] += length >= 3
+    return +grams
+
+
+def test_ratios_features_and_scores_equal_plain_counting(spark):
+    rows = [(place, text[:900]) for place, text in examples(33, 40)]
+    labels = frame(spark, LABELS, [(place, int(place % 5 == 0)) for place, _ in rows])
+    fitted, clean, toxic = train_toxicity(documents(spark, rows), labels), Counter(), Counter()
+    for place, text in rows:
+        (clean if place % 5 else toxic).update({gram: 1 + math.log(n) for gram, n in plain_grams(text).items()})
+
+    share, ratios = toxic.total() / (toxic.total() + clean.total()), {}
+    for gram in sorted(toxic | clean):
+        seen, both = ((toxic[gram], share), (clean[gram], 1 - share)), toxic[gram] + clean[gram]
+        if 2 * sum(count * math.log(count / (due * both)) for count, due in seen if count) > 10.83:
+            ratios[gram] = math.log((1 + toxic[gram] / share) / (1 + clean[gram] / (1 - share)))
+    assert dict(zip(fitted.features.hashes.tolist(), fitted.features.ratios)) == pytest.approx(ratios, rel=1e-5)
+
+    weights = dict(zip(ratios, fitted.weights))
+    for _, text in rows:
+        densities = {gram: 1000 * n / (len(text) + 102) for gram, n in plain_grams(text).items() if gram in ratios}
+        margin = fitted.bias + sum(weights[gram] * ratios[gram] * math.log1p(n) for gram, n in densities.items())
+        assert fitted.scores(pa.array([text]))[0].as_py() == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-5)
