@@ -77,18 +77,18 @@ def count_tokens(
 def _count_in_chunks(
     contents: DataFrame, tokenizer: Broadcast[OffsetTokenizer], chunk_bytes: int, overlap_bytes: int, space: Workspace
 ) -> DataFrame:
-    """Each round counts the parts between its splices, and leaves the stretches without any to the next."""
-    stretches, rounds = with_columns(contents, start="0L", stop="bigint(length(content))"), []
+    """Each attempt counts the parts between its splices, and leaves the stretches without any to the next."""
+    stretches, attempts = with_columns(contents, start="0L", stop="bigint(length(content))"), []
     while stretches is not None:
-        size, overlap = (width * _WIDENING ** len(rounds) for width in (chunk_bytes, overlap_bytes))
+        size, overlap = (width * _WIDENING ** len(attempts) for width in (chunk_bytes, overlap_bytes))
         chunks = _cut(stretches, size, overlap).repartition(*_CHUNK)
         encoded = map_slices(chunks, "chunk", partial(_encode, tokenizer, size, overlap), _ENCODED, BATCH_BYTES)
         parts = space.store(_splice(encoded.dropDuplicates(_CHUNK), tokenizer.value.resumes_after))
-        rounds.append(with_columns(parts.where("n_tokens IS NOT NULL"), widenings=str(len(rounds))))
+        attempts.append(with_columns(parts.where("n_tokens IS NOT NULL"), widenings=str(len(attempts))))
         unaligned = parts.where("n_tokens IS NULL").drop("n_tokens")
         stretches = None if unaligned.isEmpty() else contents.join(space.store(unaligned), "text_key")
     totals = {"n_tokens": "sum(n_tokens)", "n_splices": "count(*) - 1", "n_widenings": "max(widenings)"}
-    return aggregate(reduce(DataFrame.union, rounds), ["text_key"], **totals)
+    return aggregate(reduce(DataFrame.union, attempts), ["text_key"], **totals)
 
 
 def _cut(stretches: DataFrame, size: int, overlap: int) -> DataFrame:
