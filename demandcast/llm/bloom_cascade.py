@@ -22,6 +22,8 @@ _MIN_HASHES = 3
 _BITS_PER_HASH = 1 / math.log(2)
 # The bits travel with every stage's plan. This is room for tens of millions of keys.
 MAX_BYTES = 2**26
+# A filter on its own lets one key in 32 through by mistake, until it has reached this size.
+_LONE_HASHES, _LONE_BYTES = 5, 2**24
 
 
 @dataclass(frozen=True)
@@ -87,5 +89,12 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
     return cascade
 
 
+def may_be_listed(listed: DataFrame) -> Column:
+    """A single filter: whether a row's ``key`` may be in a stored table. It never turns a listed key away."""
+    n_words = min(1 + int(listed.count() * _LONE_HASHES * _BITS_PER_HASH / 64), _LONE_BYTES // 8)
+    level = _Level.of(listed, 0, _LONE_HASHES, n_words)
+    return BloomCascade((level,)).column(level.passes("key"))
+
+
 def _bits(key: str, seed: int, n_hashes: int, n_bits: int) -> str:
     return f"transform(sequence(1, {n_hashes}), _probe -> pmod(xxhash64({key}, {seed}, _probe), {n_bits}))"

@@ -1,37 +1,28 @@
 """Byte-level BPE encoding that reuses the tokens of passages which documents share, and decoding.
 
 A rolling hash cuts every text into chunks at places that depend only on the bytes nearby, so a shared passage gives
-the same chunks wherever it stands. Chunks are counted over the whole corpus, and the shared ones that save most are
-encoded once and sent to every task. A document is the tokens of its chunks laid end to end. Those can be wrong only
-around the joins, where words are encoded again, outwards, until the new tokens agree exactly with those in place.
-
-The corpus is never shuffled: only 128-bit digests of chunks are.
+the same chunks wherever it stands. Chunks are counted over the whole corpus, and every shared one is encoded once.
+A document is the tokens of its chunks laid end to end. Those can be wrong only around the joins, where words are
+encoded again, outwards, until the new tokens agree exactly with those in place.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections import ChainMap
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from demandcast.functions.sql import aggregate, with_columns
-from demandcast.llm.arrays import distinct, from_binary, offsets_of, owners, ranges, row_sums, to_binary, to_lists
+from demandcast.llm.arrays import distinct, from_binary, offsets_of, ranges, row_sums, to_binary, to_lists
+from demandcast.llm.chunk_table import chunk_offsets, digests_of, ids_by_digest, with_shared_chunks
 from demandcast.llm.tasks import Columns, column_function, id_and_text, map_slices
 from demandcast.llm.text import as_bytes
 from demandcast.llm.tokenizer import BATCH_BYTES, PieceTokenizer
-from demandcast.scale.scratch import Workspace
 
 _NO_TOKEN = -1
-# Doubling the window four times gives a polynomial hash of the last 16 bytes.
-_WINDOW_STEPS = (1, 2, 4, 8)
-_BASE = 0x9E3779B1
-_RANK_ERROR = 1e-4
 
 
 def encode_documents(
@@ -45,9 +36,9 @@ def encode_documents(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the ``ids`` that the tokenizer gives the whole text, and ``reused_bytes``.
 
-    Chunks have ``chunk_bytes`` on average. The table of shared chunks covers at most ``table_bytes`` of text; other
-    chunks are encoded where they occur, so neither setting changes any id. ``with_decoded`` adds ``decoded``, the
-    text of the ids, without a second trip to Python.
+    Chunks have ``chunk_bytes`` on average. Every task gets the ids of up to ``table_bytes`` of shared chunks, and all
+    other shared chunks are joined to their documents. Neither setting changes any id. ``with_decoded`` adds
+    ``decoded``, the text of the ids, without a second trip to Python.
 
     A NULL or empty text has no ids, and a text of any length is encoded whole. Special tokens in a text get their
     ids. Repeated rows and rows without an id are each returned. Other columns are ignored; no rows give no rows.
@@ -56,11 +47,12 @@ def encode_documents(
         raise ValueError("chunks need at least one byte, and the table cannot have fewer than none")
     context = docs.sparkSession.sparkContext
     tokenizer = context.broadcast(_lossless(tokenizer_path))
-    texts = id_and_text(docs, id_column, text_column)
-    shared = context.broadcast(_shared_chunks(texts, tokenizer, chunk_bytes, table_bytes))
+    texts, hottest = with_shared_chunks(id_and_text(docs, id_column, text_column), tokenizer, chunk_bytes, table_bytes)
+    for_all = context.broadcast(hottest)
 
     def encode(rows: pa.RecordBatch) -> Columns:
-        ids, offsets, reused = encode_by_chunks(tokenizer.value, shared.value, *from_binary(rows["text"]), chunk_bytes)
+        shared = ChainMap(for_all.value, ids_by_digest(*rows["entries"].flatten().flatten()))
+        ids, offsets, reused = encode_by_chunks(tokenizer.value, shared, *from_binary(rows["text"]), chunk_bytes)
         decoded = [tokenizer.value.decode(ids, offsets)] if with_decoded else []
         return rows["doc_id"], to_lists(ids, offsets), reused, *decoded
 
@@ -82,24 +74,13 @@ def decode_ids(ids: Column | str, tokenizer_path: str) -> Column:
     return column_function(decode, "string")(ids)
 
 
-def chunk_offsets(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.ndarray:
-    """Cut UTF-8 texts between characters, wherever the rolling hash of the bytes before is small enough."""
-    rolling = (data + np.uint32(1)) * np.uint32(_BASE)
-    for step in _WINDOW_STEPS:
-        rolling[step:] += rolling[:-step] * np.uint32(pow(_BASE, step, 2**32))
-    cuts = 1 + np.flatnonzero(rolling[:-1] <= (2**32 - 1) // chunk_bytes)
-    into_text = cuts - offsets[np.searchsorted(offsets, cuts, "right") - 1]
-    whole_window, starts_character = into_text > sum(_WINDOW_STEPS), data[cuts] & 0xC0 != 0x80
-    return distinct(np.concatenate([offsets, cuts[whole_window & starts_character]]))
-
-
 def encode_by_chunks(
-    tokenizer: PieceTokenizer, shared: dict[bytes, bytes], data: np.ndarray, offsets: np.ndarray, chunk_bytes: int
+    tokenizer: PieceTokenizer, shared: Mapping[bytes, bytes], data: np.ndarray, offsets: np.ndarray, chunk_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids of some texts, their offsets, and how many bytes of each text were found in ``shared``."""
     cuts = chunk_offsets(data, offsets, chunk_bytes)
     chunks = to_binary(data, cuts).dictionary_encode()
-    packed = np.array(list(map(shared.get, _digests(chunks.dictionary))), object)
+    packed = np.array(list(map(shared.get, digests_of(chunks.dictionary))), object)
     is_new = np.equal(packed, None)
     packed[is_new] = as_bytes(to_binary(*tokenizer.encode(*from_binary(chunks.dictionary.filter(is_new)))))
     stitched, _ = from_binary(pa.array(packed, pa.binary()).take(chunks.indices), tokenizer.id_type)
@@ -135,51 +116,6 @@ def _by_first_byte(tokenizer: PieceTokenizer, ids: np.ndarray) -> np.ndarray:
     return token_at
 
 
-def _shared_chunks(
-    texts: DataFrame, tokenizer: Broadcast[PieceTokenizer], chunk_bytes: int, table_bytes: int
-) -> dict[bytes, bytes]:
-    """The packed ids, by digest, of the chunks whose repeats add up to the most bytes."""
-    schema = "digest binary, size int, doc_id long, start int"
-    chunks = map_slices(texts, "text", partial(_list_chunks, chunk_bytes), schema)
-    counted = aggregate(chunks, ["digest", "size"], n="count(*)", doc_id="min(doc_id)", start="min_by(start, doc_id)")
-    shared = counted.where(f"n > 1 AND size <= {table_bytes} AND doc_id IS NOT NULL")
-    best = _most_saving(shared, table_bytes // chunk_bytes)
-    best = best.filter(pc.less_equal(pc.cumulative_sum(best["size"].cast(pa.int64())), table_bytes))
-
-    wanted = texts.join(F.broadcast(texts.sparkSession.createDataFrame(best)), "doc_id")
-    passages = wanted.selectExpr("digest", "substring(binary(text), start + 1, size) AS chunk")
-
-    def encode(rows: pa.RecordBatch) -> Columns:
-        # Where several texts have one id, only some of them hold the chunk.
-        rows = rows.filter(pc.equal(rows["digest"], pa.array(_digests(rows["chunk"]), pa.binary())))
-        return rows["digest"], to_binary(*tokenizer.value.encode(*from_binary(rows["chunk"])))
-
-    table = map_slices(passages, "chunk", encode, "digest binary, ids binary").toArrow()
-    return dict(zip(table["digest"].to_pylist(), table["ids"].to_pylist()))
-
-
-def _most_saving(chunks: DataFrame, count: int) -> pa.Table:
-    """The best chunks, in order. A sketch first rules out nearly all others, so that few are sorted in one place."""
-    with Workspace("chunks") as space:
-        ranked = space.store(with_columns(chunks, saving="(n - 1) * size + pmod(xxhash64(digest), 999999) / 1e6"))
-        level = 1 - count / max(ranked.count(), 1) - 2 * _RANK_ERROR
-        for least in ranked.approxQuantile("saving", [level], _RANK_ERROR) if level > 0 else []:
-            ranked = ranked.where(ranked.saving >= least)
-        return ranked.orderBy(F.desc("saving"), "digest").limit(count).toArrow()
-
-
-def _list_chunks(chunk_bytes: int, rows: pa.RecordBatch) -> Columns:
-    data, offsets = from_binary(rows["text"])
-    cuts = chunk_offsets(data, offsets, chunk_bytes)
-    row = owners(np.searchsorted(cuts, offsets))
-    digests = pa.array(_digests(to_binary(data, cuts)), pa.binary())
-    return digests, np.diff(cuts), rows["doc_id"].take(row), cuts[:-1] - offsets[row]
-
-
-def _digests(chunks: pa.Array) -> list[bytes]:
-    return list(map(xxhash.xxh3_128_digest, as_bytes(chunks)))
-
-
 def _lossless(tokenizer_path: str) -> PieceTokenizer:
     tokenizer = PieceTokenizer(tokenizer_path)
     if not tokenizer.is_lossless:
