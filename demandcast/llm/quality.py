@@ -65,13 +65,14 @@ def learn_quality_rules(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DecisionList:
-    """Rules that reject what is labelled 0, fitted on at most ``examples_per_class`` documents of each label.
+    """Rules that reject what is labelled 0, fitted on at most ``examples_per_class`` distinct texts of each label.
 
-    Documents that fail the base rules teach nothing. Without examples of both labels the list is empty.
+    Copies of a text count as one example, and texts that fail the base rules teach nothing. Without examples of both
+    labels the list is empty.
     """
     with Workspace("quality") as space:
-        texts = id_and_text(docs, id_column, text_column)
-        sample = labelled_sample(texts, labels.select(id_column, label_column), examples_per_class, space)
+        texts, marks = id_and_text(docs, id_column, text_column), labels.select(id_column, label_column)
+        sample = labelled_sample(texts, marks, examples_per_class, space, distinct=True)
         described = select(_with_counts(sample, "text"), "doc_id", "label", "weight", failed=BASE_FAILED, **STATISTICS)
         # Filtering before this point would have Spark count every text twice, in a second Python worker.
         examples = described.toArrow().filter(~pc.field("failed")).sort_by("doc_id")

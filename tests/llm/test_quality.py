@@ -97,6 +97,16 @@ def test_learnt_rules_carry_over_to_unseen_documents(spark):
     assert (plan_of(kept).count("ArrowEvalPython"), plan_of(kept).count("Exchange")) == (1, 0)
 
 
+def test_copies_of_a_wrongly_labelled_text_count_as_one_example(spark):
+    rows, labels = junk_and_prose(13), [(place, int(place % 10 > 1)) for place in range(200)]
+
+    def learnt_with(ids):
+        docs = documents(spark, rows + [(doc_id, rows[2][1]) for doc_id in ids])
+        return learn_quality_rules(docs, frame(spark, LABELS, labels + [(doc_id, 0) for doc_id in ids]))
+
+    assert learnt_with(range(200, 300)) == learnt_with([200]) != DecisionList()
+
+
 def test_no_rows_give_no_rules_and_no_rows(spark):
     rules = learn_quality_rules(documents(spark, []), frame(spark, LABELS, []))
     assert (rules, judge_quality(documents(spark, []), rules).collect()) == (DecisionList(), [])
