@@ -7,7 +7,7 @@ million. A model is therefore the same, bit for bit, however the rows are blocke
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,12 +49,14 @@ class Block:
 
     @classmethod
     def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-        for batch in batches:
-            for row in range(len(batch)):
-                kinds = {"codes": batch["code_type"][row].as_py(), "so_far": np.float64, **_ROW_FIELDS}
-                fields = {name: np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in kinds.items()}
-                wide = {name: fields[name].reshape(-1, len(fields["demand"])) for name in ("codes", "so_far")}
-                yield cls(**fields | wide)
+        return (cls.unpack(*batch.slice(row, 1).to_pylist()) for batch in batches for row in range(len(batch)))
+
+    @classmethod
+    def unpack(cls, row: Mapping[str, bytes | str]) -> Block:
+        kinds = {"codes": row["code_type"], "so_far": np.float64, **_ROW_FIELDS}
+        fields = {name: np.frombuffer(row[name], kind) for name, kind in kinds.items()}
+        wide = {name: fields[name].reshape(-1, len(fields["demand"])) for name in ("codes", "so_far")}
+        return cls(**fields | wide)
 
     def as_batch(self) -> pa.RecordBatch:
         fields = {name: [values.tobytes()] for name, values in vars(self).items()}

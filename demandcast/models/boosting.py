@@ -20,7 +20,7 @@ from demandcast.functions.sql import with_columns
 from demandcast.models import leafwise, symmetric
 from demandcast.models.blocks import Block, Learner
 from demandcast.models.fit_log import FitLog, Progress
-from demandcast.models.passes import Growth, Question, move_on, sum_over
+from demandcast.models.passes import Growth, Question, held_for_passes, move_on, sum_over
 from demandcast.models.settings import Boosting
 
 TREES_PER_CHECKPOINT_SETTING = "spark.demandcast.treesPerCheckpoint"
@@ -40,26 +40,24 @@ def boost(
     """Grow the log's models from wherever they are to their ends. ``features`` describes each one's columns."""
     progress, grow = log.progress(), None
     while pending := [model for model, done in enumerate(progress) if not done.finished]:
-        blocks = log.blocks().persist()
-        try:
-            grow = grow or (_grow_beside_the_block if blocks.count() == 1 else _grow_by_passes)
-            begun = [(Growth(learners[model], progress[model].n_grown + 1, []), progress[model]) for model in pending]
-            grown, rows = grow(blocks, begun), []
-            for model, (growth, done) in zip(pending, grown):
-                progress[model] = done
-                for number, tree in enumerate(growth.trees, growth.first_no):
-                    key = {"model": model, "tree_no": number}
-                    rows += (key | row for row in tree.table_rows(number, features[model]))
-            log.add(rows, progress, move_on(blocks, [growth for growth, done in grown if not done.finished]))
-        finally:
-            blocks.unpersist()
+        blocks = log.blocks()
+        grow = grow or (_grow_beside_the_block if blocks.count() == 1 else _grow_by_passes)
+        begun = [(Growth(learners[model], progress[model].n_grown + 1, []), progress[model]) for model in pending]
+        grown, rows = grow(blocks, begun), []
+        for model, (growth, done) in zip(pending, grown):
+            progress[model] = done
+            for number, tree in enumerate(growth.trees, growth.first_no):
+                key = {"model": model, "tree_no": number}
+                rows += (key | row for row in tree.table_rows(number, features[model]))
+        log.add(rows, progress, move_on(blocks, [growth for growth, done in grown if not done.finished]))
     return progress
 
 
 def _grow_by_passes(blocks: DataFrame, models: Sequence[_Growing]) -> Sequence[_Growing]:
     """Grow a few trees of every model, with one Spark job per level."""
     count = _trees_per_checkpoint(blocks, shape_of(models[0][0].learner.settings).TREES_PER_CHECKPOINT)
-    _grow_together(models, count, partial(sum_over, blocks, blocks.rdd.getNumPartitions()))
+    with held_for_passes(blocks) as held:
+        _grow_together(models, count, partial(sum_over, held, held.getNumPartitions()))
     return models
 
 

@@ -7,11 +7,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandcast.functions.sql import quoted, select, with_columns
@@ -29,10 +32,9 @@ _FAN_IN = 32
 _COLLECTED_BYTES = 2**27
 
 BLOCKS = from_arrow_schema(BLOCK_SCHEMA)
-_PART_SCHEMA = pa.schema({"model": pa.int32(), "part": pa.int32(), "height": pa.int32(), "sums": pa.binary()})
-_PARTS = from_arrow_schema(_PART_SCHEMA)
 
-_Parts = dict[tuple[int, int], np.ndarray]
+# Some sums, by the model that asked for them, their place in its answer, and the group of tasks that they come from.
+_Part = tuple[tuple[int, int, int], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -71,33 +73,40 @@ def into_blocks(rows: DataFrame, binning: Binning, learners: Sequence[Learner])
     return rows.mapInArrow(pack, BLOCKS)
 
 
-def sum_over(blocks: DataFrame, n_tasks: int, asked: Sequence[tuple[Growth, Question]]) -> list[list[np.ndarray]]:
+@contextmanager
+def held_for_passes(blocks: DataFrame) -> Iterator[RDD[Block]]:
+    """Cache the stored blocks as the arrays that tasks work on.
+
+    A fit makes thousands of short passes. Planning each as a query, and copying every block from cached rows to Arrow
+    again, would take several times as long as its sums.
+    """
+    held = blocks.rdd.map(Block.unpack).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
+def sum_over(blocks: RDD[Block], n_tasks: int, asked: Sequence[tuple[Growth, Question]]) -> list[list[np.ndarray]]:
     """The answer to each model's question, summed over all blocks in a single scan."""
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_batch(
-            _add_up(
-                ((model, part), sums)
-                for block in Block.read(batches)
-                for model, (growth, question) in enumerate(asked)
-                for part, sums in enumerate(question(growth.residuals(block)))
-            )
+    def answer(task: int, own_blocks: Iterable[Block]) -> Iterable[_Part]:
+        return _add_up(
+            ((model, place, task), sums)
+            for block in own_blocks
+            for model, (growth, question) in enumerate(asked)
+            for place, sums in enumerate(question(growth.residuals(block)))
         )
 
-    def merge(parts: pa.Table) -> pa.Table:
-        return pa.table(_as_batch(_add_up(_read_parts(parts))))
-
-    parts, fan_in = blocks.mapInArrow(answer, _PARTS), int(blocks.sparkSession.conf.get(FAN_IN_SETTING, str(_FAN_IN)))
+    parts = blocks.mapPartitionsWithIndex(answer)
+    fan_in = int(SparkSession.active().conf.get(FAN_IN_SETTING, str(_FAN_IN)))
     collectable = min(fan_in, max(1, _COLLECTED_BYTES // sum(_most_bytes(growth.learner) for growth, _ in asked)))
-    if n_tasks > collectable:
-        parts = with_columns(parts, source="spark_partition_id()")
     while n_tasks > collectable:
         n_tasks = math.ceil(n_tasks / fan_in)
-        groups = with_columns(parts, source=f"source % {n_tasks}").groupBy("model", "part", "source")
-        parts = groups.applyInArrow(lambda same: merge(same).append_column("source", same["source"][:1]), parts.schema)
+        parts = parts.map(partial(_regrouped, n_tasks)).reduceByKey(np.add, n_tasks * len(asked))
 
     answers = [[] for _ in asked]
-    for (model, _), sums in sorted(_add_up(_read_parts(parts.toArrow())).items()):
+    for (model, _, _), sums in sorted(_add_up(_regrouped(1, part) for part in parts.collect())):
         answers[model].append(sums)
     return answers
 
@@ -132,19 +141,13 @@ def _in_parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(waiting)
 
 
-def _add_up(parts: Iterable[tuple[tuple[int, int], np.ndarray]]) -> _Parts:
+def _add_up(parts: Iterable[_Part]) -> Iterable[_Part]:
     totals = {}
     for key, sums in parts:
         totals[key] = totals[key] + sums if key in totals else sums
-    return totals
-
-
-def _as_batch(parts: _Parts) -> pa.RecordBatch:
-    rows = [dict(zip(_PART_SCHEMA.names, (*key, len(sums), sums.tobytes()))) for key, sums in parts.items()]
-    return pa.RecordBatch.from_pylist(rows, _PART_SCHEMA)
+    return totals.items()
 
 
-def _read_parts(parts: pa.Table) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    shapes = zip(*(parts[name].to_pylist() for name in ("model", "part", "height")))
-    for (model, part, height), sums in zip(shapes, parts["sums"]):
-        yield (model, part), np.frombuffer(sums.as_buffer()).reshape(height, -1)
+def _regrouped(n_groups: int, part: _Part) -> _Part:
+    (model, place, group), sums = part
+    return (model, place, group % n_groups), sums

@@ -244,7 +244,7 @@ def test_a_stopped_fit_resumes_at_its_last_checkpoint_and_gives_the_same_model(s
 def test_a_lost_cache_is_rebuilt_to_give_the_same_model(spark, data, monkeypatch):
     sampled, scan = replace(LEAFWISE, loss=ASYMMETRIC_LOSS, **DRAWN), boosting.sum_over
     before = trees_of(data.fit(sampled))
-    monkeypatch.setattr(boosting, "sum_over", lambda *arguments: spark.catalog.clearCache() or scan(*arguments))
+    monkeypatch.setattr(boosting, "sum_over", lambda blocks, *others: scan(blocks.unpersist(True).cache(), *others))
     with settings(spark, IN_BLOCKS):
         assert trees_of(data.fit(sampled)) == before
 
