@@ -7,10 +7,12 @@ overlap from above (Sandes, Teodoro and Melo, 2020). Only pairs that pass have t
 Tiling whole bands would take work that grows with the square of the corpus. So a band is first divided into
 *circles* without losing a pair: in the order of rarity over the corpus, two similar sets have a common shingle among
 the first few of each, their *anchors*. All holders of an anchor join the circle of the first of them.
+A circle too large for a tile is divided further by the bitmaps alone, before its arrays are sent to meet each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -23,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.sql import aggregate, select, with_columns
-from demandcast.llm.arrays import from_binary, offsets_of, owners, row_sums, run_starts, to_binary, to_lists
+from demandcast.llm.arrays import offsets_of, row_sums, run_starts, to_binary, to_lists
 from demandcast.llm.components import component_roots, rename_nodes, with_component_ids
 from demandcast.llm.corpus_counts import Blocks
-from demandcast.llm.tasks import Columns, id_and_text, map_groups
+from demandcast.llm.tasks import Columns, id_and_text, map_groups, map_slices
 from demandcast.llm.text import Words
+from demandcast.llm.tiles import least_share, links_in_tile, possible_links_in_tile, sign
 from demandcast.scale.scratch import Workspace, materialize
 from demandcast.scale.skew import balanced_join
 
@@ -35,10 +38,13 @@ TILE_SHINGLES_SETTING = "spark.demandcast.llm.tileShingles"
 _TILE_SHINGLES = 2**20
 # A set weighs this much more than its shingles, which bounds the sets in a tile as well as its bytes.
 _WEIGHT = "(n_shingles + 1024)"
-_BITS_PER_SHINGLE = 2
+# A bitmap takes at most a sixteenth of its set's bytes, so a tile of bitmaps may weigh this many times as much.
+_BITMAP_TILE_FACTOR = 8
+_BRIDGES_PER_TILE = 128
 # Rarity is counted on hashes just long enough that about one shingle in a thousand seems commoner than it is.
 _SPARE_RARITY_BITS = 8
 _CIRCLE = ["leader", "band"]
+_SIGNED = "node long, bitmap binary"
 _DESCRIPTION = (
     "doc_id long, n_shingles long, n_own long, digest string, is_stored boolean, anchors array<long>, shingles binary"
 )
@@ -97,20 +103,6 @@ def drop_near_duplicates(
     return kept.union(keyed.dropDuplicates(["id", "digest"]).select("document.*"))
 
 
-def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One bitmap per set, as wide as the largest needs, in which each shingle flips the bit that it hashes to."""
-    n_words = 1 << (int(np.diff(offsets).max()) * _BITS_PER_SHINGLE // 64).bit_length()
-    bitmaps = np.zeros((len(offsets) - 1) * n_words, np.uint64)
-    word = ((shingles >> 6) & (n_words - 1)).view(np.int64)
-    np.bitwise_xor.at(bitmaps, owners(offsets) * n_words + word, np.uint64(1) << (shingles & 63))
-    return bitmaps.reshape(-1, n_words)
-
-
-def overlap_bounds(bitmap: np.ndarray, others: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
-    """The most shingles that a set can share with each of several others."""
-    return (summed_sizes - np.bitwise_count(others ^ bitmap).sum(axis=1, dtype=np.int64)) // 2
-
-
 def _describe(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     """Each row's size and, unless too many of its shingles are its own, its digest, anchors and sorted shingles."""
     blocks = Blocks.of(docs)
@@ -140,7 +132,7 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nd
 
 def _describe_sets(shingles: np.ndarray, offsets: np.ndarray, holders: np.ndarray, ratio: Fraction) -> Columns:
     sizes = np.diff(offsets)
-    n_rarest = sizes - _ceil(sizes, ratio) + 1
+    n_rarest = sizes - least_share(sizes, ratio) + 1
     n_own = row_sums(holders == 1, offsets)
     digests = np.full(len(sizes), None, object)
     first_with: dict[str, int] = {}
@@ -178,20 +170,20 @@ def _circles(sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
 def _link(members: DataFrame, sets: DataFrame, ratio: Fraction, space: Workspace) -> DataFrame:
     """The roots of the linked nodes.
 
-    A circle too large for one tile is dealt to tiles at random, twice over. That already connects a crowd of near
-    copies, in work that is linear in its size. Then only pairs that are still apart need to meet.
+    A circle too large for one tile is dealt to tiles at random, and some members of each, the *bridges*, are dealt
+    once more. That already connects a crowd of near copies, in work that is linear in its size. Then only pairs that
+    are still apart and may link need to meet.
     """
     tile_weight = int(members.sparkSession.conf.get(TILE_SHINGLES_SETTING, str(_TILE_SHINGLES)))
 
     def compare(seats: DataFrame) -> DataFrame:
-        tiles = balanced_join(seats, sets.select("node", "shingles"), ["node"], "tile")
-        in_tile = partial(_links_in_tile, ratio=ratio)
-        return space.store(map_groups(tiles.drop("node"), ["tile"], ["n_shingles"], in_tile, "a long, b long"))
+        return space.store(_in_tiles(seats, sets.select("node", "shingles"), partial(links_in_tile, ratio=ratio)))
 
     parts = aggregate(members, _CIRCLE, n_parts=f"ceil(sum({_WEIGHT}) / {tile_weight})")
     crowded = space.store(parts.where("n_parts > 1"))
     sized = balanced_join(members, crowded, _CIRCLE, "node", "left")
-    dealt = with_columns(sized, deal="explode(if(n_parts IS NULL, array(0), array(0, 1)))")
+    is_bridge = f"n_parts > 1 AND pmod(xxhash64(node, 'bridge'), {tile_weight}) < {_BRIDGES_PER_TILE} * {_WEIGHT}"
+    dealt = with_columns(sized, deal=f"explode(if({is_bridge}, array(0, 1), array(0)))")
     tile = "xxhash64(leader, band, deal, pmod(xxhash64(node, deal), n_parts))"
     links = compare(space.store(select(dealt, "node", "n_shingles", tile=tile, root="node")))
     roots = component_roots(links, space)
@@ -200,10 +192,37 @@ def _link(members: DataFrame, sets: DataFrame, ratio: Fraction, space: Workspace
 
     in_crowds = select(sized.where("n_parts > 1"), *_CIRCLE, "n_shingles", "n_own", root="node")
     rooted = space.store(rename_nodes(in_crowds, "root", roots, "leader").withColumnRenamed("old_root", "node"))
-    further = compare(space.store(_remaining_seats(rooted, ratio, tile_weight, space)))
+    suspects = _split_by_bitmaps(rooted, sets, ratio, _BITMAP_TILE_FACTOR * tile_weight, space)
+    if suspects.isEmpty():
+        return roots
+    further = compare(space.store(_remaining_seats(suspects, ratio, tile_weight, space)))
     return roots if further.isEmpty() else component_roots(roots.toDF("a", "b").union(further), space)
 
 
+def _in_tiles(seats: DataFrame, nodes: DataFrame, find_links: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The links that each tile finds, once its seats have the further columns of their ``nodes``."""
+    tiles = balanced_join(seats, nodes, ["node"], "tile").drop("node")
+    return map_groups(tiles, ["tile"], ["n_shingles"], find_links, "a long, b long")
+
+
+def _split_by_bitmaps(
+    members: DataFrame, sets: DataFrame, ratio: Fraction, tile_weight: int, space: Workspace
+) -> DataFrame:
+    """Divide circles into the groups that the bitmap bound connects, and leave out the members that it rules out.
+
+    Every link passes the bound and so lies within a group. Pages that are put together from the same few passages
+    crowd a circle without being alike, and fall apart here into groups that fit a tile.
+    """
+    seats = space.store(_remaining_seats(members, ratio, tile_weight, space))
+    if seats.isEmpty():
+        return members.where("false")
+    arrays = sets.select("node", "shingles")
+    signed = map_slices(arrays, "shingles", lambda rows: (rows["node"], sign(rows["shingles"])), _SIGNED)
+    groups = component_roots(_in_tiles(seats, signed, partial(possible_links_in_tile, ratio=ratio)), space)
+    grouped = balanced_join(members, groups.toDF("root", "group_root"), ["root"], "node")
+    return space.store(with_columns(grouped, leader="xxhash64(leader, group_root)").drop("group_root"))
+
+
 def _remaining_seats(members: DataFrame, ratio: Fraction, tile_weight: int, space: Workspace) -> DataFrame:
     """Tiles in which every two members of a circle meet, unless both are of a kind that need not meet itself.
 
@@ -236,36 +255,5 @@ def _remaining_seats(members: DataFrame, ratio: Fraction, tile_weight: int, spac
         other="nth + if(nth >= own_first, skipped, 0)",
     )
     tile = "xxhash64(leader, band, least(part, other), greatest(part, other))"
-    return select(placed, "node", "n_shingles", tile=tile, root="root")
-
-
-def _links_in_tile(tile: pa.RecordBatch, ratio: Fraction) -> np.ndarray:
-    """Just enough links to connect whatever is similar among sets in ascending order of size."""
-    shingles, offsets = from_binary(tile["shingles"], np.uint64)
-    sizes, sets = np.diff(offsets), np.split(shingles, offsets[1:-1])
-    bitmaps = signatures(shingles, offsets)
-    root = tile["root"].to_numpy().copy()
-    share_of_both = ratio / (1 + ratio)
-    links = []
-    for this, smallest in enumerate(np.searchsorted(sizes, _ceil(sizes, ratio))):
-        others = smallest + np.flatnonzero(root[smallest:this] != root[this])
-        if not len(others):
-            continue
-        summed = sizes[others] + sizes[this]
-        slack = overlap_bounds(bitmaps[this], bitmaps[others], summed) - _ceil(summed, share_of_both)
-        others = others[slack >= 0][np.argsort(-slack[slack >= 0])]
-        while len(others):
-            other, others = others[0], others[1:]
-            if _overlap(sets[this], sets[other]) >= _ceil(sizes[this] + sizes[other], share_of_both):
-                links.append((root[other], root[this]))
-                root[root == root[this]] = root[other]
-                others = others[root[others] != root[this]]
-    return np.array(links, np.int64).reshape(-1, 2).T
-
-
-def _overlap(first: np.ndarray, second: np.ndarray) -> int:
-    return np.count_nonzero(first.take(np.searchsorted(first, second), mode="clip") == second)
-
-
-def _ceil(values: np.ndarray, ratio: Fraction) -> np.ndarray:
-    return -(-values * ratio.numerator // ratio.denominator)
+    # A part meets itself in any tile that it sits in, so it needs one of its own only if it has no other.
+    return select(placed.where("part != other OR n_partners = 1"), "node", "n_shingles", tile=tile, root="root")

@@ -8,16 +8,11 @@ import numpy as np
 import pytest
 
 from demandcast.llm import jaccard
-from demandcast.llm.arrays import offsets_of
+from demandcast.llm.arrays import offsets_of, to_binary
 from demandcast.llm.corpus_counts import BLOCK_BYTES_SETTING
-from demandcast.llm.jaccard import (
-    TILE_SHINGLES_SETTING,
-    drop_near_duplicates,
-    jaccard_classes,
-    overlap_bounds,
-    signatures,
-)
+from demandcast.llm.jaccard import TILE_SHINGLES_SETTING, drop_near_duplicates, jaccard_classes
 from demandcast.llm.tasks import map_groups
+from demandcast.llm.tiles import folded, overlap_bounds, sign, signatures
 from tests.helpers import AS_IF_LARGE, as_tuples, column, frame, plan_of, settings
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, split_words, words
 
@@ -79,6 +74,36 @@ def test_crowds_of_near_copies_and_of_template_pages_cost_a_few_seats_each(spark
     assert sum(seats) <= 3 * len(texts)
 
 
+def patchwork(count, n_passages):
+    """Pages that each string seven of the same few passages together."""
+    draw = random.Random(23)
+    passages = [" ".join(words(draw, 50)) for _ in range(n_passages)]
+    return [(place, " ".join(draw.sample(passages, 7))) for place in range(count)]
+
+
+def test_pages_of_shared_passages_equal_brute_force(spark):
+    rows = patchwork(250, 11)
+    with settings(spark, {TILE_SHINGLES_SETTING: 5000}):
+        found = as_tuples(jaccard_classes(documents(spark, rows)))
+    assert found == brute_force(rows, 5, 80)
+    assert 100 < len({component for *_, component in found}) < 230
+
+
+def test_the_bytes_sent_to_tiles_grow_with_the_pages_of_shared_passages(spark, monkeypatch):
+    sent = []
+
+    def weighed(rows, *how):
+        load = "shingles" if "shingles" in rows.columns else "bitmap"
+        sent[-1] += rows.selectExpr(f"coalesce(sum(length({load})), 0)").first()[0]
+        return map_groups(rows, *how)
+
+    monkeypatch.setattr(jaccard, "map_groups", weighed)
+    for count in (3000, 9000):
+        sent.append(0)
+        jaccard_classes(documents(spark, patchwork(count, 16)), 4, 0.85)
+    assert sent[1] <= 4 * sent[0]
+
+
 def test_a_tie_with_the_threshold_links(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (20, 17, 20, 16))]
     found = jaccard_classes(documents(spark, enumerate(texts)), 1, 0.85)
@@ -105,3 +130,11 @@ def test_bit_counts_bound_the_overlap_closely_from_above():
     bounds = overlap_bounds(bitmaps[0], bitmaps, np.full(50, 1000))
     assert (bounds >= 500 - shifts).all()
     assert (bounds[shifts > 60] < 460).all()
+
+
+def test_folded_bitmaps_of_different_widths_still_bound_the_overlap():
+    pool, sizes = np.random.default_rng(3).integers(0, 2**64, 1100, np.uint64), np.array([250, 255, 256, 300, 1100])
+    bitmaps = folded(sign(to_binary(np.concatenate([pool[:size] for size in sizes]), offsets_of(sizes))))
+    assert (bitmaps[0] == signatures(pool[:250], offsets_of([250]))).all()
+    assert (overlap_bounds(bitmaps[0], bitmaps, sizes + 250) >= 250).all()
+    assert np.bitwise_count(bitmaps[1] ^ bitmaps[2]).sum() == 1
