@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from demandcast.functions.sql import aggregate, select, struct, with_columns
+from demandcast.functions.sql import aggregate, select, with_columns
+from demandcast.llm.arrays import from_binary, offsets_of, owners, ranges
 from demandcast.llm.tasks import Columns, id_and_text, map_slices
 from demandcast.llm.token_offsets import Encoded, OffsetTokenizer, offset_tokenizer
 from demandcast.llm.tokenizer import BATCH_BYTES
@@ -29,9 +31,9 @@ _ID_BITS = 32
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _CHUNK = ["text_key", "start", "stop", "seam"]
-_ENCODED = (
-    "text_key binary, start long, stop long, seam long, n_tokens long, head map<long, long>, tail map<long, long>"
-)
+_PLACE = "text_key binary, start long, stop long, seam long"
+_CUT = f"{_PLACE}, chunk binary"
+_ENCODED = f"{_PLACE}, n_tokens long, head map<long, long>, tail map<long, long>"
 
 
 def count_tokens(
@@ -81,7 +83,7 @@ def _count_in_chunks(
     stretches, attempts = with_columns(contents, start="0L", stop="bigint(length(content))"), []
     while stretches is not None:
         size, overlap = (width * _WIDENING ** len(attempts) for width in (chunk_bytes, overlap_bytes))
-        chunks = _cut(stretches, size, overlap).repartition(*_CHUNK)
+        chunks = map_slices(stretches, "content", partial(_cut, size, overlap), _CUT).repartition(*_CHUNK)
         encoded = map_slices(chunks, "chunk", partial(_encode, tokenizer, size, overlap), _ENCODED, BATCH_BYTES)
         parts = space.store(_splice(encoded.dropDuplicates(_CHUNK), tokenizer.value.resumes_after))
         attempts.append(with_columns(parts.where("n_tokens IS NOT NULL"), widenings=str(len(attempts))))
@@ -91,12 +93,19 @@ def _count_in_chunks(
     return aggregate(reduce(DataFrame.union, attempts), ["text_key"], **totals)
 
 
-def _cut(stretches: DataFrame, size: int, overlap: int) -> DataFrame:
-    """The chunks of the bytes from ``start`` to ``stop``. Each owns ``size`` bytes from its ``seam`` on."""
-    first, last = f"greatest(seam - {overlap}L, start)", f"least(seam + {size + overlap}L, stop)"
-    chunk = struct({"seam": "seam", "chunk": f"substring(content, int({first} + 1), int({last} - {first}))"})
-    chunks = f"transform(sequence(start, stop - 1, {size}L), seam -> {chunk})"
-    return select(stretches, "text_key", "start", "stop", f"inline({chunks})")
+def _cut(size: int, overlap: int, stretches: pa.RecordBatch) -> Columns:
+    """The chunks of the bytes from ``start`` to ``stop``. Each owns ``size`` bytes from its ``seam`` on.
+
+    SQL's ``substring`` would copy the whole text for every chunk.
+    """
+    data, offsets = from_binary(stretches["content"])
+    start, stop = stretches["start"].to_numpy(), stretches["stop"].to_numpy()
+    counts = (stop - start + size - 1) // size
+    row = owners(offsets_of(counts))
+    seams = start[row] + size * ranges(np.zeros_like(counts), counts)
+    firsts, lasts = np.maximum(seams - overlap, start[row]), np.minimum(seams + size + overlap, stop[row])
+    chunks = [data[first:last].tobytes() for first, last in zip(offsets[row] + firsts, offsets[row] + lasts)]
+    return stretches["text_key"].take(row), start[row], stop[row], seams, pa.array(chunks, pa.binary())
 
 
 def _encode(tokenizer: Broadcast[OffsetTokenizer], size: int, overlap: int, rows: pa.RecordBatch) -> Columns:
