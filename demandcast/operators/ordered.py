@@ -19,6 +19,7 @@ from demandcast.scale.skew import hot_keys
 # As many hexadecimal digits as a double holds exactly.
 _PLACE_DIGITS = 13
 _KEY = ["key_no", "value"]
+_STRETCH = [*_KEY, "stretch"]
 
 
 @dataclass(frozen=True)
@@ -63,31 +64,41 @@ def ordered_means(
     A NULL key is ``Missing``. All keys and folds share one window. A hot key's rows are cut into stretches of the
     order, each of which starts from the sums of those before it, so no task sorts a whole hot key.
     """
-    labels = {f"label_{place}": f"if({IS_TRAIN}, {label_without(fold)}, NULL)" for place, fold in enumerate(held_out)}
+    labels = {f"label_{place}": label_without(fold) for place, fold in enumerate(held_out)}
     values = array(f"coalesce(string({quoted(key)}), {text(MISSING_TEXT)})" for key in keys)
     rows = select(
-        panel, "split", "row_id", **labels, digest=f"unhex({shuffle.digest})", place=shuffle.place, keys=values
+        panel,
+        "split",
+        "row_id",
+        demand=f"if({IS_TRAIN}, demand, NULL)",
+        fold="fold" if any(fold is not None for fold in held_out) else "NULL",
+        digest=f"unhex({shuffle.digest})",
+        place=shuffle.place,
+        keys=values,
     )
     long = select(rows, "*", f"posexplode(keys) AS ({', '.join(_KEY)})")
     long = with_columns(long, stretch=f"int(place * {hot_keys(long, *_KEY).shard_count})").drop("keys", "place")
 
+    # Rows are shuffled while they are narrow: before they get a label per fold, and before they are pivoted.
     earlier = (
-        f"OVER (PARTITION BY {', '.join(_KEY)}, stretch ORDER BY digest, row_id"
+        f"OVER (PARTITION BY {', '.join(_STRETCH)} ORDER BY digest, row_id"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
+    running = {f"{kind}_{label}": f"{kind}({label}) {earlier}" for label in labels for kind in ("sum", "count")}
+    summed = select(with_columns(long.repartition(*_STRETCH), **labels), "*", **running)
 
     def mean_before(label: str) -> str:
-        so_far = (f"{kind}_{label}_before + coalesce({kind}({label}) {earlier}, 0)" for kind in ("sum", "count"))
+        so_far = (f"{kind}_{label}_before + coalesce({kind}_{label}, 0)" for kind in ("sum", "count"))
         return f"if({label} IS NULL, {label}_mean, {shuffle.mean(*so_far)})"
 
-    started = long.join(_stretch_starts(long, list(labels), shuffle), [*_KEY, "stretch"])
+    started = summed.join(_stretch_starts(with_columns(long, **labels), list(labels), shuffle), _STRETCH)
     means = select(started, "split", "row_id", "key_no", **{label: mean_before(label) for label in labels})
     columns = {
         ordered_column(key, fold): f"max({label}) FILTER (WHERE key_no = {key_no})"
         for label, fold in zip(labels, held_out)
         for key_no, key in enumerate(keys)
     }
-    return aggregate(means, ["split", "row_id"], **columns)
+    return aggregate(means.repartition("split", "row_id"), ["split", "row_id"], **columns)
 
 
 def _stretch_starts(long: DataFrame, labels: Sequence[str], shuffle: Shuffle) -> DataFrame:
@@ -100,4 +111,4 @@ def _stretch_starts(long: DataFrame, labels: Sequence[str], shuffle: Shuffle) ->
         f"{label}_mean": shuffle.mean(f"sum(sum_{label}) {everywhere}", f"sum(count_{label}) {everywhere}")
         for label in labels
     }
-    return select(aggregate(long, [*_KEY, "stretch"], **sums), *_KEY, "stretch", **before, **means)
+    return select(aggregate(long, _STRETCH, **sums), *_STRETCH, **before, **means)
