@@ -114,13 +114,16 @@ class Residuals:
     def histograms(self, tree: Tree, nodes: Sequence[str] | Sequence[int]) -> list[np.ndarray]:
         """For some nodes of the growing tree, the sums of the drawn rows in every bin of the drawn features."""
         self._draw = self._draw or self._new_draw()
-        layout, codes, terms, members = self._draw
+        layout, terms, members = self._draw
         rows, places = tree.locate(self._block.codes, members, nodes)
-        bins = np.add.outer(layout.width * np.arange(len(nodes)), layout.starts).take(places, axis=0)
-        bins += codes.take(rows, axis=0)
-        spread = [term.take(rows).repeat(len(layout.columns)) for term in terms]
-        sums = _sums(bins.ravel(), spread, len(nodes) * layout.width)
-        return list(sums.reshape(len(sums), len(nodes), -1).swapaxes(0, 1))
+        residuals, *curvature = (term.take(rows) for term in terms)
+        sums, n_nodes = np.empty((len(terms) + 1, layout.width * len(nodes))), np.intp(len(nodes))
+        # Column by column, the rows' bins and the sums that they add to stay in the processor's cache.
+        for column, start, size in zip(layout.columns, layout.starts * n_nodes, layout.sizes * n_nodes):
+            bins = self._block.codes[column].take(rows) * n_nodes + places
+            for total, weights in zip(sums, (residuals, None, *curvature)):
+                total[start : start + size] = np.bincount(bins, weights, size)
+        return list(np.ascontiguousarray(sums.reshape(len(sums), -1, n_nodes).transpose(2, 0, 1)))
 
     def leaf_sums(self, tree: symmetric.Tree) -> list[np.ndarray]:
         """For each stage, the sums per leaf of all the training rows that it learns from."""
@@ -131,13 +134,12 @@ class Residuals:
             found.append(_sums(leaves.take(rows), terms, tree.n_leaves))
         return found
 
-    def _new_draw(self) -> tuple[Layout, np.ndarray, list[np.ndarray], dict[str, np.ndarray]]:
+    def _new_draw(self) -> tuple[Layout, list[np.ndarray], dict[str, np.ndarray]]:
         block, layout = self._block, self._learner.layout_of(self._tree_no)
         drawn, so_far = self._learns & self._learner.draws(self._tree_no, block.luck), self.so_far[-1]
         if self._settings.ordered:
             drawn, so_far = drawn & (block.stage > 0), self.so_far[block.stage - 1, np.arange(len(drawn))]
-        codes = np.ascontiguousarray(block.codes[layout.columns].T)
-        return layout, codes, self._terms(block.demand, so_far), {"": np.flatnonzero(drawn)}
+        return layout, self._terms(block.demand, so_far), {"": np.flatnonzero(drawn)}
 
     def _terms(self, demand: np.ndarray, so_far: np.ndarray) -> list[np.ndarray]:
         """What rows add to the sums, besides 1 to their number."""

@@ -21,6 +21,7 @@ from demandcast.functions.sql import quoted, select, with_columns
 from demandcast.models.binning import Binning
 from demandcast.models.blocks import BLOCK_SCHEMA, ORDERED_STAGES, Block, Learner, Residuals, Tree
 from demandcast.operators.ordered import SHUFFLE
+from demandcast.scale.workers import settle_worker
 
 Question = Callable[[Residuals], list[np.ndarray]]
 
@@ -91,6 +92,7 @@ def sum_over(blocks: RDD[Block], n_tasks: int, asked: Sequence[tuple[Growth, Que
     """The answer to each model's question, summed over all blocks in a single scan."""
 
     def answer(task: int, own_blocks: Iterable[Block]) -> Iterable[_Part]:
+        settle_worker()
         return _add_up(
             ((model, place, task), sums)
             for block in own_blocks

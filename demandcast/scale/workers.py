@@ -1,7 +1,8 @@
-"""Making this library importable in Spark's Python workers, so that it need not be installed on the executors."""
+"""Preparing Spark's Python workers, so that this library need not be installed there and short tasks stay short."""
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import uuid
@@ -26,6 +27,15 @@ def ship_library(spark: SparkSession) -> None:
         _ship_once(spark)
 
 
+@cache
+def settle_worker() -> None:
+    """Inside a task: exempt what the worker has loaded so far from garbage collection, once per process.
+
+    A worker collects after every task, and walking all imported modules takes longer than a short task does.
+    """
+    gc.freeze()
+
+
 @cache
 def _ship_once(spark: SparkSession) -> None:
     content = io.BytesIO()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -17,6 +19,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A socket's path has at most 103 bytes, of which Spark's name for it takes 43.
+_MAX_SOCKET_FOLDER_BYTES = 60
+
 _lock = threading.Lock()
 # For each session and setting: the values that it had and has, oldest first.
 _held: dict[tuple[SparkSession, str], list[str | None]] = {}
@@ -24,10 +29,20 @@ _held: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("demandcast").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **worker_socket_settings(master), **(settings or {})}
+    builder = SparkSession.builder.appName("demandcast").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def worker_socket_settings(master: str | None) -> dict[str, str]:
+    """On a single machine, reach Python workers by Unix sockets, which spares every task the delays of TCP."""
+    folder = tempfile.gettempdir()
+    is_local = (master or "").partition("[")[0] == "local"
+    if not is_local or os.name != "posix" or len(os.fsencode(folder)) > _MAX_SOCKET_FOLDER_BYTES:
+        return {}
+    return {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": folder}
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a block. Blocks may overlap in several threads; the last to end restores the session."""

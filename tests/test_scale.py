@@ -1,6 +1,7 @@
 """The building blocks for large data give the same answers as their plain counterparts, and spread the work."""
 
 import random
+import tempfile
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from demandcast.scale.quantiles import MAX_DISTINCT_SETTING, EstimatedQuantiles,
 from demandcast.scale.running import with_running_totals
 from demandcast.scale.scratch import RollingTable, materialize, shared_folder
 from demandcast.scale.skew import hot_keys
+from demandcast.session import worker_socket_settings
 from tests.helpers import NAN, as_tuples, column, frame, plan_of, settings
 
 LEVELS = (0.0, 0.003, 0.5, 0.965, 0.996, 1.0)
@@ -120,3 +122,11 @@ def test_a_rolling_table_keeps_only_its_latest_step(spark):
     second = table.replace(first.selectExpr("id + 1 AS id"))
     assert not first_file.exists()
     assert column(second, "id", by="id") == [1, 2, 3]
+
+
+def test_only_a_single_machine_with_a_short_temporary_path_uses_unix_sockets(monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", "/tmp")
+    assert worker_socket_settings("local[8]")["spark.python.unix.domain.socket.dir"] == "/tmp"
+    assert not any(map(worker_socket_settings, [None, "yarn", "local-cluster[2,1,1024]"]))
+    monkeypatch.setattr(tempfile, "tempdir", "/deep" * 20)
+    assert not worker_socket_settings("local[8]")
