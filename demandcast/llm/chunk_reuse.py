@@ -36,7 +36,7 @@ def encode_documents(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the ``ids`` that the tokenizer gives the whole text, and ``reused_bytes``.
 
-    Chunks have ``chunk_bytes`` on average. Every task gets the ids of up to ``table_bytes`` of shared chunks, and all
+    Chunks have ``chunk_bytes`` on average. Every task gets the ids of up to ``table_bytes`` of frequent chunks, and all
     other shared chunks are joined to their documents. Neither setting changes any id. ``with_decoded`` adds
     ``decoded``, the text of the ids, without a second trip to Python.
 

@@ -1,7 +1,7 @@
 """Content-defined chunks, and the table of the token ids of all those that occur more than once.
 
-Each shared chunk is encoded once, in one of the documents that hold it. The few whose repeats add up to the most bytes
-go to every task, which also keeps them out of all joins. The others are joined to the documents that hold them.
+Each shared chunk is encoded once, in one of the documents that hold it. The few that occur so often that they would be
+hot keys go to every task, which keeps them out of all joins. The others are joined to the documents that hold them.
 Bloom filters of bounded size keep the documents that a join does not concern out of its shuffle.
 """
 
@@ -28,19 +28,31 @@ from demandcast.scale.scratch import Workspace
 # Doubling the window four times gives a polynomial hash of the last 16 bytes.
 _WINDOW_STEPS = (1, 2, 4, 8)
 _BASE = 0x9E3779B1
+# Unrelated texts share very short chunks by chance, which would draw nearly every long document into the joins.
+_SHORTEST_CHUNK_SHARE = 1 / 8
+_HOT_USES = 16
+# So few shared chunks are not worth the jobs of a join, however rare each of them is.
+_FEW_CHUNKS = 2**12
 _RANK_ERROR = 1e-4
 _ENTRIES = "ARRAY<STRUCT<digest: BINARY, ids: BINARY>>"
 
 
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.ndarray:
-    """Cut UTF-8 texts between characters, wherever the rolling hash of the bytes before is small enough."""
+    """Cut UTF-8 texts between characters, wherever the rolling hash of the bytes before is small enough.
+
+    A place that closely follows another such place, or lies close to an end of its text, is passed over.
+    """
     rolling = (data + np.uint32(1)) * np.uint32(_BASE)
     for step in _WINDOW_STEPS:
         rolling[step:] += rolling[:-step] * np.uint32(pow(_BASE, step, 2**32))
     cuts = 1 + np.flatnonzero(rolling[:-1] <= (2**32 - 1) // chunk_bytes)
     into_text = cuts - offsets[np.searchsorted(offsets, cuts, "right") - 1]
     whole_window, starts_character = into_text > sum(_WINDOW_STEPS), data[cuts] & 0xC0 != 0x80
-    return distinct(np.concatenate([offsets, cuts[whole_window & starts_character]]))
+    cuts = cuts[whole_window & starts_character]
+    text_end = np.searchsorted(offsets, cuts, "right")
+    previous = np.maximum(np.append(0, cuts)[:-1], offsets[text_end - 1])
+    is_clear = np.minimum(cuts - previous, offsets[text_end] - cuts) >= _SHORTEST_CHUNK_SHARE * chunk_bytes
+    return distinct(np.concatenate([offsets, cuts[is_clear]]))
 
 
 def digests_of(chunks: pa.Array) -> list[bytes]:
@@ -56,7 +68,7 @@ def with_shared_chunks(
 ) -> tuple[DataFrame, dict[bytes, bytes]]:
     """The packed ids of every shared chunk of rows of ``doc_id`` and ``text``, in one of two places.
 
-    The dictionary has those of the chunks that save most, up to ``table_bytes`` of text. Each row gets the ``digest``
+    The dictionary has those of the most frequent chunks, up to ``table_bytes`` of text. Each row gets the ``digest``
     and the ``ids`` of its other shared chunks as ``entries``, or NULL if it has none.
     """
     keyed = with_columns(texts, key="xxhash64(doc_id, text)")
@@ -64,9 +76,11 @@ def with_shared_chunks(
     with Workspace("chunks") as space:
         uses = space.store(map_slices(keyed, "text", partial(_list_chunks, chunk_bytes), "key long, digest binary"))
         table = space.store(_encode_once(keyed, uses, tokenizer, chunk_bytes, space))
-        hot = F.broadcast(texts.sparkSession.createDataFrame(_most_saving(table, chunk_bytes, table_bytes)))
+        n_shared = table.count()
+        frequent = table if n_shared <= _FEW_CHUNKS else table.where(f"n >= {_HOT_USES}")
+        hot = F.broadcast(texts.sparkSession.createDataFrame(_most_frequent(frequent, chunk_bytes, table_bytes)))
         for_all = ids_by_digest(*table.join(hot, "digest", "semi").select("digest", "ids").toArrow().columns)
-        if len(for_all) == table.count():
+        if len(for_all) == n_shared:
             return unserved.drop("key"), for_all
         needed = uses.join(hot, "digest", "anti").join(table, "digest")
         deliveries = space.keep(aggregate(needed, ["key"], entries="collect_list(struct(digest, ids))"))
@@ -103,12 +117,12 @@ def _encode_once(
     return map_slices(holders, "text", encode, "digest binary, n long, size int, ids binary", BATCH_BYTES)
 
 
-def _most_saving(table: DataFrame, chunk_bytes: int, table_bytes: int) -> pa.Table:
-    """The digests of the best chunks. A sketch first rules out nearly all others, so few are sorted in one place."""
-    saving, count = "(n - 1) * size + pmod(xxhash64(digest), 999999) / 1e6", table_bytes // chunk_bytes
-    ranked = select(table.where(f"size <= {table_bytes}"), "digest", "size", saving=saving)
+def _most_frequent(table: DataFrame, chunk_bytes: int, table_bytes: int) -> pa.Table:
+    """The digests of the hot chunks. A sketch first rules out nearly all others, so few are sorted in one place."""
+    uses, count = "n + pmod(xxhash64(digest), 999999) / 1e6", table_bytes // chunk_bytes
+    ranked = select(table.where(f"size <= {table_bytes}"), "digest", "size", uses=uses)
     level = 1 - count / max(ranked.count(), 1) - 2 * _RANK_ERROR
-    for least in ranked.approxQuantile("saving", [level], _RANK_ERROR) if level > 0 else []:
-        ranked = ranked.where(ranked.saving >= least)
-    best = ranked.orderBy(F.desc("saving"), "digest").limit(count).toArrow()
+    for least in ranked.approxQuantile("uses", [level], _RANK_ERROR) if level > 0 else []:
+        ranked = ranked.where(ranked.uses >= least)
+    best = ranked.orderBy(F.desc("uses"), "digest").limit(count).toArrow()
     return best.filter(pc.less_equal(pc.cumulative_sum(best["size"].cast(pa.int64())), table_bytes)).select(["digest"])
