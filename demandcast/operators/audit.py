@@ -10,21 +10,33 @@ from demandcast.config import CALENDAR, Calendar
 from demandcast.functions.numeric import clip, known
 from demandcast.functions.sql import aggregate, double, fan_out, select, text
 from demandcast.operators.panel import IS_TRAIN
+from demandcast.scale.skew import hot_keys, tasks_for
 
 ATTRIBUTES = ("geohash", "gh_p4", "slot", "hour", "road_type", "lanes", "large_vehicles", "landmarks", "weather")
 WHOLE_DAY = -1
 
+_GRAIN = ("split", "geohash", "day_no", "slot")
 # Distinct-count sketches have 2**14 registers, for a standard error below 1%.
 _SKETCH_BITS = 14
 
 
 def repeated_keys(panel: DataFrame) -> DataFrame:
-    """The cells, days and slots that have more than one row in a split, and how far their labels disagree."""
-    key = ["split", "geohash", "day_no", "slot"]
-    values = aggregate(panel, [*key, "demand"], n="count(*)", first_id="min(row_id)")
+    """The cells, days and slots that have more than one row in a split, and how far their labels disagree.
+
+    Nearly every row is a group of its own, so rows are grouped only after a shuffle to as many tasks as their number
+    needs. Those of hot keys are instead combined by label before they are shuffled.
+    """
+    hot = hot_keys(panel, *_GRAIN)
+    is_hot, tasks = f"{hot.shard_count} > 1", tasks_for(panel.sparkSession, hot.n_rows)
+    ordinary = _repeats(panel.where(f"NOT {is_hot}").repartition(tasks, *_GRAIN))
+    return ordinary.union(_repeats(panel.where(is_hot))) if hot.shards else ordinary
+
+
+def _repeats(rows: DataFrame) -> DataFrame:
+    values = aggregate(rows, [*_GRAIN, "demand"], n="count(*)", first_id="min(row_id)")
     return aggregate(
         values,
-        key,
+        _GRAIN,
         n_rows="sum(n)",
         first_row_id="min(first_id)",
         n_demands="count(demand)",
