@@ -6,20 +6,24 @@ at forecast time, as a lag does once the labels end. Comparing the two splits' d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from demandcast.functions.sql import aggregate, double, fan_out, quoted, text
+from demandcast.functions.sql import aggregate, array, double, quoted, select, with_columns
 from demandcast.operators.panel import IS_SCORE, IS_TRAIN
-from demandcast.scale.codegen import end_fused_code
 from demandcast.scale.running import with_running_totals
-from demandcast.scale.scratch import materialize
+from demandcast.scale.scratch import Workspace
 from demandcast.sources.tables import literal_table
 
 # Numbers that agree to so many decimals are equal, which hides the order in which their sums were added up.
 DECIMALS = 8
 
+# Ranges in the order of their numbers, each a hundredth as wide as those are large. Doubles fill 142,000 at most.
+_RANGE = "signum(number) * rint(100 * log1p(abs(number)))"
+_COUNTS = {"n_train": "count_if(is_train)", "n_score": "count_if(is_score)"}
+
 
 def compare_splits(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, which is never NULL: its ``kind``, the ``distance`` between the splits and the ``unseen_share``.
@@ -28,32 +32,59 @@ def compare_splits(panel: DataFrame, features: Sequence[str]) -> DataFrame:
     rows' range. For a ``category``, which is any text column, they are the total variation distance and the share of
     score rows with a value that no train row has. Both are NULL if a split is empty.
 
-    The rows are tallied by value in one scan, and a feature's values are sorted across tasks.
+    Numbers are tallied by range first, and by value only in the ranges whose inside can decide a result.
     """
     kinds = {name: "category" if dict(panel.dtypes)[name] == "string" else "number" for name in features}
-    variants = [
-        {"feature": text(name), "number": double(None), "category": "string(NULL)"}
-        | {kind: quoted(name) if kind == "category" else f"rint({quoted(name)} * {double(10**DECIMALS)}) + 0D"}
-        for name, kind in kinds.items()
-    ]
-    counts = {"n_train": f"count_if({IS_TRAIN})", "n_score": f"count_if({IS_SCORE})"}
-    long = fan_out(end_fused_code(panel), ["split"], variants)
-    tallies = materialize(aggregate(long, ["feature", "number", "category"], **counts), "tallies")
-    totals = tallies.where(tallies.feature == features[0]).selectExpr(*(f"sum({name})" for name in counts)).first()
-    all_train, all_score = (double(total if all(totals) else None) for total in totals)
-
-    numbers = tallies.where("number IS NOT NULL")
+    with Workspace("tallies") as space:
+        values = {f"value_{place}": quoted(name) for place, name in enumerate(kinds)}
+        rows = space.store(select(panel, is_train=IS_TRAIN, is_score=IS_SCORE, **values))
+        totals = aggregate(rows, **_COUNTS).first()
+        all_train, all_score = (double(total if all(totals) else None) for total in totals)
+        numbers = space.keep(_number_tallies(_long(rows, kinds, "number"), all_train, all_score, space))
+        categories = space.keep(aggregate(_long(rows, kinds, "category"), ["place", "category"], **_COUNTS))
+
     by_number = aggregate(
-        with_running_totals(numbers, ["feature"], ["number"], train_so_far="n_train", score_so_far="n_score"),
-        ["feature"],
+        with_running_totals(numbers, ["place"], ["number"], train_so_far="n_train", score_so_far="n_score"),
+        ["place"],
         distance=f"max(abs(train_so_far / {all_train} - score_so_far / {all_score}))",
         unseen_share=f"sum(if(train_so_far = 0 OR train_so_far - n_train = {all_train}, n_score, 0)) / {all_score}",
     )
     by_category = aggregate(
-        tallies.where("category IS NOT NULL"),
-        ["feature"],
+        categories,
+        ["place"],
         distance=f"sum(abs(n_train * {all_score} - n_score * {all_train})) / (2 * {all_train} * {all_score})",
         unseen_share=f"sum(if(n_train = 0, n_score, 0)) / {all_score}",
     )
-    listed = literal_table(panel.sparkSession, kinds.items(), "feature string, kind string")
-    return listed.join(by_number.union(by_category), "feature", "left")
+    named = [(place, *feature) for place, feature in enumerate(kinds.items())]
+    listed = literal_table(panel.sparkSession, named, "place int, feature string, kind string")
+    return listed.join(by_number.union(by_category), "place", "left").drop("place")
+
+
+def _long(rows: DataFrame, kinds: Mapping[str, str], kind: str) -> DataFrame:
+    """One row for each value of the features of one ``kind``, with the feature's ``place``."""
+    places = [place for place, found in enumerate(kinds.values()) if found == kind]
+    sql_type, value = ("STRING", "value") if kind == "category" else ("DOUBLE", f"rint(value * {10**DECIMALS}D) + 0D")
+    values = f"CAST({array(f'value_{place}' for place in places)} AS ARRAY<{sql_type}>)"
+    long = select(rows, "is_train", "is_score", f"posexplode({values}) AS (nth, value)").where("value IS NOT NULL")
+    return select(long, "is_train", "is_score", place=f"int({array(places)}[nth])", **{kind: value})
+
+
+def _number_tallies(long: DataFrame, all_train: str, all_score: str, space: Workspace) -> DataFrame:
+    """Both splits' rows per feature and ``number``, where a range that cannot matter counts as its highest number.
+
+    Inside a range, the splits' shares are furthest apart if all its rows of one split come first. It matters if that
+    would reach the largest distance at the end of any range, or if the train rows begin or end in it.
+    """
+    long = with_columns(long, range_no=_RANGE)
+    ranges = space.store(aggregate(long, ["place", "range_no"], lowest="min(number)", number="max(number)", **_COUNTS))
+    so_far = "OVER (PARTITION BY place ORDER BY range_no ROWS UNBOUNDED PRECEDING)"
+    ends = with_columns(ranges, train_so_far=f"sum(n_train) {so_far}", score_so_far=f"sum(n_score) {so_far}")
+    ends = with_columns(ends, gap=f"train_so_far / {all_train} - score_so_far / {all_score}")
+    furthest = f"greatest(abs(gap + n_score / {all_score}), abs(gap - n_train / {all_train}))"
+    outermost = f"n_train > 0 AND train_so_far IN (n_train, {all_train})"
+    matters = f"lowest < number AND ({furthest} >= max(abs(gap)) OVER (PARTITION BY place) OR {outermost})"
+    judged = with_columns(ends, matters=f"coalesce({matters}, false)")
+
+    inside = long.join(F.broadcast(judged.where("matters").select("place", "range_no")), ["place", "range_no"], "semi")
+    exact = aggregate(inside, ["place", "number"], **_COUNTS)
+    return exact.union(judged.where("NOT matters").select(*exact.columns))
