@@ -36,11 +36,14 @@ from demandcast.llm.tasks import (
     whole_text,
 )
 from demandcast.scale.scratch import Workspace
+from demandcast.scale.workers import release_memory
 
 PASSAGE_LENGTH = 1024
 _SHORTEST, _LONGEST = 3, 8
 _HASH_BITS = 22
 _STRIPE = 2**14
+# Counting all n-grams takes some 400 bytes per character, so it is done for this many at a time.
+_TALLIED_AT_ONCE = 2**14
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 # Density is per this many characters. Texts count as a little longer, so that one word alone is not extreme.
@@ -150,14 +153,36 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts of each n-gram by class, in stripes of hashes. Repeats within a text count by their logarithm."""
     totals = np.zeros((2, 2**_HASH_BITS), np.float32)
     for batch in batches:
-        for part in slices(batch["text"]):
-            texts = batch["text"][part]
-            row, gram, counts = _count_grams(texts, _passages(texts))
-            cell = batch["label"][part].to_numpy()[row] << _HASH_BITS | gram
-            np.add.at(totals.ravel(), cell, 1 + np.log(counts, dtype=np.float32))
+        labels = batch["label"].to_numpy()
+        for row, gram, counts in _grams_by_text(batch["text"]):
+            np.add.at(totals.ravel(), labels[row] << _HASH_BITS | gram, 1 + np.log(counts, dtype=np.float32))
     for first in range(0, 2**_HASH_BITS, _STRIPE):
         counts = totals[:, first : first + _STRIPE].tobytes()
         yield pa.record_batch({"stripe": pa.array([first], pa.int32()), "counts": [counts]})
+    del totals
+    release_memory()
+
+
+def _grams_by_text(texts: pa.StringArray) -> Iterator[tuple[np.ndarray | int, np.ndarray, np.ndarray]]:
+    """The rows, hashes and counts of the n-grams of whole texts, a few at a time. A long text always ends its slice."""
+    for part in slices(texts, _TALLIED_AT_ONCE):
+        last = texts[part.stop - 1].as_py()
+        is_long = len(last) > _TALLIED_AT_ONCE
+        if len(short := texts[part.start : part.stop - is_long]):
+            row, gram, counts = _count_grams(short, _passages(short))
+            yield row + part.start, gram, counts
+        if is_long:
+            yield part.stop - 1, *_count_long_text(last)
+
+
+def _count_long_text(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of one text's n-grams and their counts, from pieces that overlap by an n-gram."""
+    spaced, counts = f" {text} ", np.zeros(2**_HASH_BITS, np.uint32)
+    for first in range(0, len(spaced), _TALLIED_AT_ONCE):
+        for _, grams in _hashes(spaced[first : first + _TALLIED_AT_ONCE + _LONGEST]):
+            np.add.at(counts, grams[:_TALLIED_AT_ONCE], np.uint32(1))
+    seen = np.flatnonzero(counts > 0)
+    return seen, counts[seen]
 
 
 def _add_up(stripes: pa.Table) -> pa.Table:
@@ -190,21 +215,26 @@ def _count_grams(
     texts: pa.StringArray, passages: np.ndarray, is_wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct hashes, or only the wanted ones, of the n-grams that begin in each passage, with their counts."""
-    spaced = "".join(f" {text} " for text in texts.to_pylist())
-    letters = _folded()[np.frombuffer(spaced.encode("utf-32-le"), np.uint32)]
     whole = _passages(texts)
     text_ends = whole[np.searchsorted(whole, passages[1:])]
-    rolling, found = np.zeros(len(letters) + 1, np.uint32), []
+    found = []
+    for length, grams in _hashes("".join(f" {text} " for text in texts.to_pylist())):
+        starts = np.arange(len(grams)) if is_wanted is None else np.flatnonzero(is_wanted.take(grams))
+        row = np.searchsorted(passages[1:], starts, "right")
+        found.append((row << _HASH_BITS | grams[starts])[starts + length <= text_ends[row]])
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+    return cells >> _HASH_BITS, cells & (2**_HASH_BITS - 1), counts
+
+
+def _hashes(text: str) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the hashes of a text's n-grams in the order of their starts."""
+    letters = _folded()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+    rolling = np.zeros(len(letters) + 1, np.uint32)
     for length in range(1, _LONGEST + 1):
         rolling = (rolling[:-1] + letters[length - 1 :]) * np.uint32(0x9E3779B1)
         rolling ^= rolling >> 15
         if length >= _SHORTEST:
-            grams = rolling >> (32 - _HASH_BITS)
-            starts = np.arange(len(grams)) if is_wanted is None else np.flatnonzero(is_wanted.take(grams))
-            row = np.searchsorted(passages[1:], starts, "right")
-            found.append((row << _HASH_BITS | grams[starts])[starts + length <= text_ends[row]])
-    cells, counts = np.unique(np.concatenate(found), return_counts=True)
-    return cells >> _HASH_BITS, cells & (2**_HASH_BITS - 1), counts
+            yield length, rolling >> (32 - _HASH_BITS)
 
 
 @cache
