@@ -2,10 +2,13 @@
 
 import pickle
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 
-from demandcast.models import passes, symmetric
+from demandcast.functions.losses import TAIL_WEIGHTS
+from demandcast.models import histograms, passes, symmetric
 from demandcast.models.binning import Layout
 from demandcast.models.blocks import Block, Learner
 from demandcast.models.histograms import HistogramsOf
@@ -46,3 +49,24 @@ def test_a_task_sends_only_the_filled_bins_of_a_large_category():
 
 def test_a_task_without_blocks_sends_nothing():
     assert parts_of([], [2, 3], replace(PLAIN, ordered=True)) == []
+
+
+@pytest.fixture
+def additions(monkeypatch):
+    """How many terms each step adds to histograms."""
+    counts = []
+
+    def add_at(total, bins, terms):
+        counts.append(len(bins))
+        np.add.at(total, bins, terms)
+
+    monkeypatch.setattr(histograms, "np", SimpleNamespace(**vars(np) | {"add": SimpleNamespace(at=add_at)}))
+    return counts
+
+
+def test_weights_cost_an_addition_for_peak_rows_only(additions):
+    sizes = [200, 200, 200]
+    block = block_of(sizes, 1000)
+    parts = parts_of([block], sizes, replace(PLAIN, weights=TAIL_WEIGHTS))
+    assert_right_sums(parts, [block], sizes, lambda y: [y * TAIL_WEIGHTS.of(y), 1, TAIL_WEIGHTS.of(y)])
+    assert sum(additions) == 3 * (1000 + (block.demand >= TAIL_WEIGHTS.high).sum())
