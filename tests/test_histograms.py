@@ -70,3 +70,10 @@ def test_weights_cost_an_addition_for_peak_rows_only(additions):
     parts = parts_of([block], sizes, replace(PLAIN, weights=TAIL_WEIGHTS))
     assert_right_sums(parts, [block], sizes, lambda y: [y * TAIL_WEIGHTS.of(y), 1, TAIL_WEIGHTS.of(y)])
     assert sum(additions) == 3 * (1000 + (block.demand >= TAIL_WEIGHTS.high).sum())
+
+
+def test_columns_of_few_bins_share_their_additions(additions):
+    sizes = [2, 32, 32, 3, 1, 32, 12, 32, 4]
+    blocks = [block_of(sizes, count, count) for count in (9000, 1000)]
+    assert_right_sums(parts_of(blocks, sizes), blocks, sizes)
+    assert sum(additions) <= 4 * 10_000
