@@ -7,7 +7,9 @@ from demandcast.models.binning import Binning
 from demandcast.models.blocks import Block, Learner
 from demandcast.models.passes import into_blocks
 from demandcast.models.settings import QUICK
+from demandcast.operators.ordered import with_ordered_means
 from demandcast.scale.workers import ship_library
+from tests.helpers import plan_of
 
 NUMBERS = [f"x{place}" for place in range(12)]
 
@@ -37,3 +39,12 @@ def test_numbers_are_sketched_and_binned_from_one_column(wide_rows, monkeypatch)
     expected = [ids % divisor for divisor in (*range(2, 14), 2)]
     np.testing.assert_array_equal(np.hstack([block.codes for block in blocks]), expected)
     assert widths == [1, 6]
+
+
+def test_ordered_means_carry_other_numbers_unchanged_in_one_column(wide_rows):
+    rows = wide_rows(30).selectExpr("*", "array(NULL, double('nan'), -1e300)[int(row_id % 3)] AS `odd.one`")
+    added = with_ordered_means(rows, ["kind"])
+    assert added.dtypes == [*rows.dtypes, ("kind_ordered", "double")]
+    assert sorted(map(repr, added.drop("kind_ordered").collect())) == sorted(map(repr, rows.collect()))
+    (step,) = {line for line in plan_of(added).splitlines() if "FlatMapCoGroupsInArrow" in line}
+    assert "x0#" not in step
