@@ -38,7 +38,7 @@ class ForecastScoring(MergedTable):
             EarlyWindowTraining.of(train, calendar).fit(settings).save(self.model_folder)
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self._model.forecast(batch)
+        return self._model.forecast(batch, vectorised=True)
 
     @cached_property
     def _model(self) -> EarlyWindowModel:
