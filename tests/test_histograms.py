@@ -1,6 +1,8 @@
 """The histograms that tasks fill and send, against sums taken bin by bin."""
 
+import gc
 import pickle
+import tracemalloc
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -8,7 +10,7 @@ import numpy as np
 import pytest
 
 from demandcast.functions.losses import TAIL_WEIGHTS
-from demandcast.models import histograms, passes, symmetric
+from demandcast.models import histograms, leafwise, passes, symmetric
 from demandcast.models.binning import Layout
 from demandcast.models.blocks import Block, Learner
 from demandcast.models.histograms import HistogramsOf
@@ -77,3 +79,20 @@ def test_columns_of_few_bins_share_their_additions(additions):
     blocks = [block_of(sizes, count, count) for count in (9000, 1000)]
     assert_right_sums(parts_of(blocks, sizes), blocks, sizes)
     assert sum(additions) <= 4 * 10_000
+
+
+@pytest.mark.parametrize("n_blocks", [2, 60])
+def test_a_task_holds_one_block_and_one_set_of_histograms(n_blocks):
+    sizes, split = [2, 50_000], leafwise.Split(0, 0, None, 2, np.zeros(2), 1.0)
+    tree = leafwise.Tree({"": split}, values={"": 0.0, "L": -0.5, "R": 0.5})
+    learner = Learner(replace(PLAIN, depth=None, leaves=3), None, Layout(np.arange(2), np.array(sizes), 1), slice(0, 1))
+    asked = [(passes.Growth(learner, 1, [tree]), HistogramsOf(tree, ["L", "R"]))]
+    gc.disable()
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in passes._answer(asked, 0, (block_of(sizes, 500) for _ in range(n_blocks)))) == 2
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert peak < 5.5e6
