@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from demandcast.functions.losses import ASYMMETRIC_LOSS, TAIL_WEIGHTS
 from demandcast.models import boosting
@@ -128,6 +129,18 @@ def test_blocks_merges_and_checkpoints_do_not_change_a_model(spark, data, model)
         assert trees_of(data.fit(replace(long, trees=2))) == at_once[:3]
 
 
+@pytest.mark.parametrize(("collectable", "merged"), [(10**6, False), (1, True)])
+def test_sums_are_shuffled_only_if_they_really_are_too_large(spark, data, monkeypatch, collectable, merged):
+    expected, shuffles, shuffle = trees_of(data.fit(LEAFWISE)), [], RDD.partitionBy
+    monkeypatch.setattr("demandcast.models.passes._BIN_BYTES", 10**6)
+    monkeypatch.setattr("demandcast.models.passes._COLLECTED_BYTES", collectable)
+    monkeypatch.setattr(RDD, "partitionBy", lambda parts, count: shuffles.append(count) or shuffle(parts, count))
+    with settings(spark, IN_BLOCKS):
+        assert trees_of(data.fit(LEAFWISE)) == expected
+    assert bool(shuffles) == merged
+    assert all(count > 1 for count in shuffles)
+
+
 def test_folds_share_their_passes_and_equal_separate_fits(spark, data, passes):
     numeric, stumps = replace(data, features=NUMBERS), replace(SYMMETRIC, trees=50, rate=1.0, depth=1, patience=1)
     plans = numeric.by_fold(stumps)

@@ -96,3 +96,28 @@ def test_a_task_holds_one_block_and_one_set_of_histograms(n_blocks):
         tracemalloc.stop()
         gc.enable()
     assert peak < 5.5e6
+
+
+def test_a_weighted_bin_without_a_peak_is_sent_in_a_dozen_bytes():
+    sizes = [2, 50_000]
+    block = block_of(sizes, 5000)
+    block = replace(block, demand=np.where(np.arange(5000) < 50, 1, block.demand / 2))
+    parts = parts_of([block], sizes, replace(PLAIN, weights=TAIL_WEIGHTS))
+    assert_right_sums(parts, [block], sizes, lambda y: [y * TAIL_WEIGHTS.of(y), 1, TAIL_WEIGHTS.of(y)])
+    assert len(pickle.dumps(parts)) < 12 * 5000
+
+
+def test_answers_are_bounded_by_the_rows_of_their_nodes():
+    sizes = [2, 50_000]
+    blocks = [block_of(sizes, 1000, seed) for seed in range(4)]
+    n_rows = np.bincount(np.hstack([block.codes[0] for block in blocks])).tolist()
+    learner = Learner(PLAIN, None, Layout(np.arange(2), np.array(sizes), 2), slice(0, 1))
+    bound = passes._most_bytes([(passes.Growth(learner, 1, []), replace(HALVES, n_rows=n_rows))], len(blocks))
+    assert sum(len(pickle.dumps(parts_of([block], sizes))) for block in blocks) <= bound < 100_000
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 1024, 3000])
+def test_values_are_ordered_by_column_then_mean_then_spelling(count):
+    draw = np.random.default_rng(count)
+    owners, means = np.sort(draw.integers(30, 34, count)), draw.integers(0, 9, count) * draw.choice([-0.1, 0.1], count)
+    np.testing.assert_array_equal(leafwise._order_within(owners, means), np.lexsort((means, owners)))
