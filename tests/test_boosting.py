@@ -154,6 +154,20 @@ def test_folds_share_their_passes_and_equal_separate_fits(spark, data, passes):
     assert (len(passes), passes[0][1]) == (max(lengths) + 2, 3)
 
 
+def test_levels_neither_walk_earlier_trees_nor_leave_a_cache_behind(spark, data, monkeypatch):
+    drawn, walked, scan = replace(LEAFWISE, **DRAWN), [], boosting.sum_over
+    expected = list(map(trees_of, data.fit_folds(drawn).values()))
+
+    def noted(rows, n_tasks, asked):
+        walked.extend((rows, len(growth.trees)) for growth, _ in asked)
+        return scan(rows, n_tasks, asked)
+
+    monkeypatch.setattr(boosting, "sum_over", noted)
+    with settings(spark, IN_BLOCKS):
+        assert list(map(trees_of, data.fit_folds(drawn).values())) == expected
+    assert {(rows.is_cached, n_trees) for rows, n_trees in walked} == {(False, 0)}
+
+
 def test_a_lopsided_target_grows_a_deep_tree_of_bounded_leaves(spark):
     rows = pd.DataFrame({"x": np.arange(250.0), "demand": 0.97 ** np.arange(250)})
     _, nodes = trees_of(as_data(spark, rows, ["x"]).fit(Boosting(trees=1, rate=1.0, leaves=127)))
