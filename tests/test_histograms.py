@@ -12,7 +12,7 @@ import pytest
 from demandcast.functions.losses import TAIL_WEIGHTS
 from demandcast.models import histograms, leafwise, passes, symmetric
 from demandcast.models.binning import Layout
-from demandcast.models.blocks import Block, Learner
+from demandcast.models.blocks import Block, Learner, Residuals
 from demandcast.models.histograms import HistogramsOf
 from demandcast.models.settings import Boosting
 
@@ -121,3 +121,19 @@ def test_values_are_ordered_by_column_then_mean_then_spelling(count):
     draw = np.random.default_rng(count)
     owners, means = np.sort(draw.integers(30, 34, count)), draw.integers(0, 9, count) * draw.choice([-0.1, 0.1], count)
     np.testing.assert_array_equal(leafwise._order_within(owners, means), np.lexsort((means, owners)))
+
+
+def test_a_small_node_joins_the_bins_of_its_own_rows_only():
+    sizes, rows = [2, 3, 4], np.arange(0, 200_000, 1000)
+    block, found = block_of(sizes, 200_000), histograms.Histograms()
+    draw = Residuals(block, Learner(PLAIN, None, Layout(np.arange(3), np.array(sizes), 3), slice(0, 1))).draw
+    tracemalloc.start()
+    try:
+        found.add(draw.layout, 1, block.codes, (rows, np.zeros_like(rows)), draw.terms)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    ((residuals, _),) = found.by_node()
+    expected = np.hstack([np.bincount(column[rows], block.demand[rows]) for column in block.codes])
+    np.testing.assert_array_equal(residuals, expected)
+    assert peak < 100_000
