@@ -31,3 +31,23 @@ def test_ordered_histograms_do_not_add_new_trees_to_every_stage(monkeypatch, mod
     monkeypatch.delattr(symmetric.Tree, "steps")
     for found, wanted in zip(Residuals(block, learner).after(1, trees).losses_and_root(), expected, strict=True):
         np.testing.assert_array_equal(found, wanted)
+
+
+@pytest.mark.parametrize("model", [QUICK.stopped, QUICK.weighted], ids=["plain", "weighted"])
+def test_ordered_leaves_add_new_trees_only_to_the_rows_that_a_stage_learns_from(monkeypatch, model):
+    draw, count = np.random.default_rng(2), 500
+    codes, stage = draw.integers(0, 4, (3, count), np.uint8), draw.integers(1, ORDERED_STAGES, count, np.int8)
+    demand, fold = draw.random(count), draw.integers(0, 5, count, np.int32)
+    block = Block(codes, draw.random((ORDERED_STAGES, count)), demand, fold, stage, np.zeros(count, np.uint64))
+    learner = Learner(model, 0, Layout(np.arange(3), np.full(3, 4), 3), slice(0, ORDERED_STAGES))
+    tests = [(symmetric.Test(column, 1, 1.0),) for column in range(3)]
+    *trees, growing = (symmetric.Tree(test, None, draw.random((ORDERED_STAGES, 2))) for test in tests)
+    so_far = sum((tree.steps(codes) for tree in trees), block.so_far)
+    weights = [model.weights.of(demand)] if model.weights else []
+
+    monkeypatch.delattr(symmetric.Tree, "steps")
+    found = Residuals(block, learner).after(1, trees).leaf_sums(growing)
+    for last, sums in zip(range(ORDERED_STAGES), found, strict=True):
+        terms = [np.prod([demand - so_far[last], *weights], axis=0), 1, *weights]
+        expected = [np.bincount(codes[2] > 1, ((fold != 0) & (stage <= last)) * term) for term in terms]
+        np.testing.assert_allclose(sums, expected, rtol=0, atol=count / 2**33)
