@@ -1,5 +1,6 @@
 """The sums that a task draws from one block."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -51,3 +52,14 @@ def test_ordered_leaves_add_new_trees_only_to_the_rows_that_a_stage_learns_from(
         terms = [np.prod([demand - so_far[last], *weights], axis=0), 1, *weights]
         expected = [np.bincount(codes[2] > 1, ((fold != 0) & (stage <= last)) * term) for term in terms]
         np.testing.assert_allclose(sums, expected, rtol=0, atol=count / 2**33)
+
+
+@pytest.mark.parametrize("model", [QUICK.weighted, QUICK.specialist], ids=["weighted", "specialist"])
+def test_a_draw_keeps_weights_for_its_peaks_only(model):
+    count, model = 10_000, replace(model, ordered=False)
+    demand, zeros = np.where(np.arange(count) % 100 == 0, 1.0, 0.25), np.zeros(count, np.uint8)
+    block = Block(zeros[None], np.zeros((1, count)), demand, zeros, zeros, zeros)
+    draw = Residuals(block, Learner(model, None, Layout(np.arange(1), np.ones(1, int), 1), slice(0, 1))).draw
+    assert len(pickle.dumps(draw)) < 11 * count
+    weight = 3 if model.loss else 12.5
+    assert draw.losses_and_root()[1].ravel().tolist() == [9900 * 0.25 + 100 * weight, count, 9900 + 100 * weight]
