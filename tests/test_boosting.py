@@ -168,6 +168,21 @@ def test_levels_neither_walk_earlier_trees_nor_leave_a_cache_behind(spark, data,
     assert {(rows.is_cached, n_trees) for rows, n_trees in walked} == {(False, 0)}
 
 
+def test_blocks_are_dealt_evenly_to_the_cores(spark, monkeypatch):
+    cores, dealt, scan = spark.sparkContext.defaultParallelism, [], boosting.sum_over
+    uneven, before = as_data(spark, noisy_rows(100 * cores), NUMBERS), spark.conf.getAll
+
+    def noted(rows, n_tasks, asked):
+        dealt.append(rows.glom().map(len).collect())
+        return scan(rows, n_tasks, asked)
+
+    monkeypatch.setattr(boosting, "sum_over", noted)
+    with settings(spark, {BLOCK_ROWS_SETTING: 10}):
+        uneven.fit(replace(SYMMETRIC, trees=1, depth=1))
+    assert all(len(counts) == cores and max(counts) - min(counts) <= 1 for counts in dealt)
+    assert (len(dealt), spark.conf.getAll) == (3, before)
+
+
 def test_a_lopsided_target_grows_a_deep_tree_of_bounded_leaves(spark):
     rows = pd.DataFrame({"x": np.arange(250.0), "demand": 0.97 ** np.arange(250)})
     _, nodes = trees_of(as_data(spark, rows, ["x"]).fit(Boosting(trees=1, rate=1.0, leaves=127)))
