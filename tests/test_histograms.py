@@ -137,3 +137,19 @@ def test_a_small_node_joins_the_bins_of_its_own_rows_only():
     expected = np.hstack([np.bincount(column[rows], block.demand[rows]) for column in block.codes])
     np.testing.assert_array_equal(residuals, expected)
     assert peak < 100_000
+
+
+@pytest.mark.parametrize("n_blocks", [2, 60])
+def test_a_task_holds_one_draw_and_never_copies_its_histograms(n_blocks):
+    sizes, tree = [2, 2, 2, 2, 50_000], symmetric.Tree(tuple(symmetric.Test(column, 0, 1.0) for column in range(4)))
+    growth = passes.Growth(Learner(PLAIN, None, Layout(np.arange(5), np.array(sizes), 4), slice(0, 1)), 1, [])
+    draws = (passes._draws([growth], block_of(sizes, 5000)) for _ in range(n_blocks))
+    gc.disable()
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in passes._answer([(growth, HistogramsOf(tree, list(range(16))))], 0, draws)) == 16
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert peak < 1.2 * 16 * sum(sizes) * np.dtype(complex).itemsize
