@@ -334,3 +334,24 @@ def test_resizing_keeps_what_sets_the_models_apart():
     assert (QUICK.specialist.loss, QUICK.weighted.weights) == (FULL.specialist.loss, FULL.weighted.weights)
     assert (QUICK.sampled.patience, QUICK.sampled.row_share, QUICK.stopped.patience) == (None, 0.85, 2)
     assert (QUICK.stopped.trees, QUICK.sampled.penalties) == (2200, Penalties(l2=1, l1=0.5, min_leaf_rows=15))
+
+
+def test_a_checkpoint_hands_a_task_one_block_at_a_time_and_leaves_other_jobs_their_batches(spark, data, monkeypatch):
+    of_blocks, of_other_rows, move_on = [], [], boosting.move_on
+
+    def batch_lengths(rows):
+        def measure(batches):
+            return (pd.DataFrame({"length": [len(batch)]}) for batch in batches)
+
+        return [length for (length,) in rows.coalesce(1).mapInPandas(measure, "length long").collect()]
+
+    def watched(blocks, growths):
+        of_blocks.extend(batch_lengths(blocks))
+        of_other_rows.extend(batch_lengths(spark.range(50)))
+        return move_on(blocks, growths)
+
+    monkeypatch.setattr(boosting, "move_on", watched)
+    with settings(spark, IN_BLOCKS | {TREES_PER_CHECKPOINT_SETTING: 1}):
+        data.fit(LEAFWISE)
+    assert of_blocks == [1, 1, 1] * 2
+    assert of_other_rows == [50] * 2
